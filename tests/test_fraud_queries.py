@@ -1,0 +1,11 @@
+"""The fraud queries give what their plain SQL statements give."""
+
+import pytest
+
+from nightledger.fraud import expected_sql, queries
+from tests.support import assert_matches_sql, stated_queries
+
+
+@pytest.mark.parametrize("name", stated_queries(queries, expected_sql))
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(expected_sql, name.upper()))
