@@ -83,11 +83,6 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(result.collect(), rows)
 
 
-def stated_queries(queries, expected_sql):
-    """The names of a package's queries that have a statement in its `expected_sql`."""
-    return [name for name, query in vars(queries).items() if callable(query) and hasattr(expected_sql, name.upper())]
-
-
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
