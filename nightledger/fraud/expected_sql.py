@@ -140,6 +140,12 @@ select distinct passport, client_id, card_num, trans_id, trans_date, amt, entry_
     (entry_dt - trans_date::date)::int as days_before
 from payments join entries using (passport) where days_before between 1 and 30"""
 
+BLACKLIST_NEAR_MISSES = """
+select c.client_id, c.passport_num as client_passport, b.passport_num as listed_passport, min(b.entry_dt) as entry_dt
+from dim_clients c join blacklist_rows b
+    on regexp_replace(c.passport_num, '[^0-9]', '', 'g') = nullif(regexp_replace(b.passport_num, '[^0-9]', '', 'g'), '')
+where not exists (select 1 from blacklist_rows same where same.passport_num = c.passport_num) group by all"""
+
 EXPIRY_WATCHLIST = f"""{_WHOLE_FACT},
 used_documents as (
     select 'passport' as document_type, passport as document_num, passport_valid_to as expires_on, * from payments

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.fraud import cities, documents, evidence, probing, tuning
+from nightledger.fraud import cities, documents, evidence, near_misses, probing, tuning
 from nightledger.fraud.holders import PERSON, Holders
 from nightledger.fraud.report import Screening, as_hits, as_report, sequence_alerts, write_report, write_rule
 from nightledger.operators.skew import HotKeys
@@ -127,6 +127,12 @@ def blacklist_retro_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.operations_before_listing(*_document_inputs(spark, data_dir))
 
 
+def blacklist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the clients whose passport is blacklisted with other blanks or punctuation."""
+    tables = ParquetTables(spark, data_dir)
+    return near_misses.differently_spelled_listings(tables.read("dim_clients"), tables.read("blacklist_rows"))
+
+
 def expiry_watchlist(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """List the documents in use that rules 1 and 2 will start to report within 30 days."""
     tables = ParquetTables(spark, data_dir)

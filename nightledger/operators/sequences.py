@@ -7,16 +7,19 @@ given the little that it needs from those before it: their last rows, or their t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.operators.skew import HotKeys
 from nightledger.storage.scratch import materialize
 
 
-def _lagged(rows: DataFrame, window: WindowSpec, depth: int, columns: Sequence[str]) -> DataFrame:
-    steps = range(1, depth + 1)
-    return rows.withColumns({f"{c}_{step}": F.lag(c, step).over(window) for c in columns for step in steps})
+def _lags(window: WindowSpec, depth: int, columns: Sequence[str]) -> dict[str, Column]:
+    return {f"{name}_{step}": F.lag(name, step).over(window) for name in columns for step in range(1, depth + 1)}
+
+
+def _count_so_far(window: WindowSpec, condition: str) -> Column:
+    return F.expr(f"count_if({condition})").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 class Sequences:
@@ -40,32 +43,43 @@ class Sequences:
             self._ordinary = marked.where("_slices is null").drop("_slices")
             self._sliced = self._slice(marked.where("_slices is not null").drop("_slices"), hot.total_slices)
 
-    def with_previous(self, depth: int, *columns: str) -> DataFrame:
-        """Add `<column>_1` to `<column>_<depth>`: the values that many rows earlier."""
-        result = _lagged(self._ordinary, self._window(), depth, columns)
+    def with_previous(self, depth: int, *columns: str, position: str | None = None) -> DataFrame:
+        """Add `<column>_1` to `<column>_<depth>`: the values that many rows earlier.
+
+        `position` names one more column, for the row's place among those of its key, from 1.
+        """
+        numbered = {position: _count_so_far(self._window(), "true")} if position else {}
+        result = self._ordinary.withColumns(_lags(self._window(), depth, columns) | numbered)
         if self._sliced is None:
             return result
-        own_rows = self._sliced.withColumn("_home", F.col("_slice"))
+        rows = self._sliced.withColumn("_home", F.col("_slice")).unionByName(self._lead_ins(depth))
         window = Window.partitionBy(*self._keys, "_slice").orderBy("_home", *self._ascending)
-        lagged = _lagged(own_rows.unionByName(self._lead_ins(depth)), window, depth, columns)
-        return result.unionByName(lagged.where("_home = _slice").drop("_home", "_slice"))
-
-    def with_running_count(self, name: str, condition: str = "true") -> DataFrame:
-        """Add the number of rows up to this one that meet a SQL condition; by default, the row's position."""
-        count = F.expr(f"count_if({condition})")
-        so_far = (Window.unboundedPreceding, Window.currentRow)
-        result = self._ordinary.withColumn(name, count.over(self._window().rowsBetween(*so_far)))
+        if position:
+            rows = self._with_earlier_count(rows, "true")
+            numbered = {position: F.col("_earlier") + _count_so_far(window, "_home = _slice")}
+        lagged = rows.withColumns(_lags(window, depth, columns) | numbered)
+        return result.unionByName(lagged.where("_home = _slice").drop("_home", "_slice", "_earlier"))
+
+    def with_running_count(self, name: str, condition: str) -> DataFrame:
+        """Add the number of rows up to this one that meet a SQL condition."""
+        result = self._ordinary.withColumn(name, _count_so_far(self._window(), condition))
         if self._sliced is None:
             return result
+        count = F.col("_earlier") + _count_so_far(self._window("_slice"), condition)
+        counted = self._with_earlier_count(self._sliced, condition).withColumn(name, count)
+        return result.unionByName(counted.drop("_slice", "_earlier"))
+
+    def _with_earlier_count(self, rows: DataFrame, condition: str) -> DataFrame:
+        """Add `_earlier`: how many rows of the key's earlier slices meet the condition."""
+        per_slice = [*self._keys, "_slice"]
         earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
-            self._sliced.groupBy(*self._keys, "_slice")
-            .agg(count.alias("_count"))
-            .select(*self._keys, "_slice", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias(name))
+            self._sliced.groupBy(*per_slice)
+            .agg(F.expr(f"count_if({condition}) as _count"))
+            .select(*per_slice, F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_earlier"))
         )
-        in_slice = count.over(self._window("_slice").rowsBetween(*so_far))
-        counted = self._sliced.join(F.broadcast(offsets), [*self._keys, "_slice"])
-        return result.unionByName(counted.withColumn(name, F.col(name) + in_slice).drop("_slice"))
+        # One row per slice, and the number of slices is bounded.
+        return rows.join(F.broadcast(offsets), per_slice)
 
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self._keys, *within).orderBy(*self._ascending)

@@ -77,7 +77,12 @@ def _salt(rows: DataFrame) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    at_most: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `table` that has few rows per key: `inner`, `left`, `left_semi` or `left_anti`.
 
@@ -85,10 +90,11 @@ def lookup(
     salted over its slices and its table rows copied to each of them. Adaptive execution can't do this
     for a table that was just aggregated by the join key, which is the usual case here.
 
-    `hot` may be given when `rows` is costly to sample; its columns must be among the join keys.
+    `hot` may be given when `rows` is costly to sample; its columns must be among the join keys. `at_most` may
+    name a stored table that `table` is known not to outgrow, since Spark overrates the result of any join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table if at_most is None else at_most):
         return rows.join(F.broadcast(table), keys, how)
     hot = HotKeys(rows, *keys) if hot is None else hot
     if not hot:

@@ -50,3 +50,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows that meet a SQL condition; loops decide by it whether to go on."""
+    written = materialize(rows, label)
+    return written, written.where(condition).count()

@@ -15,7 +15,7 @@ def stated_queries(*packages):
                 yield pytest.param(query, statements[name.upper()], id=f"{package}.{name}")
 
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries("plans", "fraud", "quality")))
+each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries("plans", "fraud", "quality", "analytics")))
 
 
 @each_query
