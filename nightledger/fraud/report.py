@@ -12,10 +12,11 @@ from nightledger.fraud import cities, documents, probing
 from nightledger.fraud.holders import PERSON, Holders
 from nightledger.functions.clock import day_of
 from nightledger.operators.skew import HotKeys
-from nightledger.sources.tables import Tables
-from nightledger.storage.warehouse import Release
+from nightledger.sources.tables import Tables, small_table
+from nightledger.storage.warehouse import Release, Snapshot
 
 REPORT_TABLE = "rep_fraud"
+REPORT_SCHEMA = "event_dt date, passport string, fio string, phone string, event_type string, report_dt date"
 BLACKLIST_TABLE = "fact_passport_blacklist"
 HIT_COLUMNS = ("event_type", "card_num", "trans_id", "trans_date")
 
@@ -91,6 +92,11 @@ def write_report(release: Release, findings: DataFrame, report_dates: Iterable[d
     return release.replace_partitions(REPORT_TABLE, findings, "report_dt", even_if_empty=report_dates)
 
 
+def published_report(warehouse: Snapshot) -> DataFrame:
+    """The findings of all report dates; none before the first report."""
+    return warehouse.read(REPORT_TABLE) if REPORT_TABLE in warehouse else small_table(warehouse.spark, [], REPORT_SCHEMA)
+
+
 def write_rule(release: Release, findings: DataFrame, event_type: str, report_date: date) -> DataFrame:
     """Store one rule's findings of one report date, and keep that day's findings of the other rules."""
     this_rule = F.col("event_type") == event_type

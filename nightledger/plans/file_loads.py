@@ -20,7 +20,7 @@ from nightledger.schemas import TERMINALS
 from nightledger.session import side_by_side
 from nightledger.sources.drop_folder import Delivery, DropFolder
 from nightledger.sources.file_names import TRANSACTIONS
-from nightledger.sources.transaction_text import malformed, parse_scan, staged_data_lines, well_formed
+from nightledger.sources.transaction_text import malformed, parse_scan, splits_of, staged_data_lines, well_formed
 from nightledger.sources.workbooks import (
     BLACKLIST_SHEET,
     TERMINALS_SHEET,
@@ -41,28 +41,44 @@ def log_progress(day: date | None, stage: str) -> None:
     log.info("delivery of %s: %s", day or "no named day", stage)
 
 
-def stage_text(release: Release, scan: DataFrame) -> DataFrame:
-    """Replace the transaction staging table with a scan of text files. Returns their parsed data lines."""
-    return staged_data_lines(release.replace("stg_transactions", parse_scan(scan)))
+def stage_text(release: Release, scan: DataFrame, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace the transaction staging table with a scan of text files, dated by `files` or by their names.
 
+    Returns their parsed data lines, and the `file_name` and `file_date` of each file that had any text.
+    """
+    staged = release.replace("stg_transactions", parse_scan(scan))
+    splits = splits_of(staged, files)
+    return staged_data_lines(staged, splits), splits.where("split_start = 0").select("file_name", "file_date")
+
+
+def stage_delivered_text(release: Release, delivery: Delivery) -> DataFrame:
+    """Stage a delivery's transaction files, and return their parsed data lines."""
+    delivery.require([TRANSACTIONS])
+    lines, _ = stage_text(release, delivery.transaction_text(), delivery.listing())
+    return lines
 
-def _refuse_malformed(lines: DataFrame) -> None:
+
+def find_malformed(lines: DataFrame) -> MalformedLinesError | None:
+    """The error with which a strict load refuses these parsed lines, if it does."""
     count, first = malformed(lines).selectExpr("count(*)", "min(struct(file_name, line_no, reason))").first()
-    if count:
-        raise MalformedLinesError(count, *first)
+    return MalformedLinesError(count, *first) if count else None
+
+
+def replace_fact(release: Release, lines: DataFrame) -> DataFrame:
+    """Make the well-formed ones among parsed lines the whole transaction fact."""
+    return release.replace(FACT_TABLE, with_business_date(well_formed(lines)), "business_date")
 
 
 def replace_transactions(release: Release, delivery: Delivery, strict: bool = False) -> DataFrame:
     """Make a delivery's transaction files the whole fact. Bad lines are quarantined, or refused if `strict`."""
-    delivery.require([TRANSACTIONS])
-    lines = stage_text(release, delivery.transaction_text())
-    if strict:
-        _refuse_malformed(lines)
+    lines = stage_delivered_text(release, delivery)
+    if strict and (flaw := find_malformed(lines)):
+        raise flaw
     days = delivery.of_kind(TRANSACTIONS).by_day()
     fact, _ = side_by_side(
         release.spark,
-        lambda: release.replace(FACT_TABLE, with_business_date(well_formed(lines)), "business_date"),
-        lambda: release.replace_partitions(QUARANTINE_TABLE, malformed(lines), "file_date", even_if_empty=days),
+        lambda: replace_fact(release, lines),
+        lambda: release.append(QUARANTINE_TABLE, malformed(lines), "file_date", instead_of=filter(None, days)),
     )
     return fact
 
@@ -100,12 +116,10 @@ def load_waiting_days(drop: DropFolder, warehouse: Warehouse, progress: Progress
     The job may stop anywhere and be started again. A day that wasn't published is loaded anew; the files of
     one that was are in the ledger, and only remain to be archived.
     """
-    waiting = drop.waiting([TRANSACTIONS])
-    unloaded = {row.file_name for row in not_yet_loaded(warehouse.snapshot(), waiting.listing()).collect()}
-    for day, delivery in waiting.by_day().items():
-        if new_files := delivery.only(unloaded):
+    for day, delivery in drop.waiting().of_kind(TRANSACTIONS).by_day().items():
+        if new_files := delivery.named_in(not_yet_loaded(warehouse.snapshot(), delivery.listing())):
             with warehouse.release() as release:
-                append_parsed(release, stage_text(release, new_files.transaction_text()), new_files.listing())
+                append_parsed(release, stage_delivered_text(release, new_files), new_files.listing())
                 progress(day, "written")
             progress(day, "published")
         drop.archive(delivery)

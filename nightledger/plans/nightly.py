@@ -1,85 +1,166 @@
 """The nightly job, from delivered files and the source system to the fraud report."""
 
+import logging
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from nightledger.fraud.report import BLACKLIST_TABLE, Screening, write_report
+from nightledger.errors import DeliveryError, MissingInputError
+from nightledger.fraud.report import BLACKLIST_TABLE, REPORT_TABLE, Screening, write_report
 from nightledger.operators.frames import latest_delivery
+from nightledger.plans import file_loads
 from nightledger.plans.dimension_loads import add_new_keys, add_new_terminals, reload_source_dimensions
-from nightledger.plans.fact_loads import append_new_files
-from nightledger.plans.file_loads import log_progress, replace_blacklist, replace_terminals, replace_transactions
+from nightledger.plans.fact_loads import FACT_TABLE, append_new_files
 from nightledger.schemas import SOURCE_DIMENSIONS
 from nightledger.session import side_by_side
 from nightledger.sources.drop_folder import Delivery, DropFolder
-from nightledger.sources.file_names import BLACKLIST, KINDS, TERMINALS
-from nightledger.sources.tables import Tables
-from nightledger.storage.warehouse import Release, Warehouse
+from nightledger.sources.file_names import BLACKLIST, KINDS, TERMINALS, TRANSACTIONS
+from nightledger.sources.tables import Tables, small_table
+from nightledger.storage.warehouse import Release, Snapshot, Warehouse
+
+log = logging.getLogger(__name__)
 
 # The note that tells a reader which day's delivery the facts and the terminal dimension hold.
 BUSINESS_DATE_NOTE = "business_date"
+DAYS_AT_ONCE = 7
+
+_DELIVERED_TABLES = (FACT_TABLE, BLACKLIST_TABLE, "dim_terminals")
+_LOAD_LOG = (
+    "file_date date, status string, malformed_lines bigint, visible_date date, "
+    "transactions bigint, blacklist_entries bigint, terminals bigint"
+)
 
 
-def _complete_delivery(drop: DropFolder, business_date: date) -> Delivery:
-    delivery = drop.delivery_of(business_date)
-    delivery.require(KINDS, business_date)
-    return delivery
+@dataclass(frozen=True)
+class Outcome:
+    """How the run of a day ended, and what readers of the warehouse found afterwards."""
 
+    day: date
+    error: DeliveryError | None
+    visible: Snapshot
 
-def _replace_delivered(release: Release, delivery: Delivery, day: date, strict: bool, keep_blanks: bool) -> None:
-    side_by_side(
-        release.spark,
-        lambda: replace_transactions(release, delivery, strict),
-        lambda: replace_blacklist(release, delivery.workbooks(BLACKLIST), strict=strict, keep_blanks=keep_blanks),
-        lambda: replace_terminals(release, delivery.workbooks(TERMINALS), strict=strict, keep_blanks=keep_blanks),
-    )
-    release.notes[BUSINESS_DATE_NOTE] = day.isoformat()
+    @property
+    def status(self) -> str:
+        if self.error is None:
+            return "published"
+        return "missing_input" if isinstance(self.error, MissingInputError) else "refused"
 
 
-def _archive_published(drop: DropFolder, delivery: Delivery, business_date: date) -> None:
-    log_progress(business_date, "published")
-    drop.archive(delivery)
-    log_progress(business_date, "archived")
+def _publish_in_date_order(
+    drop: DropFolder, warehouse: Warehouse, days: Iterable[date] | None, load: Callable[[Release, Delivery, date], None]
+) -> list[Outcome]:
+    """Load each day into a release of its own, then publish it and archive its files.
 
+    A day's load reads nothing of the days before, so several are written at once. Only publishing takes turns.
+    """
 
-def run_night(
+    def attempt(day: date, delivery: Delivery) -> Release | DeliveryError:
+        release = warehouse.draft()
+        release.notes[BUSINESS_DATE_NOTE] = day.isoformat()
+        try:
+            load(release, delivery, day)
+        except DeliveryError as error:
+            return error
+        return release
+
+    outcomes = []
+    deliveries = drop.deliveries_of(filter(None, drop.waiting().by_day()) if days is None else days)
+    for group in batched(deliveries.items(), DAYS_AT_ONCE):
+        results = side_by_side(warehouse.spark, *(partial(attempt, *entry) for entry in group))
+        for (day, delivery), result in zip(group, results, strict=True):
+            if isinstance(result, DeliveryError):
+                log.warning("delivery of %s was not loaded: %s", day, result)
+                outcomes.append(Outcome(day, result, warehouse.snapshot()))
+                continue
+            warehouse.publish(result, overrule=True)
+            outcomes.append(Outcome(day, None, warehouse.snapshot()))
+            drop.archive(delivery)
+            log.info("delivery of %s was published and archived", day)
+    return outcomes
+
+
+def _sheet_loads(release: Release, delivery: Delivery, **reading: bool) -> list[Callable[[], DataFrame]]:
+    return [
+        lambda: file_loads.replace_blacklist(release, delivery.workbooks(BLACKLIST), **reading),
+        lambda: file_loads.replace_terminals(release, delivery.workbooks(TERMINALS), **reading),
+    ]
+
+
+def run_nights(
     drop: DropFolder,
     warehouse: Warehouse,
-    business_date: date,
     source: Tables,
+    days: Iterable[date] | None = None,
     strict: bool = False,
     keep_blanks: bool = False,
-) -> DataFrame:
-    """Reload the warehouse from one day's delivery and the source, report fraud, and archive the files.
+) -> list[Outcome]:
+    """For each day, by default each that has waiting files: reload the warehouse, report fraud, and archive.
 
-    The run's time is the midnight that ends the business day. Every table is replaced, except that the
-    report and the quarantine keep their other days; all are published together. A `DeliveryError` leaves
-    everything as it was. `strict` refuses bad lines and workbooks instead of setting them aside, and
-    `keep_blanks` loads blank sheet rows too. Returns the night's findings.
+    A run's time is the midnight that ends its business day. Every table is replaced, except that the report
+    and the quarantine keep their other days; all are published together. A day with a `DeliveryError`
+    changes nothing and doesn't stop the others. `strict` refuses bad lines and workbooks instead of setting
+    them aside, and `keep_blanks` loads blank sheet rows too.
     """
-    delivery = _complete_delivery(drop, business_date)
-    report_date = business_date + timedelta(days=1)
-    with warehouse.release() as release:
+
+    def load(release: Release, delivery: Delivery, day: date) -> None:
+        delivery.require(KINDS, day)
+        report_date = day + timedelta(days=1)
         side_by_side(
             release.spark,
-            lambda: _replace_delivered(release, delivery, business_date, strict, keep_blanks),
+            lambda: file_loads.replace_transactions(release, delivery, strict),
             lambda: reload_source_dimensions(release, source, datetime.combine(report_date, time())),
+            *_sheet_loads(release, delivery, strict=strict, keep_blanks=keep_blanks),
         )
-        findings = write_report(release, Screening.of(release).report(report_date), [report_date])
-    _archive_published(drop, delivery, business_date)
-    return findings
+        write_report(release, Screening.of(release).report(report_date), [report_date])
 
+    return _publish_in_date_order(drop, warehouse, days, load)
 
-def load_whole_day(drop: DropFolder, warehouse: Warehouse, business_date: date, keep_blanks: bool = False) -> None:
-    """Replace both facts and the terminals with one day's delivery if it is flawless, and archive it.
 
-    A missing input, a bad line or an unreadable workbook raises a `DeliveryError` and changes nothing.
+def run_night(drop: DropFolder, warehouse: Warehouse, business_date: date, source: Tables, **options: bool) -> DataFrame:
+    """`run_nights` for one day. Returns its findings, or raises the `DeliveryError` that prevented them."""
+    [outcome] = run_nights(drop, warehouse, source, [business_date], **options)
+    if outcome.error:
+        raise outcome.error
+    return outcome.visible.read(REPORT_TABLE, [business_date + timedelta(days=1)])
+
+
+def load_whole_days(
+    drop: DropFolder, warehouse: Warehouse, days: Iterable[date] | None = None, keep_blanks: bool = False
+) -> DataFrame:
+    """Replace both facts and the terminals with each flawless delivery in turn, and archive it.
+
+    A missing input, a bad line or an unreadable workbook refuses its day, whose files stay where they are.
+    Returns a row per day: its `status`, its `malformed_lines`, and the date and sizes that readers then saw.
     """
-    delivery = _complete_delivery(drop, business_date)
-    with warehouse.release() as release:
-        _replace_delivered(release, delivery, business_date, strict=True, keep_blanks=keep_blanks)
-    _archive_published(drop, delivery, business_date)
+    malformed_lines = {}
+
+    def load(release: Release, delivery: Delivery, day: date) -> None:
+        lines = flaw = None
+        # The lines are checked even if a workbook is missing, so that the senders learn of both at once.
+        if delivery.of_kind(TRANSACTIONS):
+            lines = file_loads.stage_delivered_text(release, delivery)
+            flaw = file_loads.find_malformed(lines)
+            malformed_lines[day] = flaw.count if flaw else 0
+        delivery.require(KINDS, day)
+        if flaw:
+            raise flaw
+        sheets = _sheet_loads(release, delivery, strict=True, keep_blanks=keep_blanks)
+        side_by_side(release.spark, lambda: file_loads.replace_fact(release, lines), *sheets)
+
+    def describe(outcome: Outcome) -> tuple:
+        seen = outcome.visible
+        seen_date = seen.notes.get(BUSINESS_DATE_NOTE)
+        sizes = [seen.read(table).count() if table in seen else 0 for table in _DELIVERED_TABLES]
+        bad_lines = malformed_lines.get(outcome.day, 0)
+        return outcome.day, outcome.status, bad_lines, seen_date and date.fromisoformat(seen_date), *sizes
+
+    outcomes = _publish_in_date_order(drop, warehouse, days, load)
+    rows = side_by_side(warehouse.spark, *(partial(describe, outcome) for outcome in outcomes))
+    return small_table(warehouse.spark, rows, _LOAD_LOG)
 
 
 def run_with_history(warehouse: Warehouse, deliveries: Tables, source: Tables, run_time: datetime) -> DataFrame:

@@ -1,9 +1,11 @@
 """The folder into which the offices drop their files, and the archive for those that have been loaded."""
 
-from collections.abc import Iterable, Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-import re
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,17 @@ from pyspark.sql import functions as F
 
 from nightledger.errors import MissingInputError
 from nightledger.operators.frames import union_all
-from nightledger.sources.file_moves import list_files, move_once, open_folder
-from nightledger.sources.file_names import ARCHIVE_SUFFIX, KINDS, TRANSACTIONS, decoded_name, kind_of, named_date
+from nightledger.sources.file_moves import list_folder, move_once, open_folder
+from nightledger.sources.file_names import (
+    ARCHIVE_SUFFIX,
+    KINDS,
+    TRANSACTIONS,
+    decoded_name,
+    folder_date,
+    kind_of,
+    named_date,
+)
+from nightledger.sources.tables import small_table
 from nightledger.storage.folders import Folder
 
 FILES_PER_ARCHIVE_TASK = 200
@@ -20,20 +31,24 @@ FILES_PER_ARCHIVE_TASK = 200
 
 @dataclass(frozen=True, order=True)
 class DeliveredFile:
-    """An input file under the name it was delivered with, wherever it lies now."""
+    """An input file: the `path` within the drop folder under which it came, and the `uri` where it lies now."""
 
-    name: str
+    path: str
     size: int
     uri: str
     archived: bool = False
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def kind(self) -> str | None:
         return kind_of(self.name)
 
-    @property
+    @cached_property
     def day(self) -> date | None:
-        return named_date(self.name)
+        return folder_date(self.path.rpartition("/")[0]) or named_date(self.name)
 
 
 def text_lines(scan: DataFrame) -> DataFrame:
@@ -64,17 +79,23 @@ class Delivery:
     def __len__(self) -> int:
         return len(self.files)
 
+    def where(self, wanted: Callable[[DeliveredFile], bool]) -> "Delivery":
+        return Delivery(self.spark, tuple(filter(wanted, self)))
+
     def of_kind(self, kind: str) -> "Delivery":
-        return self.only(file.name for file in self if file.kind == kind)
+        return self.where(lambda file: file.kind == kind)
 
-    def only(self, names: Iterable[str]) -> "Delivery":
-        wanted = set(names)
-        return Delivery(self.spark, tuple(file for file in self if file.name in wanted))
+    def named_in(self, files: DataFrame) -> "Delivery":
+        """The files whose `file_name` is in a selection from `listing`."""
+        names = set(files.select("file_name").toArrow()["file_name"].to_pylist())
+        return self.where(lambda file: file.name in names)
 
     def by_day(self) -> dict[date | None, "Delivery"]:
-        """The files of each day in date order, then those whose name has no date."""
-        days = sorted({file.day for file in self}, key=lambda day: day or date.max)
-        return {day: self.only(file.name for file in self if file.day == day) for day in days}
+        """The files of each day in date order, then those that belong to none."""
+        days = defaultdict(list)
+        for file in sorted(self, key=lambda file: file.day or date.max):
+            days[file.day].append(file)
+        return {day: Delivery(self.spark, tuple(files)) for day, files in days.items()}
 
     def require(self, kinds: Iterable[str], day: date | None = None) -> None:
         """Raise `MissingInputError` unless there is a file of each kind."""
@@ -84,9 +105,7 @@ class Delivery:
 
     def listing(self) -> DataFrame:
         """One row per file: `file_name` and `file_date`."""
-        names = pa.array([file.name for file in self], pa.string())
-        days = pa.array([file.day for file in self], pa.date32())
-        return self.spark.createDataFrame(pa.table({"file_name": names, "file_date": days}))
+        return small_table(self.spark, ((file.name, file.day) for file in self), "file_name string, file_date date")
 
     def transaction_text(self) -> DataFrame:
         """A parallel scan of the transaction files; see `text_lines`."""
@@ -97,11 +116,11 @@ class Delivery:
         books = self.of_kind(kind)
         scanned = union_all(books._scans("binaryFile", _file_contents))
         contents = scanned.select(decoded_name("encoded_name").alias("file_name"), "content")
-        if empty := books.only(file.name for file in books if file.size == 0):
+        if empty := books.where(lambda file: file.size == 0):
             return contents.unionByName(empty.listing().selectExpr("file_name", "x'' as content"))
         return contents
 
-    def _scans(self, file_format: str, columns) -> Iterator[DataFrame]:
+    def _scans(self, file_format: str, columns: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
         reader = self.spark.read.format(file_format)
         if waiting := [_escape_glob(file.uri) for file in self if not file.archived]:
             yield columns(reader.load(waiting))
@@ -110,10 +129,24 @@ class Delivery:
             yield columns(reader.load(archived)).withColumn("encoded_name", delivered_name)
 
 
+def _input_files(root: str, wanted: Callable[[date], bool], archived: bool = False) -> Iterator[DeliveredFile]:
+    """The input files at the top of a folder and in its subfolders for the wanted days."""
+    suffix = ARCHIVE_SUFFIX if archived else ""
+    sizes, subfolders = list_folder(root)
+    for subfolder in subfolders:
+        if (day := folder_date(subfolder)) and wanted(day):
+            sizes |= {f"{subfolder}/{name}": size for name, size in list_folder(f"{root}/{subfolder}")[0].items()}
+    for path, size in sizes.items():
+        file = DeliveredFile(path.removesuffix(suffix), size, f"{root}/{path}", archived)
+        if file.kind and path.endswith(suffix):
+            yield file
+
+
 class DropFolder:
     """A drop folder and its archive, by default its subfolder `archive`. Both are on one file system.
 
-    Senders must let a file appear whole, for example by renaming it once it is written.
+    A file belongs to the business day in its name, or to that of its subfolder if it lies in one such as
+    `2024-03-28`. Senders must let a file appear whole, for example by renaming it once it is written.
     """
 
     def __init__(self, spark: SparkSession, path: str, archive_path: str | None = None):
@@ -121,42 +154,37 @@ class DropFolder:
         self.uri = Folder(spark, path).uri
         self.archive_uri = Folder(spark, archive_path).uri if archive_path else f"{self.uri}/archive"
 
-    def waiting(self, kinds: Iterable[str] = KINDS) -> Delivery:
+    def waiting(self) -> Delivery:
         """The input files that are in the drop folder now. Stray files are none of them."""
-        prefixes = tuple(kinds)
-        sizes = list_files(self.uri).items()
-        files = (DeliveredFile(name, size, f"{self.uri}/{name}") for name, size in sizes if name.startswith(prefixes))
-        return Delivery(self.spark, tuple(sorted(files)))
+        return Delivery(self.spark, tuple(sorted(_input_files(self.uri, lambda day: True))))
 
-    def delivery_of(self, day: date) -> Delivery:
-        """All files of a business day, and the waiting ones that name no day.
+    def deliveries_of(self, days: Iterable[date]) -> dict[date, Delivery]:
+        """All files of some business days, in date order. Waiting files without a day go with the last one.
 
         Those already archived are included, so that a rerun sees the whole day even if the last run stopped
         halfway through archiving. A file that was sent again takes the place of its archived version.
         """
-        files = {}
-        for stored_name, size in list_files(self.archive_uri).items():
-            name = stored_name.removesuffix(ARCHIVE_SUFFIX)
-            if name != stored_name and kind_of(name) and named_date(name) == day:
-                files[name] = DeliveredFile(name, size, f"{self.archive_uri}/{stored_name}", archived=True)
-        files.update((file.name, file) for file in self.waiting() if file.day in (day, None))
-        return Delivery(self.spark, tuple(sorted(files.values())))
+        files = {day: {} for day in sorted(days)}
+        for file in (*_input_files(self.archive_uri, files.__contains__, archived=True), *self.waiting()):
+            day = file.day if file.day or file.archived else max(files, default=None)
+            if day in files:
+                files[day][file.name] = file
+        return {day: Delivery(self.spark, tuple(sorted(named.values()))) for day, named in files.items()}
 
     def archive(self, delivery: Delivery) -> None:
         """Move files into the archive, in parallel tasks. Safe to repeat after a stop at any point."""
-        waiting = delivery.only(file.name for file in delivery if not file.archived)
-        if not waiting:
-            return
+        paths = [file.path for file in delivery if not file.archived]
         drop_uri, archive_uri = self.uri, self.archive_uri
 
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, drop_path = open_folder(drop_uri)
             _, archive_path = open_folder(archive_uri)
-            system.create_dir(archive_path)
             for batch in batches:
-                for name in batch["file_name"].to_pylist():
-                    move_once(system, f"{drop_path}/{name}", f"{archive_path}/{name}{ARCHIVE_SUFFIX}")
+                for path in batch["path"].to_pylist():
+                    move_once(system, f"{drop_path}/{path}", f"{archive_path}/{path}{ARCHIVE_SUFFIX}")
                 yield batch
 
-        names = waiting.listing().select("file_name").coalesce(1 + len(waiting) // FILES_PER_ARCHIVE_TASK)
-        names.mapInArrow(move, names.schema).write.format("noop").mode("append").save()
+        if paths:
+            files = self.spark.createDataFrame(pa.table({"path": paths}))
+            tasks = files.coalesce(1 + len(paths) // FILES_PER_ARCHIVE_TASK)
+            tasks.mapInArrow(move, files.schema).write.format("noop").mode("append").save()

@@ -24,11 +24,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/") + path
 
 
-def list_files(uri: str) -> dict[str, int]:
-    """The size of each plain file directly in a folder, by name. A folder that isn't there is empty."""
+def list_folder(uri: str) -> tuple[dict[str, int], list[str]]:
+    """The size of each plain file in a folder by name, and its subfolders. A folder that isn't there is empty."""
     system, path = open_folder(uri)
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return {entry.base_name: entry.size for entry in entries if entry.is_file}
+    subfolders = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+    return {entry.base_name: entry.size for entry in entries if entry.is_file}, subfolders
 
 
 def sha256_of(system: fs.FileSystem, path: str) -> str:
@@ -38,11 +39,12 @@ def sha256_of(system: fs.FileSystem, path: str) -> str:
 
 
 def move_once(system: fs.FileSystem, source: str, target: str) -> None:
-    """Move a file unless an earlier attempt has. A different file at `target` is kept as `target.1`, ..."""
+    """Move a file unless an earlier attempt has. An older file at `target` is kept as `target.1`, `.2`, ..."""
     waiting, arrived = (entry.is_file for entry in system.get_file_info([source, target]))
     if arrived and not waiting:
         return
-    if arrived and sha256_of(system, source) != sha256_of(system, target):
+    if arrived:
         older_names = (f"{target}.{number}" for number in itertools.count(1))
         system.move(target, next(name for name in older_names if not system.get_file_info(name).is_file))
+    system.create_dir(target.rpartition("/")[0])
     system.move(source, target)

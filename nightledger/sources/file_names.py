@@ -30,6 +30,14 @@ def named_date(file_name: str) -> date | None:
         return None
 
 
+def folder_date(folder_name: str) -> date | None:
+    """The day that a subfolder such as `2024-03-28` is for, if it is named like that."""
+    try:
+        return date.fromisoformat(folder_name)
+    except ValueError:
+        return None
+
+
 def named_date_column(file_name: str) -> Column:
     """`named_date` for a column."""
     return F.expr(f"try_to_date(regexp_extract({file_name}, r'{_NAMED_DATE}', 1), 'ddMMyyyy')")

@@ -1,10 +1,13 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is configured for."""
 
+from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder, reached through Hadoop's file system API."""
@@ -41,11 +44,16 @@ class Folder:
         finally:
             stream.close()
         try:
-            return not self.exists(name) and self._fs.rename(draft, self._path(name))
+            # A local rename would overwrite. HDFS refuses, and so also decides between applications.
+            with _RENAMING:
+                if not self.exists(name) and self._fs.rename(draft, self._path(name)):
+                    return True
         except Py4JJavaError:
-            if self.exists(name):
-                return False
-            raise
+            if not self.exists(name):
+                raise
+        if not self.exists(name):
+            raise OSError(f"could not create {self.uri}/{name}")
+        return False
 
     def make_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its URI."""

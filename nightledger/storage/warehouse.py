@@ -11,7 +11,7 @@ reader keeps the version it started with.
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,11 @@ from nightledger.errors import ConcurrentPublishError
 from nightledger.storage.folders import Folder
 from nightledger.storage.scratch import parquet_writer, scratch_path
 
+# How Spark names the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass
+
+@dataclass(frozen=True)
 class _Table:
     schema: dict
     partition_by: str | None = None
@@ -30,16 +33,40 @@ class _Table:
     adopted: str | None = None
 
 
+@dataclass(frozen=True)
+class _Change:
+    """New folders of a table, in place of the `dropped` partitions; if that is None, of the whole table."""
+
+    table: str
+    written: _Table
+    dropped: frozenset[str] | None = None
+
+    def apply(self, tables: dict[str, _Table]) -> None:
+        stored = tables.get(self.table)
+        if stored is None or self.dropped is None:
+            tables[self.table] = self.written
+        else:
+            kept = [folder for folder in stored.folders if _partition_of(folder) not in self.dropped]
+            tables[self.table] = replace(stored, folders=kept + self.written.folders)
+
+
 def _manifest_name(number: int) -> str:
     return f"_releases/{number:08d}.json"
 
 
-def _partition_value(folder: str) -> str:
+def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _partition_names(values: Iterable) -> frozenset[str]:
+    return frozenset(_NULL_PARTITION if value is None else str(value) for value in values)
+
+
 class Snapshot:
-    """All tables as one release left them. `notes` holds the small values published along with them."""
+    """All tables as one release left them. `notes` holds the small values published along with them.
+
+    Partitions are named by their values: dates, numbers, plain words or None.
+    """
 
     def __init__(self, spark: SparkSession, root: Folder, number: int):
         self.spark = spark
@@ -55,96 +82,109 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
+        """A table, or some of its partitions; the files of the others aren't even listed."""
         if table not in self:
             raise KeyError(f"{self._root.uri} has no published table {table}")
         entry = self._tables[table]
-        rows = self._scan(table, entry.folders)
-        if entry.adopted:
-            return self.spark.read.schema(rows.schema).parquet(entry.adopted).unionByName(rows)
-        return rows
+        if partitions is not None:
+            wanted = _partition_names(partitions)
+            self._require_layout(table, entry.partition_by)
+            entry = replace(entry, folders=[name for name in entry.folders if _partition_of(name) in wanted])
+        return self._scan(table, entry)
 
-    def read_with(self, table: str, rows: DataFrame) -> DataFrame:
+    def read_with(self, table: str, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """`rows` together with the same columns of what the table holds, if it exists."""
-        return self.read(table).select(rows.columns).unionByName(rows) if table in self else rows
+        return self.read(table, partitions).selectExpr(rows.columns).unionByName(rows) if table in self else rows
+
+    def _require_layout(self, table: str, partition_by: str | None) -> None:
+        entry = self._tables[table]
+        if partition_by is None or entry.partition_by != partition_by or entry.adopted:
+            raise ValueError(f"{table} is not laid out by {partition_by or 'any column'}")
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table].schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+    def _scan(self, table: str, entry: _Table) -> DataFrame:
+        schema = StructType.fromJson(entry.schema)
+        if entry.adopted:
+            adopted = self.spark.read.schema(schema).parquet(entry.adopted)
+            return adopted.unionByName(self._scan(table, replace(entry, adopted=None))) if entry.folders else adopted
+        if not entry.folders:
+            return self.spark.range(0).select().to(schema.toNullable()).limit(0)
         base = f"{self._root.uri}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in entry.folders)).selectExpr(schema.names)
 
 
 class Release(Snapshot):
-    """The next version of the warehouse. It reads its own writes; others see them after `publish`.
+    """The next version of the warehouse. It reads its own writes; others see them once it is published.
 
     Every write returns the rows it wrote, read back from storage. Different tables may be written from
     different threads.
     """
 
+    def __init__(self, spark: SparkSession, root: Folder, number: int):
+        super().__init__(spark, root, number)
+        self._base_tables, self._base_notes = dict(self._tables), dict(self.notes)
+        self._changes: list[_Change] = []
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table."""
-        folders = self._write(table, rows, partition_by)
-        self._tables[table] = _Table(rows.schema.jsonValue(), partition_by, folders)
-        return self._scan(table, folders)
+        return self._record(_Change(table, self._write(table, rows, partition_by)))
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows without touching stored files. An existing table keeps its columns and layout."""
-        if table not in self:
-            return self.replace(table, rows, partition_by)
-        folders = self._write_like_stored(table, rows)
-        self._tables[table].folders += folders
-        return self._scan(table, folders)
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None, instead_of: Iterable = ()) -> DataFrame:
+        """Add rows without touching stored files, and take the partitions `instead_of` out of the table.
+
+        An existing table keeps its columns and layout.
+        """
+        dropped = _partition_names(instead_of)
+        if dropped and table in self:
+            self._require_layout(table, partition_by)
+        return self._record(_Change(table, self._write_like_stored(table, rows, partition_by), dropped))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, even_if_empty: Iterable = ()
     ) -> DataFrame:
         """Replace the partitions that `rows` fall into, and those named, and keep all others."""
-        if table not in self:
-            return self.replace(table, rows, partition_by)
-        folders = self._write_like_stored(table, rows)
-        self.drop_partitions(table, partition_by, [*map(_partition_value, folders), *even_if_empty])
-        self._tables[table].folders += folders
-        return self._scan(table, folders)
-
-    def drop_partitions(self, table: str, partition_by: str, values: Iterable) -> None:
-        """Take partitions (dates or plain words) out of the table. Earlier releases keep their files."""
-        if table not in self:
-            return
-        entry = self._tables[table]
-        if entry.partition_by != partition_by or entry.adopted:
-            raise ValueError(f"{table} is not laid out by {partition_by}")
-        dropped = {str(value) for value in values}
-        entry.folders = [folder for folder in entry.folders if _partition_value(folder) not in dropped]
+        if table in self:
+            self._require_layout(table, partition_by)
+        written = self._write_like_stored(table, rows, partition_by)
+        dropped = _partition_names([*map(_partition_of, written.folders), *even_if_empty])
+        return self._record(_Change(table, written, dropped))
 
     def adopt(self, table: str, path: str, schema: str, partition_by: str | None = None) -> None:
         """Start a table from Parquet data that stays where it is; `partition_by` lays out later appends."""
-        location = Folder(self.spark, path).uri
-        self._tables[table] = _Table(StructType.fromDDL(schema).jsonValue(), partition_by, adopted=location)
-
-    def publish(self) -> None:
-        """Show all writes at once."""
-        tables = {name: asdict(entry) for name, entry in self._tables.items()}
-        manifest = json.dumps({"tables": tables, "notes": self.notes}, sort_keys=True)
-        if not self._root.create_once(_manifest_name(self.number + 1), manifest):
-            raise ConcurrentPublishError(f"release {self.number + 1} of {self._root.uri} already exists")
-
-    def _write_like_stored(self, table: str, rows: DataFrame) -> list[str]:
-        entry = self._tables[table]
-        return self._write(table, rows.to(StructType.fromJson(entry.schema).toNullable()), entry.partition_by)
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        entry = _Table(StructType.fromDDL(schema).jsonValue(), partition_by, adopted=Folder(self.spark, path).uri)
+        self._record(_Change(table, entry))
+
+    def _record(self, change: _Change) -> DataFrame:
+        self._changes.append(change)
+        change.apply(self._tables)
+        return self._scan(change.table, change.written)
+
+    def _manifest_after(self, latest: Snapshot, overrule: bool) -> str:
+        """The manifest that this release's changes make of `latest`, which may be newer than its start."""
+        tables = dict(latest._tables)
+        for change in self._changes:
+            if not overrule and latest._tables.get(change.table) != self._base_tables.get(change.table):
+                raise ConcurrentPublishError(f"another run has changed {change.table} in {self._root.uri}")
+            change.apply(tables)
+        notes = latest.notes | dict(self.notes.items() - self._base_notes.items())
+        return json.dumps({"tables": {name: asdict(entry) for name, entry in tables.items()}, "notes": notes})
+
+    def _write_like_stored(self, table: str, rows: DataFrame, partition_by: str | None) -> _Table:
+        if stored := self._tables.get(table):
+            rows, partition_by = rows.to(StructType.fromJson(stored.schema).toNullable()), stored.partition_by
+        return self._write(table, rows, partition_by)
+
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> _Table:
         folder = f"write=w{uuid4().hex}"
         target = f"{self._root.uri}/{table}/{folder}"
         if partition_by is None:
             parquet_writer(rows).save(target)
-            return [folder]
+            return _Table(rows.schema.jsonValue(), None, [folder])
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         parquet_writer(rows.hint("rebalance", partition_by)).partitionBy(partition_by).save(target)
-        written = self._root.names(f"{table}/{folder}")
-        return [f"{folder}/{name}" for name in sorted(written) if name.startswith(f"{partition_by}=")]
+        names = sorted(name for name in self._root.names(f"{table}/{folder}") if name.startswith(f"{partition_by}="))
+        return _Table(rows.schema.jsonValue(), partition_by, [f"{folder}/{name}" for name in names])
 
 
 class Warehouse:
@@ -169,9 +209,25 @@ class Warehouse:
     @contextmanager
     def release(self) -> Iterator[Release]:
         """A release that is published when the block ends without an error."""
-        release = Release(self.spark, self._root, self._latest_number())
+        release = self.draft()
         yield release
-        release.publish()
+        self.publish(release)
+
+    def draft(self) -> Release:
+        """A release that stays invisible unless it is passed to `publish`."""
+        return Release(self.spark, self._root, self._latest_number())
+
+    def publish(self, release: Release, overrule: bool = False) -> None:
+        """Show all writes of a release at once.
+
+        Other runs may have published meanwhile. If they wrote the same tables, this raises
+        `ConcurrentPublishError`, unless the release read nothing stored and so may `overrule` them.
+        """
+        while True:
+            latest = self.snapshot()
+            if self._root.create_once(_manifest_name(latest.number + 1), release._manifest_after(latest, overrule)):
+                self._latest = latest.number + 1
+                return
 
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last one without listing them all."""

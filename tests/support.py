@@ -5,11 +5,13 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from nightledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from nightledger.schemas import SCHEMAS
@@ -83,6 +85,17 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(result.collect(), rows)
 
 
+def stated_queries(*packages):
+    """Each query of these packages with the SQL statement of the same name, as test parameters."""
+    found = []
+    for package in packages:
+        statements = vars(import_module(f"{package}.expected_sql"))
+        for name, query in vars(import_module(f"{package}.queries")).items():
+            if callable(query) and name.upper() in statements:
+                found.append(pytest.param(query, statements[name.upper()], id=f"{package.split('.')[-1]}.{name}"))
+    return found
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,21 +1,12 @@
 """Every query that has a plain SQL statement gives what that statement gives."""
 
-from importlib import import_module
-
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
-
-
-def stated_queries(*packages):
-    for package in packages:
-        statements = vars(import_module(f"nightledger.{package}.expected_sql"))
-        for name, query in vars(import_module(f"nightledger.{package}.queries")).items():
-            if callable(query) and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=f"{package}.{name}")
+from tests.support import assert_matches_sql, stated_queries, write_tables
 
+PACKAGES = ("plans", "fraud", "quality", "analytics")
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries("plans", "fraud", "quality", "analytics")))
+each_query = pytest.mark.parametrize(("query", "statement"), stated_queries(*(f"nightledger.{p}" for p in PACKAGES)))
 
 
 @each_query
