@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud.documents import successes
 from nightledger.functions.clock import seconds_between
-from nightledger.operators.frames import greatest_per_key, least_per_key
+from nightledger.operators.frames import first_per_key, greatest_per_key
 from nightledger.operators.sequences import Sequences
 from nightledger.operators.skew import HotKeys, lookup
 
@@ -27,10 +27,13 @@ def _operations(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 def sightings(transactions: DataFrame, terminals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each success at a known terminal, once for every `city` that the terminal is listed in.
 
-    Listing a terminal twice in one city would only put equal rows next to each other, which changes no hit.
+    Terminals that have `scope` columns count only within their own scope. Listing a terminal twice in one
+    city would only put equal rows next to each other, which changes no hit.
     """
-    cities = terminals.selectExpr("terminal_id as terminal", "terminal_city as city").distinct()
-    return lookup(_operations(transactions, scope), cities, "terminal").drop("terminal")
+    shared = [name for name in scope if name in terminals.columns]
+    cities = terminals.selectExpr(*shared, "terminal_id as terminal", "terminal_city as city").distinct()
+    hot_terminals = HotKeys(transactions, "terminal")
+    return lookup(_operations(transactions, scope), cities, ["terminal", *shared], hot=hot_terminals).drop("terminal")
 
 
 def sightings_as_of(transactions: DataFrame, terminal_rows: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def jumps(seen: DataFrame, scope: Sequence[str] = (), hot_cards: HotKeys | None
 def first_jumps_within_hour(seen: DataFrame, hot_cards: HotKeys | None = None) -> DataFrame:
     """Each card's first change of city in truly less than an hour."""
     changes = city_changes(seen, hot_cards=hot_cards).where(UNDER_ONE_HOUR)
-    return least_per_key(changes, ["card_num"], ["trans_date", "trans_id", "to_city", "from_city", "gap_seconds"])
+    return first_per_key(changes, ["card_num"], ["trans_date", "trans_id", "to_city", "from_city", "gap_seconds"])
 
 
 def jumps_by_city_pair(hits: DataFrame) -> DataFrame:

@@ -31,14 +31,15 @@ def _rules_broken_at(time: str) -> dict[str, str]:
     return {"1": f"listed or {_PASSPORT_EXPIRY} < {time}", "2": f"valid_to < {time}"}
 
 
-def _screened_links(holders: Holders, blacklist: DataFrame) -> DataFrame:
+def screened_links(holders: Holders, blacklist: DataFrame) -> DataFrame:
+    """The distinct links, each with `listed` and the listing's `entry_dt`."""
     return holders.screened(blacklist).distinct().links()
 
 
 def _client_terms(holders: Holders, blacklist: DataFrame) -> DataFrame:
     """One row per card and client, with the worst of the documents that link them."""
     return (
-        _screened_links(holders, blacklist)
+        screened_links(holders, blacklist)
         .groupBy("card_num", "client_id")
         .agg(
             F.expr(f"min({_PASSPORT_EXPIRY}) as passport_valid_to"),
@@ -69,15 +70,17 @@ def merge_alerts(alerts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return per_person.agg(F.expr("min(first_ts) as first_ts"), F.expr("max(last_ts) as last_ts"))
 
 
-def document_alerts(days: DataFrame, holders: Holders, blacklist: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Rules 1 and 2 in one pass over `card_days`: `event_type`, the person, `first_ts` and `last_ts`."""
-    linked = days.join(_screened_links(holders, blacklist), "card_num")
-    return merge_alerts(label_rows(linked, "event_type", _rules_broken_at("first_ts")), scope)
+def document_alerts(linked_days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Rules 1 and 2 in one pass over `card_days` joined to `screened_links`.
+
+    Returns `event_type`, the person, `first_ts` and `last_ts`.
+    """
+    return merge_alerts(label_rows(linked_days, "event_type", _rules_broken_at("first_ts")), scope)
 
 
 def invalid_passport_alerts(days: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """Rule 1 alone."""
-    return _single_rule_alerts("1", days, _screened_links(holders, blacklist))
+    return _single_rule_alerts("1", days, screened_links(holders, blacklist))
 
 
 def expired_account_alerts(days: DataFrame, holders: Holders) -> DataFrame:
@@ -106,7 +109,7 @@ def passport_alerts_since_listing(transactions: DataFrame, holders: Holders, bla
     expired, listed = f"{_PASSPORT_EXPIRY} < first_ts", "entry_dt <= first_ts"
     return (
         card_days(transactions)
-        .join(_screened_links(holders, blacklist), "card_num")
+        .join(screened_links(holders, blacklist), "card_num")
         .where(f"{expired} or {listed}")
         .groupBy(*PERSON)
         .agg(
@@ -119,7 +122,8 @@ def passport_alerts_since_listing(transactions: DataFrame, holders: Holders, bla
 
 def recurring_cases(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """One case per rule and person, with the delivery days on which a nightly run would have named them."""
-    nightly = document_alerts(card_days(transactions, ["file_date"]), holders, blacklist, ["file_date"])
+    linked = card_days(transactions, ["file_date"]).join(screened_links(holders, blacklist), "card_num")
+    nightly = document_alerts(linked, ["file_date"])
     case = ("event_type", *PERSON)
     # A case has one row a night. Within a streak, the date and the row number rise together.
     nights_so_far = F.row_number().over(Window.partitionBy(*case).orderBy("file_date"))
@@ -162,7 +166,7 @@ def operations_before_listing(
     transactions: DataFrame, holders: Holders, blacklist: DataFrame, days: int = 30
 ) -> DataFrame:
     """The distinct successes of blacklisted clients on the `days` days before their passport's entry date."""
-    listed = _screened_links(holders, blacklist).where("entry_dt is not null")
+    listed = screened_links(holders, blacklist).where("entry_dt is not null")
     cards = materialize(listed.select("card_num", "passport", "client_id", "entry_dt").distinct(), "listed-cards")
     operations = successes(transactions).select("card_num", "trans_id", "trans_date", "amt")
     return (

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from nightledger.fraud import cities, documents, probing
 from nightledger.fraud.holders import PERSON, Holders
 from nightledger.functions.clock import day_of
-from nightledger.operators.skew import HotKeys
-from nightledger.sources.tables import Tables, small_table
-from nightledger.storage.warehouse import Release, Snapshot
+from nightledger.operators.skew import HotKeys, lookup
+from nightledger.sources.tables import Tables
+from nightledger.storage.scratch import materialize
+from nightledger.storage.warehouse import Release
 
 REPORT_TABLE = "rep_fraud"
 REPORT_SCHEMA = "event_dt date, passport string, fio string, phone string, event_type string, report_dt date"
 BLACKLIST_TABLE = "fact_passport_blacklist"
 HIT_COLUMNS = ("event_type", "card_num", "trans_id", "trans_date")
 
+_NIGHTLY = ("file_date",)
+
 
 def sequence_hits(
     transactions: DataFrame, terminals: DataFrame, scope: Sequence[str] = (), hot_cards: HotKeys | None = None
@@ -73,15 +76,25 @@ class Screening:
 
     def report(self, report_date: date) -> DataFrame:
         """The findings over all transactions together."""
-        return self._findings(report_date, ())
+        return self._findings(self._screened_days(()), report_date, ())
 
     def nightly_reports(self) -> DataFrame:
         """The findings of every delivery day on its own, each reported on the day after, in one pass."""
-        return self._findings(F.date_add("file_date", 1), ["file_date"])
+        return self._findings(self._screened_days(_NIGHTLY), F.date_add("file_date", 1), _NIGHTLY)
+
+    def reports_on_snapshots(self) -> DataFrame:
+        """`nightly_reports` where each listing and terminal counts only for the delivery of its `file_date`."""
+        listed = self.blacklist.selectExpr("file_date", "passport_num as passport", "true as listed").distinct()
+        linked = documents.card_days(self.transactions, _NIGHTLY).join(self.holders.distinct().links(), "card_num")
+        screened = lookup(materialize(linked, "card-days"), listed, ["passport", "file_date"], "left")
+        return self._findings(screened, F.date_add("file_date", 1), _NIGHTLY)
+
+    def _screened_days(self, scope: Sequence[str]) -> DataFrame:
+        links = documents.screened_links(self.holders, self.blacklist)
+        return documents.card_days(self.transactions, scope).join(links, "card_num")
 
-    def _findings(self, report_date: date | Column, scope: Sequence[str]) -> DataFrame:
-        days = documents.card_days(self.transactions, scope)
-        on_documents = documents.document_alerts(days, self.holders, self.blacklist, scope)
+    def _findings(self, screened_days: DataFrame, report_date: date | Column, scope: Sequence[str]) -> DataFrame:
+        on_documents = documents.document_alerts(screened_days, scope)
         hits = sequence_hits(self.transactions, self.terminals, scope, self.hot_cards)
         on_sequences = sequence_alerts(hits, self.holders, scope)
         return as_report(on_documents, report_date).unionByName(as_report(on_sequences, report_date))
@@ -92,11 +105,6 @@ def write_report(release: Release, findings: DataFrame, report_dates: Iterable[d
     return release.replace_partitions(REPORT_TABLE, findings, "report_dt", even_if_empty=report_dates)
 
 
-def published_report(warehouse: Snapshot) -> DataFrame:
-    """The findings of all report dates; none before the first report."""
-    return warehouse.read(REPORT_TABLE) if REPORT_TABLE in warehouse else small_table(warehouse.spark, [], REPORT_SCHEMA)
-
-
 def write_rule(release: Release, findings: DataFrame, event_type: str, report_date: date) -> DataFrame:
     """Store one rule's findings of one report date, and keep that day's findings of the other rules."""
     this_rule = F.col("event_type") == event_type

@@ -23,13 +23,26 @@ def greatest_per_key(
     return rows.groupBy(*keys).agg(winner, *aggregates).selectExpr("*", "_winner.*").drop("_winner")
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the `order` columns of its first row in ascending order with nulls last."""
-    fields = ", ".join(f"{name} is null, {name}" for name in order)
-    winners = rows.groupBy(*keys).agg(F.expr(f"min(struct({fields})) as _winner"))
+def _end_of_order(end: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    winners = rows.groupBy(*keys).agg(F.expr(f"{end}({nulls_last(order)}) as _winner"))
     return winners.selectExpr(*keys, *(f"_winner.{name}" for name in order))
 
 
+def nulls_last(order: Sequence[str]) -> str:
+    """A SQL struct of the `order` columns that compares as they do in ascending order with nulls last."""
+    return f"struct({', '.join(f'{name} is null, {name}' for name in order)})"
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the `order` columns of its first row in ascending order with nulls last."""
+    return _end_of_order("min", rows, keys, order)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the `order` columns of its last row in ascending order with nulls last."""
+    return _end_of_order("max", rows, keys, order)
+
+
 def label_rows(rows: DataFrame, name: str, conditions: dict[str, str]) -> DataFrame:
     """Each row once for every SQL condition that it meets, with that condition's label in column `name`."""
     labels = ", ".join(f"if({condition}, '{label}', null)" for label, condition in conditions.items())

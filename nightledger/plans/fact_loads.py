@@ -37,11 +37,11 @@ def _files_of(lines: DataFrame) -> DataFrame:
     return lines.where("startswith(file_name, 'transactions')").select("file_name", "file_date").distinct()
 
 
-def append_parsed(release: Release, parsed: DataFrame, files: DataFrame) -> None:
+def append_parsed(release: Release, parsed: DataFrame, files: DataFrame, layout: str = "business_date") -> None:
     """Append the parsed data lines of `files` to the fact and the quarantine, and enter the files."""
     side_by_side(
         release.spark,
-        lambda: release.append(FACT_TABLE, with_business_date(well_formed(parsed)), "business_date"),
+        lambda: release.append(FACT_TABLE, with_business_date(well_formed(parsed)), layout),
         lambda: release.append(QUARANTINE_TABLE, malformed(parsed), "file_date"),
         lambda: release.append(LEDGER_TABLE, files),
     )

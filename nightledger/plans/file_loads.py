@@ -11,6 +11,7 @@ from nightledger.fraud.report import BLACKLIST_TABLE
 from nightledger.plans.dimension_loads import without_audit_times
 from nightledger.plans.fact_loads import (
     FACT_TABLE,
+    LEDGER_TABLE,
     QUARANTINE_TABLE,
     append_parsed,
     not_yet_loaded,
@@ -20,7 +21,7 @@ from nightledger.schemas import TERMINALS
 from nightledger.session import side_by_side
 from nightledger.sources.drop_folder import Delivery, DropFolder
 from nightledger.sources.file_names import TRANSACTIONS
-from nightledger.sources.transaction_text import malformed, parse_scan, splits_of, staged_data_lines, well_formed
+from nightledger.sources.transaction_text import malformed, parse_scan, staged_data_lines, well_formed
 from nightledger.sources.workbooks import (
     BLACKLIST_SHEET,
     TERMINALS_SHEET,
@@ -29,7 +30,7 @@ from nightledger.sources.workbooks import (
     sheet_problems,
     sheet_rows,
 )
-from nightledger.storage.warehouse import Release, Warehouse
+from nightledger.storage.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,21 +42,11 @@ def log_progress(day: date | None, stage: str) -> None:
     log.info("delivery of %s: %s", day or "no named day", stage)
 
 
-def stage_text(release: Release, scan: DataFrame, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Replace the transaction staging table with a scan of text files, dated by `files` or by their names.
-
-    Returns their parsed data lines, and the `file_name` and `file_date` of each file that had any text.
-    """
-    staged = release.replace("stg_transactions", parse_scan(scan))
-    splits = splits_of(staged, files)
-    return staged_data_lines(staged, splits), splits.where("split_start = 0").select("file_name", "file_date")
-
-
 def stage_delivered_text(release: Release, delivery: Delivery) -> DataFrame:
-    """Stage a delivery's transaction files, and return their parsed data lines."""
+    """Replace the transaction staging table with a delivery's text files. Returns their parsed data lines."""
     delivery.require([TRANSACTIONS])
-    lines, _ = stage_text(release, delivery.transaction_text(), delivery.listing())
-    return lines
+    staged = release.replace("stg_transactions", parse_scan(delivery.transaction_text()))
+    return staged_data_lines(staged, delivery.listing())
 
 
 def find_malformed(lines: DataFrame) -> MalformedLinesError | None:
@@ -110,14 +101,21 @@ def replace_terminals(release: Release, workbooks: DataFrame, **reading: bool) -
     return rows
 
 
+def unloaded_files(warehouse: Snapshot, delivery: Delivery) -> Delivery:
+    """The files of a delivery that the ledger doesn't name."""
+    return delivery.named_in(not_yet_loaded(warehouse, delivery.listing())) if LEDGER_TABLE in warehouse else delivery
+
+
 def load_waiting_days(drop: DropFolder, warehouse: Warehouse, progress: Progress = log_progress) -> None:
     """Append the waiting transaction files to the fact, one day after another, and archive them.
 
     The job may stop anywhere and be started again. A day that wasn't published is loaded anew; the files of
     one that was are in the ledger, and only remain to be archived.
     """
-    for day, delivery in drop.waiting().of_kind(TRANSACTIONS).by_day().items():
-        if new_files := delivery.named_in(not_yet_loaded(warehouse.snapshot(), delivery.listing())):
+    waiting = drop.waiting().of_kind(TRANSACTIONS)
+    unloaded = unloaded_files(warehouse.snapshot(), waiting).by_day()
+    for day, delivery in waiting.by_day().items():
+        if new_files := unloaded.get(day):
             with warehouse.release() as release:
                 append_parsed(release, stage_delivered_text(release, new_files), new_files.listing())
                 progress(day, "written")

@@ -16,7 +16,6 @@ from nightledger.operators.frames import union_all
 from nightledger.sources.file_moves import list_folder, move_once, open_folder
 from nightledger.sources.file_names import (
     ARCHIVE_SUFFIX,
-    KINDS,
     TRANSACTIONS,
     decoded_name,
     folder_date,
@@ -27,6 +26,7 @@ from nightledger.sources.tables import small_table
 from nightledger.storage.folders import Folder
 
 FILES_PER_ARCHIVE_TASK = 200
+MAX_FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True, order=True)
@@ -86,7 +86,7 @@ class Delivery:
         return self.where(lambda file: file.kind == kind)
 
     def named_in(self, files: DataFrame) -> "Delivery":
-        """The files whose `file_name` is in a selection from `listing`."""
+        """The files whose name is a `file_name` of a table that has one row per file."""
         names = set(files.select("file_name").toArrow()["file_name"].to_pylist())
         return self.where(lambda file: file.name in names)
 
@@ -171,6 +171,13 @@ class DropFolder:
                 files[day][file.name] = file
         return {day: Delivery(self.spark, tuple(sorted(named.values()))) for day, named in files.items()}
 
+    def watch(self, file_format: str, schema: str, kinds: Iterable[str]) -> DataFrame:
+        """A stream of the input files of some kinds, each read once, when it appears."""
+        patterns = ",".join(f"{subfolder}{kind}*" for kind in kinds for subfolder in ("", "????-??-??/"))
+        # By default a stream would skip files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        return reader.load(f"{_escape_glob(self.uri)}/{{{patterns}}}", file_format, schema)
+
     def archive(self, delivery: Delivery) -> None:
         """Move files into the archive, in parallel tasks. Safe to repeat after a stop at any point."""
         paths = [file.path for file in delivery if not file.archived]

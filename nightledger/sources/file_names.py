@@ -38,11 +38,6 @@ def folder_date(folder_name: str) -> date | None:
         return None
 
 
-def named_date_column(file_name: str) -> Column:
-    """`named_date` for a column."""
-    return F.expr(f"try_to_date(regexp_extract({file_name}, r'{_NAMED_DATE}', 1), 'ddMMyyyy')")
-
-
 def decoded_name(encoded_name: str) -> Column:
     """Spark reports file names as they appear in a URI, where a plus sign stands for itself."""
     return F.expr(f"url_decode(replace({encoded_name}, '+', '%2B'))")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.skew import lookup
 from nightledger.schemas import TRANSACTION_COLUMNS
-from nightledger.sources.file_names import decoded_name, named_date_column
+from nightledger.sources.file_names import decoded_name
 from nightledger.storage.scratch import materialize
 
 # The fields in file order; the header's own names are ignored.
@@ -61,36 +61,32 @@ def parse_scan(scan: DataFrame) -> DataFrame:
     """Parse a scan of text files (`encoded_name`, `split_start`, `line`) into staging rows.
 
     `position` rises by one per line within a split. It is only stable once these rows have been written,
-    so write them before passing them on to `splits_of` and `staged_data_lines`.
+    so write them before passing them to `staged_data_lines`.
     """
     parsed = parse_lines(scan.withColumn("position", F.monotonically_increasing_id()))
     return parsed.withColumn("line", F.expr("if(reason is null, null, line)"))
 
 
-def splits_of(staged: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """One row per split of the files that written staging rows came from, with what numbers its lines.
-
-    A large file is scanned in many splits at once. A line's number is its place in its split plus the sizes
-    of the splits before it, so only one row per split is ever sorted. `files` gives each `file_name` its
-    `file_date`; without it, that is the date in the name.
-    """
+def _splits(staged: DataFrame, files: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("encoded_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
+    return (
         staged.groupBy("encoded_name", "split_start")
         .agg(F.expr("count(*) as lines"), F.expr("min(position) as first_position"))
         .withColumns({"lines_before": F.sum("lines").over(earlier), "file_name": decoded_name("encoded_name")})
         .withColumn("line_offset", F.expr("coalesce(lines_before, 0) + 1 - first_position"))
         .drop("lines", "first_position", "lines_before")
+        .join(files, "file_name")
     )
-    if files is None:
-        return materialize(splits.withColumn("file_date", named_date_column("file_name")), "splits")
-    return materialize(splits.join(files, "file_name"), "splits")
 
 
-def staged_data_lines(staged: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give staging rows their file and line number, and leave out headers and empty lines."""
+def staged_data_lines(staged: DataFrame, files: DataFrame) -> DataFrame:
+    """Give written staging rows their line number and their row of `files`; leave out headers and empty lines.
+
+    A large file is scanned in many splits at once. A line's number is its place in its split plus the sizes
+    of the splits before it, so only one row per split is ever sorted.
+    """
     return (
-        lookup(staged, splits, ["encoded_name", "split_start"])
+        lookup(staged, materialize(_splits(staged, files), "splits"), ["encoded_name", "split_start"])
         .withColumn("line_no", F.expr("position + line_offset"))
         .where("line_no > 1 and line is distinct from ''")
         .drop("encoded_name", "split_start", "position", "line_offset")

@@ -13,8 +13,8 @@ class Folder:
     """A folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(location).toString()
@@ -25,6 +25,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def make(self, subfolder: str) -> None:
+        self._fs.mkdirs(self._path(subfolder))
+
     def names(self, subfolder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(subfolder))]
 
@@ -55,9 +58,20 @@ class Folder:
             raise OSError(f"could not create {self.uri}/{name}")
         return False
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its URI."""
-        subfolder = self._path(f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(subfolder)
-        self._fs.deleteOnExit(subfolder)
-        return subfolder.toString()
+    def move(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"could not move {self.uri}/{name} to {new_name}")
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder with a name of its own. It is removed when the application ends, if not before."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid4().hex}")
+        self._location = self._new_path(self.uri)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._location)
+        self._fs.delete(self._location, True)

@@ -1,39 +1,54 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from nightledger.storage.folders import Folder
+from nightledger.storage.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str], str] = {}
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="nightledger-")
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_short_lived_folder: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder()
+    return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared).make_temporary("nightledger")
-    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(Folder(spark, shared), "nightledger")
+    return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    folder = _short_lived_folder.get() or _application_folder(spark)
+    return f"{folder.uri}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block when it ends, so that a long-running job doesn't pile them up."""
+    folder = TemporaryFolder(_application_folder(spark), "step")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -41,15 +56,16 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and continue from the written result.
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and continue from the written result, in their own session or in `reader`.
 
     This cuts the lineage and fixes anything non-deterministic. Unlike `checkpoint()` it also gives the
     optimizer the true size of the result and lets readers prune columns.
     """
-    path = scratch_path(rows.sparkSession, label)
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, label)
     parquet_writer(rows).save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counted(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:

@@ -9,7 +9,7 @@ reader keeps the version it started with.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -82,6 +82,11 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
+    def partitions(self, table: str) -> list[str]:
+        """The values that a table is laid out by, as text, without null."""
+        folders = self._tables[table].folders if table in self and self._tables[table].partition_by else []
+        return sorted(set(map(_partition_of, folders)) - {_NULL_PARTITION})
+
     def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or some of its partitions; the files of the others aren't even listed."""
         if table not in self:
@@ -93,6 +98,11 @@ class Snapshot:
             entry = replace(entry, folders=[name for name in entry.folders if _partition_of(name) in wanted])
         return self._scan(table, entry)
 
+    def read_as(self, table: str, schema: str) -> DataFrame:
+        """The declared columns of a table, or no rows if nothing has been published to it yet."""
+        columns = StructType.fromDDL(schema)
+        return self.read(table).to(columns) if table in self else self._scan(table, _Table(columns.jsonValue()))
+
     def read_with(self, table: str, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """`rows` together with the same columns of what the table holds, if it exists."""
         return self.read(table, partitions).selectExpr(rows.columns).unionByName(rows) if table in self else rows
@@ -150,6 +160,11 @@ class Release(Snapshot):
         dropped = _partition_names([*map(_partition_of, written.folders), *even_if_empty])
         return self._record(_Change(table, written, dropped))
 
+    def upsert(self, table: str, rows: DataFrame, partition_by: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the partitions that `rows` fall into, with what `merge` makes of their old and new rows."""
+        touched = [value for (value,) in rows.select(partition_by).distinct().collect()] if table in self else []
+        self.replace_partitions(table, merge(self.read_with(table, rows, touched)), partition_by, touched)
+
     def adopt(self, table: str, path: str, schema: str, partition_by: str | None = None) -> None:
         """Start a table from Parquet data that stays where it is; `partition_by` lays out later appends."""
         entry = _Table(StructType.fromDDL(schema).jsonValue(), partition_by, adopted=Folder(self.spark, path).uri)

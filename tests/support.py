@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
@@ -13,8 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from nightledger.operators.graphs import PIECE_ROWS_SETTING
 from nightledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from nightledger.schemas import SCHEMAS
+from nightledger.session import session_settings
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -96,23 +97,9 @@ def stated_queries(*packages):
     return found
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def large_data_settings(spark):
-    return settings(spark, {MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    limits = {MIN_SLICE_ROWS_SETTING: "2", PIECE_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return session_settings(spark, limits)
 
 
 # The columns in which one value is given to a third of the rows.

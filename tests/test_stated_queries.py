@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, stated_queries, write_tables
 
-PACKAGES = ("plans", "fraud", "quality", "analytics")
+PACKAGES = ("plans", "fraud", "quality", "analytics", "streaming")
 
 each_query = pytest.mark.parametrize(("query", "statement"), stated_queries(*(f"nightledger.{p}" for p in PACKAGES)))
 
