@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.fraud.documents import successes
-from nightledger.functions.clock import seconds_between
 from nightledger.operators.frames import first_per_key, greatest_per_key
-from nightledger.operators.sequences import Sequences
+from nightledger.operators.sequences import Cuts, Sequences
 from nightledger.operators.skew import HotKeys, lookup
 
-# The report looks only at the hour part of a gap, so that a day and a half hour is a hit too.
-HOUR_PART_IS_ZERO = "gap_seconds % 86400 < 3600"
-UNDER_ONE_HOUR = "gap_seconds < 3600"
+# Tests of a gap in seconds. The report looks only at its hour part, so that a day and a half hour is a hit too.
+HOUR_PART_IS_ZERO = "% 86400 < 3600"
+UNDER_ONE_HOUR = "< 3600"
 
 SIGHTING_ORDER = ("trans_date", "trans_id", "city")
 
@@ -55,25 +54,23 @@ def sightings_as_of(transactions: DataFrame, terminal_rows: DataFrame) -> DataFr
     return current.drop("terminal", "since", "until")
 
 
-def city_changes(seen: DataFrame, scope: Sequence[str] = (), hot_cards: HotKeys | None = None) -> DataFrame:
-    """The sightings in another city than the card's previous one, however long the gap."""
-    in_order = Sequences(seen, ["card_num", *scope], SIGHTING_ORDER, hot_cards)
-    return (
-        in_order.with_previous(1, "city", "trans_date")
-        .where("city != city_1")
-        .withColumn("gap_seconds", seconds_between("trans_date_1", "trans_date"))
-        .selectExpr(*scope, "card_num", "trans_id", "trans_date", "city_1 as from_city", "city as to_city", "gap_seconds")
-    )
-
+def jumps(
+    seen: DataFrame, scope: Sequence[str] = (), hot_cards: Cuts | None = None, gap: str = HOUR_PART_IS_ZERO
+) -> DataFrame:
+    """The sightings in another city than the card's previous one whose `gap_seconds` pass the test `gap`.
 
-def jumps(seen: DataFrame, scope: Sequence[str] = (), hot_cards: HotKeys | None = None) -> DataFrame:
-    """Every hit of rule 3."""
-    return city_changes(seen, scope, hot_cards).where(HOUR_PART_IS_ZERO)
+    By default these are the hits of rule 3.
+    """
+    in_order = Sequences(seen, ["card_num", *scope], SIGHTING_ORDER, hot_cards)
+    seconds = "cast(trans_date - trans_date_1 as bigint)"
+    hits = in_order.with_previous(1, "city", "trans_date", where=f"city != city_1 and {seconds} {gap}")
+    jump = ("city_1 as from_city", "city as to_city", f"{seconds} as gap_seconds")
+    return hits.selectExpr(*scope, "card_num", "trans_id", "trans_date", *jump)
 
 
-def first_jumps_within_hour(seen: DataFrame, hot_cards: HotKeys | None = None) -> DataFrame:
+def first_jumps_within_hour(seen: DataFrame, hot_cards: Cuts | None = None) -> DataFrame:
     """Each card's first change of city in truly less than an hour."""
-    changes = city_changes(seen, hot_cards=hot_cards).where(UNDER_ONE_HOUR)
+    changes = jumps(seen, hot_cards=hot_cards, gap=UNDER_ONE_HOUR)
     return first_per_key(changes, ["card_num"], ["trans_date", "trans_id", "to_city", "from_city", "gap_seconds"])
 
 
@@ -82,6 +79,6 @@ def jumps_by_city_pair(hits: DataFrame) -> DataFrame:
     return hits.groupBy("from_city", "to_city").agg(
         F.expr("count(*) as jumps"),
         F.expr("count(distinct card_num) as cards"),
-        F.expr(f"count_if({UNDER_ONE_HOUR}) as within_hour"),
+        F.expr(f"count_if(gap_seconds {UNDER_ONE_HOUR}) as within_hour"),
         F.expr("min(gap_seconds) as min_gap_seconds"),
     )

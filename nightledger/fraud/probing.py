@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.clock import seconds_between
 from nightledger.operators.ranking import rank_by_counts
-from nightledger.operators.sequences import Sequences
-from nightledger.operators.skew import HotKeys
+from nightledger.operators.sequences import Cuts, Sequences
 from nightledger.storage.scratch import materialize
 
 OPERATION_ORDER = ("trans_date", "trans_id", "amt", "oper_result")
@@ -23,10 +22,15 @@ def _back(column: str, steps: int) -> str:
     return f"{column}_{steps}" if steps else column
 
 
+def busy_cards(transactions: DataFrame) -> Cuts:
+    """One sample for all rules that read these transactions: the hot cards, and where in time to cut them."""
+    return Cuts(transactions, "card_num", along=["trans_date"])
+
+
 def card_sequences(
     transactions: DataFrame,
     scope: Sequence[str] = (),
-    hot_cards: HotKeys | None = None,
+    hot_cards: Cuts | None = None,
     order: Sequence[str] = OPERATION_ORDER,
 ) -> Sequences:
     """All operations of each card in the order in which the sequence rules read them."""
@@ -46,8 +50,7 @@ def probing_matches(
     falling = (f"{_back('amt', steps)} < {_back('amt', steps + 1)}" for steps in range(depth))
     lagged = ("trans_date", "amt", "oper_result")
     return (
-        sequences.with_previous(depth, *lagged)
-        .where(" and ".join([*results, *falling]))
+        sequences.with_previous(depth, *lagged, where=" and ".join([*results, *falling]))
         .withColumnsRenamed({_back("trans_date", depth): "first_ts", _back("amt", depth): "first_amt"})
         .drop(*(_back(column, steps + 1) for column in lagged for steps in range(depth)))
         .withColumn("span_seconds", seconds_between("first_ts", "trans_date"))
@@ -70,9 +73,10 @@ def falling_reject_runs(transactions: DataFrame) -> DataFrame:
     A first pass keeps only a run's third and later rows and the row that follows it. The third row can see
     the start of the run, so counting third rows numbers the runs, whatever their length.
     """
-    lagged = card_sequences(transactions).with_previous(3, "trans_date", "amt", "oper_result")
     now, previous, earlier = (f"({_continues_run(steps)})" for steps in range(3))
-    marks = lagged.where(f"{previous} and ({now} or {earlier})").selectExpr(
+    marked = f"{previous} and ({now} or {earlier})"
+    marks = card_sequences(transactions).with_previous(3, "trans_date", "amt", "oper_result", where=marked)
+    marks = marks.selectExpr(
         "card_num",
         *OPERATION_ORDER,
         f"not {now} as follows",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.fraud import cities, documents, evidence, near_misses, probing, tuning
 from nightledger.fraud.holders import PERSON, Holders
 from nightledger.fraud.report import Screening, as_hits, as_report, sequence_alerts, write_report, write_rule
-from nightledger.operators.skew import HotKeys
+from nightledger.operators.sequences import Cuts
 from nightledger.plans.opening import DEFAULT_RUN_TIME
 from nightledger.sources.tables import ParquetTables
 from nightledger.sources.transaction_text import data_lines, well_formed
@@ -27,9 +27,9 @@ def _document_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Hol
     return tables.read("fact_transactions"), Holders.of(tables), tables.read("blacklist_rows")
 
 
-def _sightings(tables: ParquetTables) -> tuple[DataFrame, HotKeys]:
+def _sightings(tables: ParquetTables) -> tuple[DataFrame, Cuts]:
     transactions = tables.read("fact_transactions")
-    return cities.sightings(transactions, tables.read("dim_terminals")), HotKeys(transactions, "card_num")
+    return cities.sightings(transactions, tables.read("dim_terminals")), probing.busy_cards(transactions)
 
 
 def _publish_rule(alerts: DataFrame, event_type: str, warehouse_dir: str | None, run_time: datetime) -> DataFrame:
@@ -153,7 +153,7 @@ def fraud_two_cities_as_of_terminal(spark: SparkSession, data_dir: str) -> DataF
     parsed = documents.successes(well_formed(data_lines(tables.read("transaction_lines"))))
     transactions = materialize(parsed.drop("file_name", "file_date", "oper_type", "amt"), "successes")
     seen = cities.sightings_as_of(transactions, tables.read("terminal_rows"))
-    return cities.jumps(seen, hot_cards=HotKeys(transactions, "card_num"))
+    return cities.jumps(seen, hot_cards=probing.busy_cards(transactions))
 
 
 def city_pair_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

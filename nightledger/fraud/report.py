@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from nightledger.fraud import cities, documents, probing
 from nightledger.fraud.holders import PERSON, Holders
 from nightledger.functions.clock import day_of
-from nightledger.operators.skew import HotKeys, lookup
+from nightledger.operators.sequences import Cuts
+from nightledger.operators.skew import lookup
 from nightledger.sources.tables import Tables
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release
@@ -25,10 +26,10 @@ _NIGHTLY = ("file_date",)
 
 
 def sequence_hits(
-    transactions: DataFrame, terminals: DataFrame, scope: Sequence[str] = (), hot_cards: HotKeys | None = None
+    transactions: DataFrame, terminals: DataFrame, scope: Sequence[str] = (), hot_cards: Cuts | None = None
 ) -> DataFrame:
     """Every operation that breaks rule 3 or 4. Each value of the `scope` columns is judged on its own."""
-    hot_cards = HotKeys(transactions, "card_num") if hot_cards is None else hot_cards
+    hot_cards = probing.busy_cards(transactions) if hot_cards is None else hot_cards
     jumps = cities.jumps(cities.sightings(transactions, terminals, scope), scope, hot_cards)
     probes = probing.probing_matches(probing.card_sequences(transactions, scope, hot_cards))
     return as_hits(jumps, "3", scope).unionByName(as_hits(probes, "4", scope))
@@ -71,8 +72,8 @@ class Screening:
         return cls(transactions, tables.read(blacklist_table), terminals, Holders.of(tables))
 
     @cached_property
-    def hot_cards(self) -> HotKeys:
-        return HotKeys(self.transactions, "card_num")
+    def hot_cards(self) -> Cuts:
+        return probing.busy_cards(self.transactions)
 
     def report(self, report_date: date) -> DataFrame:
         """The findings over all transactions together."""

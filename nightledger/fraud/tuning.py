@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud import cities, probing
 from nightledger.fraud.report import HIT_COLUMNS, sequence_hits
-from nightledger.operators.skew import HotKeys
 
 LIMITS_IN_MINUTES = (5, 10, 20, 30, 60, 120)
 
@@ -29,8 +28,8 @@ def backtest_limits(
     transactions: DataFrame, terminals: DataFrame, limits: Sequence[int] = LIMITS_IN_MINUTES
 ) -> DataFrame:
     """The hits and cards of rules 3 and 4 at each time limit. All limits share one pass per rule."""
-    hot_cards = HotKeys(transactions, "card_num")
-    changes = cities.city_changes(cities.sightings(transactions, terminals), hot_cards=hot_cards)
+    hot_cards = probing.busy_cards(transactions)
+    changes = cities.jumps(cities.sightings(transactions, terminals), hot_cards=hot_cards, gap=f"< {max(limits) * 60}")
     sequences = probing.card_sequences(transactions, hot_cards=hot_cards)
     matches = probing.probing_matches(sequences, seconds=max(limits) * 60)
     return _alerts_per_limit(changes, "3", "gap_seconds <", limits).unionByName(
@@ -40,7 +39,7 @@ def backtest_limits(
 
 def nightly_blind_spots(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Hits that night-by-night runs have `missed`, and `spurious` ones that the whole history disproves."""
-    hot_cards = HotKeys(transactions, "card_num")
+    hot_cards = probing.busy_cards(transactions)
     overall = sequence_hits(transactions, terminals, (), hot_cards)
     nightly = sequence_hits(transactions, terminals, ["file_date"], hot_cards)
     return (

@@ -1,104 +1,113 @@
 """Window functions over each key's ordered rows, for keys of any size.
 
-A plain window sorts all rows of a key in one task, and adaptive execution never splits it. Here ordinary keys
-take that path. The rows of hot keys are range-partitioned into consecutive slices instead, and each slice is
-given the little that it needs from those before it: their last rows, or their totals. The result is the same.
+A plain window sorts all rows of a key in one task, and adaptive execution never splits it. Here the rows of a
+hot key are cut into consecutive slices, and each slice is a window partition of its own, in the same shuffle as
+the ordinary keys. Only the first few rows of a slice lack their predecessors then. They are worked out again
+from the rows at the slices' ends. The result is the same as that of the plain window.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nightledger.operators.frames import nulls_last
 from nightledger.operators.skew import HotKeys
 from nightledger.storage.scratch import materialize
 
 
-def _lags(window: WindowSpec, depth: int, columns: Sequence[str]) -> dict[str, Column]:
-    return {f"{name}_{step}": F.lag(name, step).over(window) for name in columns for step in range(1, depth + 1)}
+class Cuts(HotKeys):
+    """Hot keys, with the points `along` some ordered columns that cut each into slices of about equal size."""
+
+    def __init__(self, rows: DataFrame, *keys: str, along: Sequence[str]):
+        self._point = nulls_last(along)
+        super().__init__(rows.withColumn("_point", F.expr(self._point)), *keys)
+
+    def _summarize(self, sample: DataFrame, rows_per_slice: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_point"))
+        return (
+            sample.withColumn("_place", place)
+            .where(f"_place % {rows_per_slice} = 0")
+            .groupBy(*self.keys)
+            .agg(F.expr("int(count(*)) as _slices"), F.expr("sort_array(collect_list(_point)) as _cuts"))
+        )
+
+    @property
+    def too_coarse(self) -> bool:
+        """Whether more than a slice of some key's rows share one point, and so can't be cut apart."""
+        return any(a == b for cuts in self._found["_cuts"].to_pylist() for a, b in pairwise(cuts))
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: how many of its key's cuts lie before the row, or null if the key isn't hot."""
+        start = {"_point": F.expr(self._point), "_slice": F.expr("if(_cuts is null, null, 0)")}
+        rows = self.mark(rows, "_cuts").withColumns(start)
+        # A binary search, written out step by step so that it stays in generated code.
+        for bit in reversed(range(max(self._found["_slices"].to_pylist()).bit_length())):
+            beyond = f"get(_cuts, _slice + {2**bit - 1}) < _point"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({beyond}, {2**bit}, 0)"))
+        return rows.drop("_cuts", "_point")
 
 
-def _count_so_far(window: WindowSpec, condition: str) -> Column:
-    return F.expr(f"count_if({condition})").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _lags(window: WindowSpec, depth: int, columns: Sequence[str]) -> dict[str, Column]:
+    return {f"{name}_{step}": F.lag(name, step).over(window) for name in columns for step in range(1, depth + 1)}
 
 
 class Sequences:
     """The rows of each key, ordered by `order` with nulls last. Rows with a null key are left out.
 
-    Rows that are equal in all `order` columns follow each other in no particular order. `hot` may be given
-    to share a sample; its columns must be among the keys.
+    Rows that are equal in all `order` columns follow each other in no particular order. `cuts` may be given to
+    share a sample: of some of the keys, along the first of the `order` columns.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Cuts | None = None):
+        if cuts is None:
+            cuts = Cuts(rows, *keys, along=order[:1])
+        if cuts and cuts.too_coarse:
+            # The partition of origin breaks ties, so that even a flood of equal rows is divided.
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            cuts = Cuts(rows, *cuts.keys, along=[*order, "_origin"])
+        keyed = rows.where(" and ".join(f"{key} is not null" for key in keys))
         self._keys = list(keys)
-        self._order = list(order)
-        self._ascending = [F.asc_nulls_last(name) for name in order]
-        hot = HotKeys(rows, *keys) if hot is None else hot
-        self._ordinary = rows.where(" and ".join(f"{key} is not null" for key in keys))
-        self._sliced = None
-        if hot:
-            marked = hot.mark(self._ordinary)
-            self._ordinary = marked.where("_slices is null").drop("_slices")
-            self._sliced = self._slice(marked.where("_slices is not null").drop("_slices"), hot.total_slices)
-
-    def with_previous(self, depth: int, *columns: str, position: str | None = None) -> DataFrame:
-        """Add `<column>_1` to `<column>_<depth>`: the values that many rows earlier.
+        self._is_sliced = bool(cuts)
+        self._rows = cuts.slice(keyed).drop("_origin") if cuts else keyed
+        self._window = Window.partitionBy(*keys, *(["_slice"] if cuts else [])).orderBy(*map(F.asc_nulls_last, order))
 
+    def with_previous(self, depth: int, *columns: str, where: str = "true", position: str | None = None) -> DataFrame:
+        """Add `<column>_1` to `<column>_<depth>`, the values that many rows earlier.
+
+        `where` is a SQL condition on those columns; only the rows that meet it are ever written down.
         `position` names one more column, for the row's place among those of its key, from 1.
         """
-        numbered = {position: _count_so_far(self._window(), "true")} if position else {}
-        result = self._ordinary.withColumns(_lags(self._window(), depth, columns) | numbered)
-        if self._sliced is None:
-            return result
-        rows = self._sliced.withColumn("_home", F.col("_slice")).unionByName(self._lead_ins(depth))
-        window = Window.partitionBy(*self._keys, "_slice").orderBy("_home", *self._ascending)
-        if position:
-            rows = self._with_earlier_count(rows, "true")
-            numbered = {position: F.col("_earlier") + _count_so_far(window, "_home = _slice")}
-        lagged = rows.withColumns(_lags(window, depth, columns) | numbered)
-        return result.unionByName(lagged.where("_home = _slice").drop("_home", "_slice", "_earlier"))
+        lagged = self._rows.withColumns(_lags(self._window, depth, columns))
+        lagged = lagged.withColumn("_place", F.row_number().over(self._window))
+        if self._is_sliced:
+            is_head = f"_slice is not null and _place <= {depth}"
+            is_tail = F.col("_slice").isNotNull() & F.lead("_slice", depth).over(self._window).isNull()
+            kept = lagged.withColumn("_at_end", F.expr(is_head) | is_tail).where(f"_at_end or ({where})")
+            kept = materialize(kept, "slices")
+            ends, across_slices = kept.where("_at_end"), Window.partitionBy(*self._keys).orderBy("_slice", "_place")
+            heads = ends.withColumns(_lags(across_slices, depth, columns)).where(is_head)
+            lagged = kept.where(f"not ({is_head})").unionByName(heads)
+            if position:
+                lagged = self._carry_over(lagged, ends, "_place")
+        result = lagged.where(where).drop("_slice", "_at_end")
+        return (result.withColumn(position, F.expr("bigint(_place)")) if position else result).drop("_place")
 
     def with_running_count(self, name: str, condition: str) -> DataFrame:
         """Add the number of rows up to this one that meet a SQL condition."""
-        result = self._ordinary.withColumn(name, _count_so_far(self._window(), condition))
-        if self._sliced is None:
-            return result
-        count = F.col("_earlier") + _count_so_far(self._window("_slice"), condition)
-        counted = self._with_earlier_count(self._sliced, condition).withColumn(name, count)
-        return result.unionByName(counted.drop("_slice", "_earlier"))
-
-    def _with_earlier_count(self, rows: DataFrame, condition: str) -> DataFrame:
-        """Add `_earlier`: how many rows of the key's earlier slices meet the condition."""
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        counted = self._rows.withColumn(name, F.expr(f"count_if({condition})").over(so_far))
+        if not self._is_sliced:
+            return counted
+        counted = materialize(counted, "slices")
+        return self._carry_over(counted, counted.where("_slice is not null"), name).drop("_slice")
+
+    def _carry_over(self, rows: DataFrame, slice_ends: DataFrame, count: str) -> DataFrame:
+        """Let a count that starts anew in every slice go on from the slices before."""
         per_slice = [*self._keys, "_slice"]
         earlier = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            self._sliced.groupBy(*per_slice)
-            .agg(F.expr(f"count_if({condition}) as _count"))
-            .select(*per_slice, F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_earlier"))
-        )
+        carried = slice_ends.groupBy(*per_slice).agg(F.sum(F.max(count)).over(earlier).alias("_carried"))
         # One row per slice, and the number of slices is bounded.
-        return rows.join(F.broadcast(offsets), per_slice)
-
-    def _window(self, *within: str) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *within).orderBy(*self._ascending)
-
-    def _slice(self, rows: DataFrame, slices: int) -> DataFrame:
-        """Number the slices in order. Range bounds come from a sample, so the result is written down."""
-        # The partition of origin breaks ties, so that even a flood of equal rows is divided.
-        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-            slices, *self._keys, *self._ascending, "_origin"
-        )
-        return materialize(ranged.withColumn("_slice", F.spark_partition_id()).drop("_origin"), "slices")
-
-    def _lead_ins(self, depth: int) -> DataFrame:
-        """Each slice's last rows, addressed to the later slices that look back to them."""
-        descending = [F.desc_nulls_first(name) for name in self._order]
-        backwards = Window.partitionBy(*self._keys, "_slice").orderBy(*descending)
-        tails = self._sliced.withColumn("_from_end", F.row_number().over(backwards))
-        tails = tails.where(f"_from_end <= {depth}").withColumnRenamed("_slice", "_home")
-        # A slice can be shorter than `depth`, so a row may be needed beyond the next one.
-        ahead = Window.partitionBy(*self._keys).orderBy("_home", F.desc("_from_end")).rowsBetween(1, depth)
-        addressed = tails.withColumn("_slice", F.collect_set("_home").over(ahead)).drop("_from_end")
-        return addressed.withColumn("_slice", F.explode("_slice")).where("_slice != _home")
+        joined = rows.join(F.broadcast(carried), per_slice, "left")
+        return joined.withColumn(count, F.expr(f"{count} + coalesce(_carried, 0)")).drop("_carried")

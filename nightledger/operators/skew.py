@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.session import task_count
+
 MIN_SLICE_ROWS_SETTING = "spark.nightledger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 SLICES_PER_PARTITION = 4
@@ -22,8 +24,7 @@ SAMPLED_ROWS_PER_SLICE = 100
 
 def _slice_rows(spark: SparkSession, total_rows: int) -> int:
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(smallest, total_rows // min(tasks * SLICES_PER_PARTITION, MAX_SLICES), 1)
+    return max(smallest, total_rows // min(task_count(spark) * SLICES_PER_PARTITION, MAX_SLICES), 1)
 
 
 class HotKeys:
@@ -43,25 +44,22 @@ class HotKeys:
         slice_rows = _slice_rows(self._rows.sparkSession, total_rows)
         if total_rows < 2 * slice_rows:
             return None
-        fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
-        sample = self._rows.selectExpr(*(f"{key} as _hot_{key}" for key in self.keys)).sample(fraction, 0)
-        slices = F.expr(f"count(*) / {fraction * slice_rows}d as _slices")
-        hot = sample.groupBy(*sample.columns).agg(slices).where("_slices >= 2")
-        return hot.withColumn("_slices", F.expr("int(ceil(_slices))")).toArrow()
+        sampled_per_slice = min(slice_rows, SAMPLED_ROWS_PER_SLICE)
+        sample = self._rows.sample(sampled_per_slice / slice_rows, seed=0)
+        return self._summarize(sample, sampled_per_slice).where("_slices >= 2").toArrow()
+
+    def _summarize(self, sample: DataFrame, rows_per_slice: int) -> DataFrame:
+        return sample.groupBy(*self.keys).agg(F.expr(f"int(count(*) div {rows_per_slice}) as _slices"))
 
     def __bool__(self) -> bool:
         return self._found is not None and self._found.num_rows > 0
 
-    @property
-    def total_slices(self) -> int:
-        """How many slices the hot keys fill together."""
-        return sum(self._found["_slices"].to_pylist())
-
-    def mark(self, rows: DataFrame) -> DataFrame:
+    def mark(self, rows: DataFrame, column: str = "_slices") -> DataFrame:
         """Add `_slices`: the number of slices that the row's key fills, or null if it isn't hot."""
-        hot = F.broadcast(rows.sparkSession.createDataFrame(self._found))
-        same_key = F.expr(" and ".join(f"{key} <=> _hot_{key}" for key in self.keys))
-        return rows.join(hot, same_key, "left").drop(*(f"_hot_{key}" for key in self.keys))
+        names = {key: f"_hot_{key}" for key in self.keys}
+        hot = rows.sparkSession.createDataFrame(self._found.select([*self.keys, column]).rename_columns(names))
+        same_key = F.expr(" and ".join(f"{key} <=> {name}" for key, name in names.items()))
+        return rows.join(F.broadcast(hot), same_key, "left").drop(*names.values())
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -4,6 +4,8 @@ Every load publishes its rows, its quarantined lines and the names of its files
 is what keeps any later run from loading a file again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from nightledger.operators.skew import lookup
 from nightledger.schemas import TRANSACTION_COLUMNS
 from nightledger.session import side_by_side
 from nightledger.sources.transaction_text import data_lines, malformed, well_formed
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release, Snapshot, Warehouse
 
 FACT_TABLE = "fact_transactions"
@@ -80,21 +83,35 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
     return candidates.where("trans_id is null").unionByName(winners)
 
 
-def merge_new_files(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Upsert the new files of a table of numbered lines into the stored fact, by transaction id."""
-    with warehouse.release() as release:
-        stored, new_lines = release.read(FACT_TABLE), not_yet_loaded(release, lines)
-        if "copies" not in stored.columns:
-            stored = stored.withColumn("copies", F.expr("1L"))
-        elif _files_of(new_lines).isEmpty():
-            return
-        parsed = data_lines(new_lines)
-        delivered = with_business_date(well_formed(parsed)).withColumn("copies", F.expr("1L"))
-        merged = latest_versions(stored.unionByName(delivered.select(stored.columns)))
-        layout = "business_date" if "business_date" in stored.columns else None
-        side_by_side(
-            release.spark,
-            lambda: release.replace(FACT_TABLE, merged, layout),
-            lambda: release.append(QUARANTINE_TABLE, malformed(parsed), "file_date"),
-            lambda: release.append(LEDGER_TABLE, _files_of(new_lines)),
-        )
+def _deliveries_affected(stored: DataFrame, delivered: DataFrame) -> list[date]:
+    """The days of the new rows, and those of the stored rows that have one of their ids."""
+    ids = delivered.select("trans_id").dropna().distinct()
+    resent = lookup(stored.select("trans_id", "file_date"), ids, "trans_id", "left_semi")
+    return [day for (day,) in resent.select("file_date").union(delivered.select("file_date")).distinct().collect()]
+
+
+def _merge_by_id(release: Release, delivered: DataFrame) -> None:
+    stored = release.read(FACT_TABLE)
+    if "copies" not in stored.columns:
+        candidates = stored.unionByName(delivered.select(stored.columns)).withColumn("copies", F.expr("1L"))
+        release.replace(FACT_TABLE, latest_versions(candidates), "file_date")
+        return
+    delivered = materialize(delivered.withColumn("copies", F.expr("1L")).select(stored.columns), "delivered")
+    if days := _deliveries_affected(stored, delivered):
+        release.append(FACT_TABLE, latest_versions(release.read_with(FACT_TABLE, delivered, days)), "file_date", days)
+
+
+def merge_new_files(release: Release, lines: DataFrame) -> None:
+    """Upsert the new files of a table of numbered lines into the stored fact, by transaction id.
+
+    The first merge rewrites the whole fact, to fold the repeats that it already has. Later ones read its ids and
+    rewrite only the delivery days that gain or lose a row.
+    """
+    new_lines = not_yet_loaded(release, lines)
+    parsed = data_lines(new_lines)
+    side_by_side(
+        release.spark,
+        lambda: _merge_by_id(release, with_business_date(well_formed(parsed))),
+        lambda: release.append(QUARANTINE_TABLE, malformed(parsed), "file_date"),
+        lambda: release.append(LEDGER_TABLE, _files_of(new_lines)),
+    )

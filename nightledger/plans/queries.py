@@ -20,6 +20,7 @@ from nightledger.session import side_by_side
 from nightledger.sources.source_system import extract
 from nightledger.sources.tables import ParquetTables
 from nightledger.sources.transaction_text import data_lines, malformed
+from nightledger.sources.workbooks import spread_out
 from nightledger.storage.scratch import materialize
 
 _SOURCE_DIMENSION_TABLES = tuple(dimension.table for dimension in SOURCE_DIMENSIONS)
@@ -38,14 +39,14 @@ def load_blacklist_workbooks(spark: SparkSession, data_dir: str, warehouse_dir:
     """Replace the blacklist fact with the rows of the unopened blacklist workbooks."""
     tables, warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     with warehouse.release() as release:
-        return file_loads.replace_blacklist(release, tables.read("workbook_files"))
+        return file_loads.replace_blacklist(release, spread_out(tables.read("workbook_files")))
 
 
 def load_terminal_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the terminal dimension with the rows of the unopened terminal workbooks."""
     tables, warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     with warehouse.release() as release:
-        return file_loads.replace_terminals(release, tables.read("workbook_files"))
+        return file_loads.replace_terminals(release, spread_out(tables.read("workbook_files")))
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,7 +60,8 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, warehouse_dir
 def merge_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the waiting deliveries into the fact, so that a resent or corrected transaction counts once."""
     tables, warehouse = open_warehouse(spark, data_dir, warehouse_dir, fact_loads.FACT_TABLE)
-    fact_loads.merge_new_files(warehouse, tables.read("transaction_lines"))
+    with warehouse.release() as release:
+        fact_loads.merge_new_files(release, tables.read("transaction_lines"))
     return warehouse.read(fact_loads.FACT_TABLE)
 
 

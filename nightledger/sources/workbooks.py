@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from nightledger.session import task_count
 from nightledger.sources import file_names
 from nightledger.sources.xlsx import unpack_sheet
 
@@ -54,6 +55,11 @@ def _as_date(cell: str) -> str:
         end"""
 
 
+def spread_out(files: DataFrame) -> DataFrame:
+    """Deal a table of workbooks out to all tasks. A scan splits it by bytes, but unpacking costs far more."""
+    return files.repartition(task_count(files.sparkSession), "file_name")
+
+
 def read_sheets(files: DataFrame, sheet: Sheet, keep_blanks: bool = False) -> DataFrame:
     """The rows below the header of every workbook of one kind among `files` (`file_name`, `content`).
 
