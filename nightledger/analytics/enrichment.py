@@ -37,7 +37,8 @@ def wide_transactions(tables: Tables, blacklist: DataFrame) -> DataFrame:
     terminals = _one_row_per_key(tables, TERMINALS)
     terminals = terminals.selectExpr("terminal_id as terminal", "terminal_type", "terminal_city")
     placed = lookup(transactions, terminals, "terminal", "left")
-    held = lookup(placed, _holder_of_each_card(tables, blacklist), "card_num", "left", HotKeys(transactions, "card_num"))
+    holders = _holder_of_each_card(tables, blacklist)
+    held = lookup(placed, holders, "card_num", "left", HotKeys(transactions, "card_num"))
     return held.selectExpr(
         *TRANSACTION_COLUMNS,
         "account_num",

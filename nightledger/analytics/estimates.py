@@ -78,7 +78,8 @@ def frequent_rejects(transactions: DataFrame, share: float = NOTABLE_SHARE) -> D
     """
     sketched = (
         f"""struct('{key_type}' as key_type, count({column}) as total_rejects,
-            approx_top_k({column}, {round(2 / share)}, {round(16 / share)}) filter (where {column} is not null) as top)"""
+            approx_top_k({column}, {round(2 / share)}, {round(16 / share)})
+                filter (where {column} is not null) as top)"""
         for key_type, column in {"card": "card_num", "terminal": "terminal"}.items()
     )
     return (

@@ -33,4 +33,8 @@ class UnreadableWorkbookError(DeliveryError):
 
 
 class ConcurrentPublishError(Exception):
-    """Another run published first. This run changed nothing and can simply be started again."""
+    """Another run published the same tables first. This run changed nothing and can simply be started again."""
+
+
+class LostCheckpointError(Exception):
+    """A stream no longer knows what it has read. Going on would skip or repeat rows, so it refuses to."""

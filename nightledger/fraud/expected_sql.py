@@ -164,7 +164,9 @@ select card_num, trans_date as event_ts, from_city, to_city, gap_seconds, passpo
 from first_changes join links using (card_num)"""
 
 FRAUD_TWO_CITIES_AS_OF_TERMINAL = f"""with {PARSED_LINES},
-paid as (select *, row_number() over () as line_id from good_lines where oper_result = 'SUCCESS' and card_num is not null),
+paid as (
+    select *, row_number() over () as line_id from good_lines where oper_result = 'SUCCESS' and card_num is not null
+),
 placed as (
     select p.*, t.terminal_city
     from paid p join terminal_rows t on t.terminal_id = p.terminal and t.file_date <= p.trans_date::date
@@ -228,3 +230,27 @@ FINDINGS_MISSED_BY_DAILY_RUNS = f"""
 with overall as ({_WHOLE_FACT} {_DISTINCT_HITS}), nightly as ({_NIGHT_BY_NIGHT} {_DISTINCT_HITS})
 select *, 'missed' as status from (from overall except from nightly)
 union all select *, 'spurious' from (from nightly except from overall)"""
+
+_SERVED = "from fact_transactions where oper_result = 'SUCCESS' and card_num is not null and terminal is not null"
+
+COMMON_POINTS_OF_COMPROMISE = f"""{_WHOLE_FACT},
+customers as (
+    select terminal, count(distinct card_num) as cards,
+        count(distinct card_num) filter (trans_date < probed_at) as probed_cards
+    from ({_SERVED}) left join (select card_num, min(first_ts) as probed_at from probes group by all) using (card_num)
+    group by terminal
+)
+select *, cards * (sum(probed_cards) over () / sum(cards) over ()) as expected_cards,
+    (probed_cards - expected_cards) / sqrt(expected_cards) as excess
+from customers qualify probed_cards > 0"""
+
+REFUNDS_WITHOUT_PURCHASE = f"""
+with customers as (
+    select terminal, card_num, count(*) filter (oper_type = 'REFUND') as refunds,
+        sum(abs(amt)) filter (oper_type = 'REFUND') as refunded,
+        coalesce(sum(abs(amt)) filter (oper_type = 'PURCHASE'), 0) as bought
+    {_SERVED} group by all
+)
+select terminal, count(*) as cards, sum(refunds)::bigint as refunds,
+    sum(refunded - bought)::decimal(28,2) as uncovered_amt
+from customers where refunded > bought group by all"""

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.fraud import cities, documents, evidence, near_misses, probing, tuning
+from nightledger.fraud import cities, documents, evidence, merchants, near_misses, probing, tuning
 from nightledger.fraud.holders import PERSON, Holders
 from nightledger.fraud.report import Screening, as_hits, as_report, sequence_alerts, write_report, write_rule
 from nightledger.operators.sequences import Cuts
@@ -191,3 +191,13 @@ def findings_missed_by_daily_runs(spark: SparkSession, data_dir: str) -> DataFra
     """Show the sequence hits that are lost or invented by looking at one delivery at a time."""
     tables = ParquetTables(spark, data_dir)
     return tuning.nightly_blind_spots(tables.read("fact_transactions"), tables.read("dim_terminals"))
+
+
+def common_points_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the terminals that unusually many cards had used before they were probed."""
+    return merchants.common_points_of_use(ParquetTables(spark, data_dir).read("fact_transactions"))
+
+
+def refunds_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total what each terminal refunded beyond what the same cards bought there."""
+    return merchants.uncovered_refunds(ParquetTables(spark, data_dir).read("fact_transactions"))

@@ -47,8 +47,8 @@ def learn_habits(release: Release, past: DataFrame, terminals: DataFrame) -> Non
         return release.replace(f"habits_by_{level}", rows.groupBy(*_LEVELS[level]).agg(*sums))
 
     visits = store("visit", _observed(past, terminals), _SUMS)
-    partial_sums = {name: f"visit_{name}" for name in _SUMS}
-    side_by_side(release.spark, lambda: store("card", visits, partial_sums), lambda: store("city", visits, partial_sums))
+    subtotals = {name: f"visit_{name}" for name in _SUMS}
+    side_by_side(release.spark, lambda: store("card", visits, subtotals), lambda: store("city", visits, subtotals))
 
 
 def _surprises(everyone: dict[str, float]) -> dict[str, str]:

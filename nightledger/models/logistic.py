@@ -13,7 +13,7 @@ from nightledger.sources.tables import small_table
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release, Snapshot
 
-REGULARISATION = 0.0003
+MIN_REGULARISATION = 0.0002
 _INTERCEPT = "(intercept)"
 _QUALITY = "scored bigint, positives bigint, mean_score double, area_under_roc double"
 
@@ -41,7 +41,8 @@ class LogisticModel:
         if not (positives and negatives):
             return cls({_INTERCEPT: log(((positives or 0) + 1) / ((negatives or 0) + 1))})
         # Features stay on their own log scales: standardising would blow up one that is all noise.
-        learner = LogisticRegression(weightCol="count", regParam=REGULARISATION, standardization=False, tol=1e-5)
+        penalty = max(MIN_REGULARISATION, 1 / (positives + negatives))
+        learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
         fitted = learner.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
         learned = dict(zip(features, fitted.coefficients, strict=True)) | {_INTERCEPT: fitted.intercept}
         # The last digits depend on the order in which tasks finish.

@@ -1,12 +1,12 @@
 """Which cards will be probed in the coming week.
 
-The model learns from the last week of the past: which cards rule 4 caught then, given what was known before.
-It is then asked the same about the week ahead, given the whole past.
+The model learns from each of the last weeks of the past in turn: which cards rule 4 caught in that week, given
+what the rest of the past says about them. It is then asked the same about the week ahead.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud.probing import OPERATION_ORDER, card_sequences, probing_matches
@@ -15,7 +15,7 @@ from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release, Snapshot
 
 WEIGHTS_TABLE = "probing_model"
-HORIZON = timedelta(days=7)
+TRAINING_WEEKS = 3
 
 _COUNTS = ("operations", "rejects", "matches")
 _FEATURES = {
@@ -31,22 +31,27 @@ def _features(history: DataFrame, *kept: str) -> DataFrame:
 
 
 def card_histories(past: DataFrame, today: date) -> DataFrame:
-    """Per card, its operations, rejects and matches of rule 4: in all, and `earlier_...` than the last week."""
+    """Per card, its operations, rejects and matches of rule 4: in all, and in each of the last `weeks`."""
     matches = probing_matches(card_sequences(past, order=[*OPERATION_ORDER, "file_date"]))
     operations = past.selectExpr("card_num", "file_date", "true as operations", "oper_result = 'REJECT' as rejects")
-    events = operations.unionByName(matches.selectExpr("card_num", "file_date", "true as matches"), True)
-    earlier = f"file_date < date'{today - HORIZON}'"
-    counts = [F.expr(f"count_if({name}) as {name}") for name in _COUNTS]
-    counts += [F.expr(f"count_if({name} and {earlier}) as earlier_{name}") for name in _COUNTS]
-    return materialize(events.where("card_num is not null").groupBy("card_num").agg(*counts), "card-histories")
+    matches = matches.selectExpr("card_num", "file_date", "true as matches")
+    events = operations.unionByName(matches, allowMissingColumns=True).where("card_num is not null")
+    weeks_ago = F.expr(f"datediff(date'{today}' - 1, file_date) div 7")
+
+    def counts(when: Column) -> list[Column]:
+        return [F.count_if(when & F.col(name)).alias(name) for name in _COUNTS]
+
+    weeks = F.array(*(F.struct(*counts(weeks_ago == week)) for week in range(TRAINING_WEEKS)))
+    return materialize(events.groupBy("card_num").agg(*counts(F.lit(True)), weeks.alias("weeks")), "card-histories")
 
 
 def train(release: Release, histories: DataFrame) -> None:
     """Learn from `card_histories`, and store the weights."""
-    a_week_ago = histories.where("earlier_operations > 0").selectExpr(
-        "matches > earlier_matches as probed", *(f"earlier_{name} as {name}" for name in _COUNTS)
+    other_weeks = histories.selectExpr("*", "explode(weeks) as week").selectExpr(
+        "week.matches > 0 as probed", *(f"{name} - week.{name} as {name}" for name in _COUNTS)
     )
-    LogisticModel.fit(_features(a_week_ago, "probed"), list(_FEATURES), "probed").save(release, WEIGHTS_TABLE)
+    examples = _features(other_weeks.where("operations > 0"), "probed")
+    LogisticModel.fit(examples, list(_FEATURES), "probed").save(release, WEIGHTS_TABLE)
 
 
 def score(warehouse: Snapshot, histories: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def _with_features(warehouse: Snapshot, operations: DataFrame, training: bool) -
         return f"coalesce({record}_{name} - {_RECORD_SUMS[name] if training else 0}, 0)"
 
     def log_odds(record: str) -> str:
-        rejects, others = total(record, "rejects"), f"({total(record, 'operations')} - {total(record, 'rejects')})"
-        return f"ln(({rejects} / {reject_share}d + {PRIOR_OPERATIONS}) / ({others} / {1 - reject_share}d + {PRIOR_OPERATIONS}))"
+        rejects = f"{total(record, 'rejects')} / {reject_share}d"
+        successes = f"({total(record, 'operations')} - {total(record, 'rejects')}) / {1 - reject_share}d"
+        return f"ln(({rejects} + {PRIOR_OPERATIONS}) / ({successes} + {PRIOR_OPERATIONS}))"
 
     size = f"if(amt is null, {usual_size}d, {_RECORD_SUMS['size']})"
     features = {

@@ -84,6 +84,11 @@ def _split_by_size(ties: DataFrame, frontier: DataFrame) -> tuple[DataFrame, Dat
     return sized.where("not large"), sized.where("large").select("member", "tie") if large else None
 
 
+def _search_whole(small: DataFrame) -> DataFrame:
+    together = small.select("component", "member", "tie", "source").repartition("component")
+    return together.sortWithinPartitions("component").mapInArrow(search_components, from_arrow_schema(DISTANCES))
+
+
 def _step(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Cross all ties of the frontier. Returns the other ties' rows, the next frontier and its size."""
     hot_members = HotKeys(memberships, "member")
@@ -105,9 +110,7 @@ def nearest_sources(ties: DataFrame, sources: DataFrame) -> DataFrame:
     found = [frontier.withColumn("distance", F.lit(0))]
     while True:
         small, large = _split_by_size(ties, frontier)
-        in_order = small.select("component", "member", "tie", "source").repartition("component")
-        searched = in_order.sortWithinPartitions("component").mapInArrow(search_components, from_arrow_schema(DISTANCES))
-        found.append(searched.where("distance > 0").withColumn("distance", F.col("distance") + level))
+        found.append(_search_whole(small).where("distance > 0").withColumn("distance", F.col("distance") + level))
         if large is None:
             return union_all(found)
         for level in range(level + 1, 2 * level + 2):

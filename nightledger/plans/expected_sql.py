@@ -64,7 +64,9 @@ qualify trans_id is null or row_number() over (
 ) = 1"""
 
 APPEND_TRANSACTIONS_BY_DAY = f"""with {PARSED_LINES},
-stored as (select true as was_there, * from fact_transactions union all select false, * exclude (file_name) from good_lines)
+stored as (
+    select true as was_there, * from fact_transactions union all select false, * exclude (file_name) from good_lines
+)
 select trans_date::date as business_date, count(*) filter (was_there) as old_rows,
     count(*) filter (not was_there) as added_rows, coalesce(sum(amt), 0)::decimal(28,2) as amt_sum,
     max(file_date) as last_file_date
@@ -155,28 +157,31 @@ INCREMENTAL_SOURCE_EXTRACT = _each_source_dimension(
     ) where changed_at > old_mark or changed_at is null"""
 )
 
-TERMINAL_VERSIONS = """
-with calendar as (select file_date, row_number() over (order by file_date) as n from terminal_rows group by file_date),
-daily as (
-    select * from terminal_rows join calendar using (file_date) where terminal_id is not null
-    qualify row_number() over (partition by terminal_id, file_date order by file_name desc, row_no desc) = 1
-),
-islands as (
-    select *, n - row_number() over (partition by terminal_id, terminal_type, terminal_city, terminal_address order by n)
-        as island
-    from daily
-),
-runs as (
-    select terminal_id, terminal_type, terminal_city, terminal_address, island, min(file_date) as valid_from,
-        max(n) + 1 as n
-    from islands group by all
+
+def _versions(table: str, key: str, attributes: str, winner_first: str) -> str:
+    return f"""
+    with calendar as (select file_date, row_number() over (order by file_date) as n from {table} group by file_date),
+    daily as (
+        select * from {table} join calendar using (file_date) where {key} is not null
+        qualify row_number() over (partition by {key}, file_date order by {winner_first}) = 1
+    ),
+    islands as (select *, n - row_number() over (partition by {key}, {attributes} order by n) as island from daily),
+    runs as (
+        select {key}, {attributes}, island, min(file_date) as valid_from, max(n) + 1 as n from islands group by all
+    )
+    select {key}, (row_number() over (partition by {key} order by valid_from))::int as version_no, {attributes},
+        valid_from, file_date as valid_to,
+        case when listed then 'changed' when file_date is not null then 'removed' end as closed_by
+    from runs left join calendar using (n) left join (select {key}, n, true as listed from daily) using ({key}, n)"""
+
+
+TERMINAL_VERSIONS = _versions(
+    "terminal_rows", "terminal_id", "terminal_type, terminal_city, terminal_address", "file_name desc, row_no desc"
 )
-select r.terminal_id, (row_number() over (partition by r.terminal_id order by valid_from))::int as version_no,
-    r.terminal_type, r.terminal_city, r.terminal_address, valid_from, c.file_date as valid_to,
-    case when d.n is not null then 'changed' when c.n is not null then 'removed' end as closed_by
-from runs r left join calendar c on c.n = r.n left join daily d on d.n = r.n and d.terminal_id = r.terminal_id"""
+BLACKLIST_VERSIONS = _versions("blacklist_rows", "passport_num", "entry_dt", "entry_dt")
 
 MERGE_BLACKLIST = """
 select passport_num, min(entry_dt) as entry_dt, min(file_date) as first_file_date, max(file_date) as last_file_date,
-    count(distinct file_date) as days_listed, max(file_date) = (select max(file_date) from blacklist_rows) as still_listed
+    count(distinct file_date) as days_listed,
+    max(file_date) = (select max(file_date) from blacklist_rows) as still_listed
 from blacklist_rows where passport_num is not null group by passport_num"""

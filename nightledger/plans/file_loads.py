@@ -46,7 +46,7 @@ def stage_delivered_text(release: Release, delivery: Delivery) -> DataFrame:
     """Replace the transaction staging table with a delivery's text files. Returns their parsed data lines."""
     delivery.require([TRANSACTIONS])
     staged = release.replace("stg_transactions", parse_scan(delivery.transaction_text()))
-    return staged_data_lines(staged, delivery.listing())
+    return staged_data_lines(staged, delivery.file_dates())
 
 
 def find_malformed(lines: DataFrame) -> MalformedLinesError | None:

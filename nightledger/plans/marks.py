@@ -69,7 +69,8 @@ def extract_changes(release: Release, source: Tables) -> DataFrame:
         mark = _extract_mark(release, dimension)
         staged = release.replace(f"{dimension.staging}_changes", changed_since(extract(source, dimension), mark))
         name = F.lit(dimension.table).alias("dimension")
-        keys = staged.select(name, F.col(dimension.key).alias("key_value"), F.expr("coalesce(update_dt, create_dt) as changed_at"))
+        changed_at = F.expr("coalesce(update_dt, create_dt) as changed_at")
+        keys = staged.select(name, F.col(dimension.key).alias("key_value"), changed_at)
         new_mark = F.greatest(wall_clock(mark), F.max("changed_at"))
         return keys, keys.agg(name, wall_clock(mark).alias("old_mark"), new_mark.alias("new_mark"))
 

@@ -120,7 +120,9 @@ def run_nights(
     return _publish_in_date_order(drop, warehouse, days, load)
 
 
-def run_night(drop: DropFolder, warehouse: Warehouse, business_date: date, source: Tables, **options: bool) -> DataFrame:
+def run_night(
+    drop: DropFolder, warehouse: Warehouse, business_date: date, source: Tables, **options: bool
+) -> DataFrame:
     """`run_nights` for one day. Returns its findings, or raises the `DeliveryError` that prevented them."""
     [outcome] = run_nights(drop, warehouse, source, [business_date], **options)
     if outcome.error:

@@ -202,3 +202,9 @@ def merge_blacklist(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     tables, warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     with warehouse.release() as release:
         return snapshots.merge_blacklist_deliveries(release, tables.read("blacklist_rows"))
+
+
+def blacklist_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from when to when each passport was on the blacklist, and when its entry date was changed."""
+    daily = snapshots.daily_listings(ParquetTables(spark, data_dir).read("blacklist_rows"))
+    return snapshots.versions_of(daily, "passport_num", ["entry_dt"])

@@ -1,5 +1,7 @@
 """Lasting tables built from the daily full snapshots of terminals and of the blacklist."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,26 +15,29 @@ def daily_terminals(terminal_rows: DataFrame) -> DataFrame:
     return greatest_per_key(terminal_rows, ["terminal_id", "file_date"], ["file_name", "row_no", *TERMINALS.attributes])
 
 
-def versions_of(daily: DataFrame) -> DataFrame:
-    """One row per longest run of consecutive snapshots in which a terminal has the same values."""
+def versions_of(daily: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per longest run of consecutive snapshots in which a key has the same attributes.
+
+    `daily` has one row per key and `file_date`.
+    """
     # Both windows see one row per snapshot at most, so the calendar bounds them and the broadcast.
     next_snapshot = F.lead("file_date").over(Window.orderBy("file_date"))
     calendar = daily.select("file_date").distinct().withColumn("valid_to", next_snapshot)
-    history = Window.partitionBy("terminal_id").orderBy("file_date")
-    values = F.struct(*TERMINALS.attributes)
+    history = Window.partitionBy(key).orderBy("file_date")
+    values = F.struct(*attributes)
     continues = (F.lag("valid_to").over(history) == F.col("file_date")) & (F.lag(values).over(history) == values)
     listed_next = F.lead("file_date").over(history) == F.col("valid_to")
+    closed_by = "case when listed_next then 'changed' when valid_to is not null then 'removed' end"
     return (
-        daily.where("terminal_id is not null")
+        daily.where(f"{key} is not null")
         .join(F.broadcast(calendar), "file_date")
         .withColumns({"continues": continues, "listed_next": listed_next})
         .withColumn("version_no", F.expr("count_if(continues is not true)").over(history).cast("int"))
-        .withColumn("closed_by", F.expr("case when listed_next then 'changed' when valid_to is not null then 'removed' end"))
-        .groupBy("terminal_id", "version_no", *TERMINALS.attributes)
+        .groupBy(key, "version_no", *attributes)
         .agg(
             F.expr("min(file_date) as valid_from"),
             F.expr("max_by(valid_to, file_date) as valid_to"),
-            F.expr("max_by(closed_by, file_date) as closed_by"),
+            F.expr(f"max_by({closed_by}, file_date) as closed_by"),
         )
     )
 
@@ -40,7 +45,13 @@ def versions_of(daily: DataFrame) -> DataFrame:
 def update_terminal_versions(release: Release, terminal_rows: DataFrame) -> DataFrame:
     """Take in whole snapshots and rewrite the version table. A snapshot may come late, or again."""
     release.replace_partitions("terminal_snapshots", daily_terminals(terminal_rows), "file_date")
-    return release.replace("terminal_versions", versions_of(release.read("terminal_snapshots")))
+    versions = versions_of(release.read("terminal_snapshots"), TERMINALS.key, TERMINALS.attributes)
+    return release.replace("terminal_versions", versions)
+
+
+def daily_listings(blacklist_rows: DataFrame) -> DataFrame:
+    """Each passport's earliest `entry_dt` of each day. Null keeps a row too, as proof of that day's list."""
+    return blacklist_rows.groupBy("passport_num", "file_date").agg(F.expr("min(entry_dt) as entry_dt"))
 
 
 def merge_blacklist_deliveries(release: Release, blacklist_rows: DataFrame) -> DataFrame:
@@ -50,8 +61,7 @@ def merge_blacklist_deliveries(release: Release, blacklist_rows: DataFrame) -> D
     delivery from a new one.
     """
     listed = release.read_with("blacklist_days", blacklist_rows.select("passport_num", "file_date", "entry_dt"))
-    merged = listed.groupBy("passport_num", "file_date").agg(F.expr("min(entry_dt) as entry_dt"))
-    days = release.replace("blacklist_days", merged)
+    days = release.replace("blacklist_days", daily_listings(listed))
     passports = (
         days.where("passport_num is not null")
         .groupBy("passport_num")

@@ -1,6 +1,7 @@
 """DuckDB SQL that states what each audit returns. Tests compare the two."""
 
-from nightledger.schemas import DIMENSIONS, TEXT_LIMITS
+from nightledger.schemas import DIMENSIONS, TEXT_LIMITS, TRANSACTION_COLUMNS
+from nightledger.sources.expected_sql import PARSED_LINES
 
 DELIVERY_INVENTORY = """
 with files as (
@@ -61,3 +62,24 @@ with judged as (
 select file_date, (file_date - trans_date::date)::int as delay_days, count(*) as transactions,
     coalesce(sum(amt), 0)::decimal(28,2) as amt_sum, count(*) filter (sent_before) as resent
 from judged group by all"""
+
+RESENT_FILE_CHECK = f"""with {PARSED_LINES},
+files as (select file_name, file_date, list(line order by line) as lines from split_lines group by all)
+select file_name, file_date, len(lines) as data_lines, first_value(file_name) over same as copy_of,
+    first_value(file_date) over same as first_file_date
+from files window same as (partition by lines order by file_date, length(file_name), file_name)
+qualify file_name <> copy_of"""
+
+_VALUES = TRANSACTION_COLUMNS[1:]
+
+TRANSACTION_CORRECTIONS = f"""with {PARSED_LINES},
+versions as (
+    select *, min(file_date) over id as first_file_date, max(file_date) over id as last_file_date
+    from (from fact_transactions union all by name from good_lines) window id as (partition by trans_id)
+    qualify row_number() over (partition by trans_id, file_date order by {", ".join(f"{v} desc" for v in _VALUES)}) = 1
+)
+select trans_id, a.first_file_date, a.last_file_date,
+    concat_ws(',', {", ".join(f"if(a.{v} is distinct from b.{v}, '{v}', null)" for v in _VALUES)}) as changed_columns,
+    a.amt as first_amt, b.amt as last_amt
+from versions a join versions b using (trans_id)
+where a.file_date = a.first_file_date and b.file_date = b.last_file_date and changed_columns <> ''"""

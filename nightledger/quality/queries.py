@@ -7,6 +7,7 @@ from nightledger.operators.frames import union_all
 from nightledger.quality import deliveries, stored
 from nightledger.schemas import DIMENSIONS, TEXT_LIMITS
 from nightledger.sources.tables import ParquetTables
+from nightledger.sources.transaction_text import data_lines, well_formed
 
 _FILE_TABLES = ("transaction_lines", "blacklist_rows", "terminal_rows", "workbook_files")
 _BUSINESS_KEYS = {"fact_transactions": "trans_id"} | {dimension.table: dimension.key for dimension in DIMENSIONS}
@@ -39,3 +40,15 @@ def unlinked_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late each delivery's transactions came, and how many had been sent before."""
     return stored.lateness_audit(ParquetTables(spark, data_dir).read("fact_transactions"))
+
+
+def resent_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the transaction files that were sent again under another name, and would be loaded twice."""
+    return deliveries.repeated_files(ParquetTables(spark, data_dir).read("transaction_lines"))
+
+
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transactions that a later delivery, stored or waiting, has corrected."""
+    tables = ParquetTables(spark, data_dir)
+    waiting = well_formed(data_lines(tables.read("transaction_lines"))).drop("file_name")
+    return stored.corrections(tables.read("fact_transactions").unionByName(waiting))

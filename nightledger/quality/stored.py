@@ -7,6 +7,7 @@ from nightledger.fraud.holders import Holders
 from nightledger.functions.aggregates import money_total
 from nightledger.functions.clock import day_of
 from nightledger.operators.skew import lookup
+from nightledger.schemas import TRANSACTION_COLUMNS
 from nightledger.storage.scratch import materialize
 
 
@@ -68,3 +69,29 @@ def lateness_audit(transactions: DataFrame) -> DataFrame:
             F.expr("sum(resent) as resent"),
         )
     )
+
+
+def corrections(transactions: DataFrame) -> DataFrame:
+    """The ids whose latest delivery differs from their first, with the columns that changed.
+
+    Of an id's rows in one delivery the greatest counts, as it does when the fact is merged.
+    """
+    values = TRANSACTION_COLUMNS[1:]
+    changed = ", ".join(f"if(first.{name} is distinct from last.{name}, '{name}', null)" for name in values)
+    return (
+        transactions.where("trans_id is not null")
+        .groupBy("trans_id")
+        .agg(
+            F.expr(f"max(struct(-unix_date(file_date), {', '.join(values)}, file_date)) as first"),
+            F.expr(f"max(struct(file_date, {', '.join(values)})) as last"),
+        )
+        .selectExpr(
+            "trans_id",
+            "first.file_date as first_file_date",
+            "last.file_date as last_file_date",
+            f"concat_ws(',', {changed}) as changed_columns",
+            "first.amt as first_amt",
+            "last.amt as last_amt",
+        )
+        .where("changed_columns != ''")
+    )

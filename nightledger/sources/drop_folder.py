@@ -103,9 +103,12 @@ class Delivery:
         if missing := [kind for kind in kinds if kind not in delivered]:
             raise MissingInputError(missing, day)
 
+    def file_dates(self) -> dict[str, date | None]:
+        return {file.name: file.day for file in self}
+
     def listing(self) -> DataFrame:
         """One row per file: `file_name` and `file_date`."""
-        return small_table(self.spark, ((file.name, file.day) for file in self), "file_name string, file_date date")
+        return small_table(self.spark, self.file_dates().items(), "file_name string, file_date date")
 
     def transaction_text(self) -> DataFrame:
         """A parallel scan of the transaction files; see `text_lines`."""

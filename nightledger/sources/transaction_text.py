@@ -4,13 +4,18 @@ They are scanned as text and split in Spark rather than by the CSV reader, which
 accepts loosely written times and can't tell the number of the line that it rejects.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from datetime import date
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.skew import lookup
 from nightledger.schemas import TRANSACTION_COLUMNS
-from nightledger.sources.file_names import decoded_name
-from nightledger.storage.scratch import materialize
+from nightledger.sources.file_names import TRANSACTIONS
+from nightledger.sources.tables import small_table
 
 # The fields in file order; the header's own names are ignored.
 FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
@@ -18,6 +23,9 @@ FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result
 FIELD_LIMITS = {"trans_id": 200, "card_num": 20, "oper_type": 200, "oper_result": 200, "terminal": 200}
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 AMOUNT_PATTERN = r"\A-?[0-9]{1,15}([,.][0-9]+)?\z"
+IS_DATA_LINE = f"line_no > 1 and line != '' and startswith(file_name, '{TRANSACTIONS}')"
+
+_SPLIT = "encoded_name string, split_start bigint, file_name string, file_date date, line_offset bigint"
 
 _TYPED_FIELDS = {
     "trans_date": f"if(trans_date rlike r'{TIME_PATTERN}', try_cast(trans_date as timestamp_ntz), null)",
@@ -44,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Parse a table of numbered lines, leaving out headers, empty lines and files of other kinds."""
-    return parse_lines(lines.where("line_no > 1 and line != '' and startswith(file_name, 'transactions')"))
+    return parse_lines(lines.where(IS_DATA_LINE))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -67,26 +75,25 @@ def parse_scan(scan: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.expr("if(reason is null, null, line)"))
 
 
-def _splits(staged: DataFrame, files: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("encoded_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        staged.groupBy("encoded_name", "split_start")
-        .agg(F.expr("count(*) as lines"), F.expr("min(position) as first_position"))
-        .withColumns({"lines_before": F.sum("lines").over(earlier), "file_name": decoded_name("encoded_name")})
-        .withColumn("line_offset", F.expr("coalesce(lines_before, 0) + 1 - first_position"))
-        .drop("lines", "first_position", "lines_before")
-        .join(files, "file_name")
-    )
+def _splits(staged: DataFrame, file_dates: Mapping[str, date | None]) -> Iterator[tuple]:
+    """Per split, what turns its positions into line numbers. This is no more than Spark's own list of splits."""
+    sizes = staged.groupBy("encoded_name", "split_start").agg(F.count("*"), F.min("position"))
+    lines_before = Counter()
+    for encoded_name, split_start, lines, first_position in sorted(sizes.collect()):
+        if (name := unquote(encoded_name)) in file_dates:
+            yield encoded_name, split_start, name, file_dates[name], lines_before[name] + 1 - first_position
+            lines_before[name] += lines
 
 
-def staged_data_lines(staged: DataFrame, files: DataFrame) -> DataFrame:
-    """Give written staging rows their line number and their row of `files`; leave out headers and empty lines.
+def staged_data_lines(staged: DataFrame, file_dates: Mapping[str, date | None]) -> DataFrame:
+    """The data lines of the named files among written staging rows, with `file_name`, `file_date` and `line_no`.
 
     A large file is scanned in many splits at once. A line's number is its place in its split plus the sizes
-    of the splits before it, so only one row per split is ever sorted.
+    of the splits before it, so no line is ever sorted or shuffled for it.
     """
+    splits = small_table(staged.sparkSession, _splits(staged, file_dates), _SPLIT)
     return (
-        lookup(staged, materialize(_splits(staged, files), "splits"), ["encoded_name", "split_start"])
+        lookup(staged, splits, ["encoded_name", "split_start"])
         .withColumn("line_no", F.expr("position + line_offset"))
         .where("line_no > 1 and line is distinct from ''")
         .drop("encoded_name", "split_start", "position", "line_offset")

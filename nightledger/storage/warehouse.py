@@ -26,7 +26,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Table:
+class Layout:
+    """Where a table's rows lie: in `folders` of its own, and maybe in `adopted` Parquet data elsewhere."""
+
     schema: dict
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
@@ -38,15 +40,15 @@ class _Change:
     """New folders of a table, in place of the `dropped` partitions; if that is None, of the whole table."""
 
     table: str
-    written: _Table
+    written: Layout
     dropped: frozenset[str] | None = None
 
-    def apply(self, tables: dict[str, _Table]) -> None:
+    def apply(self, tables: dict[str, Layout]) -> None:
         stored = tables.get(self.table)
         if stored is None or self.dropped is None:
             tables[self.table] = self.written
         else:
-            kept = [folder for folder in stored.folders if _partition_of(folder) not in self.dropped]
+            kept = [folder for folder in stored.folders if partition_of(folder) not in self.dropped]
             tables[self.table] = replace(stored, folders=kept + self.written.folders)
 
 
@@ -54,7 +56,8 @@ def _manifest_name(number: int) -> str:
     return f"_releases/{number:08d}.json"
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The value, as text, of the partition that a folder of a `Layout` holds."""
     return folder.rpartition("=")[2]
 
 
@@ -73,7 +76,7 @@ class Snapshot:
         self.number = number
         self._root = root
         manifest = json.loads(root.read_text(_manifest_name(number))) if number else {}
-        self._tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self._tables = {name: Layout(**entry) for name, entry in manifest.get("tables", {}).items()}
         self.notes: dict[str, str | int] = manifest.get("notes", {})
 
     def __contains__(self, table: str) -> bool:
@@ -82,26 +85,29 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
+    def layout(self, table: str) -> Layout:
+        if table not in self:
+            raise KeyError(f"{self._root.uri} has no published table {table}")
+        return self._tables[table]
+
     def partitions(self, table: str) -> list[str]:
         """The values that a table is laid out by, as text, without null."""
         folders = self._tables[table].folders if table in self and self._tables[table].partition_by else []
-        return sorted(set(map(_partition_of, folders)) - {_NULL_PARTITION})
+        return sorted(set(map(partition_of, folders)) - {_NULL_PARTITION})
 
     def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or some of its partitions; the files of the others aren't even listed."""
-        if table not in self:
-            raise KeyError(f"{self._root.uri} has no published table {table}")
-        entry = self._tables[table]
+        entry = self.layout(table)
         if partitions is not None:
             wanted = _partition_names(partitions)
             self._require_layout(table, entry.partition_by)
-            entry = replace(entry, folders=[name for name in entry.folders if _partition_of(name) in wanted])
+            entry = replace(entry, folders=[name for name in entry.folders if partition_of(name) in wanted])
         return self._scan(table, entry)
 
     def read_as(self, table: str, schema: str) -> DataFrame:
         """The declared columns of a table, or no rows if nothing has been published to it yet."""
         columns = StructType.fromDDL(schema)
-        return self.read(table).to(columns) if table in self else self._scan(table, _Table(columns.jsonValue()))
+        return self.read(table).to(columns) if table in self else self._scan(table, Layout(columns.jsonValue()))
 
     def read_with(self, table: str, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """`rows` together with the same columns of what the table holds, if it exists."""
@@ -112,7 +118,7 @@ class Snapshot:
         if partition_by is None or entry.partition_by != partition_by or entry.adopted:
             raise ValueError(f"{table} is not laid out by {partition_by or 'any column'}")
 
-    def _scan(self, table: str, entry: _Table) -> DataFrame:
+    def _scan(self, table: str, entry: Layout) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
         if entry.adopted:
             adopted = self.spark.read.schema(schema).parquet(entry.adopted)
@@ -140,7 +146,9 @@ class Release(Snapshot):
         """Make `rows` the whole table."""
         return self._record(_Change(table, self._write(table, rows, partition_by)))
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None, instead_of: Iterable = ()) -> DataFrame:
+    def append(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, instead_of: Iterable = ()
+    ) -> DataFrame:
         """Add rows without touching stored files, and take the partitions `instead_of` out of the table.
 
         An existing table keeps its columns and layout.
@@ -157,7 +165,7 @@ class Release(Snapshot):
         if table in self:
             self._require_layout(table, partition_by)
         written = self._write_like_stored(table, rows, partition_by)
-        dropped = _partition_names([*map(_partition_of, written.folders), *even_if_empty])
+        dropped = _partition_names([*map(partition_of, written.folders), *even_if_empty])
         return self._record(_Change(table, written, dropped))
 
     def upsert(self, table: str, rows: DataFrame, partition_by: str, merge: Callable[[DataFrame], DataFrame]) -> None:
@@ -167,7 +175,7 @@ class Release(Snapshot):
 
     def adopt(self, table: str, path: str, schema: str, partition_by: str | None = None) -> None:
         """Start a table from Parquet data that stays where it is; `partition_by` lays out later appends."""
-        entry = _Table(StructType.fromDDL(schema).jsonValue(), partition_by, adopted=Folder(self.spark, path).uri)
+        entry = Layout(StructType.fromDDL(schema).jsonValue(), partition_by, adopted=Folder(self.spark, path).uri)
         self._record(_Change(table, entry))
 
     def _record(self, change: _Change) -> DataFrame:
@@ -185,21 +193,21 @@ class Release(Snapshot):
         notes = latest.notes | dict(self.notes.items() - self._base_notes.items())
         return json.dumps({"tables": {name: asdict(entry) for name, entry in tables.items()}, "notes": notes})
 
-    def _write_like_stored(self, table: str, rows: DataFrame, partition_by: str | None) -> _Table:
+    def _write_like_stored(self, table: str, rows: DataFrame, partition_by: str | None) -> Layout:
         if stored := self._tables.get(table):
             rows, partition_by = rows.to(StructType.fromJson(stored.schema).toNullable()), stored.partition_by
         return self._write(table, rows, partition_by)
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> _Table:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> Layout:
         folder = f"write=w{uuid4().hex}"
         target = f"{self._root.uri}/{table}/{folder}"
         if partition_by is None:
             parquet_writer(rows).save(target)
-            return _Table(rows.schema.jsonValue(), None, [folder])
+            return Layout(rows.schema.jsonValue(), None, [folder])
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         parquet_writer(rows.hint("rebalance", partition_by)).partitionBy(partition_by).save(target)
         names = sorted(name for name in self._root.names(f"{table}/{folder}") if name.startswith(f"{partition_by}="))
-        return _Table(rows.schema.jsonValue(), partition_by, [f"{folder}/{name}" for name in names])
+        return Layout(rows.schema.jsonValue(), partition_by, [f"{folder}/{name}" for name in names])
 
 
 class Warehouse:

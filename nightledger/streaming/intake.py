@@ -27,8 +27,8 @@ def transaction_intake(drop: DropFolder, warehouse: Warehouse) -> StreamJob:
         return drop.waiting().named_in(first_splits.select(decoded_name("encoded_name").alias("file_name")))
 
     def apply(release: Release, staged: DataFrame) -> None:
-        files = unloaded_files(release, files_of(staged)).listing()
-        append_parsed(release, staged_data_lines(staged, files), files)
+        files = unloaded_files(release, files_of(staged))
+        append_parsed(release, staged_data_lines(staged, files.file_dates()), files.listing())
 
     lines = text_lines(drop.watch("text", "value string", [TRANSACTIONS]))
     return StreamJob("intake", lines, warehouse, apply, parse_scan, lambda staged: drop.archive(files_of(staged)))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.errors import LostCheckpointError
 from nightledger.session import session_settings
 from nightledger.storage.scratch import materialize, short_lived_scratch
 from nightledger.storage.warehouse import Release, Warehouse
@@ -58,6 +59,9 @@ class StreamJob:
             # Also for a repeated batch: Spark's own state only advances when the batch is read.
             batch = materialize(self.prepare(batch), "batch", reader=spark)
             release = self.warehouse.draft()
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if release.notes.setdefault(f"{self.name}.stream", stream_id) != stream_id:
+                raise LostCheckpointError(f"the tables of stream {self.name} were written from another checkpoint")
             if number > release.notes.get(note, -1):
                 self.apply(release, batch)
                 release.notes[note] = number

@@ -6,22 +6,50 @@ from pathlib import Path
 import pytest
 
 from nightledger.session import build_session
-from tests.support import large_data_settings, write_lopsided_copy
+from nightledger.sources.drop_folder import DropFolder
+from nightledger.sources.tables import ParquetTables
+from nightledger.storage.warehouse import Warehouse
+from tests.support import combined, holder, large_data_settings, write_lopsided_copy, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with summer time, which begins inside the sample data: no result may depend on it.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def drop_dir(tmp_path):
+    return tmp_path / "drop [new]"
+
+
+@pytest.fixture
+def drop(spark, drop_dir):
+    return DropFolder(spark, str(drop_dir))
+
+
+@pytest.fixture
+def source(spark, tmp_path):
+    """A source system with two clients, ann and bob."""
+    tables = combined(holder("ann", "source"), holder("bob", "source"))
+    return ParquetTables(spark, write_tables(tmp_path / "source", **tables))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Forbid broadcasts and shrink slices, so that small tables take the paths meant for large ones."""

@@ -51,6 +51,35 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def operation(card, time, result="SUCCESS", amt=100, terminal="A", **others):
+    """A row of the fact. A time without a date is on 1 March 2024; it is delivered on its own day."""
+    time = f"2024-03-01 {time}" if time and "-" not in time else time
+    row = {"card_num": card, "trans_date": time, "oper_result": result, "amt": amt, "terminal": terminal}
+    return row | {"trans_id": f"{card} at {time}", "file_date": (time or "2024-03-01")[:10]} | others
+
+
+def holder(name, prefix="dim", valid_to=None, **client):
+    """The rows of one client with one account and one card, all called `name`, in the warehouse or the source."""
+    person = {"last_name": name, "first_name": "F", "patronymic": "P", "passport_num": name, "phone": name}
+    account, padding = ("account_num", "") if prefix == "dim" else ("account", " ")
+    return {
+        f"{prefix}_clients": [{"client_id": name} | person | client],
+        f"{prefix}_accounts": [{account: name, "client": name, "valid_to": valid_to}],
+        f"{prefix}_cards": [{"card_num": name + padding, account: name}],
+    }
+
+
+def numbered_lines(day, *lines):
+    """The table of lines for one file, delivered for a day of March 2024."""
+    file = {"file_name": f"transactions_{day:02d}032024.txt", "file_date": f"2024-03-{day:02d}"}
+    return {"transaction_lines": [file | {"line_no": n, "line": line} for n, line in enumerate(lines, start=2)]}
+
+
+def combined(*parts):
+    """Several dicts of rows by table, as one."""
+    return {table: [row for part in parts for row in part.get(table, [])] for table in SCHEMAS}
+
+
 def texts(rows, *columns):
     """A DataFrame's rows as sorted tuples of text, which keeps expected values short."""
     picked = rows.select(*columns) if columns else rows
