@@ -54,8 +54,8 @@ def sequence_alerts(hits: DataFrame, holders: Holders, scope: Sequence[str] = ()
 
 def as_report(alerts: DataFrame, report_date: date | Column) -> DataFrame:
     """Alerts in the shape of the report table."""
-    findings = alerts.select(day_of("first_ts").alias("event_dt"), *PERSON, "event_type")
-    return findings.withColumn("report_dt", F.lit(report_date))
+    event_dt, report_dt = day_of("first_ts").alias("event_dt"), F.lit(report_date).alias("report_dt")
+    return alerts.select(event_dt, *PERSON, "event_type", report_dt)
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,9 @@ def train(release: Release, cards: DataFrame) -> None:
         in_order = cards.repartition(1 + count // _CARDS_PER_TASK, "card_num").sortWithinPartitions("card_num")
         point = F.array(*(F.expr(_scaled(*feature)) for feature in scaling))
         points = in_order.select(array_to_vector(point).alias("features"))
-        starts = (partial(KMeans(k=SEGMENTS, seed=seed, tol=0.01, maxIter=40).fit, points) for seed in SEEDS)
+        # The block solver fails when there are fewer different cards than segments.
+        learner = partial(KMeans, k=SEGMENTS, tol=0.01, maxIter=40, solver="row")
+        starts = (partial(learner(seed=seed).fit, points) for seed in SEEDS)
         best = min(side_by_side(release.spark, *starts), key=lambda fit: round(fit.summary.trainingCost / count, 4))
         centres = sorted(centre.round(_DIGITS).tolist() for centre in best.clusterCenters())
     model = [(*feature, [centre[place] for centre in centres]) for place, feature in enumerate(scaling)]

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -103,6 +103,11 @@ class Delivery:
         if missing := [kind for kind in kinds if kind not in delivered]:
             raise MissingInputError(missing, day)
 
+    @property
+    def looks_like_patterns(self) -> bool:
+        """Whether a path has a character, such as a bracket, that Spark takes for part of a glob pattern."""
+        return any(_escape_glob(file.uri) != file.uri for file in self)
+
     def file_dates(self) -> dict[str, date | None]:
         return {file.name: file.day for file in self}
 
@@ -181,6 +186,12 @@ class DropFolder:
         reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         return reader.load(f"{_escape_glob(self.uri)}/{{{patterns}}}", file_format, schema)
 
+    def landed(self, batch: DataFrame, kinds: Collection[str]) -> Delivery:
+        """The waiting files that a batch of `watch` has a `file_name` for, and the empty ones that it skips."""
+        waiting = self.waiting().where(lambda file: file.kind in kinds)
+        read = set(waiting.named_in(batch))
+        return waiting.where(lambda file: file in read or file.size == 0)
+
     def archive(self, delivery: Delivery) -> None:
         """Move files into the archive, in parallel tasks. Safe to repeat after a stop at any point."""
         paths = [file.path for file in delivery if not file.archived]

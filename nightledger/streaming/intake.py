@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.frames import nulls_last
 from nightledger.plans.fact_loads import append_parsed
-from nightledger.plans.file_loads import unloaded_files
+from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
 from nightledger.schemas import TRANSACTION_COLUMNS
 from nightledger.sources.drop_folder import Delivery, DropFolder, text_lines
 from nightledger.sources.file_names import TRANSACTIONS, decoded_name
@@ -23,15 +23,22 @@ def transaction_intake(drop: DropFolder, warehouse: Warehouse) -> StreamJob:
     """
 
     def files_of(staged: DataFrame) -> Delivery:
-        first_splits = staged.where("split_start = 0").select("encoded_name").distinct()
-        return drop.waiting().named_in(first_splits.select(decoded_name("encoded_name").alias("file_name")))
+        names = staged.select("encoded_name").distinct().select(decoded_name("encoded_name").alias("file_name"))
+        return drop.landed(names, [TRANSACTIONS])
 
     def apply(release: Release, staged: DataFrame) -> None:
-        files = unloaded_files(release, files_of(staged))
-        append_parsed(release, staged_data_lines(staged, files.file_dates()), files.listing())
+        landed = files_of(staged)
+        if not (files := unloaded_files(release, landed)):
+            return
+        if landed.looks_like_patterns:
+            # Spark's file stream reads all files of such a batch more than once.
+            lines = stage_delivered_text(release, files)
+        else:
+            lines = staged_data_lines(staged, files.file_dates())
+        append_parsed(release, lines, files.listing())
 
-    lines = text_lines(drop.watch("text", "value string", [TRANSACTIONS]))
-    return StreamJob("intake", lines, warehouse, apply, parse_scan, lambda staged: drop.archive(files_of(staged)))
+    text = text_lines(drop.watch("text", "value string", [TRANSACTIONS]))
+    return StreamJob("intake", text, warehouse, apply, parse_scan, lambda staged: drop.archive(files_of(staged)))
 
 
 def unique_transactions(transactions: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -91,11 +91,8 @@ def _report_anew(release: Release, days: list[date]) -> None:
 def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse) -> StreamJob:
     """Load all three kinds of files as they land, refresh the dimensions, update the report, and archive."""
 
-    def landed(batch: DataFrame) -> Delivery:
-        return drop.waiting().named_in(batch)
-
     def apply(release: Release, batch: DataFrame) -> None:
-        new_files = unloaded_files(release, landed(batch))
+        new_files = unloaded_files(release, drop.landed(batch, KINDS))
         for file in new_files.where(lambda file: file.day is None):
             log.warning("%s belongs to no business day and stays in the drop folder", file.path)
         if not (delivery := new_files.where(lambda file: file.day is not None)):
@@ -117,7 +114,7 @@ def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse) ->
         )
 
     def archive(batch: DataFrame) -> None:
-        drop.archive(landed(batch).where(lambda file: file.day is not None))
+        drop.archive(drop.landed(batch, KINDS).where(lambda file: file.day is not None))
 
     # Only the names are streamed. The loaders then read each kind in its own way, large text files in splits.
     names = drop.watch("binaryFile", _FILE_SCHEMA, KINDS).select(F.col("_metadata.file_name").alias("encoded_name"))

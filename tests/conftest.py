@@ -35,7 +35,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def drop_dir(tmp_path):
-    return tmp_path / "drop [new]"
+    return tmp_path / "drop folder"
 
 
 @pytest.fixture

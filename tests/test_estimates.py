@@ -23,13 +23,16 @@ def crowd():
         return Decimal(chance.choice([10**18 - 1 - chance.randrange(999), chance.randrange(-999, 10**6)])) / 100
 
     days = [f"2024-03-0{day} 10:00:00" for day in (1, 2, 3)]
-    rows = [operation(key(), chance.choice(days), "REJECT", amount(), (key() or "")[:3] or None) for _ in range(120_000)]
+    terminals = ((key() or "")[:3] or None for _ in range(120_000))
+    rows = [operation(key(), chance.choice(days), "REJECT", amount(), terminal) for terminal in terminals]
     return [*rows, operation("ann", None, None, None), operation("ann", None, None, 0, oper_type="CASH_IN")]
 
 
 @pytest.fixture(scope="module", params=["sample", "crowd"])
 def folder(request, sample_dir, crowd, tmp_path_factory):
-    return sample_dir if request.param == "sample" else write_tables(tmp_path_factory.mktemp("c"), fact_transactions=crowd)
+    if request.param == "sample":
+        return sample_dir
+    return write_tables(tmp_path_factory.mktemp("crowd"), fact_transactions=crowd)
 
 
 def test_distinct_cards_are_within_five_percent(spark, folder):

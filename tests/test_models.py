@@ -61,7 +61,8 @@ def test_only_future_rows_make_a_card_probed(spark, tmp_path):
         first = operation(card, "2024-03-20 23:50", file_date=first_delivery)
         return [first, *(operation(card, f"2024-03-21 00:0{n}", "REJECT", 90 - n) for n in range(3))]
 
-    rows = [*probe("ann", "2024-03-20"), *probe("bob", "2024-03-21"), operation("bob", None), *probe("new", "2024-03-21")]
+    rows = [*probe("ann", "2024-03-20"), *probe("bob", "2024-03-21"), *probe("new", "2024-03-21")]
+    rows.append(operation("bob", None))
     scores = queries.probing_risk_model(spark, write_tables(tmp_path, fact_transactions=rows))
     assert texts(scores, "card_num", "probed") == [("ann", "False"), ("bob", "True")]
 

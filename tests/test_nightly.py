@@ -30,7 +30,8 @@ def test_a_night_reloads_reports_and_archives(drop, drop_dir, warehouse, source)
     deliver(drop_dir, 2, [line()])
     (drop_dir / "notes.txt").touch()
     report = run_night(drop, warehouse, FIRST, source)
-    assert texts(report, "report_dt", "event_type", "passport") == [("2024-03-02", "1", "ann"), ("2024-03-02", "3", "bob")]
+    assert findings(warehouse) == [("2024-03-02", "1", "ann"), ("2024-03-02", "3", "bob")]
+    assert texts(report) == texts(warehouse.read("rep_fraud"))
     assert texts(warehouse.read("quarantined_lines"), "line_no", "line") == [("3", "bad")]
     assert texts(warehouse.read("dim_cards").where("card_num = 'ann'"), "create_dt") == [("2024-03-02 00:00:00",)]
     assert warehouse.snapshot().number == 1

@@ -170,6 +170,13 @@ def test_intake_archives_only_what_is_stored_and_survives_a_stop_after_that(drop
     assert names_in(drop_dir) == ["passport_blacklist_01032024_1.xlsx"]
 
 
+def test_a_bracket_in_one_name_repeats_no_file(drop, drop_dir, warehouse):
+    for office in ("1", "1[2]", "{3}"):
+        deliver(drop_dir, 1, [line(office)], office=office)
+    intake.transaction_intake(drop, warehouse).catch_up()
+    assert texts(warehouse.read("fact_transactions"), "trans_id") == [("1",), ("1[2]",), ("{3}",)]
+
+
 def test_the_report_follows_files_in_whatever_order_they_land(drop, drop_dir, warehouse, source):
     def findings():
         continuous_report(drop, source, warehouse).catch_up()
