@@ -27,7 +27,8 @@ def successes(transactions: DataFrame) -> DataFrame:
     return transactions.where("oper_result = 'SUCCESS' and card_num is not null")
 
 
-def _rules_broken_at(time: str) -> dict[str, str]:
+def rules_broken_at(time: str) -> dict[str, str]:
+    """Rules 1 and 2 as SQL conditions on a success at `time` and a link of its card."""
     return {"1": f"listed or {_PASSPORT_EXPIRY} < {time}", "2": f"valid_to < {time}"}
 
 
@@ -36,7 +37,7 @@ def screened_links(holders: Holders, blacklist: DataFrame) -> DataFrame:
     return holders.screened(blacklist).distinct().links()
 
 
-def _client_terms(holders: Holders, blacklist: DataFrame) -> DataFrame:
+def client_terms(holders: Holders, blacklist: DataFrame) -> DataFrame:
     """One row per card and client, with the worst of the documents that link them."""
     return (
         screened_links(holders, blacklist)
@@ -75,7 +76,7 @@ def document_alerts(linked_days: DataFrame, scope: Sequence[str] = ()) -> DataFr
 
     Returns `event_type`, the person, `first_ts` and `last_ts`.
     """
-    return merge_alerts(label_rows(linked_days, "event_type", _rules_broken_at("first_ts")), scope)
+    return merge_alerts(label_rows(linked_days, "event_type", rules_broken_at("first_ts")), scope)
 
 
 def invalid_passport_alerts(days: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
@@ -89,21 +90,10 @@ def expired_account_alerts(days: DataFrame, holders: Holders) -> DataFrame:
 
 
 def _single_rule_alerts(event_type: str, days: DataFrame, links: DataFrame) -> DataFrame:
-    hits = days.join(links, "card_num").where(_rules_broken_at("first_ts")[event_type])
+    hits = days.join(links, "card_num").where(rules_broken_at("first_ts")[event_type])
     return merge_alerts(hits.withColumn("event_type", F.lit(event_type)))
 
 
-def document_hits(
-    transactions: DataFrame, holders: Holders, blacklist: DataFrame, hot_cards: HotKeys | None = None
-) -> DataFrame:
-    """Every single operation that breaks rule 1 or 2, once per rule and `client_id`."""
-    terms = materialize(_client_terms(holders, blacklist), "client-terms")
-    operations = successes(transactions).select("card_num", "trans_id", "trans_date")
-    linked = lookup(operations, terms, "card_num", hot=hot_cards)
-    hits = label_rows(linked, "event_type", _rules_broken_at("trans_date"))
-    return hits.select("event_type", "client_id", *operations.columns)
-
-
 def passport_alerts_since_listing(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """Rule 1 with a listing counted only from its entry date on, and with the two kinds of hit told apart."""
     expired, listed = f"{_PASSPORT_EXPIRY} < first_ts", "entry_dt <= first_ts"
@@ -148,7 +138,7 @@ def exposure(transactions: DataFrame, holders: Holders, blacklist: DataFrame) ->
         "blacklisted": "listed",
         "account_expired": "valid_to < first_ts",
     }
-    linked = card_days(transactions).join(_client_terms(holders, blacklist), "card_num")
+    linked = card_days(transactions).join(client_terms(holders, blacklist), "card_num")
     return (
         label_rows(linked, "reason", reasons)
         .groupBy("client_id", "reason")

@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.documents import document_hits
+from nightledger.fraud.documents import client_terms, rules_broken_at, successes
 from nightledger.fraud.report import Screening, sequence_hits
 from nightledger.functions.clock import day_of
+from nightledger.operators.frames import label_rows
 from nightledger.operators.ranking import rank_by_counts
+from nightledger.operators.skew import lookup
 from nightledger.storage.scratch import materialize
 
 EVENT_TYPES = ("1", "2", "3", "4")
+_OPERATION = ("card_num", "trans_id", "trans_date")
 
 
 def gather_evidence(screening: Screening) -> DataFrame:
     """One row per distinct `event_type`, `client_id`, `card_num`, `trans_id` and `trans_date` of a hit."""
-    transactions, holders, hot_cards = screening.transactions, screening.holders, screening.hot_cards
-    on_documents = document_hits(transactions, holders, screening.blacklist, hot_cards)
-    on_sequences = holders.distinct().attach(sequence_hits(transactions, screening.terminals, (), hot_cards))
-    return on_documents.unionByName(on_sequences.select(on_documents.columns)).distinct()
+    transactions, hot_cards = screening.transactions, screening.hot_cards
+    # Successes, which have no `found_by`, and the hits of rules 3 and 4 share one join to the clients.
+    hits = sequence_hits(transactions, screening.terminals, (), hot_cards).withColumnRenamed("event_type", "found_by")
+    candidates = hits.unionByName(successes(transactions).select(*_OPERATION), allowMissingColumns=True)
+    terms = materialize(client_terms(screening.holders, screening.blacklist), "client-terms")
+    rules = {rule: f"found_by is null and ({test})" for rule, test in rules_broken_at("trans_date").items()}
+    rules |= {rule: f"found_by = '{rule}'" for rule in EVENT_TYPES if rule not in rules}
+    labelled = label_rows(lookup(candidates, terms, "card_num", hot=hot_cards), "event_type", rules)
+    return labelled.select("event_type", "client_id", *_OPERATION).distinct()
 
 
 def rank_clients(evidence: DataFrame) -> DataFrame:

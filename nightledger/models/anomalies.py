@@ -5,7 +5,7 @@ negative log of how likely the card was to do that, so 0 is entirely expected an
 Short histories are filled up with the habits of all cards, which also stand in for an unknown card.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightledger.analytics.activity import terminal_cities
@@ -19,56 +19,66 @@ HOURS_PER_PERIOD = 3
 # On the log scale. Keeps a card that always pays the same from being alarmed by a few cents.
 MIN_AMOUNT_VARIANCE = 0.01
 
-_PERIODS = range(24 // HOURS_PER_PERIOD)
-_SUMS = {
-    "amounts": "int(amt is not null)",
+_PERIODS = [f"in_period_{period}" for period in range(24 // HOURS_PER_PERIOD)]
+# Habits are sums, and this is what one operation adds to each.
+_CONTRIBUTION = {
+    "amounts": "int(size is not null)",
     "sizes": "size",
     "squares": "size * size",
     "placed": "int(terminal_city is not null)",
     "timed": "int(period is not null)",
-} | {f"period_{period}": f"int(period <=> {period})" for period in _PERIODS}
-# The habit tables, by their keys. Each holds all sums, under its own name as a prefix.
-_LEVELS = {"visit": ["card_num", "terminal_city"], "card": ["card_num"], "city": ["terminal_city"]}
+} | {name: f"int(period <=> {period})" for period, name in enumerate(_PERIODS)}
+# Each level has a table with these keys and one struct of all the sums, named after the level.
+_LEVELS = {"city": ["terminal_city"], "card": ["card_num"], "card_in_city": ["card_num", "terminal_city"]}
 
 
 def _observed(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
-    with_card = transactions.where("card_num is not null")
+    placed = lookup(transactions.where("card_num is not null"), terminal_cities(terminals), "terminal", "left")
     # Sizes are multiples of 1/64, which add up exactly in any order.
-    return lookup(with_card, terminal_cities(terminals), "terminal", "left").selectExpr(
-        "*", "rint(64 * ln(1 + abs(double(amt)))) / 64 as size", f"int(hour(trans_date) / {HOURS_PER_PERIOD}) as period"
-    )
+    size = "rint(64 * ln(1 + abs(double(amt)))) / 64 as size"
+    return placed.selectExpr("*", size, f"int(hour(trans_date) / {HOURS_PER_PERIOD}) as period")
+
+
+def _sums() -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in _CONTRIBUTION]
 
 
 def learn_habits(release: Release, past: DataFrame, terminals: DataFrame) -> None:
     """Store what each card has done: per card and city in one pass, and from that per card and per city."""
 
-    def store(level: str, rows: DataFrame, values: dict[str, str]) -> DataFrame:
-        sums = (F.expr(f"coalesce(sum({value}), 0) as {level}_{name}") for name, value in values.items())
-        return release.replace(f"habits_by_{level}", rows.groupBy(*_LEVELS[level]).agg(*sums))
+    def store(level: str, rows: DataFrame) -> DataFrame:
+        habits = rows.groupBy(*_LEVELS[level]).agg(F.struct(*_sums()).alias(level))
+        return release.replace(f"habits_by_{level}", habits).select(*_LEVELS[level], f"{level}.*")
+
+    operations = _observed(past, terminals).withColumns({name: F.expr(sql) for name, sql in _CONTRIBUTION.items()})
+    subtotals = store("card_in_city", operations)
+    side_by_side(release.spark, lambda: store("card", subtotals), lambda: store("city", subtotals))
+
+
+def _smoothed_mean(habit: str, total: Column | str, count: str, usual: Column | float) -> Column:
+    weight = PRIOR_OPERATIONS[habit]
+    return (F.zeroifnull(total) + weight * usual) / (F.zeroifnull(count) + weight)
+
 
-    visits = store("visit", _observed(past, terminals), _SUMS)
-    subtotals = {name: f"visit_{name}" for name in _SUMS}
-    side_by_side(release.spark, lambda: store("card", visits, subtotals), lambda: store("city", visits, subtotals))
+def _amount_surprise(everyone: Row) -> Column:
+    """A card's sizes are taken to be normally distributed."""
+    amounts = max(everyone.amounts, 1)
+    mean = _smoothed_mean("amount", "card.sizes", "card.amounts", everyone.sizes / amounts)
+    mean_square = _smoothed_mean("amount", "card.squares", "card.amounts", everyone.squares / amounts)
+    variance = F.greatest(mean_square - mean**2, F.lit(MIN_AMOUNT_VARIANCE))
+    return (F.col("size") - mean) ** 2 / (2 * variance)
 
 
-def _surprises(everyone: dict[str, float]) -> dict[str, str]:
-    """SQL for the three scores, given the sums over all cards."""
+def _hour_surprise(everyone: Row) -> Column:
+    usual_shares = F.lit([(everyone[name] + 1) / (everyone.timed + len(_PERIODS)) for name in _PERIODS])
+    own_counts = F.array(*(f"card.{name}" for name in _PERIODS))
+    return -F.ln(_smoothed_mean("hour", F.get(own_counts, "period"), "card.timed", F.get(usual_shares, "period")))
 
-    def habit(name: str, total: str, count: str, usual: str | float) -> str:
-        weight = PRIOR_OPERATIONS[name]
-        return f"((coalesce({total}, 0) + {weight} * double({usual})) / (coalesce({count}, 0) + {weight}))"
 
-    amounts = max(everyone["amounts"], 1)
-    mean = habit("amount", "card_sizes", "card_amounts", everyone["sizes"] / amounts)
-    mean_square = habit("amount", "card_squares", "card_amounts", everyone["squares"] / amounts)
-    in_period = f"get(array({', '.join(f'card_period_{period}' for period in _PERIODS)}), period)"
-    shares = (f"{(everyone[f'period_{period}'] + 1) / (everyone['timed'] + len(_PERIODS))}d" for period in _PERIODS)
-    city_share = f"(coalesce(city_placed, 0) + 1) / {everyone['placed'] + 1}"
-    return {
-        "amount": f"pow(size - {mean}, 2) / (2 * greatest({mean_square} - pow({mean}, 2), {MIN_AMOUNT_VARIANCE}))",
-        "hour": "-ln" + habit("hour", in_period, "card_timed", f"get(array({', '.join(shares)}), period)"),
-        "city": f"if(terminal_city is null, null, -ln{habit('city', 'visit_placed', 'card_placed', city_share)})",
-    }
+def _city_surprise(everyone: Row) -> Column:
+    usual_share = (F.zeroifnull("city.placed") + 1) / (everyone.placed + 1)
+    share = _smoothed_mean("city", "card_in_city.placed", "card.placed", usual_share)
+    return F.when(F.isnotnull("terminal_city"), -F.ln(share))
 
 
 def score(warehouse: Snapshot, transactions: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -77,15 +87,15 @@ def score(warehouse: Snapshot, transactions: DataFrame, terminals: DataFrame) ->
     A missing amount, time or city scores 0.
     """
     habits = {level: warehouse.read(f"habits_by_{level}") for level in _LEVELS}
-    everyone = habits["city"].selectExpr(*(f"coalesce(sum(city_{name}), 0) as {name}" for name in _SUMS)).first()
+    everyone = habits["city"].select("city.*").agg(*_sums()).first()
     hot_cards, observed = HotKeys(transactions, "card_num"), _observed(transactions, terminals)
-    for level, keys in reversed(_LEVELS.items()):
+    for level, keys in _LEVELS.items():
         observed = lookup(observed, habits[level], keys, "left", hot_cards if "card_num" in keys else None)
-    surprises = _surprises(everyone.asDict())
-    parts = (f"round(coalesce({value}, 0), 4) as {name}_score" for name, value in surprises.items())
-    reasons = ", ".join(f"struct({name}_score as score, '{name}' as reason)" for name in surprises)
-    return observed.selectExpr("trans_id", "trans_date", "card_num", "amt", "terminal_city", *parts).selectExpr(
-        "*",
-        f"round({' + '.join(f'{name}_score' for name in surprises)}, 4) as anomaly_score",
-        f"greatest({reasons}).reason as main_reason",
+    surprises = {"amount": _amount_surprise, "hour": _hour_surprise, "city": _city_surprise}
+    scores = {f"{name}_score": F.round(F.zeroifnull(surprise(everyone)), 4) for name, surprise in surprises.items()}
+    worst = F.greatest(*(F.expr(f"struct({name}_score as score, '{name}' as reason)") for name in surprises))
+    return (
+        observed.withColumns(scores)
+        .select("trans_id", "trans_date", "card_num", "amt", "terminal_city", *scores)
+        .withColumns({"anomaly_score": F.round(F.expr(" + ".join(scores)), 4), "main_reason": worst["reason"]})
     )

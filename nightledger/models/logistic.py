@@ -18,9 +18,9 @@ _INTERCEPT = "(intercept)"
 _QUALITY = "scored bigint, positives bigint, mean_score double, area_under_roc double"
 
 
-def in_steps(value: str) -> str:
-    """A SQL number rounded to quarters. Features on a log scale then have only a few dozen values each."""
-    return f"rint(4 * ({value})) / 4"
+def in_steps(value: Column) -> Column:
+    """A number rounded to quarters. Features on a log scale then have only a few dozen values each."""
+    return F.rint(4 * value) / 4
 
 
 @dataclass(frozen=True)

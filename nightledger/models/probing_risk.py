@@ -26,8 +26,8 @@ _FEATURES = {
 }
 
 
-def _features(history: DataFrame, *kept: str) -> DataFrame:
-    return history.selectExpr(*kept, *(f"{in_steps(value)} as {name}" for name, value in _FEATURES.items()))
+def _with_features(history: DataFrame) -> DataFrame:
+    return history.withColumns({name: in_steps(F.expr(value)) for name, value in _FEATURES.items()})
 
 
 def card_histories(past: DataFrame, today: date) -> DataFrame:
@@ -50,15 +50,14 @@ def train(release: Release, histories: DataFrame) -> None:
     other_weeks = histories.selectExpr("*", "explode(weeks) as week").selectExpr(
         "week.matches > 0 as probed", *(f"{name} - week.{name} as {name}" for name in _COUNTS)
     )
-    examples = _features(other_weeks.where("operations > 0"), "probed")
+    examples = _with_features(other_weeks.where("operations > 0"))
     LogisticModel.fit(examples, list(_FEATURES), "probed").save(release, WEIGHTS_TABLE)
 
 
 def score(warehouse: Snapshot, histories: DataFrame) -> DataFrame:
     """Each card's `past_transactions`, and its `risk_score` by the stored model."""
     risk = LogisticModel.load(warehouse, WEIGHTS_TABLE).probability().alias("risk_score")
-    cards = _features(histories, "card_num", "operations as past_transactions")
-    return cards.select("card_num", "past_transactions", risk)
+    return _with_features(histories).select("card_num", F.col("operations").alias("past_transactions"), risk)
 
 
 def with_outcome(scores: DataFrame, future: DataFrame) -> DataFrame:

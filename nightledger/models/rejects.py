@@ -1,12 +1,12 @@
 """How likely an operation is to be rejected, so that unexpected outcomes stand out.
 
-The model looks at the amount, the hour, and how the card, the terminal and the type of operation have fared
-before. It never looks at the result of a row that it scores, nor at that of any other such row.
+The model looks at the amount, the hour, and the track records of the card, the terminal and the type of
+operation. It never looks at the result of a row that it scores, nor at that of any other such row.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.models.logistic import LogisticModel, in_steps
@@ -21,58 +21,71 @@ NIGHT_ENDS_AT_HOUR = 6
 # Beyond this, a larger amount makes a reject no more likely.
 LARGE_AMOUNT = 100_000
 
-_RECORD_KEYS = {"card": "card_num", "terminal": "terminal", "type": "oper_type"}
-_RECORD_SUMS = {
-    "operations": "1",
-    "rejects": "int(oper_result = 'REJECT')",
-    "amounts": "int(amt is not null)",
-    "size": f"if(amt is null, 0, {in_steps(f'ln(1 + least(abs(double(amt)), {LARGE_AMOUNT}))')})",
-}
-_FEATURES = ("size", "size_for_card", "at_night", *(f"{record}_odds" for record in _RECORD_KEYS))
+_RECORD_KEYS = ("card_num", "terminal", "oper_type")
+_FEATURES = ("size", "size_for_card", "at_night", *(f"{key}_odds" for key in _RECORD_KEYS))
 
 
 def decided(transactions: DataFrame) -> DataFrame:
     """The operations with a clear outcome, and whether they were `rejected`."""
     clear = transactions.where("oper_result in ('SUCCESS', 'REJECT')")
-    return clear.withColumn("rejected", F.expr("oper_result = 'REJECT'"))
+    return clear.withColumn("rejected", F.col("oper_result") == "REJECT")
 
 
-def _save_record(release: Release, operations: DataFrame, record: str) -> None:
-    sums = (F.expr(f"sum({value}) as {record}_{name}") for name, value in _RECORD_SUMS.items())
-    release.replace(f"{WEIGHTS_TABLE}_by_{record}", operations.groupBy(_RECORD_KEYS[record]).agg(*sums))
+def _size() -> Column:
+    """The amount on a log scale; null if there is none."""
+    return in_steps(F.expr(f"ln(1 + if(abs(amt) > {LARGE_AMOUNT}, {LARGE_AMOUNT}, abs(double(amt))))"))
+
+
+def _contribution() -> dict[str, Column]:
+    """What one operation adds to each sum of a track record."""
+    return {
+        "successes": F.expr("int(not rejected)"),
+        "rejects": F.expr("int(rejected)"),
+        "amounts": F.expr("int(amt is not null)"),
+        "sizes": F.coalesce(_size(), F.lit(0)),
+    }
+
+
+def _save_records(release: Release, operations: DataFrame, key: str) -> None:
+    record = F.struct(*(F.sum(value).alias(name) for name, value in _contribution().items()))
+    release.replace(f"{WEIGHTS_TABLE}_by_{key}", operations.groupBy(key).agg(record.alias(f"{key}_record")))
+
+
+def _averages(records_by_type: DataFrame) -> tuple[float, float]:
+    """The share of rejects, which is kept away from 0 and 1, and the mean size over all operations."""
+    reject_share = "coalesce((sum(rejects) + 1) / (sum(successes + rejects) + 2), 0.5)"
+    usual_size = "coalesce(try_divide(sum(sizes), sum(amounts)), 0)"
+    return records_by_type.select("oper_type_record.*").selectExpr(reject_share, usual_size).first()
 
 
 def _with_features(warehouse: Snapshot, operations: DataFrame, training: bool) -> DataFrame:
     """In `training`, a row is left out of its own track records, which would otherwise give away its result."""
-    records = {record: warehouse.read(f"{WEIGHTS_TABLE}_by_{record}") for record in _RECORD_KEYS}
-    reject_share, usual_size = records["type"].selectExpr(
-        "coalesce((sum(type_rejects) + 1) / (sum(type_operations) + 2), 0.5)",
-        "coalesce(try_divide(sum(type_size), sum(type_amounts)), 0)",
-    ).first()
+    records = {key: warehouse.read(f"{WEIGHTS_TABLE}_by_{key}") for key in _RECORD_KEYS}
+    reject_share, usual_size = _averages(records["oper_type"])
+    own = _contribution() if training else {}
 
-    def total(record: str, name: str) -> str:
-        return f"coalesce({record}_{name} - {_RECORD_SUMS[name] if training else 0}, 0)"
+    def total(key: str, name: str) -> Column:
+        return F.coalesce(F.col(f"{key}_record.{name}") - own.get(name, 0), F.lit(0))
 
-    def log_odds(record: str) -> str:
-        rejects = f"{total(record, 'rejects')} / {reject_share}d"
-        successes = f"({total(record, 'operations')} - {total(record, 'rejects')}) / {1 - reject_share}d"
-        return f"ln(({rejects} + {PRIOR_OPERATIONS}) / ({successes} + {PRIOR_OPERATIONS}))"
+    def log_odds_above_average(key: str) -> Column:
+        rejects, successes = total(key, "rejects") / reject_share, total(key, "successes") / (1 - reject_share)
+        return F.ln((rejects + PRIOR_OPERATIONS) / (successes + PRIOR_OPERATIONS))
 
-    size = f"if(amt is null, {usual_size}d, {_RECORD_SUMS['size']})"
+    size = F.coalesce(_size(), F.lit(usual_size))
     features = {
-        "size": f"{size} - {usual_size}d",
-        "size_for_card": f"{size} - ({total('card', 'size')} + {usual_size}d) / ({total('card', 'amounts')} + 1)",
-        "at_night": f"int((hour(trans_date) < {NIGHT_ENDS_AT_HOUR}) is true)",
-    } | {f"{record}_odds": log_odds(record) for record in records}
+        "size": size - usual_size,
+        "size_for_card": size - (total("card_num", "sizes") + usual_size) / (total("card_num", "amounts") + 1),
+        "at_night": F.expr(f"if(hour(trans_date) < {NIGHT_ENDS_AT_HOUR}, 1, 0)"),
+    } | {f"{key}_odds": log_odds_above_average(key) for key in _RECORD_KEYS}
     joined = operations
-    for record, key in _RECORD_KEYS.items():
-        joined = lookup(joined, records[record], key, "left", HotKeys(operations, key))
-    return joined.selectExpr(*operations.columns, *(f"{in_steps(features[name])} as {name}" for name in _FEATURES))
+    for key, table in records.items():
+        joined = lookup(joined, table, key, "left", HotKeys(operations, key))
+    return joined.select(*operations.columns, *(in_steps(features[name]).alias(name) for name in _FEATURES))
 
 
 def train(release: Release, past: DataFrame) -> None:
     """Learn from `decided` operations, and store the track records and the weights."""
-    side_by_side(release.spark, *(partial(_save_record, release, past, record) for record in _RECORD_KEYS))
+    side_by_side(release.spark, *(partial(_save_records, release, past, key) for key in _RECORD_KEYS))
     examples = _with_features(release, past, training=True)
     LogisticModel.fit(examples, _FEATURES, "rejected").save(release, WEIGHTS_TABLE)
 

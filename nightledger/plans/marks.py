@@ -12,7 +12,7 @@ from nightledger.plans.dimension_loads import stage_source
 from nightledger.schemas import DIMENSIONS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.session import side_by_side
 from nightledger.sources.source_system import extract
-from nightledger.sources.tables import Tables
+from nightledger.sources.tables import Tables, small_table
 from nightledger.storage.warehouse import Release, Snapshot
 
 LOAD_MARKS_TABLE = "load_marks"
@@ -27,10 +27,11 @@ def stage_all_dimensions(release: Release, source: Tables, terminal_rows: DataFr
 
 
 def _load_marks(warehouse: Snapshot) -> DataFrame:
-    if LOAD_MARKS_TABLE in warehouse:
-        return warehouse.read(LOAD_MARKS_TABLE).select("table_name", "max_update_dt")
-    names = F.explode(F.lit([dimension.table for dimension in DIMENSIONS]))
-    return warehouse.spark.range(1).select(names.alias("table_name"), wall_clock(FIRST_MARK).alias("max_update_dt"))
+    """The stored control rows, and a new one for each dimension that has none."""
+    schema = "table_name string, max_update_dt timestamp_ntz"
+    stored = warehouse.read_as(LOAD_MARKS_TABLE, schema)
+    first_marks = small_table(warehouse.spark, [(dimension.table, FIRST_MARK) for dimension in DIMENSIONS], schema)
+    return stored.unionByName(first_marks.join(stored, "table_name", "left_anti"))
 
 
 def advance_load_marks(release: Release) -> DataFrame:

@@ -1,17 +1,18 @@
 """The nightly job, from delivered files and the source system to the fraud report."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.errors import DeliveryError, MissingInputError
 from nightledger.fraud.report import BLACKLIST_TABLE, REPORT_TABLE, Screening, write_report
-from nightledger.operators.frames import latest_delivery
+from nightledger.operators.frames import latest_delivery, union_all
 from nightledger.plans import file_loads
 from nightledger.plans.dimension_loads import add_new_keys, add_new_terminals, reload_source_dimensions
 from nightledger.plans.fact_loads import FACT_TABLE, append_new_files
@@ -28,11 +29,12 @@ log = logging.getLogger(__name__)
 BUSINESS_DATE_NOTE = "business_date"
 DAYS_AT_ONCE = 7
 
-_DELIVERED_TABLES = (FACT_TABLE, BLACKLIST_TABLE, "dim_terminals")
-_LOAD_LOG = (
-    "file_date date, status string, malformed_lines bigint, visible_date date, "
-    "transactions bigint, blacklist_entries bigint, terminals bigint"
-)
+_SIZE_COLUMNS = {FACT_TABLE: "transactions", BLACKLIST_TABLE: "blacklist_entries", "dim_terminals": "terminals"}
+
+
+def run_time_of(business_date: date) -> datetime:
+    """The midnight that ends a business day. It dates the day's report, whenever the job really runs."""
+    return datetime.combine(business_date + timedelta(days=1), time())
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,11 @@ class Outcome:
             return "published"
         return "missing_input" if isinstance(self.error, MissingInputError) else "refused"
 
+    @property
+    def visible_date(self) -> date | None:
+        noted = self.visible.notes.get(BUSINESS_DATE_NOTE)
+        return date.fromisoformat(noted) if noted else None
+
 
 def _publish_in_date_order(
     drop: DropFolder, warehouse: Warehouse, days: Iterable[date] | None, load: Callable[[Release, Delivery, date], None]
@@ -100,19 +107,18 @@ def run_nights(
 ) -> list[Outcome]:
     """For each day, by default each that has waiting files: reload the warehouse, report fraud, and archive.
 
-    A run's time is the midnight that ends its business day. Every table is replaced, except that the report
-    and the quarantine keep their other days; all are published together. A day with a `DeliveryError`
-    changes nothing and doesn't stop the others. `strict` refuses bad lines and workbooks instead of setting
-    them aside, and `keep_blanks` loads blank sheet rows too.
+    Every table is replaced, except that the report and the quarantine keep their other days; all are published
+    together. A day with a `DeliveryError` changes nothing and doesn't stop the others. `strict` refuses bad
+    lines and workbooks instead of setting them aside, and `keep_blanks` loads blank sheet rows too.
     """
 
     def load(release: Release, delivery: Delivery, day: date) -> None:
         delivery.require(KINDS, day)
-        report_date = day + timedelta(days=1)
+        report_date = run_time_of(day).date()
         side_by_side(
             release.spark,
             lambda: file_loads.replace_transactions(release, delivery, strict),
-            lambda: reload_source_dimensions(release, source, datetime.combine(report_date, time())),
+            lambda: reload_source_dimensions(release, source, run_time_of(day)),
             *_sheet_loads(release, delivery, strict=strict, keep_blanks=keep_blanks),
         )
         write_report(release, Screening.of(release).report(report_date), [report_date])
@@ -127,7 +133,24 @@ def run_night(
     [outcome] = run_nights(drop, warehouse, source, [business_date], **options)
     if outcome.error:
         raise outcome.error
-    return outcome.visible.read(REPORT_TABLE, [business_date + timedelta(days=1)])
+    return outcome.visible.read(REPORT_TABLE, [run_time_of(business_date).date()])
+
+
+def _load_log(spark: SparkSession, outcomes: list[Outcome], malformed_lines: Mapping[date, int]) -> DataFrame:
+    days = small_table(
+        spark,
+        [(o.day, o.status, malformed_lines.get(o.day, 0), o.visible_date) for o in outcomes],
+        "file_date date, status string, malformed_lines bigint, visible_date date",
+    )
+    snapshots = {outcome.visible_date: outcome.visible for outcome in outcomes if outcome.visible_date}
+    rows = [small_table(spark, [], "visible_date date, counted_as string")] + [
+        snapshot.read(table).select(F.lit(day).alias("visible_date"), F.lit(name).alias("counted_as"))
+        for day, snapshot in snapshots.items()
+        for table, name in _SIZE_COLUMNS.items()
+    ]
+    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in _SIZE_COLUMNS.values())
+    sized = days.join(union_all(rows).groupBy("visible_date").agg(*counts), "visible_date", "left")
+    return sized.select(*days.columns, *_SIZE_COLUMNS.values()).fillna(0)
 
 
 def load_whole_days(
@@ -153,16 +176,7 @@ def load_whole_days(
         sheets = _sheet_loads(release, delivery, strict=True, keep_blanks=keep_blanks)
         side_by_side(release.spark, lambda: file_loads.replace_fact(release, lines), *sheets)
 
-    def describe(outcome: Outcome) -> tuple:
-        seen = outcome.visible
-        seen_date = seen.notes.get(BUSINESS_DATE_NOTE)
-        sizes = [seen.read(table).count() if table in seen else 0 for table in _DELIVERED_TABLES]
-        bad_lines = malformed_lines.get(outcome.day, 0)
-        return outcome.day, outcome.status, bad_lines, seen_date and date.fromisoformat(seen_date), *sizes
-
-    outcomes = _publish_in_date_order(drop, warehouse, days, load)
-    rows = side_by_side(warehouse.spark, *(partial(describe, outcome) for outcome in outcomes))
-    return small_table(warehouse.spark, rows, _LOAD_LOG)
+    return _load_log(warehouse.spark, _publish_in_date_order(drop, warehouse, days, load), malformed_lines)
 
 
 def run_with_history(warehouse: Warehouse, deliveries: Tables, source: Tables, run_time: datetime) -> DataFrame:

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.text import stored_length, without_padding
 from nightledger.operators.frames import first_per_key
-from nightledger.operators.skew import lookup
 from nightledger.schemas import TEXT_LIMITS
 from nightledger.sources.file_names import BLACKLIST, TERMINALS, TRANSACTIONS
 from nightledger.sources.transaction_text import IS_DATA_LINE
-from nightledger.storage.scratch import materialize
 
 _FILE_COUNTS = {TRANSACTIONS: "transaction_files", BLACKLIST: "blacklist_files", TERMINALS: "terminal_files"}
 
@@ -47,20 +45,19 @@ def overlong_values(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def repeated_files(lines: DataFrame) -> DataFrame:
-    """The transaction files with the same data lines as an earlier one, in any order; loads go by name alone.
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Per transaction file, how many of its data lines had come before, in it or in an earlier file.
 
-    A file is known by the sums of the two halves of its lines' MD5 digests, which tasks add up independently.
+    Loads know a file by its name alone. A `repeated_share` of 1 gives away one that was sent again under another.
     """
-    halves = (f"sum(cast(conv(substr(md5(line), {start}, 16), 16, 10) as decimal(20,0)))" for start in (1, 17))
-    files = (
-        lines.where(IS_DATA_LINE)
+    data = lines.where(IS_DATA_LINE)
+    # Of two files of one day, the copy is the one with something like " (1)" added to its name.
+    in_order = data.withColumn("name_length", F.length("file_name"))
+    first_sent = first_per_key(in_order, ["line"], ["file_date", "name_length", "file_name"])
+    return (
+        data.selectExpr("file_name", "file_date", "false as is_first")
+        .unionByName(first_sent.selectExpr("file_name", "file_date", "true as is_first"))
         .groupBy("file_name", "file_date")
-        .agg(F.expr("count(*) as data_lines"), F.expr(f"concat_ws(':', count(*), {', '.join(halves)}) as content"))
+        .agg(F.expr("count_if(not is_first) as data_lines"), F.expr("sum(if(is_first, -1, 1)) as repeated_lines"))
+        .withColumn("repeated_share", F.expr("repeated_lines / data_lines"))
     )
-    files = materialize(files.withColumn("name_length", F.length("file_name")), "files")
-    # Of two files of one day, the copy is the one with something like " (1)" added to its name.
-    originals = first_per_key(files, ["content"], ["file_date", "name_length", "file_name"])
-    originals = originals.selectExpr("content", "file_name as copy_of", "file_date as first_file_date")
-    copies = lookup(files, originals, "content").where("file_name != copy_of")
-    return copies.select("file_name", "file_date", "data_lines", "copy_of", "first_file_date")

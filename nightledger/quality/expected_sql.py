@@ -63,12 +63,14 @@ select file_date, (file_date - trans_date::date)::int as delay_days, count(*) as
     coalesce(sum(amt), 0)::decimal(28,2) as amt_sum, count(*) filter (sent_before) as resent
 from judged group by all"""
 
-RESENT_FILE_CHECK = f"""with {PARSED_LINES},
-files as (select file_name, file_date, list(line order by line) as lines from split_lines group by all)
-select file_name, file_date, len(lines) as data_lines, first_value(file_name) over same as copy_of,
-    first_value(file_date) over same as first_file_date
-from files window same as (partition by lines order by file_date, length(file_name), file_name)
-qualify file_name <> copy_of"""
+RESENT_LINE_AUDIT = f"""with {PARSED_LINES},
+copies as (
+    select *, row_number() over (partition by line order by file_date, length(file_name), file_name) as copy
+    from split_lines
+)
+select file_name, file_date, count(*) as data_lines, count(*) filter (copy > 1) as repeated_lines,
+    repeated_lines / data_lines as repeated_share
+from copies group by file_name, file_date"""
 
 _VALUES = TRANSACTION_COLUMNS[1:]
 

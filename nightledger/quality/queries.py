@@ -42,9 +42,9 @@ def late_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.lateness_audit(ParquetTables(spark, data_dir).read("fact_transactions"))
 
 
-def resent_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the transaction files that were sent again under another name, and would be loaded twice."""
-    return deliveries.repeated_files(ParquetTables(spark, data_dir).read("transaction_lines"))
+def resent_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines of each waiting file that were sent before, and so would be loaded twice."""
+    return deliveries.repeated_lines(ParquetTables(spark, data_dir).read("transaction_lines"))
 
 
 def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def sha256_of(system: fs.FileSystem, path: str) -> str:
 
 def move_once(system: fs.FileSystem, source: str, target: str) -> None:
     """Move a file unless an earlier attempt has. An older file at `target` is kept as `target.1`, `.2`, ..."""
-    waiting, arrived = (entry.is_file for entry in system.get_file_info([source, target]))
+    arrived, waiting = (entry.is_file for entry in system.get_file_info([target, source]))
     if arrived and not waiting:
         return
     if arrived:

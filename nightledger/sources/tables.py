@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from typing import Protocol
 
 import pyarrow as pa
@@ -56,15 +58,14 @@ class JdbcTables:
         name = self.names[table]
         span = f"select min(create_dt) as oldest, max(create_dt) as newest from {name}"
         oldest, newest = self._reader().option("query", span).load().first()
-        reader = self._reader().option("dbtable", name)
-        if oldest != newest:
-            reader = reader.options(
-                partitionColumn="create_dt",
-                lowerBound=str(oldest),
-                upperBound=str(newest),
-                numPartitions=self.connections,
-            )
-        return reader.load().to(StructType.fromDDL(SCHEMAS[table]))
+        ranges = self._ranges(oldest, newest) if oldest != newest and self.connections > 1 else None
+        return self._reader().jdbc(self.options["url"], name, predicates=ranges).to(StructType.fromDDL(SCHEMAS[table]))
+
+    def _ranges(self, oldest: datetime, newest: datetime) -> list[str]:
+        """Conditions of which every row meets exactly one. Spark's `partitionColumn` can't be a wall-clock time."""
+        cuts = [f"{{ts '{oldest + (newest - oldest) * n / self.connections}'}}" for n in range(1, self.connections)]
+        between = [f"create_dt >= {start} and create_dt < {end}" for start, end in pairwise(cuts)]
+        return [f"create_dt is null or create_dt < {cuts[0]}", *between, f"create_dt >= {cuts[-1]}"]
 
     def _reader(self) -> DataFrameReader:
         defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000"}

@@ -100,7 +100,7 @@ class Snapshot:
         entry = self.layout(table)
         if partitions is not None:
             wanted = _partition_names(partitions)
-            self._require_layout(table, entry.partition_by)
+            self.require_layout(table, entry.partition_by)
             entry = replace(entry, folders=[name for name in entry.folders if partition_of(name) in wanted])
         return self._scan(table, entry)
 
@@ -113,9 +113,10 @@ class Snapshot:
         """`rows` together with the same columns of what the table holds, if it exists."""
         return self.read(table, partitions).selectExpr(rows.columns).unionByName(rows) if table in self else rows
 
-    def _require_layout(self, table: str, partition_by: str | None) -> None:
-        entry = self._tables[table]
-        if partition_by is None or entry.partition_by != partition_by or entry.adopted:
+    def require_layout(self, table: str, partition_by: str | None) -> None:
+        """Raise an error if the table exists and not all of it is partitioned by this column."""
+        entry = self._tables.get(table)
+        if entry and (partition_by is None or entry.partition_by != partition_by or entry.adopted):
             raise ValueError(f"{table} is not laid out by {partition_by or 'any column'}")
 
     def _scan(self, table: str, entry: Layout) -> DataFrame:
@@ -154,16 +155,15 @@ class Release(Snapshot):
         An existing table keeps its columns and layout.
         """
         dropped = _partition_names(instead_of)
-        if dropped and table in self:
-            self._require_layout(table, partition_by)
+        if dropped:
+            self.require_layout(table, partition_by)
         return self._record(_Change(table, self._write_like_stored(table, rows, partition_by), dropped))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, even_if_empty: Iterable = ()
     ) -> DataFrame:
         """Replace the partitions that `rows` fall into, and those named, and keep all others."""
-        if table in self:
-            self._require_layout(table, partition_by)
+        self.require_layout(table, partition_by)
         written = self._write_like_stored(table, rows, partition_by)
         dropped = _partition_names([*map(partition_of, written.folders), *even_if_empty])
         return self._record(_Change(table, written, dropped))
@@ -183,7 +183,7 @@ class Release(Snapshot):
         change.apply(self._tables)
         return self._scan(change.table, change.written)
 
-    def _manifest_after(self, latest: Snapshot, overrule: bool) -> str:
+    def manifest_after(self, latest: Snapshot, overrule: bool) -> str:
         """The manifest that this release's changes make of `latest`, which may be newer than its start."""
         tables = dict(latest._tables)
         for change in self._changes:
@@ -248,7 +248,7 @@ class Warehouse:
         """
         while True:
             latest = self.snapshot()
-            if self._root.create_once(_manifest_name(latest.number + 1), release._manifest_after(latest, overrule)):
+            if self._root.create_once(_manifest_name(latest.number + 1), release.manifest_after(latest, overrule)):
                 self._latest = latest.number + 1
                 return
 

@@ -33,7 +33,7 @@ class Replay:
         """Lay out the days that haven't arrived yet, out of the stream's sight, and return them."""
         dated = self._rows.selectExpr("*", "string(file_date) as day")
         new = dated.where(~dated.day.isin(self._days_in("arrived")))
-        parquet_writer(new.hint("rebalance", "day")).partitionBy("day").save(f"{self._folder.uri}/{self._held}")
+        parquet_writer(new).partitionBy("day").save(f"{self._folder.uri}/{self._held}")
         return self._days_in(self._held)
 
     def let_arrive(self, days: Iterable[str]) -> None:

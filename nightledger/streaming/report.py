@@ -6,7 +6,7 @@ is the one that the nightly job gives. Other days' transactions are never read.
 """
 
 import logging
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from nightledger.fraud.report import BLACKLIST_TABLE, Screening, write_report
 from nightledger.plans.dimension_loads import reload_source_dimensions, without_audit_times
 from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, append_parsed
 from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
+from nightledger.plans.nightly import run_time_of
 from nightledger.schemas import SCHEMAS, TERMINALS
 from nightledger.session import side_by_side
 from nightledger.sources.drop_folder import Delivery, DropFolder
@@ -35,57 +36,77 @@ from nightledger.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-# Every snapshot is kept, by the day it was delivered for.
-_SNAPSHOT_TABLES = {"blacklist_rows": BLACKLIST_SHEET, "terminal_rows": TERMINALS_SHEET}
+# Every snapshot of these kinds is kept, by the day it was delivered for.
+_SNAPSHOT_TABLES = {BLACKLIST_SHEET.kind: "blacklist_rows", TERMINALS_SHEET.kind: "terminal_rows"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _store_sheets(release: Release, delivery: Delivery, table: str, sheet: Sheet) -> None:
+class _Calendar:
+    """Which kinds of files the ledger has for which days, and so which snapshots are in force on each."""
+
+    def __init__(self, warehouse: Snapshot):
+        self._warehouse = warehouse
+        kind = F.regexp_extract("file_name", f"^({'|'.join(KINDS)})", 1)
+        self._loaded = warehouse.read(LEDGER_TABLE).select(kind, "file_date").dropna().distinct().collect()
+
+    def days_affected_by(self, delivery: Delivery) -> list[date]:
+        changed = {(file.kind, file.day) for file in delivery}
+        days = sorted(day for kind, day in self._loaded if kind == TRANSACTIONS)
+        return [day for day in days if any((kind, self._latest(kind, day)) in changed for kind in KINDS)]
+
+    def in_force(self, kind: str, days: list[date]) -> DataFrame:
+        """The snapshot rows that hold on each of the days, with that day as their `file_date`."""
+        spark, table = self._warehouse.spark, _SNAPSHOT_TABLES[kind]
+        if table not in self._warehouse:
+            return small_table(spark, [], SCHEMAS[table])
+        delivered = {day: self._latest(kind, day) for day in days}
+        rows = self._warehouse.read(table, delivered.values()).withColumnRenamed("file_date", "delivered")
+        # One row per day.
+        calendar = F.broadcast(small_table(spark, delivered.items(), "file_date date, delivered date"))
+        return rows.join(calendar, "delivered")
+
+    def _latest(self, wanted: str, until: date) -> date | None:
+        return max((day for kind, day in self._loaded if kind == wanted and day <= until), default=None)
+
+
+def _store_sheets(release: Release, delivery: Delivery, sheet: Sheet) -> None:
     if books := delivery.of_kind(sheet.kind):
         sheets = materialize(read_sheets(books.workbooks(sheet.kind), sheet), "sheets")
-        release.append(table, sheet_rows(sheets).join(books.listing(), "file_name"), "file_date")
+        release.append(_SNAPSHOT_TABLES[sheet.kind], sheet_rows(sheets).join(books.listing(), "file_name"), "file_date")
         release.append(f"unread_{sheet.name}_workbooks", sheet_problems(sheets))
 
 
-def _store_transactions(release: Release, delivery: Delivery) -> None:
+def _store_transactions_and_ledger(release: Release, delivery: Delivery) -> None:
     if delivery.of_kind(TRANSACTIONS):
         append_parsed(release, stage_delivered_text(release, delivery), delivery.listing(), layout="file_date")
     else:
         release.append(LEDGER_TABLE, delivery.listing())
 
 
-def _days_in(warehouse: Snapshot, table: str) -> list[date]:
-    return [date.fromisoformat(day) for day in warehouse.partitions(table)]
-
-
-def _snapshot_day(warehouse: Snapshot, table: str, day: date) -> date | None:
-    return max((delivered for delivered in _days_in(warehouse, table) if delivered <= day), default=None)
-
-
-def _snapshots_for(warehouse: Snapshot, table: str, days: list[date]) -> DataFrame:
-    """The rows that hold on each of the days, with that day as their `file_date`."""
-    if table not in warehouse:
-        return small_table(warehouse.spark, [], SCHEMAS[table])
-    in_force = {day: _snapshot_day(warehouse, table, day) for day in days}
-    rows = warehouse.read(table, in_force.values()).withColumnRenamed("file_date", "delivered")
-    return rows.join(small_table(warehouse.spark, in_force.items(), "file_date date, delivered date"), "delivered")
-
-
-def _days_to_report(warehouse: Snapshot, delivery: Delivery) -> list[date]:
-    changed = {(file.kind, file.day) for file in delivery}
-
-    def inputs_of(day: date) -> set[tuple[str, date | None]]:
-        snapshots = {(sheet.kind, _snapshot_day(warehouse, table, day)) for table, sheet in _SNAPSHOT_TABLES.items()}
-        return {(TRANSACTIONS, day), *snapshots}
-
-    return [day for day in _days_in(warehouse, FACT_TABLE) if inputs_of(day) & changed]
-
-
-def _report_anew(release: Release, days: list[date]) -> None:
+def _report_anew(release: Release, calendar: _Calendar, days: list[date]) -> None:
     if days:
-        blacklist, terminals = (_snapshots_for(release, table, days) for table in _SNAPSHOT_TABLES)
+        blacklist, terminals = (calendar.in_force(kind, days) for kind in _SNAPSHOT_TABLES)
         screening = Screening(release.read(FACT_TABLE, days), blacklist, terminals, Holders.of(release))
-        write_report(release, screening.reports_on_snapshots(), [day + timedelta(days=1) for day in days])
+        write_report(release, screening.reports_on_snapshots(), [run_time_of(day).date() for day in days])
+
+
+def _take_in(release: Release, delivery: Delivery, source: Tables) -> None:
+    release.require_layout(FACT_TABLE, "file_date")
+    side_by_side(
+        release.spark,
+        lambda: _store_transactions_and_ledger(release, delivery),
+        lambda: _store_sheets(release, delivery, BLACKLIST_SHEET),
+        lambda: _store_sheets(release, delivery, TERMINALS_SHEET),
+        lambda: reload_source_dimensions(release, source, run_time_of(max(delivery.by_day()))),
+    )
+    calendar = _Calendar(release)
+    blacklist, terminals = (calendar.in_force(kind, [date.max]) for kind in _SNAPSHOT_TABLES)
+    side_by_side(
+        release.spark,
+        lambda: _report_anew(release, calendar, calendar.days_affected_by(delivery)),
+        lambda: release.replace(BLACKLIST_TABLE, blacklist.select("passport_num", "entry_dt")),
+        lambda: release.replace(TERMINALS.table, without_audit_times(terminals).select(*TERMINALS.columns)),
+    )
 
 
 def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse) -> StreamJob:
@@ -95,28 +116,12 @@ def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse) ->
         new_files = unloaded_files(release, drop.landed(batch, KINDS))
         for file in new_files.where(lambda file: file.day is None):
             log.warning("%s belongs to no business day and stays in the drop folder", file.path)
-        if not (delivery := new_files.where(lambda file: file.day is not None)):
-            return
-        run_time = datetime.combine(max(delivery.by_day()) + timedelta(days=1), time())
-        side_by_side(
-            release.spark,
-            lambda: _store_transactions(release, delivery),
-            lambda: _store_sheets(release, delivery, "blacklist_rows", BLACKLIST_SHEET),
-            lambda: _store_sheets(release, delivery, "terminal_rows", TERMINALS_SHEET),
-            lambda: reload_source_dimensions(release, source, run_time),
-        )
-        blacklist, terminals = (_snapshots_for(release, table, [date.max]) for table in _SNAPSHOT_TABLES)
-        side_by_side(
-            release.spark,
-            lambda: _report_anew(release, _days_to_report(release, delivery)),
-            lambda: release.replace(BLACKLIST_TABLE, blacklist.select("passport_num", "entry_dt")),
-            lambda: release.replace(TERMINALS.table, without_audit_times(terminals).select(*TERMINALS.columns)),
-        )
+        if delivery := new_files.where(lambda file: file.day is not None):
+            _take_in(release, delivery, source)
 
     def archive(batch: DataFrame) -> None:
         drop.archive(drop.landed(batch, KINDS).where(lambda file: file.day is not None))
 
     # Only the names are streamed. The loaders then read each kind in its own way, large text files in splits.
-    names = drop.watch("binaryFile", _FILE_SCHEMA, KINDS).select(F.col("_metadata.file_name").alias("encoded_name"))
-    files = names.select(decoded_name("encoded_name").alias("file_name"))
+    files = drop.watch("binaryFile", _FILE_SCHEMA, KINDS).select(decoded_name("_metadata.file_name").alias("file_name"))
     return StreamJob("report", files, warehouse, apply, afterwards=archive)

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from nightledger.session import build_session
+from nightledger.session import build_session, session_settings
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.tables import ParquetTables
 from nightledger.storage.warehouse import Warehouse
-from tests.support import combined, holder, large_data_settings, write_lopsided_copy, write_tables
+from tests.support import AS_IF_LARGE, combined, holder, write_lopsided_copy, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +52,7 @@ def source(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Forbid broadcasts and shrink slices, so that small tables take the paths meant for large ones."""
-    with large_data_settings(spark):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -72,6 +71,11 @@ def lopsided_dir(sample_dir, tmp_path_factory):
     return write_lopsided_copy(sample_dir, tmp_path_factory.mktemp("lopsided"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample", "lopsided"])
 def data_dir(request):
     """The sample tables on the ordinary paths, and a skewed, dirtier copy on the paths for large data."""

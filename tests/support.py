@@ -2,20 +2,19 @@
 
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
-from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from nightledger.operators.graphs import PIECE_ROWS_SETTING
 from nightledger.operators.skew import MIN_SLICE_ROWS_SETTING
 from nightledger.schemas import SCHEMAS
-from nightledger.session import session_settings
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -87,6 +86,12 @@ def texts(rows, *columns):
     return sorted(as_text, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:
@@ -109,27 +114,8 @@ def assert_same_rows(actual, expected):
     )
 
 
-def assert_matches_sql(result, data_dir, sql):
-    columns, rows = run_sql(data_dir, sql)
-    assert result.columns == columns, f"{result.columns} are not {columns}"
-    assert_same_rows(result.collect(), rows)
-
-
-def stated_queries(*packages):
-    """Each query of these packages with the SQL statement of the same name, as test parameters."""
-    found = []
-    for package in packages:
-        statements = vars(import_module(f"{package}.expected_sql"))
-        for name, query in vars(import_module(f"{package}.queries")).items():
-            if callable(query) and name.upper() in statements:
-                found.append(pytest.param(query, statements[name.upper()], id=f"{package.split('.')[-1]}.{name}"))
-    return found
-
-
-def large_data_settings(spark):
-    limits = {MIN_SLICE_ROWS_SETTING: "2", PIECE_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    return session_settings(spark, limits)
-
+# No broadcasts and tiny slices, so that small tables take the paths meant for large ones.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "2", PIECE_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # The columns in which one value is given to a third of the rows.
 _HOT_COLUMNS = {

@@ -2,19 +2,17 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, stated_queries, write_tables
+from tests.statements import running_comparisons, stated_queries
 
 PACKAGES = ("plans", "fraud", "quality", "analytics", "streaming")
 
-each_query = pytest.mark.parametrize(("query", "statement"), stated_queries(*(f"nightledger.{p}" for p in PACKAGES)))
 
+@pytest.fixture(scope="module")
+def comparisons(request):
+    with running_comparisons(request) as futures:
+        yield futures
 
-@each_query
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
-
-@each_query
-def test_query_matches_its_statement_on_empty_tables(spark, tmp_path, query, statement):
-    empty_dir = write_tables(tmp_path)
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize("case", stated_queries(*(f"nightledger.{package}" for package in PACKAGES)))
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()
