@@ -34,7 +34,7 @@ def rules_broken_at(time: str) -> dict[str, str]:
 
 def screened_links(holders: Holders, blacklist: DataFrame) -> DataFrame:
     """The distinct links, each with `listed` and the listing's `entry_dt`."""
-    return holders.screened(blacklist).distinct().links()
+    return holders.screened(blacklist).links()
 
 
 def client_terms(holders: Holders, blacklist: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """From a card to the people who hold it: card, account, client."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import full_name
-from nightledger.operators.skew import lookup
+from nightledger.operators.skew import HotKeys, lookup
 from nightledger.sources.tables import Tables
 
 # The report knows a person by these columns, not by client id.
@@ -42,10 +42,10 @@ class Holders:
         return Holders(self.cards.distinct(), self.accounts.distinct(), self.clients.distinct())
 
     def screened(self, blacklist: DataFrame) -> "Holders":
-        """With two more client columns: `listed`, and the listing's `entry_dt`."""
-        listed = listings(blacklist).withColumn("listed", F.lit(True))
-        clients = lookup(self.clients, listed, "passport", "left").fillna({"listed": False})
-        return Holders(self.cards, self.accounts, clients)
+        """`distinct`, with two more client columns: `listed`, and the listing's `entry_dt`."""
+        distinct, listed = self.distinct(), listings(blacklist).withColumn("listed", F.lit(True))
+        clients = lookup(distinct.clients, listed, "passport", "left", HotKeys(self.clients, "passport"))
+        return replace(distinct, clients=clients.fillna({"listed": False}))
 
     def links(self) -> DataFrame:
         """One row per link. Cards without an account or client drop out, and repeated keys multiply."""

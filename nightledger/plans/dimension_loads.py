@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,26 @@ def reload_source_dimensions(release: Release, source: Tables, run_time: datetim
     side_by_side(release.spark, *(partial(reload, dimension) for dimension in SOURCE_DIMENSIONS))
 
 
+class SharedExtract:
+    """`reload_source_dimensions` for runs that catch up together. Only the first of them burdens the source."""
+
+    def __init__(self, source: Tables):
+        self._source = source
+        self._first: Release | None = None
+        self._turn = Lock()
+
+    def reload(self, release: Release, run_time: datetime) -> None:
+        with self._turn:
+            if self._first is None:
+                reload_source_dimensions(release, self._source, run_time)
+                self._first = release
+                return
+        for dimension in SOURCE_DIMENSIONS:
+            release.share(dimension.staging, self._first)
+            release.share(dimension.table, self._first)
+        release.replace(CARDS.table, _entering(release.read(CARDS.staging), CARDS, run_time))
+
+
 def add_new_keys(release: Release, source: Tables, dimension: Dimension, run_time: datetime) -> DataFrame:
     """Append the source rows with unknown keys. Returns the whole dimension, with `is_new`."""
     stored = release.read(dimension.table)

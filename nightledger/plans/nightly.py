@@ -14,7 +14,7 @@ from nightledger.errors import DeliveryError, MissingInputError
 from nightledger.fraud.report import BLACKLIST_TABLE, REPORT_TABLE, Screening, write_report
 from nightledger.operators.frames import latest_delivery, union_all
 from nightledger.plans import file_loads
-from nightledger.plans.dimension_loads import add_new_keys, add_new_terminals, reload_source_dimensions
+from nightledger.plans.dimension_loads import SharedExtract, add_new_keys, add_new_terminals
 from nightledger.plans.fact_loads import FACT_TABLE, append_new_files
 from nightledger.schemas import SOURCE_DIMENSIONS
 from nightledger.session import side_by_side
@@ -111,6 +111,7 @@ def run_nights(
     together. A day with a `DeliveryError` changes nothing and doesn't stop the others. `strict` refuses bad
     lines and workbooks instead of setting them aside, and `keep_blanks` loads blank sheet rows too.
     """
+    extract = SharedExtract(source)
 
     def load(release: Release, delivery: Delivery, day: date) -> None:
         delivery.require(KINDS, day)
@@ -118,7 +119,7 @@ def run_nights(
         side_by_side(
             release.spark,
             lambda: file_loads.replace_transactions(release, delivery, strict),
-            lambda: reload_source_dimensions(release, source, run_time_of(day)),
+            lambda: extract.reload(release, run_time_of(day)),
             *_sheet_loads(release, delivery, strict=strict, keep_blanks=keep_blanks),
         )
         write_report(release, Screening.of(release).report(report_date), [report_date])

@@ -145,7 +145,7 @@ class Release(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._record(_Change(table, self._write(table, rows, partition_by)))
+        return self._apply_and_read(_Change(table, self._write(table, rows, partition_by)))
 
     def append(
         self, table: str, rows: DataFrame, partition_by: str | None = None, instead_of: Iterable = ()
@@ -157,7 +157,7 @@ class Release(Snapshot):
         dropped = _partition_names(instead_of)
         if dropped:
             self.require_layout(table, partition_by)
-        return self._record(_Change(table, self._write_like_stored(table, rows, partition_by), dropped))
+        return self._apply_and_read(_Change(table, self._write_like_stored(table, rows, partition_by), dropped))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, even_if_empty: Iterable = ()
@@ -166,7 +166,7 @@ class Release(Snapshot):
         self.require_layout(table, partition_by)
         written = self._write_like_stored(table, rows, partition_by)
         dropped = _partition_names([*map(partition_of, written.folders), *even_if_empty])
-        return self._record(_Change(table, written, dropped))
+        return self._apply_and_read(_Change(table, written, dropped))
 
     def upsert(self, table: str, rows: DataFrame, partition_by: str, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that `rows` fall into, with what `merge` makes of their old and new rows."""
@@ -176,11 +176,18 @@ class Release(Snapshot):
     def adopt(self, table: str, path: str, schema: str, partition_by: str | None = None) -> None:
         """Start a table from Parquet data that stays where it is; `partition_by` lays out later appends."""
         entry = Layout(StructType.fromDDL(schema).jsonValue(), partition_by, adopted=Folder(self.spark, path).uri)
-        self._record(_Change(table, entry))
+        self._apply(_Change(table, entry))
 
-    def _record(self, change: _Change) -> DataFrame:
+    def share(self, table: str, other: Snapshot) -> None:
+        """Replace a table with its version in another release of this warehouse, without copying it."""
+        self._apply(_Change(table, other.layout(table)))
+
+    def _apply(self, change: _Change) -> None:
         self._changes.append(change)
         change.apply(self._tables)
+
+    def _apply_and_read(self, change: _Change) -> DataFrame:
+        self._apply(change)
         return self._scan(change.table, change.written)
 
     def manifest_after(self, latest: Snapshot, overrule: bool) -> str:
