@@ -30,10 +30,10 @@ def with_business_date(transactions: DataFrame) -> DataFrame:
 
 
 def not_yet_loaded(warehouse: Snapshot, rows: DataFrame) -> DataFrame:
-    """The rows whose `file_name` the ledger doesn't have."""
+    """The rows whose `file_name` the ledger doesn't have for their `file_date`."""
     if LEDGER_TABLE not in warehouse:
         return rows
-    return lookup(rows, warehouse.read(LEDGER_TABLE).select("file_name"), "file_name", "left_anti")
+    return lookup(rows, warehouse.read(LEDGER_TABLE), ["file_name", "file_date"], "left_anti")
 
 
 def _files_of(lines: DataFrame) -> DataFrame:

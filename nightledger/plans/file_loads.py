@@ -9,17 +9,11 @@ from pyspark.sql import DataFrame
 from nightledger.errors import MalformedLinesError, UnreadableWorkbookError
 from nightledger.fraud.report import BLACKLIST_TABLE
 from nightledger.plans.dimension_loads import without_audit_times
-from nightledger.plans.fact_loads import (
-    FACT_TABLE,
-    LEDGER_TABLE,
-    QUARANTINE_TABLE,
-    append_parsed,
-    not_yet_loaded,
-    with_business_date,
-)
+from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, QUARANTINE_TABLE, append_parsed, with_business_date
 from nightledger.schemas import TERMINALS
 from nightledger.session import side_by_side
-from nightledger.sources.drop_folder import Delivery, DropFolder
+from nightledger.sources.delivery import Delivery
+from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_names import TRANSACTIONS
 from nightledger.sources.transaction_text import malformed, parse_scan, staged_data_lines, well_formed
 from nightledger.sources.workbooks import (
@@ -46,7 +40,7 @@ def stage_delivered_text(release: Release, delivery: Delivery) -> DataFrame:
     """Replace the transaction staging table with a delivery's text files. Returns their parsed data lines."""
     delivery.require([TRANSACTIONS])
     staged = release.replace("stg_transactions", parse_scan(delivery.transaction_text()))
-    return staged_data_lines(staged, delivery.file_dates())
+    return staged_data_lines(staged, delivery)
 
 
 def find_malformed(lines: DataFrame) -> MalformedLinesError | None:
@@ -98,12 +92,16 @@ def replace_terminals(release: Release, workbooks: DataFrame, **reading: bool) -
     """Make the terminal workbooks the whole terminal dimension. Returns the rows with their place of origin."""
     rows = stage_sheets(release, workbooks, TERMINALS_SHEET, **reading)
     release.replace(TERMINALS.table, without_audit_times(rows).selectExpr(*TERMINALS.columns))
-    return rows
+    return rows.drop("file_date")
 
 
 def unloaded_files(warehouse: Snapshot, delivery: Delivery) -> Delivery:
-    """The files of a delivery that the ledger doesn't name."""
-    return delivery.named_in(not_yet_loaded(warehouse, delivery.listing())) if LEDGER_TABLE in warehouse else delivery
+    """The files of a delivery that the ledger doesn't have for their day, each once."""
+    files = {(file.name, file.day): file for file in delivery}
+    if LEDGER_TABLE in warehouse:
+        for entry in warehouse.read(LEDGER_TABLE).join(delivery.listing(), "file_name", "left_semi").collect():
+            files.pop((entry.file_name, entry.file_date), None)
+    return Delivery(delivery.spark, tuple(files.values()))
 
 
 def load_waiting_days(drop: DropFolder, warehouse: Warehouse, progress: Progress = log_progress) -> None:

@@ -18,7 +18,8 @@ from nightledger.plans.dimension_loads import SharedExtract, add_new_keys, add_n
 from nightledger.plans.fact_loads import FACT_TABLE, append_new_files
 from nightledger.schemas import SOURCE_DIMENSIONS
 from nightledger.session import side_by_side
-from nightledger.sources.drop_folder import Delivery, DropFolder
+from nightledger.sources.delivery import Delivery
+from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_names import BLACKLIST, KINDS, TERMINALS, TRANSACTIONS
 from nightledger.sources.tables import Tables, small_table
 from nightledger.storage.warehouse import Release, Snapshot, Warehouse

@@ -2,14 +2,13 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.aggregates import money_total
 from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, QUARANTINE_TABLE
 from nightledger.sources.drop_folder import DropFolder
-from nightledger.sources.file_moves import list_folder, open_folder, sha256_of
+from nightledger.sources.file_moves import add_digests, list_folder
 from nightledger.sources.file_names import ARCHIVE_SUFFIX, TRANSACTIONS, folder_date
 from nightledger.sources.tables import small_table
 from nightledger.storage.warehouse import Snapshot
@@ -33,13 +32,7 @@ def stored_files(drop: DropFolder) -> DataFrame:
 
 def fingerprints(drop: DropFolder) -> DataFrame:
     """`stored_files` with the `sha256` of each. Tasks stream the files, so these may be of any size."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = [sha256_of(*open_folder(uri)) for uri in batch["uri"].to_pylist()]
-            yield batch.drop_columns("uri").append_column("sha256", pa.array(digests, pa.string()))
-
-    return stored_files(drop).mapInArrow(digest, f"{_STORED_FILE}, sha256 string")
+    return stored_files(drop).mapInArrow(add_digests, f"{_STORED_FILE}, sha256 string")
 
 
 def reconcile_files(drop: DropFolder, warehouse: Snapshot) -> DataFrame:

@@ -1,27 +1,15 @@
 """The folder into which the offices drop their files, and the archive for those that have been loaded."""
 
-import re
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import replace
 from datetime import date
-from functools import cached_property
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from nightledger.errors import MissingInputError
-from nightledger.operators.frames import union_all
-from nightledger.sources.file_moves import list_folder, move_once, open_folder
-from nightledger.sources.file_names import (
-    ARCHIVE_SUFFIX,
-    TRANSACTIONS,
-    decoded_name,
-    folder_date,
-    kind_of,
-    named_date,
-)
+
+from nightledger.sources.delivery import DeliveredFile, Delivery, escape_glob
+from nightledger.sources.file_moves import list_folder, move_files
+from nightledger.sources.file_names import ARCHIVE_SUFFIX, DAY_FOLDER_GLOB, folder_date
 from nightledger.sources.tables import small_table
 from nightledger.storage.folders import Folder
 
@@ -29,120 +17,12 @@ FILES_PER_ARCHIVE_TASK = 200
 MAX_FILES_PER_BATCH = 10_000
 
 
-@dataclass(frozen=True, order=True)
-class DeliveredFile:
-    """An input file: the `path` within the drop folder under which it came, and the `uri` where it lies now."""
-
-    path: str
-    size: int
-    uri: str
-    archived: bool = False
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-    @property
-    def kind(self) -> str | None:
-        return kind_of(self.name)
-
-    @cached_property
-    def day(self) -> date | None:
-        return folder_date(self.path.rpartition("/")[0]) or named_date(self.name)
-
-
-def text_lines(scan: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text scan, with the file and the split that each came from."""
-    return scan.selectExpr(
-        "_metadata.file_name as encoded_name", "_metadata.file_block_start as split_start", "value as line"
-    )
-
-
-def _file_contents(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("_metadata.file_name as encoded_name", "content")
-
-
-def _escape_glob(uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """A fixed set of input files. A job reads and archives exactly these, whatever arrives meanwhile."""
-
-    spark: SparkSession
-    files: tuple[DeliveredFile, ...]
-
-    def __iter__(self) -> Iterator[DeliveredFile]:
-        return iter(self.files)
-
-    def __len__(self) -> int:
-        return len(self.files)
-
-    def where(self, wanted: Callable[[DeliveredFile], bool]) -> "Delivery":
-        return Delivery(self.spark, tuple(filter(wanted, self)))
-
-    def of_kind(self, kind: str) -> "Delivery":
-        return self.where(lambda file: file.kind == kind)
-
-    def named_in(self, files: DataFrame) -> "Delivery":
-        """The files whose name is a `file_name` of a table that has one row per file."""
-        names = set(files.select("file_name").toArrow()["file_name"].to_pylist())
-        return self.where(lambda file: file.name in names)
-
-    def by_day(self) -> dict[date | None, "Delivery"]:
-        """The files of each day in date order, then those that belong to none."""
-        days = defaultdict(list)
-        for file in sorted(self, key=lambda file: file.day or date.max):
-            days[file.day].append(file)
-        return {day: Delivery(self.spark, tuple(files)) for day, files in days.items()}
-
-    def require(self, kinds: Iterable[str], day: date | None = None) -> None:
-        """Raise `MissingInputError` unless there is a file of each kind."""
-        delivered = {file.kind for file in self}
-        if missing := [kind for kind in kinds if kind not in delivered]:
-            raise MissingInputError(missing, day)
-
-    @property
-    def looks_like_patterns(self) -> bool:
-        """Whether a path has a character, such as a bracket, that Spark takes for part of a glob pattern."""
-        return any(_escape_glob(file.uri) != file.uri for file in self)
-
-    def file_dates(self) -> dict[str, date | None]:
-        return {file.name: file.day for file in self}
-
-    def listing(self) -> DataFrame:
-        """One row per file: `file_name` and `file_date`."""
-        return small_table(self.spark, self.file_dates().items(), "file_name string, file_date date")
-
-    def transaction_text(self) -> DataFrame:
-        """A parallel scan of the transaction files; see `text_lines`."""
-        return union_all(self.of_kind(TRANSACTIONS)._scans("text", text_lines))
-
-    def workbooks(self, kind: str) -> DataFrame:
-        """`file_name` and `content` of the workbooks of one kind, with the empty files that scans skip."""
-        books = self.of_kind(kind)
-        scanned = union_all(books._scans("binaryFile", _file_contents))
-        contents = scanned.select(decoded_name("encoded_name").alias("file_name"), "content")
-        if empty := books.where(lambda file: file.size == 0):
-            return contents.unionByName(empty.listing().selectExpr("file_name", "x'' as content"))
-        return contents
-
-    def _scans(self, file_format: str, columns: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-        reader = self.spark.read.format(file_format)
-        if waiting := [_escape_glob(file.uri) for file in self if not file.archived]:
-            yield columns(reader.load(waiting))
-        if archived := [_escape_glob(file.uri) for file in self if file.archived]:
-            delivered_name = F.expr(f"left(encoded_name, length(encoded_name) - {len(ARCHIVE_SUFFIX)})")
-            yield columns(reader.load(archived)).withColumn("encoded_name", delivered_name)
-
-
-def _input_files(root: str, wanted: Callable[[date], bool], archived: bool = False) -> Iterator[DeliveredFile]:
-    """The input files at the top of a folder and in its subfolders for the wanted days."""
+def _input_files(root: str, days: Collection[date] | None = None, archived: bool = False) -> Iterator[DeliveredFile]:
+    """The input files at the top of a folder and in its subfolders for all or some days."""
     suffix = ARCHIVE_SUFFIX if archived else ""
     sizes, subfolders = list_folder(root)
     for subfolder in subfolders:
-        if (day := folder_date(subfolder)) and wanted(day):
+        if (day := folder_date(subfolder)) and (days is None or day in days):
             sizes |= {f"{subfolder}/{name}": size for name, size in list_folder(f"{root}/{subfolder}")[0].items()}
     for path, size in sizes.items():
         file = DeliveredFile(path.removesuffix(suffix), size, f"{root}/{path}", archived)
@@ -164,7 +44,7 @@ class DropFolder:
 
     def waiting(self) -> Delivery:
         """The input files that are in the drop folder now. Stray files are none of them."""
-        return Delivery(self.spark, tuple(sorted(_input_files(self.uri, lambda day: True))))
+        return Delivery(self.spark, tuple(sorted(_input_files(self.uri))))
 
     def deliveries_of(self, days: Iterable[date]) -> dict[date, Delivery]:
         """All files of some business days, in date order. Waiting files without a day go with the last one.
@@ -173,39 +53,30 @@ class DropFolder:
         halfway through archiving. A file that was sent again takes the place of its archived version.
         """
         files = {day: {} for day in sorted(days)}
-        for file in (*_input_files(self.archive_uri, files.__contains__, archived=True), *self.waiting()):
-            day = file.day if file.day or file.archived else max(files, default=None)
-            if day in files:
-                files[day][file.name] = file
+        for file in (*_input_files(self.archive_uri, files, archived=True), *self.waiting()):
+            if files and not (file.day or file.archived):
+                # It will be archived in that day's subfolder, where a rerun finds it again.
+                file = replace(file, path=f"{max(files)}/{file.name}")
+            if file.day in files:
+                files[file.day][file.name] = file
         return {day: Delivery(self.spark, tuple(sorted(named.values()))) for day, named in files.items()}
 
     def watch(self, file_format: str, schema: str, kinds: Iterable[str]) -> DataFrame:
         """A stream of the input files of some kinds, each read once, when it appears."""
-        patterns = ",".join(f"{subfolder}{kind}*" for kind in kinds for subfolder in ("", "????-??-??/"))
+        patterns = ",".join(f"{subfolder}{kind}*" for kind in kinds for subfolder in ("", f"{DAY_FOLDER_GLOB}/"))
         # By default a stream would skip files that are a week older than the newest it has seen.
         reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        return reader.load(f"{_escape_glob(self.uri)}/{{{patterns}}}", file_format, schema)
+        return reader.load(f"{escape_glob(self.uri)}/{{{patterns}}}", file_format, schema)
 
     def landed(self, batch: DataFrame, kinds: Collection[str]) -> Delivery:
-        """The waiting files that a batch of `watch` has a `file_name` for, and the empty ones that it skips."""
-        waiting = self.waiting().where(lambda file: file.kind in kinds)
-        read = set(waiting.named_in(batch))
-        return waiting.where(lambda file: file in read or file.size == 0)
+        """The waiting files whose `encoded_place` is in a batch of `watch`, and the empty ones that it skips."""
+        read = {unquote(place) for (place,) in batch.select("encoded_place").distinct().collect()}
+        return self.waiting().where(lambda file: file.kind in kinds and (file.place in read or file.size == 0))
 
     def archive(self, delivery: Delivery) -> None:
         """Move files into the archive, in parallel tasks. Safe to repeat after a stop at any point."""
-        paths = [file.path for file in delivery if not file.archived]
-        drop_uri, archive_uri = self.uri, self.archive_uri
-
-        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, drop_path = open_folder(drop_uri)
-            _, archive_path = open_folder(archive_uri)
-            for batch in batches:
-                for path in batch["path"].to_pylist():
-                    move_once(system, f"{drop_path}/{path}", f"{archive_path}/{path}{ARCHIVE_SUFFIX}")
-                yield batch
-
-        if paths:
-            files = self.spark.createDataFrame(pa.table({"path": paths}))
-            tasks = files.coalesce(1 + len(paths) // FILES_PER_ARCHIVE_TASK)
-            tasks.mapInArrow(move, files.schema).write.format("noop").mode("append").save()
+        moves = [(f.uri, f"{self.archive_uri}/{f.path}{ARCHIVE_SUFFIX}") for f in delivery if not f.archived]
+        if moves:
+            files = small_table(self.spark, moves, "source string, target string")
+            tasks = files.coalesce(1 + len(moves) // FILES_PER_ARCHIVE_TASK)
+            tasks.mapInArrow(move_files, files.schema).write.format("noop").mode("append").save()

@@ -1,10 +1,12 @@
-"""Listing and moving files through Arrow, which unlike Hadoop's API is available inside Python tasks."""
+"""Listing, digesting and moving files through Arrow, which unlike Hadoop's API is available inside Python tasks."""
 
 import hashlib
 import itertools
 import re
 import sys
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -15,30 +17,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a fully qualified Hadoop path."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return system, root.rstrip("/") + path
+def _split(uri: str) -> tuple[str, str | None, str]:
+    return re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
+
+
+def locate(uris: Sequence[str]) -> tuple[fs.FileSystem, list[str]]:
+    """Arrow's file system and paths for fully qualified Hadoop paths that are all on one file system."""
+    scheme, authority, _ = _split(uris[0])
+    if any(_split(uri)[:2] != (scheme, authority) for uri in uris):
+        raise ValueError(f"not all files are on the file system of {uris[0]}")
+    system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+    return system, [root.rstrip("/") + _split(uri)[2] for uri in uris]
 
 
 def list_folder(uri: str) -> tuple[dict[str, int], list[str]]:
     """The size of each plain file in a folder by name, and its subfolders. A folder that isn't there is empty."""
-    system, path = open_folder(uri)
+    system, [path] = locate([uri])
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     subfolders = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
     return {entry.base_name: entry.size for entry in entries if entry.is_file}, subfolders
 
 
-def sha256_of(system: fs.FileSystem, path: str) -> str:
-    """The digest of a file's stored bytes."""
-    with system.open_input_stream(path, compression=None) as stream:
-        return hashlib.file_digest(stream, "sha256").hexdigest()
+def add_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's `uri` with the `sha256` of that file's stored bytes, which are streamed."""
+    for batch in filter(len, batches):
+        system, paths = locate(batch["uri"].to_pylist())
+        digests = []
+        for path in paths:
+            with system.open_input_stream(path, compression=None) as stream:
+                digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
+        yield batch.drop_columns("uri").append_column("sha256", pa.array(digests))
 
 
-def move_once(system: fs.FileSystem, source: str, target: str) -> None:
+def _move_once(system: fs.FileSystem, source: str, target: str) -> None:
     """Move a file unless an earlier attempt has. An older file at `target` is kept as `target.1`, `.2`, ..."""
     arrived, waiting = (entry.is_file for entry in system.get_file_info([target, source]))
     if arrived and not waiting:
@@ -48,3 +59,12 @@ def move_once(system: fs.FileSystem, source: str, target: str) -> None:
         system.move(target, next(name for name in older_names if not system.get_file_info(name).is_file))
     system.create_dir(target.rpartition("/")[0])
     system.move(source, target)
+
+
+def move_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each row's `source` to its `target`, in a way that a repeated task does no harm."""
+    for batch in filter(len, batches):
+        system, paths = locate(batch["source"].to_pylist() + batch["target"].to_pylist())
+        for source, target in zip(paths[: len(batch)], paths[len(batch) :], strict=True):
+            _move_once(system, source, target)
+        yield batch

@@ -2,9 +2,7 @@
 
 import re
 from datetime import date
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from fnmatch import fnmatchcase
 
 TRANSACTIONS = "transactions"
 BLACKLIST = "passport_blacklist"
@@ -12,6 +10,7 @@ TERMINALS = "terminals"
 KINDS = (TRANSACTIONS, BLACKLIST, TERMINALS)
 
 ARCHIVE_SUFFIX = ".backup"
+DAY_FOLDER_GLOB = "????-??-??"
 
 _NAMED_DATE = r"_([0-9]{8})(?![0-9])"
 
@@ -33,11 +32,6 @@ def named_date(file_name: str) -> date | None:
 def folder_date(folder_name: str) -> date | None:
     """The day that a subfolder such as `2024-03-28` is for, if it is named like that."""
     try:
-        return date.fromisoformat(folder_name)
+        return date.fromisoformat(folder_name) if fnmatchcase(folder_name, DAY_FOLDER_GLOB) else None
     except ValueError:
         return None
-
-
-def decoded_name(encoded_name: str) -> Column:
-    """Spark reports file names as they appear in a URI, where a plus sign stands for itself."""
-    return F.expr(f"url_decode(replace({encoded_name}, '+', '%2B'))")

@@ -5,8 +5,7 @@ accepts loosely written times and can't tell the number of the line that it reje
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from datetime import date
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.skew import lookup
 from nightledger.schemas import TRANSACTION_COLUMNS
+from nightledger.sources.delivery import Delivery
 from nightledger.sources.file_names import TRANSACTIONS
 from nightledger.sources.tables import small_table
 
@@ -25,7 +25,7 @@ TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}
 AMOUNT_PATTERN = r"\A-?[0-9]{1,15}([,.][0-9]+)?\z"
 IS_DATA_LINE = f"line_no > 1 and line != '' and startswith(file_name, '{TRANSACTIONS}')"
 
-_SPLIT = "encoded_name string, split_start bigint, file_name string, file_date date, line_offset bigint"
+_SPLIT = "encoded_place string, split_start bigint, file_name string, file_date date, line_offset bigint"
 
 _TYPED_FIELDS = {
     "trans_date": f"if(trans_date rlike r'{TIME_PATTERN}', try_cast(trans_date as timestamp_ntz), null)",
@@ -66,7 +66,7 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def parse_scan(scan: DataFrame) -> DataFrame:
-    """Parse a scan of text files (`encoded_name`, `split_start`, `line`) into staging rows.
+    """Parse a scan of text files (`encoded_place`, `split_start`, `line`) into staging rows.
 
     `position` rises by one per line within a split. It is only stable once these rows have been written,
     so write them before passing them to `staged_data_lines`.
@@ -75,26 +75,26 @@ def parse_scan(scan: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.expr("if(reason is null, null, line)"))
 
 
-def _splits(staged: DataFrame, file_dates: Mapping[str, date | None]) -> Iterator[tuple]:
+def _splits(staged: DataFrame, delivery: Delivery) -> Iterator[tuple]:
     """Per split, what turns its positions into line numbers. This is no more than Spark's own list of splits."""
-    sizes = staged.groupBy("encoded_name", "split_start").agg(F.count("*"), F.min("position"))
-    lines_before = Counter()
-    for encoded_name, split_start, lines, first_position in sorted(sizes.collect()):
-        if (name := unquote(encoded_name)) in file_dates:
-            yield encoded_name, split_start, name, file_dates[name], lines_before[name] + 1 - first_position
-            lines_before[name] += lines
+    sizes = staged.groupBy("encoded_place", "split_start").agg(F.count("*"), F.min("position"))
+    files, lines_before = {file.place: file for file in delivery}, Counter()
+    for encoded_place, split_start, lines, first_position in sorted(sizes.collect()):
+        if file := files.get(unquote(encoded_place)):
+            yield encoded_place, split_start, file.name, file.day, lines_before[file] + 1 - first_position
+            lines_before[file] += lines
 
 
-def staged_data_lines(staged: DataFrame, file_dates: Mapping[str, date | None]) -> DataFrame:
-    """The data lines of the named files among written staging rows, with `file_name`, `file_date` and `line_no`.
+def staged_data_lines(staged: DataFrame, delivery: Delivery) -> DataFrame:
+    """The data lines of a delivery's files among written staging rows, with `file_name`, `file_date`, `line_no`.
 
     A large file is scanned in many splits at once. A line's number is its place in its split plus the sizes
     of the splits before it, so no line is ever sorted or shuffled for it.
     """
-    splits = small_table(staged.sparkSession, _splits(staged, file_dates), _SPLIT)
+    splits = small_table(staged.sparkSession, _splits(staged, delivery), _SPLIT)
     return (
-        lookup(staged, splits, ["encoded_name", "split_start"])
+        lookup(staged, splits, ["encoded_place", "split_start"])
         .withColumn("line_no", F.expr("position + line_offset"))
         .where("line_no > 1 and line is distinct from ''")
-        .drop("encoded_name", "split_start", "position", "line_offset")
+        .drop("encoded_place", "split_start", "position", "line_offset")
     )

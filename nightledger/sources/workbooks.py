@@ -31,6 +31,7 @@ TERMINALS_SHEET = Sheet(
 _UNPACKED = pa.schema(
     {
         "file_name": pa.string(),
+        "file_date": pa.date32(),
         "problem": pa.string(),
         "row_no": pa.int64(),
         "from_1904": pa.bool_(),
@@ -61,7 +62,7 @@ def spread_out(files: DataFrame) -> DataFrame:
 
 
 def read_sheets(files: DataFrame, sheet: Sheet, keep_blanks: bool = False) -> DataFrame:
-    """The rows below the header of every workbook of one kind among `files` (`file_name`, `content`).
+    """The rows below the header of every workbook of one kind among `files` (`file_name`, `file_date`, `content`).
 
     A file that can't be read, or that lacks the sheet, gives a single row with a `problem` instead. Blank
     rows are left out and empty text is null, unless `keep_blanks` asks for the sheet just as it is stored.
@@ -70,18 +71,18 @@ def read_sheets(files: DataFrame, sheet: Sheet, keep_blanks: bool = False) -> Da
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
+            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
                 rows = unpack_sheet(content.as_py(), sheet_name, width)
-                yield pa.RecordBatch.from_pylist([row | {"file_name": file_name} for row in rows], _UNPACKED)
+                yield pa.RecordBatch.from_pylist([file | row for row in rows], _UNPACKED)
 
-    books = files.where(f"startswith(file_name, '{sheet.kind}')").select("file_name", "content")
+    books = files.where(f"startswith(file_name, '{sheet.kind}')").select("file_name", "file_date", "content")
     rows = books.mapInArrow(unpack, from_arrow_schema(_UNPACKED)).where("problem is not null or row_no > 1")
     if not keep_blanks:
         rows = rows.selectExpr("* except (cells)", "transform(cells, c -> if(c.text = '', null, c)) as cells")
         rows = rows.where("problem is not null or exists(cells, c -> c is not null)")
     convert = {"string": _as_text, "date": _as_date}
     typed = (f"{convert[kind](f'cells[{i}]')} as {name}" for i, (name, kind) in enumerate(sheet.columns.items()))
-    return rows.selectExpr("file_name", "row_no", *typed, "problem")
+    return rows.selectExpr("file_name", "row_no", "file_date", *typed, "problem")
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from nightledger.operators.frames import nulls_last
 from nightledger.plans.fact_loads import append_parsed
 from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
 from nightledger.schemas import TRANSACTION_COLUMNS
-from nightledger.sources.drop_folder import Delivery, DropFolder, text_lines
-from nightledger.sources.file_names import TRANSACTIONS, decoded_name
+from nightledger.sources.delivery import escape_glob, text_lines
+from nightledger.sources.drop_folder import DropFolder
+from nightledger.sources.file_names import TRANSACTIONS
 from nightledger.sources.transaction_text import parse_scan, staged_data_lines
 from nightledger.storage.warehouse import Release, Warehouse
 from nightledger.streaming.job import StreamJob
@@ -22,23 +23,22 @@ def transaction_intake(drop: DropFolder, warehouse: Warehouse) -> StreamJob:
     It shares the ledger of loaded files with the batch load, so either can take over from the other.
     """
 
-    def files_of(staged: DataFrame) -> Delivery:
-        names = staged.select("encoded_name").distinct().select(decoded_name("encoded_name").alias("file_name"))
-        return drop.landed(names, [TRANSACTIONS])
-
     def apply(release: Release, staged: DataFrame) -> None:
-        landed = files_of(staged)
+        landed = drop.landed(staged, [TRANSACTIONS])
         if not (files := unloaded_files(release, landed)):
             return
-        if landed.looks_like_patterns:
-            # Spark's file stream reads all files of such a batch more than once.
+        if any(escape_glob(file.uri) != file.uri for file in landed):
+            # If one path has a bracket or the like, Spark's file stream reads the whole batch more than once.
             lines = stage_delivered_text(release, files)
         else:
-            lines = staged_data_lines(staged, files.file_dates())
+            lines = staged_data_lines(staged, files)
         append_parsed(release, lines, files.listing())
 
+    def archive(staged: DataFrame) -> None:
+        drop.archive(drop.landed(staged, [TRANSACTIONS]))
+
     text = text_lines(drop.watch("text", "value string", [TRANSACTIONS]))
-    return StreamJob("intake", text, warehouse, apply, parse_scan, lambda staged: drop.archive(files_of(staged)))
+    return StreamJob("intake", text, warehouse, apply, prepare=parse_scan, afterwards=archive)
 
 
 def unique_transactions(transactions: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -19,8 +19,9 @@ from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
 from nightledger.plans.nightly import run_time_of
 from nightledger.schemas import SCHEMAS, TERMINALS
 from nightledger.session import side_by_side
-from nightledger.sources.drop_folder import Delivery, DropFolder
-from nightledger.sources.file_names import KINDS, TRANSACTIONS, decoded_name
+from nightledger.sources.delivery import Delivery, encoded_place
+from nightledger.sources.drop_folder import DropFolder
+from nightledger.sources.file_names import KINDS, TRANSACTIONS
 from nightledger.sources.tables import Tables, small_table
 from nightledger.sources.workbooks import (
     BLACKLIST_SHEET,
@@ -72,7 +73,7 @@ class _Calendar:
 def _store_sheets(release: Release, delivery: Delivery, sheet: Sheet) -> None:
     if books := delivery.of_kind(sheet.kind):
         sheets = materialize(read_sheets(books.workbooks(sheet.kind), sheet), "sheets")
-        release.append(_SNAPSHOT_TABLES[sheet.kind], sheet_rows(sheets).join(books.listing(), "file_name"), "file_date")
+        release.append(_SNAPSHOT_TABLES[sheet.kind], sheet_rows(sheets), "file_date")
         release.append(f"unread_{sheet.name}_workbooks", sheet_problems(sheets))
 
 
@@ -123,5 +124,5 @@ def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse) ->
         drop.archive(drop.landed(batch, KINDS).where(lambda file: file.day is not None))
 
     # Only the names are streamed. The loaders then read each kind in its own way, large text files in splits.
-    files = drop.watch("binaryFile", _FILE_SCHEMA, KINDS).select(decoded_name("_metadata.file_name").alias("file_name"))
+    files = drop.watch("binaryFile", _FILE_SCHEMA, KINDS).select(encoded_place())
     return StreamJob("report", files, warehouse, apply, afterwards=archive)

@@ -8,7 +8,6 @@ from nightledger.errors import MalformedLinesError, MissingInputError, Unreadabl
 from nightledger.plans.file_loads import load_waiting_days
 from nightledger.plans.nightly import load_whole_days, run_night, run_nights
 from nightledger.quality.archive import fingerprints, reconcile_files
-from nightledger.sources.file_moves import move_once, open_folder
 from tests.files import deliver, line, names_in
 from tests.support import texts
 
@@ -54,6 +53,15 @@ def test_a_rerun_replaces_only_its_own_day(drop, drop_dir, warehouse, source):
     assert "passport_blacklist_01032024_1.xlsx.backup.1" in names_in(drop_dir / "archive")
 
 
+def test_a_file_without_a_day_stays_with_the_night_that_took_it(drop, drop_dir):
+    deliver(drop_dir, 1, [line()])
+    (drop_dir / "transactions.txt").write_text(line())
+    drop.archive(drop.deliveries_of([FIRST])[FIRST])
+    again = drop.deliveries_of([FIRST, SECOND])
+    assert [file.name for file in again[FIRST]] == ["transactions.txt", "transactions_01032024_1.txt"]
+    assert not again[SECOND]
+
+
 def test_a_refused_night_names_its_flaw_and_changes_nothing(drop, drop_dir, warehouse, source):
     deliver(drop_dir, 1, [line(), line(amt="ten")], cities=CITIES)
     with pytest.raises(MissingInputError, match="passport_blacklist.*2024-03-01"):
@@ -109,8 +117,8 @@ def test_archiving_finishes_a_half_done_move_and_keeps_every_byte(drop, drop_dir
     (drop_dir / "terminals_empty.xlsx").touch()
     (drop_dir / "~$terminals.xlsx").write_bytes(b"lock")
     before, delivery = texts(fingerprints(drop), "file_name", "size_bytes", "sha256"), drop.waiting()
-    system, folder = open_folder(drop.uri)
-    move_once(system, f"{folder}/{delivery.files[0].name}", f"{folder}/archive/{delivery.files[0].name}.backup")
+    (drop_dir / "archive").mkdir()
+    (drop_dir / delivery.files[0].name).rename(drop_dir / f"archive/{delivery.files[0].name}.backup")
     for _ in range(2):
         drop.archive(delivery)
     assert texts(fingerprints(drop), "file_name", "size_bytes", "sha256") == before

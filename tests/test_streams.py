@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightledger.fraud.holders import Holders
+from nightledger.plans.file_loads import load_waiting_days
 from nightledger.schemas import SCHEMAS
 from nightledger.sources.tables import ParquetTables
 from nightledger.streaming import cards, documents, intake, terminals
@@ -170,6 +171,16 @@ def test_intake_archives_only_what_is_stored_and_survives_a_stop_after_that(drop
     assert names_in(drop_dir) == ["passport_blacklist_01032024_1.xlsx"]
 
 
+@pytest.mark.parametrize("load", [load_waiting_days, lambda *job: intake.transaction_intake(*job).catch_up()])
+def test_files_of_different_days_may_share_a_name(drop, drop_dir, warehouse, load):
+    for days in ("12", "3"):
+        for day in days:
+            deliver(drop_dir / f"2024-03-0{day}", 9, [line(day)])
+        load(drop, warehouse)
+    fact = texts(warehouse.read("fact_transactions"), "trans_id", "file_date")
+    assert fact == [(day, f"2024-03-0{day}") for day in "123"]
+
+
 def test_a_bracket_in_one_name_repeats_no_file(drop, drop_dir, warehouse):
     for office in ("1", "1[2]", "{3}"):
         deliver(drop_dir, 1, [line(office)], office=office)
