@@ -46,8 +46,9 @@ def client_groups(clients: DataFrame) -> DataFrame:
 def distances_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The clients whom shared passports and phones lead to a blacklisted one, with the nearest such client."""
     listed = blacklist.where("passport_num != ''").select("passport_num").distinct()
-    sources = lookup(clients, listed, "passport_num", "left_semi").selectExpr("client_id as member")
-    reached = nearest_sources(shared_ties(_memberships(clients)), sources.dropna().distinct())
+    held = clients.selectExpr("client_id as member", "passport_num").dropna()
+    sources = lookup(held, listed, "passport_num", "left_semi").select("member").distinct()
+    reached = nearest_sources(shared_ties(_memberships(clients)), sources)
     return reached.selectExpr("member as client_id", "distance", "source as nearest_listed")
 
 

@@ -2,17 +2,20 @@
 
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import signature
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.catalog import all_queries
+from nightledger.errors import DeliveryError
 from nightledger.plans.file_loads import load_waiting_days
-from nightledger.plans.nightly import run_nights
+from nightledger.plans.history import run_on_files
+from nightledger.plans.nightly import run_nights, run_time_of
 from nightledger.session import build_session
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.tables import JdbcTables, ParquetTables, Tables
@@ -31,6 +34,13 @@ def _source_system(spark: SparkSession, options: Namespace) -> Tables:
     return JdbcTables(spark, **json.loads(options.source_database.read_text()))
 
 
+def _put_out(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _nightly(spark: SparkSession, options: Namespace) -> int:
     """Reload the warehouse from each day's delivery, report fraud, and archive the files."""
     drop, warehouse = _drop_folder(spark, options), Warehouse(spark, options.warehouse)
@@ -40,6 +50,12 @@ def _nightly(spark: SparkSession, options: Namespace) -> int:
     return int(any(outcome.error for outcome in outcomes))
 
 
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Add all waiting files to a warehouse that keeps its past, and report fraud over all of it."""
+    drop, warehouse = _drop_folder(spark, options), Warehouse(spark, options.warehouse)
+    run_on_files(drop, warehouse, _source_system(spark, options), run_time_of(options.date))
+
+
 def _append(spark: SparkSession, options: Namespace) -> None:
     """Add the waiting transaction files to a fact that keeps all days, and archive them."""
     load_waiting_days(_drop_folder(spark, options), Warehouse(spark, options.warehouse))
@@ -56,20 +72,13 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     query = all_queries()[options.name]
     publishes = "warehouse_dir" in signature(query).parameters
-    result = query(spark, options.data, **({"warehouse_dir": options.warehouse} if publishes else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _put_out(query(spark, options.data, **({"warehouse_dir": options.warehouse} if publishes else {})), options)
 
 
-def _show(spark: SparkSession, options: Namespace) -> None:
-    """List the published tables, or show the first rows of one."""
-    snapshot = Warehouse(spark, options.warehouse).snapshot(options.release)
-    if options.table:
-        snapshot.read(options.table).show(truncate=False)
-    else:
-        print(f"release {snapshot.number}", *snapshot.tables(), sep="\n")
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a SQL statement on the published tables, such as 'show tables'."""
+    Warehouse(spark, options.warehouse).snapshot(options.release).create_views()
+    _put_out(spark.sql(options.statement), options)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -103,23 +112,30 @@ def _parser() -> ArgumentParser:
     nightly = command(_nightly, drop=True, source=True)
     nightly.add_argument("--date", type=date.fromisoformat, nargs="+", help="by default, all days with waiting files")
     nightly.add_argument("--strict", action="store_true", help="refuse a day with a bad line or workbook")
+    history = command(_history, drop=True, source=True)
+    history.add_argument("--date", type=date.fromisoformat, required=True, help="the business day that has ended")
     command(_append, drop=True)
     command(_watch, drop=True, source=True).add_argument("--every", help="such as '1 minute'; else catch up and stop")
     query = command(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
-    query.add_argument("--output", help="new folder for the result in Parquet; else its first rows are shown")
-    show = command(_show)
-    show.add_argument("table", nargs="?")
-    show.add_argument("--release", type=int, help="an earlier release's number")
+    sql = command(_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--release", type=int, help="an earlier release's number, from 1")
+    for reader in (query, sql):
+        reader.add_argument("--output", help="new folder for the result in Parquet; else its first rows are shown")
     command(_compact).add_argument("table")
     command(_superseded).add_argument("--keep", type=int, default=10, help="how many releases stay readable")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a day's delivery was not loaded."""
+    """Run one command. The exit status is 1 if a delivery was not loaded."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nightledger").setLevel(logging.INFO)
-    return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    try:
+        return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    except DeliveryError as error:
+        print(error, file=sys.stderr)
+        return 1

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.sources.tables import small_table
+from nightledger.operators.frames import small_table
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release, Snapshot
 

@@ -86,7 +86,7 @@ def _with_features(warehouse: Snapshot, operations: DataFrame, training: bool) -
 def train(release: Release, past: DataFrame) -> None:
     """Learn from `decided` operations, and store the track records and the weights."""
     side_by_side(release.spark, *(partial(_save_records, release, past, key) for key in _RECORD_KEYS))
-    examples = _with_features(release, past, training=True)
+    examples = _with_features(release, past.select(*_RECORD_KEYS, "trans_date", "amt", "rejected"), training=True)
     LogisticModel.fit(examples, _FEATURES, "rejected").save(release, WEIGHTS_TABLE)
 
 

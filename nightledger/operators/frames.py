@@ -3,8 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
+    """A few rows as a table. Unlike one made from a list, it has a known size and needs no Python tasks."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

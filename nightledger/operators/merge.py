@@ -14,7 +14,8 @@ from nightledger.operators.skew import lookup
 from nightledger.schemas import Dimension
 
 
-def _keys_of(rows: DataFrame, dimension: Dimension) -> DataFrame:
+def keys_of(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """The distinct keys, without null."""
     return rows.select(dimension.key).dropna().distinct()
 
 
@@ -52,12 +53,12 @@ def as_inserted(staged: DataFrame, created_if_unknown: datetime | None = None) -
 
 def with_unknown_keys(staged: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The staged rows whose key the dimension lacks, repeats and null keys included."""
-    return lookup(staged, _keys_of(stored, dimension), dimension.key, "left_anti")
+    return lookup(staged, keys_of(stored, dimension), dimension.key, "left_anti")
 
 
 def mark_missing(stored: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
     """Add `missing`: true for rows whose key a full snapshot no longer has. A null key is never missing."""
-    present = _keys_of(snapshot, dimension).withColumn("_present", F.lit(True))
+    present = keys_of(snapshot, dimension).withColumn("_present", F.lit(True))
     marked = lookup(stored, present, dimension.key, "left")
     return marked.selectExpr(*stored.columns, f"{dimension.key} is not null and _present is null as missing")
 
@@ -69,7 +70,8 @@ def upsert(stored: DataFrame, staged: DataFrame, dimension: Dimension, run_time:
     """
     newest = _packed(_newest_per_key(staged, dimension), dimension, "staged")
     known = lookup(_packed(stored, dimension, "stored"), newest, dimension.key, "left")
-    pairs = known.unionByName(with_unknown_keys(newest, stored, dimension), allowMissingColumns=True)
+    unknown = newest.join(keys_of(stored, dimension), dimension.key, "left_anti")
+    pairs = known.unionByName(unknown, allowMissingColumns=True)
     return _merged(pairs, dimension, run_time, if_unstaged="kept")
 
 

@@ -36,14 +36,14 @@ class Cuts(HotKeys):
     @property
     def too_coarse(self) -> bool:
         """Whether more than a slice of some key's rows share one point, and so can't be cut apart."""
-        return any(a == b for cuts in self._found["_cuts"].to_pylist() for a, b in pairwise(cuts))
+        return any(a == b for key in self._found for a, b in pairwise(key["_cuts"]))
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`: how many of its key's cuts lie before the row, or null if the key isn't hot."""
         start = {"_point": F.expr(self._point), "_slice": F.expr("if(_cuts is null, null, 0)")}
         rows = self.mark(rows, "_cuts").withColumns(start)
         # A binary search, written out step by step so that it stays in generated code.
-        for bit in reversed(range(max(self._found["_slices"].to_pylist()).bit_length())):
+        for bit in reversed(range(max(key["_slices"] for key in self._found).bit_length())):
             beyond = f"get(_cuts, _slice + {2**bit - 1}) < _point"
             rows = rows.withColumn("_slice", F.expr(f"_slice + if({beyond}, {2**bit}, 0)"))
         return rows.drop("_cuts", "_point")

@@ -8,10 +8,10 @@ change the balance of a job, never its result.
 from collections.abc import Sequence
 from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.operators.frames import small_table
 from nightledger.session import task_count
 
 MIN_SLICE_ROWS_SETTING = "spark.nightledger.minSliceRows"
@@ -39,25 +39,30 @@ class HotKeys:
         self._rows = rows
 
     @cached_property
-    def _found(self) -> pa.Table | None:
+    def _summary(self) -> DataFrame | None:
         total_rows = self._rows.count()
         slice_rows = _slice_rows(self._rows.sparkSession, total_rows)
         if total_rows < 2 * slice_rows:
             return None
         sampled_per_slice = min(slice_rows, SAMPLED_ROWS_PER_SLICE)
         sample = self._rows.sample(sampled_per_slice / slice_rows, seed=0)
-        return self._summarize(sample, sampled_per_slice).where("_slices >= 2").toArrow()
+        return self._summarize(sample, sampled_per_slice).where("_slices >= 2")
+
+    @cached_property
+    def _found(self) -> list[Row]:
+        return [] if self._summary is None else self._summary.collect()
 
     def _summarize(self, sample: DataFrame, rows_per_slice: int) -> DataFrame:
         return sample.groupBy(*self.keys).agg(F.expr(f"int(count(*) div {rows_per_slice}) as _slices"))
 
     def __bool__(self) -> bool:
-        return self._found is not None and self._found.num_rows > 0
+        return bool(self._found)
 
     def mark(self, rows: DataFrame, column: str = "_slices") -> DataFrame:
         """Add `_slices`: the number of slices that the row's key fills, or null if it isn't hot."""
         names = {key: f"_hot_{key}" for key in self.keys}
-        hot = rows.sparkSession.createDataFrame(self._found.select([*self.keys, column]).rename_columns(names))
+        found = small_table(rows.sparkSession, self._found, self._summary.schema)
+        hot = found.select(*self.keys, column).withColumnsRenamed(names)
         same_key = F.expr(" and ".join(f"{key} <=> {name}" for key, name in names.items()))
         return rows.join(F.broadcast(hot), same_key, "left").drop(*names.values())
 

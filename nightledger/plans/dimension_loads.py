@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.clock import wall_clock
-from nightledger.operators.merge import as_inserted, mark_missing, with_unknown_keys
+from nightledger.operators.frames import small_table
+from nightledger.operators.merge import as_inserted, keys_of, mark_missing, with_unknown_keys
 from nightledger.operators.skew import lookup
-from nightledger.schemas import AUDIT_COLUMNS, CARDS, SOURCE_DIMENSIONS, TERMINALS, Dimension
+from nightledger.schemas import AUDIT_COLUMNS, CARDS, SCHEMAS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.session import side_by_side
 from nightledger.sources.source_system import extract
 from nightledger.sources.tables import Tables
@@ -61,9 +62,14 @@ class SharedExtract:
         release.replace(CARDS.table, _entering(release.read(CARDS.staging), CARDS, run_time))
 
 
+def _stored(release: Release, dimension: Dimension) -> DataFrame:
+    table = dimension.table
+    return release.read(table) if table in release else small_table(release.spark, [], SCHEMAS[table])
+
+
 def add_new_keys(release: Release, source: Tables, dimension: Dimension, run_time: datetime) -> DataFrame:
     """Append the source rows with unknown keys. Returns the whole dimension, with `is_new`."""
-    stored = release.read(dimension.table)
+    stored = _stored(release, dimension)
     unknown = with_unknown_keys(stage_source(release, source, dimension), stored, dimension)
     added = release.append(dimension.table, _entering(unknown, dimension, run_time))
     return stored.selectExpr("*", "false as is_new").unionByName(added.selectExpr("*", "true as is_new"))
@@ -74,9 +80,9 @@ def add_new_terminals(release: Release, terminal_rows: DataFrame) -> DataFrame:
 
     A new id is known from its first day on, so one pass that keeps only that day's rows does for all nights.
     """
-    stored, staged = release.read(TERMINALS.table), release.replace(TERMINALS.staging, terminal_rows)
+    stored, staged = _stored(release, TERMINALS), release.replace(TERMINALS.staging, terminal_rows)
     first_days = staged.groupBy("terminal_id").agg(F.expr("min(file_date) as first_day"))
-    first_days = with_unknown_keys(first_days, stored, TERMINALS)
+    first_days = first_days.join(keys_of(stored, TERMINALS), "terminal_id", "left_anti")
     dated = lookup(staged, first_days, "terminal_id", "left")
     added = without_audit_times(dated.where("terminal_id is null or file_date = first_day"))
     added = added.selectExpr(*TERMINALS.columns, "file_date as loaded_on")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.clock import nearest_second, wall_clock
-from nightledger.operators.frames import union_all
+from nightledger.operators.frames import small_table, union_all
 from nightledger.plans.dimension_loads import stage_source
 from nightledger.schemas import DIMENSIONS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.session import side_by_side
 from nightledger.sources.source_system import extract
-from nightledger.sources.tables import Tables, small_table
+from nightledger.sources.tables import Tables
 from nightledger.storage.warehouse import Release, Snapshot
 
 LOAD_MARKS_TABLE = "load_marks"

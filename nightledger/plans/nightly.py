@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from nightledger.errors import DeliveryError, MissingInputError
 from nightledger.fraud.report import BLACKLIST_TABLE, REPORT_TABLE, Screening, write_report
-from nightledger.operators.frames import latest_delivery, union_all
+from nightledger.operators.frames import small_table, union_all
 from nightledger.plans import file_loads
-from nightledger.plans.dimension_loads import SharedExtract, add_new_keys, add_new_terminals
-from nightledger.plans.fact_loads import FACT_TABLE, append_new_files
-from nightledger.schemas import SOURCE_DIMENSIONS
+from nightledger.plans.dimension_loads import SharedExtract
+from nightledger.plans.fact_loads import FACT_TABLE
 from nightledger.session import side_by_side
 from nightledger.sources.delivery import Delivery
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_names import BLACKLIST, KINDS, TERMINALS, TRANSACTIONS
-from nightledger.sources.tables import Tables, small_table
+from nightledger.sources.tables import Tables
 from nightledger.storage.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -179,20 +178,3 @@ def load_whole_days(
         side_by_side(release.spark, lambda: file_loads.replace_fact(release, lines), *sheets)
 
     return _load_log(warehouse.spark, _publish_in_date_order(drop, warehouse, days, load), malformed_lines)
-
-
-def run_with_history(warehouse: Warehouse, deliveries: Tables, source: Tables, run_time: datetime) -> DataFrame:
-    """Extend a warehouse that keeps its past, and report fraud over all of it. Returns the findings.
-
-    New transaction files are appended, every blacklist delivery is kept, and each dimension gains its unknown
-    keys; terminals come from the latest snapshot. Sequences are found across midnights and deliveries.
-    """
-    with warehouse.release() as release:
-        side_by_side(
-            release.spark,
-            lambda: append_new_files(release, deliveries.read("transaction_lines")),
-            lambda: release.replace_partitions(BLACKLIST_TABLE, deliveries.read("blacklist_rows"), "file_date"),
-            lambda: add_new_terminals(release, latest_delivery(deliveries.read("terminal_rows"))),
-            *(partial(add_new_keys, release, source, dimension, run_time) for dimension in SOURCE_DIMENSIONS),
-        )
-        return write_report(release, Screening.of(release).report(run_time.date()), [run_time.date()])

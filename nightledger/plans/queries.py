@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.holders import LINK_COLUMNS, Holders
 from nightledger.operators import merge
 from nightledger.operators.frames import latest_delivery, union_all
-from nightledger.plans import dimension_loads, fact_loads, file_loads, marks, nightly, snapshots
+from nightledger.plans import dimension_loads, fact_loads, file_loads, history, marks, snapshots
 from nightledger.plans.opening import DEFAULT_RUN_TIME, open_warehouse
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.session import side_by_side
@@ -32,7 +32,7 @@ def daily_run_with_history(
     """Add the waiting deliveries and new source keys to the warehouse, and report fraud over all history."""
     stored = (fact_loads.FACT_TABLE, *(dimension.table for dimension in DIMENSIONS))
     tables, warehouse = open_warehouse(spark, data_dir, warehouse_dir, *stored)
-    return nightly.run_with_history(warehouse, tables, tables, run_time)
+    return history.run_on_tables(warehouse, tables, tables, run_time)
 
 
 def load_blacklist_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.aggregates import money_total
+from nightledger.operators.frames import small_table
 from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, QUARANTINE_TABLE
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_moves import add_digests, list_folder
 from nightledger.sources.file_names import ARCHIVE_SUFFIX, TRANSACTIONS, folder_date
-from nightledger.sources.tables import small_table
 from nightledger.storage.warehouse import Snapshot
 
 _STORED_FILE = "file_name string, folder string, stored_name string, size_bytes bigint"

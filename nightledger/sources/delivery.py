@@ -1,6 +1,5 @@
 """A fixed set of delivered files, and the scans that read exactly those."""
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -11,13 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.errors import MissingInputError
+from nightledger.operators.frames import small_table
 from nightledger.sources.file_names import TRANSACTIONS, folder_date, kind_of, named_date
-from nightledger.sources.tables import small_table
-
-
-def escape_glob(uri: str) -> str:
-    """A pattern that matches only this path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
+from nightledger.storage.folders import escape_glob
 
 
 def encoded_place() -> Column:

@@ -7,11 +7,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.sources.delivery import DeliveredFile, Delivery, escape_glob
+from nightledger.operators.frames import small_table
+from nightledger.sources.delivery import DeliveredFile, Delivery
 from nightledger.sources.file_moves import list_folder, move_files
 from nightledger.sources.file_names import ARCHIVE_SUFFIX, DAY_FOLDER_GLOB, folder_date
-from nightledger.sources.tables import small_table
-from nightledger.storage.folders import Folder
+from nightledger.storage.folders import Folder, escape_glob
 
 FILES_PER_ARCHIVE_TASK = 200
 MAX_FILES_PER_BATCH = 10_000

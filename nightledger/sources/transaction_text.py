@@ -11,11 +11,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.frames import small_table
 from nightledger.operators.skew import lookup
 from nightledger.schemas import TRANSACTION_COLUMNS
 from nightledger.sources.delivery import Delivery
 from nightledger.sources.file_names import TRANSACTIONS
-from nightledger.sources.tables import small_table
 
 # The fields in file order; the header's own names are ignored.
 FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")

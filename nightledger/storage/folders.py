@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is configured for."""
 
+import re
 from threading import Lock
 from uuid import uuid4
 
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 _RENAMING = Lock()
 
 
+def escape_glob(uri: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
+
+
 class Folder:
     """A folder, reached through Hadoop's file system API."""
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from nightledger.storage.folders import Folder, TemporaryFolder
+from nightledger.storage.folders import Folder, TemporaryFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -65,7 +65,7 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     spark = reader or rows.sparkSession
     path = scratch_path(spark, label)
     parquet_writer(rows).save(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def materialize_counted(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightledger.errors import ConcurrentPublishError
-from nightledger.storage.folders import Folder
+from nightledger.storage.folders import Folder, escape_glob
 from nightledger.storage.scratch import parquet_writer, scratch_path
 
 # How Spark names the partition of a null value.
@@ -90,11 +90,6 @@ class Snapshot:
             raise KeyError(f"{self._root.uri} has no published table {table}")
         return self._tables[table]
 
-    def partitions(self, table: str) -> list[str]:
-        """The values that a table is laid out by, as text, without null."""
-        folders = self._tables[table].folders if table in self and self._tables[table].partition_by else []
-        return sorted(set(map(partition_of, folders)) - {_NULL_PARTITION})
-
     def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
         """A table, or some of its partitions; the files of the others aren't even listed."""
         entry = self.layout(table)
@@ -113,6 +108,11 @@ class Snapshot:
         """`rows` together with the same columns of what the table holds, if it exists."""
         return self.read(table, partitions).selectExpr(rows.columns).unionByName(rows) if table in self else rows
 
+    def create_views(self) -> None:
+        """Let `spark.sql` read every table under its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+
     def require_layout(self, table: str, partition_by: str | None) -> None:
         """Raise an error if the table exists and not all of it is partitioned by this column."""
         entry = self._tables.get(table)
@@ -128,7 +128,7 @@ class Snapshot:
             return self.spark.range(0).select().to(schema.toNullable()).limit(0)
         base = f"{self._root.uri}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in entry.folders)).selectExpr(schema.names)
+        return reader.parquet(*(escape_glob(f"{base}/{folder}") for folder in entry.folders)).selectExpr(schema.names)
 
 
 class Release(Snapshot):

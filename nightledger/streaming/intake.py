@@ -7,10 +7,11 @@ from nightledger.operators.frames import nulls_last
 from nightledger.plans.fact_loads import append_parsed
 from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
 from nightledger.schemas import TRANSACTION_COLUMNS
-from nightledger.sources.delivery import escape_glob, text_lines
+from nightledger.sources.delivery import text_lines
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_names import TRANSACTIONS
 from nightledger.sources.transaction_text import parse_scan, staged_data_lines
+from nightledger.storage.folders import escape_glob
 from nightledger.storage.warehouse import Release, Warehouse
 from nightledger.streaming.job import StreamJob
 

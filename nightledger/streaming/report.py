@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud.holders import Holders
 from nightledger.fraud.report import BLACKLIST_TABLE, Screening, write_report
+from nightledger.operators.frames import small_table
 from nightledger.plans.dimension_loads import reload_source_dimensions, without_audit_times
 from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, append_parsed
 from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
@@ -22,7 +23,7 @@ from nightledger.session import side_by_side
 from nightledger.sources.delivery import Delivery, encoded_place
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_names import KINDS, TRANSACTIONS
-from nightledger.sources.tables import Tables, small_table
+from nightledger.sources.tables import Tables
 from nightledger.sources.workbooks import (
     BLACKLIST_SHEET,
     TERMINALS_SHEET,
@@ -70,9 +71,9 @@ class _Calendar:
         return max((day for kind, day in self._loaded if kind == wanted and day <= until), default=None)
 
 
-def _store_sheets(release: Release, delivery: Delivery, sheet: Sheet) -> None:
+def _store_sheets(release: Release, delivery: Delivery, sheet: Sheet, keep_blanks: bool) -> None:
     if books := delivery.of_kind(sheet.kind):
-        sheets = materialize(read_sheets(books.workbooks(sheet.kind), sheet), "sheets")
+        sheets = materialize(read_sheets(books.workbooks(sheet.kind), sheet, keep_blanks), "sheets")
         release.append(_SNAPSHOT_TABLES[sheet.kind], sheet_rows(sheets), "file_date")
         release.append(f"unread_{sheet.name}_workbooks", sheet_problems(sheets))
 
@@ -91,13 +92,13 @@ def _report_anew(release: Release, calendar: _Calendar, days: list[date]) -> Non
         write_report(release, screening.reports_on_snapshots(), [run_time_of(day).date() for day in days])
 
 
-def _take_in(release: Release, delivery: Delivery, source: Tables) -> None:
+def _take_in(release: Release, delivery: Delivery, source: Tables, keep_blanks: bool) -> None:
     release.require_layout(FACT_TABLE, "file_date")
     side_by_side(
         release.spark,
         lambda: _store_transactions_and_ledger(release, delivery),
-        lambda: _store_sheets(release, delivery, BLACKLIST_SHEET),
-        lambda: _store_sheets(release, delivery, TERMINALS_SHEET),
+        lambda: _store_sheets(release, delivery, BLACKLIST_SHEET, keep_blanks),
+        lambda: _store_sheets(release, delivery, TERMINALS_SHEET, keep_blanks),
         lambda: reload_source_dimensions(release, source, run_time_of(max(delivery.by_day()))),
     )
     calendar = _Calendar(release)
@@ -110,15 +111,18 @@ def _take_in(release: Release, delivery: Delivery, source: Tables) -> None:
     )
 
 
-def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse) -> StreamJob:
-    """Load all three kinds of files as they land, refresh the dimensions, update the report, and archive."""
+def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse, keep_blanks: bool = False) -> StreamJob:
+    """Load all three kinds of files as they land, refresh the dimensions, update the report, and archive.
+
+    `keep_blanks` loads blank sheet rows and empty text as they are stored.
+    """
 
     def apply(release: Release, batch: DataFrame) -> None:
         new_files = unloaded_files(release, drop.landed(batch, KINDS))
         for file in new_files.where(lambda file: file.day is None):
             log.warning("%s belongs to no business day and stays in the drop folder", file.path)
         if delivery := new_files.where(lambda file: file.day is not None):
-            _take_in(release, delivery, source)
+            _take_in(release, delivery, source, keep_blanks)
 
     def archive(batch: DataFrame) -> None:
         drop.archive(drop.landed(batch, KINDS).where(lambda file: file.day is not None))

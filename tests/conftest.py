@@ -9,7 +9,8 @@ from nightledger.session import build_session, session_settings
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.tables import ParquetTables
 from nightledger.storage.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, combined, holder, write_lopsided_copy, write_tables
+from tests.hard_tables import write_crowded_tables, write_lopsided_copy
+from tests.support import AS_IF_LARGE, combined, holder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +72,11 @@ def lopsided_dir(sample_dir, tmp_path_factory):
     return write_lopsided_copy(sample_dir, tmp_path_factory.mktemp("lopsided"))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory):
+    return write_crowded_tables(tmp_path_factory.mktemp("crowded"), seed=1)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

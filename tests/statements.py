@@ -1,7 +1,7 @@
-"""Comparing queries with the SQL that states their results, on three sets of tables.
+"""Comparing queries with the SQL that states their results, on four sets of tables.
 
 `sample` is the sample data on the ordinary paths, `lopsided` a skewed and dirtier copy on the paths for large data,
-and `empty` has no rows at all.
+`crowded` is full of ties and borderline values, and `empty` has no rows at all.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +13,7 @@ import pytest
 from nightledger.session import session_settings
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
-TABLE_SETS = ("sample", "lopsided", "empty")
+TABLE_SETS = ("sample", "lopsided", "crowded", "empty")
 # On small tables a query leaves most cores idle.
 QUERIES_AT_ONCE = 4
 

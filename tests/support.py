@@ -1,6 +1,5 @@
 """Building small tables, and comparing results. All people, cards and passports in the tests are made up."""
 
-import random
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import date, datetime
@@ -116,33 +115,3 @@ def assert_same_rows(actual, expected):
 
 # No broadcasts and tiny slices, so that small tables take the paths meant for large ones.
 AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "2", PIECE_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-# The columns in which one value is given to a third of the rows.
-_HOT_COLUMNS = {
-    "fact_transactions": ("card_num", "terminal"),
-    "source_clients": ("phone",),
-    "source_accounts": ("client",),
-    "dim_accounts": ("client",),
-    "terminal_rows": ("terminal_id",),
-    "blacklist_rows": ("passport_num",),
-}
-_ALWAYS_FILLED = {"file_name", "file_date", "row_no", "line_no", "line", "content"}
-
-
-def write_lopsided_copy(data_dir, folder):
-    """Copy the tables with made-up damage: hot keys, stray nulls, repeated rows and one flood of copies."""
-    chance = random.Random(5)
-    for table in SCHEMAS:
-        original = pq.read_table(f"{data_dir}/{table}.parquet")
-        rows = original.to_pylist()
-        model = dict(rows[len(rows) // 2])
-        for row in rows:
-            row.update((name, model[name]) for name in _HOT_COLUMNS.get(table, ()) if chance.random() < 1 / 3)
-            row.update((name, None) for name in list(row) if name not in _ALWAYS_FILLED and chance.random() < 0.02)
-        if "file_name" not in model:
-            rows += chance.sample(rows, len(rows) // 20)
-        if table == "fact_transactions":
-            rows += [model] * (len(rows) // 4)
-        chance.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist(rows, original.schema), f"{folder}/{table}.parquet")
-    return str(folder)

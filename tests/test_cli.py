@@ -4,6 +4,7 @@ import pytest
 
 from nightledger.cli import main
 from tests.files import deliver, line, names_in
+from tests.support import texts
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -12,11 +13,24 @@ def test_nightly_goes_on_after_an_incomplete_day_but_reports_failure(drop_dir, w
     deliver(drop_dir, 1, [line()])
     deliver(drop_dir, 2, [line()], ["ann"], {})
     assert main(["nightly", "--drop", str(drop_dir), "--warehouse", warehouse.uri, "--source", source.folder]) == 1
-    assert main(["show", "rep_fraud", "--warehouse", warehouse.uri]) == 0
+    assert main(["sql", "select fio from rep_fraud", "--warehouse", warehouse.uri]) == 0
     printed = capsys.readouterr().out
     assert "2024-03-01 missing_input" in printed and "2024-03-02 published" in printed and "ann F P" in printed
 
 
+def test_history_finds_a_jump_across_midnight_and_remembers_listings(drop_dir, warehouse, source):
+    arguments = ["history", "--drop", str(drop_dir), "--warehouse", warehouse.uri, "--source", source.folder, "--date"]
+    deliver(drop_dir, 1, [line("1", "2024-03-01 23:50:00")], ["bob"])
+    assert main([*arguments, "2024-03-01"]) == 1
+    deliver(drop_dir, 1, cities={"A": "Alton"})
+    assert main([*arguments, "2024-03-01"]) == 0
+    deliver(drop_dir, 2, [line("2", "2024-03-02 00:10:00", terminal="B"), line(card="bob")], [], {"B": "Bexley"})
+    assert main([*arguments, "2024-03-02"]) == main([*arguments, "2024-03-02"]) == 0
+    findings = texts(warehouse.read("rep_fraud"), "report_dt", "event_type", "passport")
+    assert findings == [("2024-03-03", "1", "bob"), ("2024-03-03", "3", "ann")]
+    assert warehouse.snapshot().number == 2 and names_in(drop_dir) == []
+
+
 def test_append_and_upkeep(drop_dir, tmp_path, warehouse, capsys):
     for day in (1, 2):
         deliver(drop_dir, day, [line()])

@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.operators.frames import small_table
 from nightledger.operators.graphs import components, nearest_sources, shared_ties
 from nightledger.operators.ranking import rank_by_counts
 from nightledger.operators.sequences import Cuts, Sequences
 from nightledger.operators.skew import HotKeys, lookup
 from nightledger.session import session_settings, side_by_side
-from nightledger.sources.tables import small_table
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -113,6 +113,13 @@ def test_running_counts_go_on_across_slices_cut_from_other_rows(spark):
     assert_same_rows(sequences.with_running_count("twos", "value = 2").collect(), expected)
 
 
+def test_cuts_may_lie_in_the_hour_that_the_clocks_skip(spark):
+    time = "timestamp_ntz'2024-03-31 00:00:00' + make_dt_interval(0, 0, id) as time"
+    minutes = spark.range(240).selectExpr("1 as key", "id", time)
+    placed = Sequences(minutes, ["key"], ["time"]).with_previous(1, "id", position="place")
+    assert_same_rows(placed.select("id", "place").collect(), [(n, n + 1) for n in range(240)])
+
+
 def test_ties_share_a_rank(spark):
     chance = random.Random(6)
     counts = [(chance.randrange(3), chance.randrange(4)) for _ in range(60)]

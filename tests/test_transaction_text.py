@@ -3,10 +3,10 @@
 import pytest
 
 from nightledger.errors import MissingInputError
+from nightledger.operators.frames import small_table
 from nightledger.plans.file_loads import replace_transactions
 from nightledger.session import session_settings
 from nightledger.sources.drop_folder import DropFolder
-from nightledger.sources.tables import small_table
 from nightledger.sources.transaction_text import parse_lines
 from nightledger.storage.warehouse import Warehouse
 from tests.files import HEADER, line

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from nightledger.errors import ConcurrentPublishError
+from nightledger.operators.frames import small_table
 from nightledger.session import side_by_side
-from nightledger.sources.tables import small_table
 from nightledger.storage.scratch import materialize, short_lived_scratch
 from nightledger.storage.upkeep import compact, superseded_folders
 from nightledger.storage.warehouse import Warehouse
