@@ -1,5 +1,7 @@
 """Held-out accuracy of the models, and that nothing held out leaks into them."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 
 from nightledger.models import queries
 from nightledger.models.queries import DEFAULT_CUTOFF
+from nightledger.session import side_by_side
 from tests.files import line
 from tests.support import numbered_lines, operation, run_sql, texts, write_tables
 
@@ -126,6 +129,7 @@ def test_models_cope_with_next_to_no_data(spark, tmp_path, days):
         queries.card_segments: 0,
         queries.card_anomaly_scores: 1,
     }
-    for query, count in expected_rows.items():
-        scores = [row[-1] for row in query(spark, folder).drop("main_reason").collect()]
+    results = side_by_side(spark, *(partial(query, spark, folder) for query in expected_rows))
+    for result, count in zip(results, expected_rows.values(), strict=True):
+        scores = [row[-1] for row in result.drop("main_reason").collect()]
         assert len(scores) == count and np.isfinite(scores).all()
