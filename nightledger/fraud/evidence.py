@@ -19,7 +19,7 @@ def gather_evidence(screening: Screening) -> DataFrame:
     """One row per distinct `event_type`, `client_id`, `card_num`, `trans_id` and `trans_date` of a hit."""
     transactions, hot_cards = screening.transactions, screening.hot_cards
     # Successes, which have no `found_by`, and the hits of rules 3 and 4 share one join to the clients.
-    hits = sequence_hits(transactions, screening.terminals, (), hot_cards).withColumnRenamed("event_type", "found_by")
+    hits = sequence_hits(transactions, screening.terminals, hot_cards).withColumnRenamed("event_type", "found_by")
     candidates = hits.unionByName(successes(transactions).select(*_OPERATION), allowMissingColumns=True)
     terms = materialize(client_terms(screening.holders, screening.blacklist), "client-terms")
     rules = {rule: f"found_by is null and ({test})" for rule, test in rules_broken_at("trans_date").items()}

@@ -7,9 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.fraud import cities, documents, evidence, merchants, near_misses, probing, tuning
+from nightledger.fraud import cities, documents, evidence, merchants, near_misses, probing, report, tuning
 from nightledger.fraud.holders import PERSON, Holders
-from nightledger.fraud.report import Screening, as_hits, as_report, sequence_alerts, write_report, write_rule
+from nightledger.fraud.report import Screening, as_report, write_report, write_rule
 from nightledger.operators.sequences import Cuts
 from nightledger.plans.opening import DEFAULT_RUN_TIME
 from nightledger.sources.tables import ParquetTables
@@ -60,9 +60,10 @@ def fraud_two_cities(
 ) -> DataFrame:
     """Report the holders of cards that were used in two cities within an hour (rule 3)."""
     tables = ParquetTables(spark, data_dir)
-    seen, hot_cards = _sightings(tables)
-    hits = as_hits(cities.jumps(seen, hot_cards=hot_cards), "3")
-    return _publish_rule(sequence_alerts(hits, Holders.of(tables)), "3", warehouse_dir, run_time)
+    transactions = tables.read("fact_transactions")
+    hits = report.jump_hits(transactions, tables.read("dim_terminals"), probing.busy_cards(transactions))
+    alerts = report.card_alerts(report.first_hit_per_card(hits), Holders.of(tables))
+    return _publish_rule(alerts, "3", warehouse_dir, run_time)
 
 
 def fraud_amount_probing(
@@ -70,8 +71,9 @@ def fraud_amount_probing(
 ) -> DataFrame:
     """Report the holders of cards with a success and then three ever smaller rejects (rule 4)."""
     tables = ParquetTables(spark, data_dir)
-    hits = as_hits(probing.probing_matches(probing.card_sequences(tables.read("fact_transactions"))), "4")
-    return _publish_rule(sequence_alerts(hits, Holders.of(tables)), "4", warehouse_dir, run_time)
+    transactions = tables.read("fact_transactions")
+    hits = report.probing_hits(transactions, probing.busy_cards(transactions))
+    return _publish_rule(report.card_alerts(hits, Holders.of(tables)), "4", warehouse_dir, run_time)
 
 
 def fraud_report(

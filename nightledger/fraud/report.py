@@ -25,31 +25,34 @@ HIT_COLUMNS = ("event_type", "card_num", "trans_id", "trans_date")
 _NIGHTLY = ("file_date",)
 
 
+def jump_hits(transactions: DataFrame, terminals: DataFrame, hot_cards: Cuts, scope: Sequence[str] = ()) -> DataFrame:
+    """Every operation that breaks rule 3. Each value of the `scope` columns is judged on its own."""
+    jumps = cities.jumps(cities.sightings(transactions, terminals, scope), scope, hot_cards)
+    return jumps.withColumn("event_type", F.lit("3")).selectExpr(*scope, *HIT_COLUMNS)
+
+
+def probing_hits(transactions: DataFrame, hot_cards: Cuts, scope: Sequence[str] = ()) -> DataFrame:
+    """Every operation that breaks rule 4. Each value of the `scope` columns is judged on its own."""
+    matches = probing.probing_matches(probing.card_sequences(transactions, scope, hot_cards))
+    return matches.withColumn("event_type", F.lit("4")).selectExpr(*scope, *HIT_COLUMNS)
+
+
 def sequence_hits(
-    transactions: DataFrame, terminals: DataFrame, scope: Sequence[str] = (), hot_cards: Cuts | None = None
+    transactions: DataFrame, terminals: DataFrame, hot_cards: Cuts, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Every operation that breaks rule 3 or 4. Each value of the `scope` columns is judged on its own."""
-    hot_cards = probing.busy_cards(transactions) if hot_cards is None else hot_cards
-    jumps = cities.jumps(cities.sightings(transactions, terminals, scope), scope, hot_cards)
-    probes = probing.probing_matches(probing.card_sequences(transactions, scope, hot_cards))
-    return as_hits(jumps, "3", scope).unionByName(as_hits(probes, "4", scope))
+    """`jump_hits` and `probing_hits` together."""
+    jumps = jump_hits(transactions, terminals, hot_cards, scope)
+    return jumps.unionByName(probing_hits(transactions, hot_cards, scope))
 
 
-def as_hits(operations: DataFrame, event_type: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Operations as hits of one rule."""
-    return operations.withColumn("event_type", F.lit(event_type)).selectExpr(*scope, *HIT_COLUMNS)
+def first_hit_per_card(hits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """What the report keeps of rule 3."""
+    return hits.groupBy(*scope, "event_type", "card_num").agg(F.expr("min(trans_date) as trans_date"))
 
 
-def sequence_alerts(hits: DataFrame, holders: Holders, scope: Sequence[str] = ()) -> DataFrame:
-    """For every link of the card: its earliest hit of rule 3, and each of its hits of rule 4."""
-    # Two matches can't end on equal rows, but they can on rows that differ only in the amount.
-    occasion = F.expr("if(event_type = '4', struct(trans_date, trans_id), null)")
-    reported = (
-        hits.groupBy(*scope, "event_type", "card_num", occasion)
-        .agg(F.expr("min(trans_date) as first_ts"), F.expr("if(event_type = '4', count(*), 1) as times"))
-        .selectExpr(*scope, "event_type", "card_num", "explode(array_repeat(first_ts, int(times))) as first_ts")
-    )
-    return holders.attach(reported)
+def card_alerts(hits: DataFrame, holders: Holders) -> DataFrame:
+    """An alert for each hit and each link of its card."""
+    return holders.attach(hits.withColumnRenamed("trans_date", "first_ts"))
 
 
 def as_report(alerts: DataFrame, report_date: date | Column) -> DataFrame:
@@ -97,8 +100,9 @@ class Screening:
 
     def _findings(self, screened_days: DataFrame, report_date: date | Column, scope: Sequence[str]) -> DataFrame:
         on_documents = documents.document_alerts(screened_days, scope)
-        hits = sequence_hits(self.transactions, self.terminals, scope, self.hot_cards)
-        on_sequences = sequence_alerts(hits, self.holders, scope)
+        jumps = first_hit_per_card(jump_hits(self.transactions, self.terminals, self.hot_cards, scope), scope)
+        probes = probing_hits(self.transactions, self.hot_cards, scope).drop("trans_id")
+        on_sequences = card_alerts(jumps.unionByName(probes), self.holders)
         return as_report(on_documents, report_date).unionByName(as_report(on_sequences, report_date))
 
 
@@ -111,6 +115,5 @@ def write_rule(release: Release, findings: DataFrame, event_type: str, report_da
     """Store one rule's findings of one report date, and keep that day's findings of the other rules."""
     this_rule = F.col("event_type") == event_type
     if REPORT_TABLE in release:
-        that_day = release.read(REPORT_TABLE).where(F.col("report_dt") == report_date)
-        findings = findings.unionByName(that_day.where(~this_rule))
+        findings = findings.unionByName(release.read(REPORT_TABLE, [report_date]).where(~this_rule))
     return write_report(release, findings, [report_date]).where(this_rule)

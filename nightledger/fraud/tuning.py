@@ -40,8 +40,8 @@ def backtest_limits(
 def nightly_blind_spots(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Hits that night-by-night runs have `missed`, and `spurious` ones that the whole history disproves."""
     hot_cards = probing.busy_cards(transactions)
-    overall = sequence_hits(transactions, terminals, (), hot_cards)
-    nightly = sequence_hits(transactions, terminals, ["file_date"], hot_cards)
+    overall = sequence_hits(transactions, terminals, hot_cards)
+    nightly = sequence_hits(transactions, terminals, hot_cards, ["file_date"])
     return (
         overall.selectExpr(*HIT_COLUMNS, "true as overall")
         .unionByName(nightly.selectExpr(*HIT_COLUMNS, "false as overall"))

@@ -9,7 +9,8 @@ reader keeps the version it started with.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Iterator, MutableMapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -77,7 +78,7 @@ class Snapshot:
         self._root = root
         manifest = json.loads(root.read_text(_manifest_name(number))) if number else {}
         self._tables = {name: Layout(**entry) for name, entry in manifest.get("tables", {}).items()}
-        self.notes: dict[str, str | int] = manifest.get("notes", {})
+        self.notes: MutableMapping[str, str | int] = manifest.get("notes", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -140,7 +141,8 @@ class Release(Snapshot):
 
     def __init__(self, spark: SparkSession, root: Folder, number: int):
         super().__init__(spark, root, number)
-        self._base_tables, self._base_notes = dict(self._tables), dict(self.notes)
+        self._base_tables, self._own_notes = dict(self._tables), {}
+        self.notes = ChainMap(self._own_notes, self.notes)
         self._changes: list[_Change] = []
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -197,7 +199,7 @@ class Release(Snapshot):
             if not overrule and latest._tables.get(change.table) != self._base_tables.get(change.table):
                 raise ConcurrentPublishError(f"another run has changed {change.table} in {self._root.uri}")
             change.apply(tables)
-        notes = latest.notes | dict(self.notes.items() - self._base_notes.items())
+        notes = {**latest.notes, **self._own_notes}
         return json.dumps({"tables": {name: asdict(entry) for name, entry in tables.items()}, "notes": notes})
 
     def _write_like_stored(self, table: str, rows: DataFrame, partition_by: str | None) -> Layout:

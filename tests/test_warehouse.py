@@ -73,6 +73,17 @@ def test_runs_conflict_only_over_the_same_table(warehouse, rows):
     assert (words(warehouse.read("one")), words(warehouse.read("two"))) == (["a1"], ["c1"])
 
 
+def test_of_runs_that_overrule_each_other_the_last_counts(warehouse, rows):
+    with warehouse.release() as release:
+        release.notes["day"] = 2
+    drafts = {day: warehouse.draft() for day in (1, 2)}
+    for day, draft in drafts.items():
+        draft.notes["day"] = day
+        draft.replace_partitions("table", rows(f"a{day}"), "day")
+        warehouse.publish(draft, overrule=True)
+    assert (warehouse.snapshot().notes, words(warehouse.read("table"))) == ({"day": 2}, ["a1", "a2"])
+
+
 def test_no_release_is_lost_when_many_publish_at_once(spark, warehouse):
     def publish(number):
         with Warehouse(spark, warehouse.uri).release() as release:
