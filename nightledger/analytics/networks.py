@@ -12,10 +12,10 @@ from nightledger.storage.scratch import materialize, materialize_counted
 # What the source system stores when it doesn't know a client's phone.
 UNKNOWN_PHONE = "+0 000 000 00 00"
 
-SPREAD_ROUNDS = 20
+SPREAD_STEPS = 20
 # The share of its score that a node passes on; the rest returns to the suspects.
 DAMPING = 0.85
-_ROUNDS_PER_PLAN = 4
+_STEPS_PER_PLAN = 4
 
 
 def _memberships(clients: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def _visits(transactions: DataFrame, holders: Holders, blacklist: DataFrame) ->
 def spread_suspicion(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """Personalised PageRank over cards and terminals, from the cards of blacklisted clients.
 
-    Cards only neighbour terminals. So the rounds form two series that never meet: one has the cards at even
-    rounds and the terminals at odd ones, the other the reverse. Carrying a node's `even` and `odd` score in one
-    row lets every join serve both, and a round reads each edge once instead of once in each direction.
+    Cards only neighbour terminals. So the steps form two series that never meet: one has the cards at even
+    steps and the terminals at odd ones, the other the reverse. Carrying a node's `even` and `odd` score in one
+    row lets every join serve both, and a step reads each edge once instead of once in each direction.
     """
     visits = _visits(transactions, holders, blacklist)
     hot = {node: HotKeys(visits, node) for node in ("card_num", "terminal")}
@@ -83,9 +83,9 @@ def spread_suspicion(transactions: DataFrame, holders: Holders, blacklist: DataF
         F.expr("double(max(suspect)) as even"), F.expr(f"{restart} as odd"), F.expr("count(*) as edges")
     )
     cards, suspects = materialize_counted(start, "scores", "even > 0")
-    for finished in range(2, SPREAD_ROUNDS + 1, 2):
+    for finished in range(2, SPREAD_STEPS + 1, 2):
         terminals = passed_on(cards, "card_num", "terminal", "0")
-        if finished % _ROUNDS_PER_PLAN == 0:
+        if finished % _STEPS_PER_PLAN == 0:
             terminals = materialize(terminals, "scores")
         cards = passed_on(terminals, "terminal", "card_num", restart)
     # Every suspect started with 1, and the scores are linear in that.

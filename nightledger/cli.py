@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from inspect import signature
 from pathlib import Path
 
@@ -71,8 +71,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     query = all_queries()[options.name]
-    publishes = "warehouse_dir" in signature(query).parameters
-    _put_out(query(spark, options.data, **({"warehouse_dir": options.warehouse} if publishes else {})), options)
+    given = {"warehouse_dir": options.warehouse, "run_time": options.run_time, "cutoff": options.cutoff}
+    given = {name: value for name, value in given.items() if value is not None}
+    if unknown := given.keys() - signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    _put_out(query(spark, options.data, **given), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -119,6 +122,8 @@ def _parser() -> ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
+    query.add_argument("--run-time", type=datetime.fromisoformat, help="dates the report and the audit columns")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="the first delivery day that a model isn't trained on")
     sql = command(_sql)
     sql.add_argument("statement")
     sql.add_argument("--release", type=int, help="an earlier release's number, from 1")

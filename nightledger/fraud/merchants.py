@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud.documents import successes
-from nightledger.fraud.probing import card_sequences, probing_matches
+from nightledger.fraud.probing import probing_matches
 from nightledger.functions.aggregates import money_total
 from nightledger.operators.skew import HotKeys, lookup
 from nightledger.storage.scratch import materialize
@@ -20,7 +20,7 @@ def common_points_of_use(transactions: DataFrame) -> DataFrame:
     `expected_cards` is how many such cards a terminal with as many customers has on average, and `excess` is by
     how many standard deviations it has more.
     """
-    matches = probing_matches(card_sequences(transactions))
+    matches = probing_matches(transactions)
     probed = materialize(matches.groupBy("card_num").agg(F.expr("min(first_ts) as probed_at")), "probed-cards")
     operations = _served(transactions).select("card_num", "terminal", "trans_date")
     terminals = (

@@ -17,34 +17,40 @@ PROBING_SECONDS = 20 * 60
 SUCCESS_THEN_REJECTS = ("SUCCESS", "REJECT", "REJECT", "REJECT")
 REJECTS_THEN_SUCCESS = ("REJECT", "REJECT", "REJECT", "SUCCESS")
 
+# Timeless rows sort last, so they neither are part of a match nor stand in the way of one.
+_TIMED = "trans_date is not null"
+
 
 def _back(column: str, steps: int) -> str:
     return f"{column}_{steps}" if steps else column
 
 
 def busy_cards(transactions: DataFrame) -> Cuts:
-    """One sample for all rules that read these transactions: the hot cards, and where in time to cut them."""
-    return Cuts(transactions, "card_num", along=["trans_date"])
+    """One sample for rules 3 and 4 over these transactions: the hot cards, and where in time to cut them."""
+    return Cuts(transactions, "card_num", along=["trans_date"], among=_TIMED)
 
 
-def card_sequences(
-    transactions: DataFrame,
-    scope: Sequence[str] = (),
-    hot_cards: Cuts | None = None,
-    order: Sequence[str] = OPERATION_ORDER,
-) -> Sequences:
-    """All operations of each card in the order in which the sequence rules read them."""
-    keys = ["card_num", *scope]
-    return Sequences(transactions.selectExpr(*keys, *order), keys, order, hot_cards)
+def card_sequences(transactions: DataFrame) -> Sequences:
+    """All operations of each card, in the order in which rule 4 reads them."""
+    return Sequences(transactions.select("card_num", *OPERATION_ORDER), ["card_num"], OPERATION_ORDER)
 
 
 def probing_matches(
-    sequences: Sequences, pattern: Sequence[str] = SUCCESS_THEN_REJECTS, seconds: int = PROBING_SECONDS
+    transactions: DataFrame,
+    pattern: Sequence[str] = SUCCESS_THEN_REJECTS,
+    seconds: int = PROBING_SECONDS,
+    scope: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    hot_cards: Cuts | None = None,
 ) -> DataFrame:
     """The operations that end `pattern` with strictly falling amounts, within `seconds` inclusive.
 
-    Adds `first_ts` and `first_amt` of the operation that began it, and `span_seconds`.
+    Adds `first_ts` and `first_amt` of the operation that began it, and `span_seconds`. Each value of the `scope`
+    columns is judged on its own. The columns to `keep` are returned too, and order rows that are otherwise equal.
     """
+    keys, order = ["card_num", *scope], [*OPERATION_ORDER, *keep]
+    operations = transactions.where(_TIMED).selectExpr(*keys, *order)
+    sequences = Sequences(operations, keys, order, busy_cards(transactions) if hot_cards is None else hot_cards)
     depth = len(pattern) - 1
     results = (f"{_back('oper_result', depth - place)} = '{result}'" for place, result in enumerate(pattern))
     falling = (f"{_back('amt', steps)} < {_back('amt', steps + 1)}" for steps in range(depth))
@@ -103,7 +109,7 @@ def falling_reject_runs(transactions: DataFrame) -> DataFrame:
 
 def rank_probed_terminals(transactions: DataFrame) -> DataFrame:
     """The terminals at which probing ends, ranked by their matches and set against all their traffic."""
-    matches = probing_matches(card_sequences(transactions, order=[*OPERATION_ORDER, "terminal"]))
+    matches = probing_matches(transactions, keep=["terminal"])
     probed = matches.groupBy("terminal").agg(F.expr("count(*) as matches"), F.expr("count(distinct card_num) as cards"))
     traffic = transactions.groupBy("terminal").agg(F.expr("count(*) as transactions"))
     rates = probed.join(traffic, "terminal").withColumn("match_rate", F.expr("matches / transactions"))

@@ -167,8 +167,7 @@ def city_pair_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_probing_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find probing that paid off: three falling rejects and then a smaller success."""
     tables = ParquetTables(spark, data_dir)
-    sequences = probing.card_sequences(tables.read("fact_transactions"))
-    matches = probing.probing_matches(sequences, probing.REJECTS_THEN_SUCCESS)
+    matches = probing.probing_matches(tables.read("fact_transactions"), probing.REJECTS_THEN_SUCCESS)
     columns = ("card_num", "trans_id", "trans_date as event_ts", "first_amt", "amt", *PERSON)
     return Holders.of(tables).attach(matches).selectExpr(*columns)
 

@@ -33,7 +33,7 @@ def jump_hits(transactions: DataFrame, terminals: DataFrame, hot_cards: Cuts, sc
 
 def probing_hits(transactions: DataFrame, hot_cards: Cuts, scope: Sequence[str] = ()) -> DataFrame:
     """Every operation that breaks rule 4. Each value of the `scope` columns is judged on its own."""
-    matches = probing.probing_matches(probing.card_sequences(transactions, scope, hot_cards))
+    matches = probing.probing_matches(transactions, scope=scope, hot_cards=hot_cards)
     return matches.withColumn("event_type", F.lit("4")).selectExpr(*scope, *HIT_COLUMNS)
 
 

@@ -30,8 +30,7 @@ def backtest_limits(
     """The hits and cards of rules 3 and 4 at each time limit. All limits share one pass per rule."""
     hot_cards = probing.busy_cards(transactions)
     changes = cities.jumps(cities.sightings(transactions, terminals), hot_cards=hot_cards, gap=f"< {max(limits) * 60}")
-    sequences = probing.card_sequences(transactions, hot_cards=hot_cards)
-    matches = probing.probing_matches(sequences, seconds=max(limits) * 60)
+    matches = probing.probing_matches(transactions, seconds=max(limits) * 60, hot_cards=hot_cards)
     return _alerts_per_limit(changes, "3", "gap_seconds <", limits).unionByName(
         _alerts_per_limit(matches, "4", "span_seconds <=", limits)
     )

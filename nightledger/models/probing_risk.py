@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.probing import OPERATION_ORDER, card_sequences, probing_matches
+from nightledger.fraud.probing import probing_matches
 from nightledger.models.logistic import LogisticModel, in_steps
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release, Snapshot
@@ -32,7 +32,7 @@ def _with_features(history: DataFrame) -> DataFrame:
 
 def card_histories(past: DataFrame, today: date) -> DataFrame:
     """Per card, its operations, rejects and matches of rule 4: in all, and in each of the last `weeks`."""
-    matches = probing_matches(card_sequences(past, order=[*OPERATION_ORDER, "file_date"]))
+    matches = probing_matches(past, keep=["file_date"])
     operations = past.selectExpr("card_num", "file_date", "true as operations", "oper_result = 'REJECT' as rejects")
     matches = matches.selectExpr("card_num", "file_date", "true as matches")
     events = operations.unionByName(matches, allowMissingColumns=True).where("card_num is not null")
@@ -62,6 +62,6 @@ def score(warehouse: Snapshot, histories: DataFrame) -> DataFrame:
 
 def with_outcome(scores: DataFrame, future: DataFrame) -> DataFrame:
     """Add whether the card was indeed `probed`, going by the future rows alone."""
-    probed = probing_matches(card_sequences(future)).selectExpr("card_num", "true as probed").distinct()
+    probed = probing_matches(future).selectExpr("card_num", "true as probed").distinct()
     judged = scores.join(probed, "card_num", "left")
     return judged.selectExpr("card_num", "past_transactions", "probed is true as probed", "risk_score")

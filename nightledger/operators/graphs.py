@@ -1,7 +1,7 @@
 """Components and distances among members who are neighbours when they share a tie, such as a phone.
 
 The members of a tie are never paired up, so one that a third of them share costs no more than its rows. A task
-holds at most one piece of the graph at a time, and every round is written down before the next begins.
+holds at most one piece of the graph at a time, and every pass is written down before the next begins.
 """
 
 from functools import partial
@@ -54,18 +54,18 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def components(ties: DataFrame) -> DataFrame:
     """The `component` of each `member` of `shared_ties`, named after any one of its members.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). A round is expected to merge away at
-    least a quarter of the vertices, so even a chain takes only a logarithmic number of rounds.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). A pass is expected to merge away at
+    least a quarter of the vertices, so even a chain takes only a logarithmic number of passes.
     """
-    edges, rounds = ties.where("member != hub").selectExpr("member as a", "hub as b"), []
+    edges, passes = ties.where("member != hub").selectExpr("member as a", "hub as b"), []
     while True:
-        rounds.append(materialize(_leaders(edges, seed=len(rounds)), "leaders"))
-        edges, remaining = materialize_counted(_between_leaders(edges, rounds[-1]), "edges")
+        passes.append(materialize(_leaders(edges, seed=len(passes)), "leaders"))
+        edges, remaining = materialize_counted(_between_leaders(edges, passes[-1]), "edges")
         if not remaining:
             break
-    # Going backwards joins each round only once, and the small ones first.
-    final = rounds.pop()
-    for leaders in reversed(rounds):
+    # Going backwards joins each pass only once, and the small ones first.
+    final = passes.pop()
+    for leaders in reversed(passes):
         followed = lookup(leaders, final.toDF("leader", "final"), "leader", "left")
         final = materialize(followed.selectExpr("vertex", "coalesce(final, leader) as leader"), "leaders")
     return final.toDF("member", "component")

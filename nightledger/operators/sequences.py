@@ -7,7 +7,6 @@ from the rows at the slices' ends. The result is the same as that of the plain w
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,16 +17,20 @@ from nightledger.storage.scratch import materialize
 
 
 class Cuts(HotKeys):
-    """Hot keys, with the points `along` some ordered columns that cut each into slices of about equal size."""
+    """Hot keys, with the points `along` some ordered columns that cut each into slices of about equal size.
 
-    def __init__(self, rows: DataFrame, *keys: str, along: Sequence[str]):
-        self._point = nulls_last(along)
+    Only the sampled rows `among` which a SQL condition holds are looked at.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, along: Sequence[str], among: str = "true"):
+        self._point, self._among = nulls_last(along), among
         super().__init__(rows.withColumn("_point", F.expr(self._point)), *keys)
 
     def _summarize(self, sample: DataFrame, rows_per_slice: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_point"))
         return (
-            sample.withColumn("_place", place)
+            sample.where(self._among)
+            .withColumn("_place", place)
             .where(f"_place % {rows_per_slice} = 0")
             .groupBy(*self.keys)
             .agg(F.expr("int(count(*)) as _slices"), F.expr("sort_array(collect_list(_point)) as _cuts"))
@@ -35,8 +38,8 @@ class Cuts(HotKeys):
 
     @property
     def too_coarse(self) -> bool:
-        """Whether more than a slice of some key's rows share one point, and so can't be cut apart."""
-        return any(a == b for key in self._found for a, b in pairwise(key["_cuts"]))
+        """Whether two slices or more of some key's rows share one point, and so can't be cut apart."""
+        return any(a == b for key in self._found for a, b in zip(key["_cuts"], key["_cuts"][2:], strict=False))
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`: how many of its key's cuts lie before the row, or null if the key isn't hot."""

@@ -1,15 +1,14 @@
 """The blacklist and terminal workbooks. Files are spread over tasks, unpacked there and typed in Spark."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightledger.session import task_count
 from nightledger.sources import file_names
-from nightledger.sources.xlsx import unpack_sheet
+from nightledger.sources.xlsx import UNPACKED, unpack_sheets
 
 
 @dataclass(frozen=True)
@@ -28,17 +27,6 @@ TERMINALS_SHEET = Sheet(
     {"terminal_id": "string", "terminal_type": "string", "terminal_city": "string", "terminal_address": "string"},
 )
 
-_UNPACKED = pa.schema(
-    {
-        "file_name": pa.string(),
-        "file_date": pa.date32(),
-        "problem": pa.string(),
-        "row_no": pa.int64(),
-        "from_1904": pa.bool_(),
-        "cells": pa.list_(pa.struct({"text": pa.string(), "number": pa.string()})),
-    }
-)
-
 
 def _as_text(cell: str) -> str:
     number = f"try_cast({cell}.number as decimal(38,10))"
@@ -67,16 +55,9 @@ def read_sheets(files: DataFrame, sheet: Sheet, keep_blanks: bool = False) -> Da
     A file that can't be read, or that lacks the sheet, gives a single row with a `problem` instead. Blank
     rows are left out and empty text is null, unless `keep_blanks` asks for the sheet just as it is stored.
     """
-    sheet_name, width = sheet.name, len(sheet.columns)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
-                rows = unpack_sheet(content.as_py(), sheet_name, width)
-                yield pa.RecordBatch.from_pylist([file | row for row in rows], _UNPACKED)
-
+    unpack = partial(unpack_sheets, sheet_name=sheet.name, width=len(sheet.columns))
     books = files.where(f"startswith(file_name, '{sheet.kind}')").select("file_name", "file_date", "content")
-    rows = books.mapInArrow(unpack, from_arrow_schema(_UNPACKED)).where("problem is not null or row_no > 1")
+    rows = books.mapInArrow(unpack, from_arrow_schema(UNPACKED)).where("problem is not null or row_no > 1")
     if not keep_blanks:
         rows = rows.selectExpr("* except (cells)", "transform(cells, c -> if(c.text = '', null, c)) as cells")
         rows = rows.where("problem is not null or exists(cells, c -> c is not null)")

@@ -4,19 +4,37 @@ import posixpath
 import re
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from io import BytesIO
+from itertools import batched
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+UNPACKED = pa.schema(
+    {
+        "file_name": pa.string(),
+        "file_date": pa.date32(),
+        "problem": pa.string(),
+        "row_no": pa.int64(),
+        "from_1904": pa.bool_(),
+        "cells": pa.list_(pa.struct({"text": pa.string(), "number": pa.string()})),
+    }
+)
+_ROWS_PER_BATCH = 10_000
 _DAMAGE = (BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, OSError, RuntimeError)
 
 
+def _namespace(element: Element) -> str:
+    """The format has two. Naming the right one is several times faster than searching with a wildcard."""
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _elements(book: ZipFile, part: str, tag: str) -> Iterator[Element]:
     with book.open(part) as stream:
         for _, element in iterparse(stream):
@@ -25,17 +43,19 @@ def _elements(book: ZipFile, part: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
-def _shown_text(item: Element) -> str:
+def _shown_text(item: Element, namespace: str) -> str:
     """Plain or formatted text, without phonetic hints. `_x000D_` spells a character that XML can't hold."""
-    text = "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    text = "".join([piece.findtext(f"{namespace}t", "") for piece in (item, *item.findall(f"{namespace}r"))])
+    if "_x" not in text:
+        return text
     units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _value(cell: Element, shared: list[str]) -> dict | None:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+def _value(cell: Element, namespace: str, shared: list[str]) -> dict | None:
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
     if kind == "inlineStr":
-        return {"text": "".join(map(_shown_text, cell.findall("{*}is")))}
+        return {"text": "".join([_shown_text(item, namespace) for item in cell.findall(f"{namespace}is")])}
     if not stored:
         return None
     match kind:
@@ -53,22 +73,24 @@ def _value(cell: Element, shared: list[str]) -> dict | None:
 
 
 def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number - 1
 
 
 def _rows(book: ZipFile, part: str, shared: list[str], width: int) -> Iterator[tuple[int, list]]:
     row_no = 0
     for row in _elements(book, part, "row"):
-        row_no, index, cells = int(row.get("r", row_no + 1)), -1, [None] * width
-        for cell in row.findall("{*}c"):
-            index = _column_index(cell.get("r")) if cell.get("r") else index + 1
+        row_no, index, cells, namespace = int(row.get("r", row_no + 1)), -1, [None] * width, _namespace(row)
+        for cell in row.findall(f"{namespace}c"):
+            index = _column_index(address) if (address := cell.get("r")) else index + 1
             if index < width:
-                cells[index] = _value(cell, shared)
+                cells[index] = _value(cell, namespace, shared)
         yield row_no, cells
 
 
-def _unpack(book: ZipFile, sheet_name: str, width: int) -> list[dict]:
+def _sheet(book: ZipFile, sheet_name: str, width: int) -> Iterable[dict]:
     contents = fromstring(book.read("xl/workbook.xml"))
     sheet = next((s for s in contents.iterfind("{*}sheets/{*}sheet") if s.get("name") == sheet_name), None)
     if sheet is None:
@@ -76,20 +98,28 @@ def _unpack(book: ZipFile, sheet_name: str, width: int) -> list[dict]:
     links = fromstring(book.read("xl/_rels/workbook.xml.rels"))
     parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
     tables = [parts[link.get("Id")] for link in links if link.attrib["Type"].endswith("/sharedStrings")]
-    shared = [_shown_text(item) for table in tables for item in _elements(book, table, "si")]
+    shared = [_shown_text(item, _namespace(item)) for table in tables for item in _elements(book, table, "si")]
     from_1904 = any(p.get("date1904") in ("1", "true") for p in contents.iterfind("{*}workbookPr"))
     [part] = [parts[value] for name, value in sheet.attrib.items() if name.endswith("}id")]
     rows = _rows(book, part, shared, width)
-    return [{"row_no": row_no, "cells": cells, "from_1904": from_1904} for row_no, cells in rows]
+    return ({"row_no": row_no, "cells": cells, "from_1904": from_1904} for row_no, cells in rows)
+
+
+def _as_batches(file: dict, rows: Iterable[dict]) -> list[pa.RecordBatch]:
+    chunks = batched((file | row for row in rows), _ROWS_PER_BATCH)
+    return [pa.RecordBatch.from_pylist(chunk, UNPACKED) for chunk in chunks]
 
 
-def unpack_sheet(content: bytes, sheet_name: str, width: int) -> list[dict]:
-    """The first `width` cells of every row of a sheet, or else a single `problem`; never a part of a sheet.
+def unpack_sheets(files: Iterable[pa.RecordBatch], sheet_name: str, width: int) -> Iterator[pa.RecordBatch]:
+    """Per file, the first `width` cells of every row of a sheet, or else a single `problem`; never part of a sheet.
 
-    A cell has a `text` or a `number`, neither if it shows an error, and is None if it is missing or empty.
+    A cell has a `text` or a `number`, neither if it shows an error, and is null if it is missing or empty.
     """
-    try:
-        with ZipFile(BytesIO(content)) as book:
-            return _unpack(book, sheet_name, width)
-    except _DAMAGE:
-        return [{"problem": "unreadable"}]
+    for batch in files:
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
+            try:
+                with ZipFile(BytesIO(content.as_py())) as book:
+                    unpacked = _as_batches(file, _sheet(book, sheet_name, width))
+            except _DAMAGE:
+                unpacked = _as_batches(file, [{"problem": "unreadable"}])
+            yield from unpacked

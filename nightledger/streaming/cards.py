@@ -42,11 +42,11 @@ MIN_BURST_OPERATIONS = len(probing.SUCCESS_THEN_REJECTS)
 
 # Takes the kept and the new rows, and two SQL dates: the first day that was open before the batch, and the first
 # that still is. Returns the alerts that weren't final yet, with a flag `final`, and the rows to keep.
-Judge = Callable[[DataFrame, str, str], tuple[DataFrame, DataFrame]]
+Rule = Callable[[DataFrame, str, str], tuple[DataFrame, DataFrame]]
 
 
 def _follow_cards(
-    table: str, transactions: DataFrame, warehouse: Warehouse, reduce: Callable[[DataFrame], DataFrame], judge: Judge
+    table: str, transactions: DataFrame, warehouse: Warehouse, reduce: Callable[[DataFrame], DataFrame], rule: Rule
 ) -> StreamJob:
     """Keep the alerts in `table`, the rows that can't be placed in `<table>_set_aside`, and `<table>_recent`."""
     note, recent_table = f"{table}.first_open_day", f"{table}_recent"
@@ -56,15 +56,15 @@ def _follow_cards(
         latest_delivery = batch.agg(F.max("file_date")).first()[0]
         is_open = max(was_open, latest_delivery - timedelta(GRACE_DAYS)) if latest_delivery else was_open
         out_of_turn = f"if(trans_date < date'{was_open}', 'day_closed', null)"
-        judged = batch.selectExpr("*", f"if(card_num is null, 'no_card', nvl({LATENESS}, {out_of_turn})) as reason")
-        rows = release.read_with(recent_table, reduce(judged.where("reason is null")))
-        alerts, kept = judge(rows, f"date'{was_open}'", f"date'{is_open}'")
+        checked = batch.selectExpr("*", f"if(card_num is null, 'no_card', nvl({LATENESS}, {out_of_turn})) as reason")
+        rows = release.read_with(recent_table, reduce(checked.where("reason is null")))
+        alerts, kept = rule(rows, f"date'{was_open}'", f"date'{is_open}'")
         alerts = alerts.selectExpr("* except (final)", "if(final, 'final', 'open') as status")
         side_by_side(
             release.spark,
             lambda: release.append(table, alerts, "status", instead_of=["open"]),
             lambda: release.replace(recent_table, kept),
-            lambda: release.append(f"{table}_set_aside", judged.where("reason is not null")),
+            lambda: release.append(f"{table}_set_aside", checked.where("reason is not null")),
         )
         release.notes[note] = str(is_open)
 
@@ -78,24 +78,24 @@ def _not_yet_final(hits: DataFrame, was_open: str, is_open: str) -> DataFrame:
 def two_city_alerts(transactions: DataFrame, terminals: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Rule 3. A gap may span any number of days, so each card's last sighting before the open days is kept."""
 
-    def judge(seen: DataFrame, was_open: str, is_open: str) -> tuple[DataFrame, DataFrame]:
+    def rule(seen: DataFrame, was_open: str, is_open: str) -> tuple[DataFrame, DataFrame]:
         last_seen = last_per_key(seen.where(f"trans_date < {is_open}"), ["card_num"], cities.SIGHTING_ORDER)
         kept = last_seen.unionByName(seen.where(f"trans_date >= {is_open}"))
         return _not_yet_final(cities.jumps(seen), was_open, is_open), kept
 
-    return _follow_cards(TWO_CITIES_TABLE, transactions, warehouse, lambda new: cities.sightings(new, terminals), judge)
+    return _follow_cards(TWO_CITIES_TABLE, transactions, warehouse, lambda new: cities.sightings(new, terminals), rule)
 
 
 def probing_alerts(transactions: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Rule 4. Besides the open days, only the 20 minutes before them can be part of a new match."""
 
-    def judge(operations: DataFrame, was_open: str, is_open: str) -> tuple[DataFrame, DataFrame]:
-        matches = probing.probing_matches(probing.card_sequences(operations)).drop("oper_result", "span_seconds")
+    def rule(operations: DataFrame, was_open: str, is_open: str) -> tuple[DataFrame, DataFrame]:
+        matches = probing.probing_matches(operations).drop("oper_result", "span_seconds")
         kept = operations.where(f"trans_date + interval {probing.PROBING_SECONDS} seconds >= {is_open}")
         return _not_yet_final(matches, was_open, is_open), kept
 
     columns = ("card_num", *probing.OPERATION_ORDER)
-    return _follow_cards(PROBING_TABLE, transactions, warehouse, lambda new: new.select(*columns), judge)
+    return _follow_cards(PROBING_TABLE, transactions, warehouse, lambda new: new.select(*columns), rule)
 
 
 def _burst_parts(operations: DataFrame) -> DataFrame:
@@ -136,11 +136,11 @@ def _joined_bursts(parts: DataFrame) -> DataFrame:
 def card_bursts(transactions: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Series of four or more operations at most 20 minutes apart. Only the totals of open bursts are kept."""
 
-    def judge(parts: DataFrame, was_open: str, is_open: str) -> tuple[DataFrame, DataFrame]:
+    def rule(parts: DataFrame, was_open: str, is_open: str) -> tuple[DataFrame, DataFrame]:
         final = F.expr(f"last_ts + interval {BURST_GAP_SECONDS} seconds < {is_open}")
         long_enough = f"operations >= {MIN_BURST_OPERATIONS}"
         bursts = _joined_bursts(parts).withColumn("final", final).where(f"{long_enough} or not final")
         bursts = materialize(bursts, "bursts")
         return bursts.where(long_enough), bursts.where("not final").drop("final")
 
-    return _follow_cards(BURSTS_TABLE, transactions, warehouse, _burst_parts, judge)
+    return _follow_cards(BURSTS_TABLE, transactions, warehouse, _burst_parts, rule)

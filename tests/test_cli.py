@@ -41,6 +41,10 @@ def test_append_and_upkeep(drop_dir, tmp_path, warehouse, capsys):
     assert warehouse.read("fact_transactions").count() == len(names_in(tmp_path / "done")) == 2
 
 
-def test_query_writes_its_result(spark, sample_dir, tmp_path):
-    assert main(["query", "delivery_inventory", "--data", sample_dir, "--output", str(tmp_path / "result")]) == 0
-    assert "missing" in spark.read.parquet(str(tmp_path / "result")).columns
+def test_a_query_takes_the_options_that_it_knows(spark, sample_dir, tmp_path):
+    options = ["--data", sample_dir, "--run-time", "2024-06-01", "--output", str(tmp_path / "result")]
+    assert main(["query", "expiry_watchlist", *options]) == 0
+    run_dates = spark.read.parquet(str(tmp_path / "result")).selectExpr("expires_on - days_left").distinct()
+    assert texts(run_dates) == [("2024-06-01",)]
+    with pytest.raises(SystemExit, match="takes no run_time"):
+        main(["query", "card_velocity", *options])

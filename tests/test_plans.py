@@ -33,7 +33,7 @@ def test_the_document_rules_read_only_successes_and_only_what_they_need(tables):
 
 
 def test_all_lags_of_the_probing_rule_share_one_shuffle_and_one_sort(tables):
-    plan = steps(probing.probing_matches(probing.card_sequences(tables.read("fact_transactions"))))
+    plan = steps(probing.probing_matches(tables.read("fact_transactions")))
     assert [plan.count(step) for step in ("Scan", "Exchange", "Sort", "Window")] == [1, 1, 1, 1]
 
 
