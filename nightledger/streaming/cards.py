@@ -78,12 +78,15 @@ def _not_yet_final(hits: DataFrame, was_open: str, is_open: str) -> DataFrame:
 def two_city_alerts(transactions: DataFrame, terminals: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Rule 3. A gap may span any number of days, so each card's last sighting before the open days is kept."""
 
+    def placed(operations: DataFrame) -> DataFrame:
+        return materialize(cities.sightings(operations, terminals), "sightings")
+
     def rule(seen: DataFrame, was_open: str, is_open: str) -> tuple[DataFrame, DataFrame]:
         last_seen = last_per_key(seen.where(f"trans_date < {is_open}"), ["card_num"], cities.SIGHTING_ORDER)
         kept = last_seen.unionByName(seen.where(f"trans_date >= {is_open}"))
         return _not_yet_final(cities.jumps(seen), was_open, is_open), kept
 
-    return _follow_cards(TWO_CITIES_TABLE, transactions, warehouse, lambda new: cities.sightings(new, terminals), rule)
+    return _follow_cards(TWO_CITIES_TABLE, transactions, warehouse, placed, rule)
 
 
 def probing_alerts(transactions: DataFrame, warehouse: Warehouse) -> StreamJob:

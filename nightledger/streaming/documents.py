@@ -68,7 +68,7 @@ def blacklist_matches(
         if _SUCCESSES_TABLE in release and not newly_listed.isEmpty():
             matches = matches.unionByName(lookup(release.read(_SUCCESSES_TABLE), newly_listed, "card_num"))
         detected = ("greatest(file_date, listed_on) as detected_on", "cast(trans_date as date) as business_date")
-        matches = matches.selectExpr(*links.columns, "trans_id", "trans_date", *detected)
+        matches = materialize(matches.selectExpr(*links.columns, "trans_id", "trans_date", *detected), "matches")
         side_by_side(
             release.spark,
             lambda: release.upsert(MATCHES_TABLE, matches, "business_date", _earliest_detections),
