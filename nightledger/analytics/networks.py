@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud.documents import screened_links, successes
 from nightledger.fraud.holders import Holders
-from nightledger.operators.graphs import components, nearest_sources, shared_ties
+from nightledger.operators.distances import nearest_sources
+from nightledger.operators.graphs import components, shared_ties
 from nightledger.operators.skew import HotKeys, lookup
 from nightledger.storage.scratch import materialize, materialize_counted
 

@@ -1,10 +1,7 @@
 """What a task does with its own piece of a graph. `graphs` cuts the pieces and bounds their size."""
 
 import sys
-from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +11,6 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DISTANCES = pa.schema({"member": pa.string(), "distance": pa.int32(), "source": pa.string()})
-_ROWS_PER_BATCH = 10_000
-
 
 def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     waiting = None
@@ -29,7 +23,8 @@ def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield waiting
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, vertices: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, vertices: int) -> np.ndarray:
+    """For each of the vertices 0, 1, ..., the least one that the edges from `a` to `b` connect it to."""
     least = np.arange(vertices)
     while (least[a] != least[b]).any():
         np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
@@ -38,35 +33,15 @@ def _least_connected(a: np.ndarray, b: np.ndarray, vertices: int) -> np.ndarray:
     return least
 
 
-def least_in_reach(batches: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator[pa.RecordBatch]:
-    """For each `vertex` of each piece of edges (`a`, `b`), the least vertex that the piece connects it to."""
-    for piece in _pieces(batches, piece_rows):
-        names = pa.chunked_array(piece["a"].chunks + piece["b"].chunks).unique().sort()
-        a, b = (pc.index_in(piece[end], names).to_numpy() for end in "ab")
-        yield pa.record_batch({"vertex": names, "leader": names.take(_least_connected(a, b, len(names)))})
-
-
-def _breadth_first(rows: Iterable[tuple]) -> Iterator[tuple[str, int, str]]:
-    ties, members, sources = defaultdict(list), defaultdict(list), {}
-    for _, member, tie, source in rows:
-        ties[member].append(tie)
-        members[tie].append(member)
-        if source is not None:
-            sources[member] = source
-    # Every level of the queue stays sorted by source, so a member is first reached from the least one.
-    queue = deque((member, 0) for member in sorted(sources, key=sources.get))
-    while queue:
-        member, distance = queue.popleft()
-        yield member, distance, sources[member]
-        for neighbour in (other for tie in ties[member] for other in members.pop(tie, ())):
-            if neighbour not in sources:
-                sources[neighbour] = sources[member]
-                queue.append((neighbour, distance + 1))
-
+def leaders_in_pieces(batches: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator[pa.RecordBatch]:
+    """For each `vertex` of each piece of edges, the `leader` of lowest `draw` that the piece connects it to.
 
-def search_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`DISTANCES` within each component. Rows are `component`, `member`, `tie`, `source`, sorted by the first."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    reached = (found for _, component in groupby(rows, itemgetter(0)) for found in _breadth_first(component))
-    for chunk in batched(reached, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=DISTANCES)
+    An edge is `a`, `b`, `a_draw`, `b_draw`. Among equal draws, the least vertex leads.
+    """
+    for piece in _pieces(batches, piece_rows):
+        ends = pa.concat_tables(pa.table({"vertex": piece[end], "draw": piece[f"{end}_draw"]}) for end in "ab")
+        ranked = ends.group_by(["draw", "vertex"], use_threads=False).aggregate([])
+        ranked = ranked.sort_by([("draw", "ascending"), ("vertex", "ascending")])
+        names, draws = (ranked[name].combine_chunks() for name in ("vertex", "draw"))
+        leaders = least_connected(*(pc.index_in(piece[end], names).to_numpy() for end in "ab"), len(names))
+        yield pa.record_batch({"vertex": names, "leader": names.take(leaders), "draw": draws.take(leaders)})

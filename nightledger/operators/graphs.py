@@ -1,4 +1,4 @@
-"""Components and distances among members who are neighbours when they share a tie, such as a phone.
+"""Connected components, also among members who are neighbours when they share a tie, such as a phone.
 
 The members of a tie are never paired up, so one that a third of them share costs no more than its rows. A task
 holds at most one piece of the graph at a time, and every pass is written down before the next begins.
@@ -8,20 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from nightledger.operators.frames import union_all
-from nightledger.operators.graph_pieces import DISTANCES, least_in_reach, search_components
+from nightledger.operators.graph_pieces import leaders_in_pieces
 from nightledger.operators.skew import HotKeys, lookup
 from nightledger.storage.scratch import materialize, materialize_counted
 
 PIECE_ROWS_SETTING = "spark.nightledger.graphPieceRows"
 DEFAULT_PIECE_ROWS = 500_000
-_DRAW_DIGITS = 16
-
-
-def _piece_rows(graph: DataFrame) -> int:
-    return int(graph.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
 def shared_ties(memberships: DataFrame) -> DataFrame:
@@ -31,16 +24,11 @@ def shared_ties(memberships: DataFrame) -> DataFrame:
     return materialize(lookup(memberships, hubs, "tie").distinct(), "ties")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Every vertex draws a number and follows the lowest draw that any piece of the edges connects it to."""
-    drawn = (f"lpad(hex(xxhash64({end}, {seed})), {_DRAW_DIGITS}, '0') || {end} as {end}" for end in "ab")
-    in_pieces = partial(least_in_reach, piece_rows=_piece_rows(edges))
-    return (
-        edges.selectExpr(*drawn)
-        .mapInArrow(in_pieces, "vertex string, leader string")
-        .groupBy(F.expr(f"substr(vertex, {_DRAW_DIGITS + 1}) as vertex"))
-        .agg(F.expr(f"substr(min(leader), {_DRAW_DIGITS + 1}) as leader"))
-    )
+def _piece_leaders(edges: DataFrame, draw: str, piece_rows: int) -> DataFrame:
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.selectExpr("a", "b", *(f"{draw.format(end)} as {end}_draw" for end in "ab"))
+    in_pieces = partial(leaders_in_pieces, piece_rows=piece_rows)
+    return drawn.mapInArrow(in_pieces, f"vertex {kind}, leader {kind}, draw bigint")
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -51,71 +39,33 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return renamed.where("new_a != new_b").selectExpr(*ends).distinct()
 
 
-def components(ties: DataFrame) -> DataFrame:
-    """The `component` of each `member` of `shared_ties`, named after any one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `vertex` of the edges (`a`, `b`) with its `component`: the least vertex that it is connected to.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). A pass is expected to merge away at
-    least a quarter of the vertices, so even a chain takes only a logarithmic number of passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex draws a number and follows the
+    lowest draw that any piece of the edges connects it to. A pass is expected to merge away at least a quarter of
+    the vertices, so even a chain shrinks to one last piece in a logarithmic number of passes.
     """
-    edges, passes = ties.where("member != hub").selectExpr("member as a", "hub as b"), []
-    while True:
-        passes.append(materialize(_leaders(edges, seed=len(passes)), "leaders"))
+    piece_rows = int(edges.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    edges, remaining = materialize_counted(edges.select("a", "b"), "edges")
+    passes = []
+    while remaining > piece_rows:
+        offers = _piece_leaders(edges, f"xxhash64({{}}, {len(passes)})", piece_rows)
+        leaders = offers.groupBy("vertex").agg(F.expr("min(struct(draw, leader)).leader as leader"))
+        passes.append(materialize(leaders, "leaders"))
         edges, remaining = materialize_counted(_between_leaders(edges, passes[-1]), "edges")
-        if not remaining:
-            break
+    final = materialize(_piece_leaders(edges.coalesce(1), "0L", piece_rows).drop("draw"), "leaders")
+    if not passes:
+        return final.toDF("vertex", "component")
     # Going backwards joins each pass only once, and the small ones first.
-    final = passes.pop()
     for leaders in reversed(passes):
         followed = lookup(leaders, final.toDF("leader", "final"), "leader", "left")
         final = materialize(followed.selectExpr("vertex", "coalesce(final, leader) as leader"), "leaders")
-    return final.toDF("member", "component")
-
-
-def _split_by_size(ties: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The components that the frontier is in: those that fit a piece, and the larger ones if there are any."""
-    hot_members = HotKeys(ties, "member")
-    labelled = lookup(ties, components(ties), "member", hot=hot_members)
-    labelled = materialize(lookup(labelled, frontier, "member", "left", hot_members), "labelled-ties")
-    sizes = labelled.groupBy("component").agg(
-        F.expr(f"count(*) > {_piece_rows(ties)} as large"), F.expr("count(source) as sources")
-    )
-    sizes, large = materialize_counted(sizes.where("sources > 0"), "component-sizes", "large")
-    sized = lookup(labelled, sizes, "component")
-    return sized.where("not large"), sized.where("large").select("member", "tie") if large else None
-
+    names = final.groupBy("leader").agg(F.expr("min(vertex) as component"))
+    return materialize(lookup(final, names, "leader").select("vertex", "component"), "components")
 
-def _search_whole(small: DataFrame) -> DataFrame:
-    together = small.select("component", "member", "tie", "source").repartition("component")
-    return together.sortWithinPartitions("component").mapInArrow(search_components, from_arrow_schema(DISTANCES))
 
-
-def _step(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Cross all ties of the frontier. Returns the other ties' rows, the next frontier and its size."""
-    hot_members = HotKeys(memberships, "member")
-    marked = lookup(memberships, frontier, "member", "left", hot_members)
-    crossed = marked.where("source is not null").groupBy("tie").agg(F.expr("min(source) as source"))
-    unreached = marked.where("source is null").drop("source")
-    beyond = materialize(lookup(unreached, crossed, "tie", "left", HotKeys(memberships, "tie")), "unreached")
-    reached = beyond.where("source is not null").groupBy("member").agg(F.expr("min(source) as source"))
-    return beyond.where("source is null").drop("source"), *materialize_counted(reached, "frontier")
-
-
-def nearest_sources(ties: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each `member` in reach of the distinct `sources`: its `distance`, and the least `source` that near.
-
-    Components that fit a piece are searched whole, many to a task. Larger ones are searched level by level
-    with joins. Crossing their hubs breaks them up, so what is left is sized again after 1, 2, 4, ... levels.
-    """
-    frontier, level = materialize(sources.selectExpr("member", "member as source"), "sources"), 0
-    found = [frontier.withColumn("distance", F.lit(0))]
-    while True:
-        small, large = _split_by_size(ties, frontier)
-        found.append(_search_whole(small).where("distance > 0").withColumn("distance", F.col("distance") + level))
-        if large is None:
-            return union_all(found)
-        for level in range(level + 1, 2 * level + 2):
-            large, frontier, reached = _step(large, frontier)
-            if not reached:
-                return union_all(found)
-            found.append(frontier.withColumn("distance", F.lit(level)))
-        ties = shared_ties(large)
+def components(ties: DataFrame) -> DataFrame:
+    """The `component` of each `member` of `shared_ties`, named after its least member."""
+    edges = ties.where("member != hub").selectExpr("member as a", "hub as b")
+    return connected_components(edges).toDF("member", "component")

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from nightledger.operators.skew import lookup
 from nightledger.storage.scratch import materialize
 
+# `monotonically_increasing_id` counts a partition's rows in this many low bits, below the partition's number.
+_ROW_BITS = 33
+
 
 def rank_by_counts(rows: DataFrame, name: str, *counts: str) -> DataFrame:
     """Add 1 plus the number of rows with greater `counts`, compared in order; ties share a rank.
@@ -18,3 +21,14 @@ def rank_by_counts(rows: DataFrame, name: str, *counts: str) -> DataFrame:
     rank = F.coalesce(F.sum("count").over(greater), F.lit(0)) + 1
     ranks = rows.groupBy(*counts).count().select(*counts, rank.alias(name))
     return lookup(rows, ranks, counts).selectExpr(*rows.columns, name)
+
+
+def number_rows(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Add each row's place, from 0, in an `order` that has no ties. Only the partitions' sizes meet in one task."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_partition", F.shiftright(name, _ROW_BITS))
+    earlier = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
+    starts = placed.groupBy("_partition").count().select("_partition", earlier.alias("_start"))
+    place = F.col("_start") + F.col(name) % (1 << _ROW_BITS)
+    return placed.join(F.broadcast(starts), "_partition").select(*rows.columns, place.alias(name))

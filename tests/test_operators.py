@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.operators import distances
+from nightledger.operators.distances import nearest_sources
 from nightledger.operators.frames import small_table
-from nightledger.operators.graphs import components, nearest_sources, shared_ties
-from nightledger.operators.ranking import rank_by_counts
+from nightledger.operators.graphs import components, shared_ties
+from nightledger.operators.ranking import number_rows, rank_by_counts
 from nightledger.operators.sequences import Cuts, Sequences
-from nightledger.operators.skew import HotKeys, lookup
+from nightledger.operators.skew import MIN_SLICE_ROWS_SETTING, HotKeys, lookup
 from nightledger.session import session_settings, side_by_side
 from tests.support import assert_same_rows
 
@@ -127,6 +129,12 @@ def test_ties_share_a_rank(spark):
     assert_same_rows(ranked.collect(), [(*row, 1 + sum(other > row for other in counts)) for row in counts])
 
 
+def test_rows_are_numbered_across_partitions(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(spark.range(300).selectExpr("id", "id % 2 as odd"), "place", "odd", "id")
+        assert_same_rows(numbered.collect(), [(n, n % 2, n // 2 + 150 * (n % 2)) for n in range(300)])
+
+
 def test_side_by_side_waits_for_all_before_it_raises(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -161,12 +169,14 @@ def test_components_of_a_graph_much_larger_than_a_piece(spark):
     for member, name in components(shared_ties(small_table(spark, memberships, "member string, tie string"))).collect():
         found[name].add(member)
     assert all(members == distances_from(memberships, name).keys() for name, members in found.items())
+    assert all(name == min(members) for name, members in found.items())
     left_out = {member for member, _ in memberships}.difference(*found.values())
     assert all(len(distances_from(memberships, member)) == 1 for member in left_out)
 
 
-def test_nearest_sources_in_components_larger_and_smaller_than_a_piece(spark):
-    memberships = tangle(chain_length=30)
+def test_nearest_sources_through_chains_hubs_and_a_dense_core(spark):
+    mesh = [(f"d{n}", f"mesh {n // 4 + side}") for n in range(48) for side in range(4)]
+    memberships = [*tangle(chain_length=30), *mesh, ("d0", "link 0")]
     sources = ["c3", "c11", "c20", "h1éé", "h2éé", "alone", *(f"r{n}" for n in range(0, 120, 9))]
     best = {}
     for source in sources:
@@ -175,3 +185,13 @@ def test_nearest_sources_in_components_larger_and_smaller_than_a_piece(spark):
     ties = shared_ties(small_table(spark, memberships, "member string, tie string"))
     found = nearest_sources(ties, small_table(spark, zip(sources), "member string"))
     assert_same_rows(found.select("member", "distance", "source").collect(), [(m, *b) for m, b in best.items()])
+
+
+def test_a_long_chain_takes_logarithmically_many_passes(spark, monkeypatch):
+    passes, write_and_count = [], distances.materialize_counted
+    monkeypatch.setattr(distances, "materialize_counted", lambda *given: passes.append(1) or write_and_count(*given))
+    chain = spark.range(5000).selectExpr("string(id) as member", "explode(array(string(id), string(id + 1))) as tie")
+    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "25000"}):
+        found = nearest_sources(shared_ties(chain), small_table(spark, [("0",)], "member string"))
+    assert_same_rows(found.collect(), [(str(n), n, "0") for n in range(5000)])
+    assert len(passes) <= 35
