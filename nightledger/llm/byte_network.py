@@ -86,12 +86,17 @@ class ByteNetwork(NamedTuple):
         by_maximum = self.output[TRAITS:] * greatest / np.add.reduceat(greatest, bounds[:-1], dtype=int)[owners]
         at_traits = errors[owners, None] * (by_mean + by_maximum) * (traits > 0)
         at_maxima = (at_traits @ self.dense.T).ravel()
-        cells = (np.take_along_axis(chunks, best_windows + place, 1) * FILTERS + np.arange(FILTERS) for place in range(WIDTH))
-        at_filters = np.reshape([np.bincount(c.ravel(), at_maxima, self.filters[0].size) for c in cells], self.filters.shape)
-        return ByteNetwork(at_filters, maxima.T @ at_traits, at_traits.sum(axis=0), errors @ pooled, errors.sum(keepdims=True))
+        at_filters = np.zeros(self.filters.shape)
+        for place, at_place in enumerate(at_filters):
+            cells = np.take_along_axis(chunks, best_windows + place, axis=1) * FILTERS + np.arange(FILTERS)
+            at_place.flat = np.bincount(cells.ravel(), at_maxima, at_place.size)
+        at_dense = (maxima.T @ at_traits, at_traits.sum(axis=0))
+        return ByteNetwork(at_filters, *at_dense, errors @ pooled, errors.sum(keepdims=True))
 
 
-def fit_network(texts: Sequence[bytes], labels: np.ndarray, steps: int, batch: int = 16, rate: float = 0.02) -> ByteNetwork:
+def fit_network(
+    texts: Sequence[bytes], labels: np.ndarray, steps: int, batch: int = 16, rate: float = 0.02
+) -> ByteNetwork:
     """Train with Adam on random batches, at a rate that falls to zero. The same examples give the same network."""
     random = np.random.default_rng(0)
     network = ByteNetwork.untrained(random)

@@ -16,6 +16,7 @@ from nightledger.operators.skew import lookup
 TURNS_PER_PART = 4096
 _PART = ("conv_id", "part")
 _ORDER = ("turn", "role", "digest")
+_DIGEST = "unhex(sha2(text, 256)) as digest"
 # Two independent 64-bit hashes make up each 128-bit one.
 _LANES = (0, 1)
 
@@ -46,7 +47,6 @@ def _normalized(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -
         "turn",
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.expr("coalesce(text, '') as text"),
-        F.expr("unhex(sha2(coalesce(text, ''), 256)) as digest"),
     )
 
 
@@ -55,7 +55,7 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     in_part = f"partition by {', '.join(_PART)} order by {', '.join(_ORDER)}"
     earlier = "rows between unbounded preceding and 1 preceding"
     hashed = (
-        turns.select(*_PART, *_ORDER)
+        turns.selectExpr(*_PART, "turn", "role", _DIGEST)
         .distinct()
         .selectExpr("*", f"row_number() over ({in_part}) as place")
         .selectExpr("*", *(f"xxhash64({n}, part, place, role, digest) as own_{n}" for n in _LANES))
@@ -80,7 +80,7 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     so_far = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     trailing = len(template.after_end)
     end = F.sum(F.length("opening") + F.length("said") + trailing).over(so_far) - trailing
-    span = F.when(F.col("role") == template.trained_role, F.expr("named_struct('start', end - length(said), 'end', end)"))
+    span = F.when(F.col("role") == template.trained_role, F.expr("struct(end - length(said) as start, end)"))
     piece = F.concat("opening", "said", F.lit(template.after_end)).alias("piece")
     return pieces.withColumn("end", end).groupBy(*_PART, "n_copies").agg(
         F.expr("count(*) as n_turns"),
@@ -104,6 +104,7 @@ def format_conversations(
     of any length stay whole. Rows without a `conv_id` and other columns are ignored, and no rows give no rows.
     """
     turns = _normalized(turns, template, turns_per_part)
-    # Repeats go before the rows of a part meet in one task, since there can be any number of them.
-    kept = turns.distinct().join(_maximal_parts(turns), list(_PART))
-    return _render(kept, template)
+    # The only shuffle of the texts. Sets shed repeated rows before it, of which there can be any number.
+    parts = turns.groupBy(*_PART).agg(F.expr("collect_set(struct(turn, role, text)) as turns"))
+    kept = parts.join(_maximal_parts(turns), list(_PART)).selectExpr(*_PART, "n_copies", "inline(turns)")
+    return _render(kept.selectExpr("*", _DIGEST), template)

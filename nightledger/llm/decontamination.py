@@ -20,7 +20,7 @@ from nightledger.llm.tables import without_documents, written
 from nightledger.llm.words import LETTERS_AND_DIGITS, Words, as_lists, distinct_in_groups, per_text
 from nightledger.operators.skew import HotKeys, lookup
 
-# The filter has a 64-bit cell per seed, from 1 MiB up to 32 MiB. A seed sets the bits that these fields of its hash name.
+# The filter has a 64-bit cell per seed, from 1 MiB up to 32 MiB. These fields of a seed name the bits it sets.
 _FEWEST_CELLS, _MOST_CELLS = 1 << 17, 1 << 22
 _BIT_FIELDS = (40, 46, 52, 58)
 _EXCERPT = "struct<seeds array<bigint>, words array<bigint>, starts array<bigint>, ends array<bigint>>"

@@ -93,8 +93,8 @@ def _verified_pairs(distinct: DataFrame, method: SortedProjections) -> DataFrame
     def sort_keys(vectors: pa.Array) -> pa.Array:
         return method.sort_keys(vectors, passes)
 
-    keyed = written(distinct.select("id", F.size("embedding"), sort_keys("embedding")).toDF("id", "length", "keys"), "keys")
-    keyed = keyed.selectExpr("id", "length", "posexplode(keys) as (pass, key)")
+    keyed = distinct.select("id", F.size("embedding").alias("length"), sort_keys("embedding").alias("keys"))
+    keyed = written(keyed, "keys").selectExpr("id", "length", "posexplode(keys) as (pass, key)")
     places = number_rows(keyed, "place", "pass", "length", "key", "id").groupBy("id")
     placed = distinct.join(places.agg(F.expr("sort_array(collect_list(place)) as places")), "id")
     placed = written(placed.select("id", "embedding", "places"), "placed")
@@ -132,7 +132,8 @@ def _near_centres(members: DataFrame, threshold: float) -> DataFrame:
     least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
     lengths = f"sqrt({_dot('scaled', 'scaled')} * {_dot('centre', 'centre')})"
     settled = f"{_dot('scaled', 'centre')} > {least_cosine}d * {lengths} as settled"
-    return lookup(members, written(centres, "centres"), "group").selectExpr("group", "id", "copies", "embedding", settled)
+    centred = lookup(members, written(centres, "centres"), "group")
+    return centred.selectExpr("group", "id", "copies", "embedding", settled)
 
 
 def _links_within(members: DataFrame, method: SortedProjections) -> DataFrame:
@@ -162,8 +163,8 @@ def near_duplicate_vectors(vectors: DataFrame, method: SortedProjections = Sorte
     vectors is a `ValueError`. Other columns are ignored, and no rows give no rows.
     """
     vectors = vectors.selectExpr("vec_id", f"if({_USABLE}, embedding, null) as embedding")
-    distinct = vectors.dropna().groupBy("embedding").agg(F.expr("bigint(min(vec_id)) as id"), F.expr("count(*) as copies"))
-    distinct = written(distinct, "distinct-vectors")
+    equal = vectors.dropna().groupBy("embedding")
+    distinct = written(equal.agg(F.expr("bigint(min(vec_id)) as id"), F.expr("count(*) as copies")), "distinct-vectors")
     if ambiguous := distinct.groupBy("id").count().where("count > 1").first():
         raise ValueError(f"vec_id {ambiguous.id} names several different vectors")
 

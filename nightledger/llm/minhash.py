@@ -166,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     signed = docs.select("doc_id", per_text(method.signatures, _SIGNATURE).alias("signature"))
     signed = written(signed.select("doc_id", "signature.*"), "signatures")
     originals = signed.where("n_shingles > 0 and doc_id is not null").groupBy("fingerprint").agg(
-        F.expr("bigint(min(doc_id)) as id"), *(F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch"))
+        F.expr("bigint(min(doc_id)) as id"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch")),
     )
     originals = written(originals, "originals")
     suspects = _suspects(originals, docs)

@@ -17,6 +17,8 @@ from nightledger.llm.tables import packed, unpacked, written
 
 MAX_CELLS = 1_000_000
 _SWEEPS_PER_JOB = 5
+# If a job changes the worst miss by less than this share, the targets contradict each other or the corpus.
+_STALLED = 0.01
 # Keeps the weight of a cell finite while it is asked for more than it has.
 _GREATEST_WEIGHT = 1e12
 
@@ -68,7 +70,7 @@ def _cell(shares: Mapping[str, Shares], values: list[Column]) -> Column:
 
 
 def _with_goals(cells: DataFrame, shares: Mapping[str, Shares], keep_share: float) -> DataFrame:
-    """Add `goal_0`, ...: the tokens wanted of the cell's value in each column. Absent values leave theirs to the others."""
+    """Add `goal_0`, ...: the tokens wanted of the cell's value in each column. Absent values get no share."""
     everything = Window.partitionBy(F.size("cell"))
     for axis, target in enumerate(shares.values()):
         number = F.col("cell")[axis]
@@ -85,18 +87,18 @@ def _expected(axis: int) -> Column:
 
 def _rake(cells: DataFrame, axes: int, tolerance: float, max_sweeps: int) -> DataFrame:
     """Add the fitted `weight`. The table has at most `MAX_CELLS` rows, so one task sweeps it without any shuffle."""
-    cells = cells.withColumn("weight", F.lit(1.0))
+    cells, miss = cells.withColumn("weight", F.lit(1.0)), math.inf
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        cells = cells.coalesce(1).withColumn("earlier", F.col("weight"))
+        cells, earlier_miss = cells.coalesce(1), miss
         for axis in [*range(axes)] * _SWEEPS_PER_JOB:
             factor = F.coalesce(F.try_divide(f"goal_{axis}", _expected(axis)), F.lit(0.0))
             cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_GREATEST_WEIGHT)))
         misses = (F.abs(F.try_divide(_expected(axis), f"goal_{axis}") - 1) for axis in range(axes))
         cells = written(cells.withColumn("miss", F.greatest(F.lit(0.0), *misses)), "cells")
-        miss, change = cells.selectExpr("max(miss)", "max(abs(least(weight, 1d) - least(earlier, 1d)))").first()
-        if miss is None or miss <= tolerance:
+        miss = cells.agg(F.max("miss")).first()[0] or 0
+        if miss <= tolerance:
             return cells
-        if change <= tolerance**2:
+        if math.isclose(miss, earlier_miss, rel_tol=_STALLED):
             break
     warnings.warn(f"the corpus can't meet all targets at once; the worst is missed by {miss:.1%}", stacklevel=3)
     return cells

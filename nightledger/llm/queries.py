@@ -53,7 +53,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive all pages, and describe each by what is read back: a revisit by the payload of the record it refers to."""
+    """Archive all pages, and describe each by what is read back: a revisit by the payload that it refers to."""
     archive = WarcArchive(spark, archive_dir or scratch_path(spark, "archive"))
     archive.write(read_table(spark, data_dir, "pages"), CAPTURE_TIME)
     measured = "named_struct('bytes', bigint(length(payload)), 'digest', sha2(payload, 256)) as payload"
@@ -63,7 +63,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     originals = responses.selectExpr("record_id as refers_to_record", "page_id as refers_to", "payload")
     revisits = lookup(records.where("record_type = 'revisit'").drop("payload"), originals, "refers_to_record", "left")
     return responses.unionByName(revisits, allowMissingColumns=True).selectExpr(
-        "page_id", "payload.bytes as payload_bytes", "payload.digest as payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload.bytes as payload_bytes", "payload.digest as payload_digest", "record_type", "refers_to"
     )
 
 
@@ -98,7 +98,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and which one it covers best, in how many tiles."""
     docs = read_table(spark, data_dir, "documents")
     found = benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id").agg(
-        F.expr("count(*) as n_items"), F.expr("min(struct(-coverage, item_id, coverage, size(tiles) as n_tiles)) as best")
+        F.expr("count(*) as n_items"),
+        F.expr("min(struct(-coverage, item_id, coverage, size(tiles) as n_tiles)) as best"),
     )
     return docs.select("doc_id").join(found, "doc_id", "left").selectExpr(
         "doc_id",

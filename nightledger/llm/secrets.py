@@ -30,7 +30,7 @@ LOWER_CASE = bytes(range(256)).lower()
 HEX_RUNS = bytes(ord("h" if chr(code) in "0123456789abcdef" else ".") for code in range(256))
 
 SPANS = "array<struct<kind string, start bigint, end bigint, verified boolean>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "verified": pa.bool_()}))
+_ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "verified": pa.bool_()})
 
 
 def _number(digits: str, alphabet: str) -> int:
@@ -133,7 +133,7 @@ class _Scanner:
                     yield rule.kind, start, match.end(), rule.checksum is not None
 
     def scan(self, texts: list[str]) -> pa.Array:
-        return pa.array([list(self._spans(text)) for text in texts], _ARROW_SPANS)
+        return pa.array([list(self._spans(text)) for text in texts], pa.list_(_ARROW_SPAN))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -149,7 +149,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact(scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """Replace what `find_secrets` found in `text` with `mask`; overlapping spans get one mask. A null text stays null."""
+    """Replace what `find_secrets` found in `text` with `mask`; overlapping spans get one. Null stays null."""
     cuts = F.expr("""
         aggregate(
             secrets,

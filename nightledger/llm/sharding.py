@@ -4,7 +4,7 @@ A bucket holds the documents whose hash begins with its prefix. Only a bucket ov
 So when a corpus grows, a document stays in its shard or moves to one of that shard's halves.
 
 The directory is a table indexed by prefix bits. Its first level is deep enough for documents of ordinary size. The few
-entries that are still too large get a further level of their own, so one huge document doesn't double it again and again.
+entries that are still too large get a further level of their own, so a huge document doesn't keep doubling it.
 """
 
 from typing import NamedTuple
@@ -80,9 +80,9 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write each shard of `assign_shards` as one Parquet file in `path/shard=N`, in order of `doc_id`, and read them back.
+    """Write each shard of `assign_shards` as one Parquet file in `path/shard=N`, in order of `doc_id`.
 
-    The folder must not exist yet.
+    The folder must not exist yet. Returns the rows as they are read back.
     """
     rows = assign_shards(docs, max_bytes)
     rows.repartition("shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)

@@ -25,9 +25,11 @@ REJECTED_FROM = 0.5
 MAX_TRAINING_ROWS = 30_000
 MAX_LEXICON_TERMS = 50_000
 _FOLDS = 5
-# A term enters the lexicon if this many toxic documents have it, and they are this share of all that have it.
-_LEAST_TOXIC_DOCUMENTS, _LEAST_TOXIC_SHARE = 3, 0.5
+# A term enters the lexicon if this many toxic documents have it, and their share is nearer to 1 than to the base rate.
+_LEAST_TOXIC_DOCUMENTS = 3
 _SHINGLE_WORDS = 5
+# The calibration is a staircase. This trace of the trees' own vote keeps the texts on one step in order.
+_TIE_BREAK = 0.001
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def _lexicon(counts: DataFrame, base_rate: float, without_fold: int | None = Non
     """
     listed = (
         counts.selectExpr("term", f"{toxic} as toxic", f"{seen} as seen")
-        .where(f"toxic >= {_LEAST_TOXIC_DOCUMENTS} and toxic > {base_rate + _LEAST_TOXIC_SHARE * (1 - base_rate)}d * seen")
+        .where(f"toxic >= {_LEAST_TOXIC_DOCUMENTS} and toxic > {(base_rate + 1) / 2}d * seen")
         .selectExpr("term", f"{evidence} as evidence")
         .orderBy(F.desc("evidence"), "term")
         .limit(MAX_LEXICON_TERMS)
@@ -115,9 +117,9 @@ def train_toxicity(
 
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, featureSubsetStrategy="0.5")
     fitted = boosting.setMinInstancesPerNode(3).setCheckpointInterval(-1).setSeed(0).fit(rows.where("fold > 0"))
-    # The two ends keep the scale whole, even if the calibrating fold happens to have one label only.
-    ends = small_table(docs.sparkSession, [(0.0, 0), (1.0, 1)], "vote double, label int")
-    votes = _with_votes(rows.where("fold = 0"), fitted).select("vote", "label").unionByName(ends).coalesce(1)
+    # Where the calibrating fold has few examples, these points make it trust the trees.
+    prior = small_table(docs.sparkSession, [(n / 10, n / 10) for n in range(11)], "vote double, label double")
+    votes = _with_votes(rows.where("fold = 0"), fitted).select("vote", "label").unionByName(prior).coalesce(1)
     calibration = IsotonicRegression(featuresCol="vote", predictionCol="score").fit(votes)
     return ToxicityModel(base_rate, _lexicon(counts, base_rate), fitted, calibration)
 
@@ -131,7 +133,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
         return docs.withColumn("score", F.lit(model.base_rate))
     votes = _with_votes(_with_features(packed(docs, text=docs["text"]), model.lexicon), model.trees)
-    return unpacked(model.calibration.transform(votes), "score")
+    score = F.expr(f"score + {_TIE_BREAK}d * (vote - score)")
+    return unpacked(model.calibration.transform(votes).withColumn("score", score), "score")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, rejected_from: float = REJECTED_FROM) -> DataFrame:

@@ -106,7 +106,8 @@ class Lexicon:
         pronouns_before, hits = bounds_of(is_pronoun), np.flatnonzero(evidence.any(axis=0))
         first = np.maximum(hits - NEAR_WORDS, words.bounds[words.owners[hits]])
         last = np.minimum(hits + NEAR_WORDS + 1, words.bounds[words.owners[hits] + 1])
-        columns += [totals(np.flatnonzero(is_pronoun)) / n_words, totals(hits[pronouns_before[last] > pronouns_before[first]])]
+        addressed = hits[pronouns_before[last] > pronouns_before[first]]
+        columns += [totals(np.flatnonzero(is_pronoun)) / n_words, totals(addressed)]
 
         *marks, obfuscations = _character_counts(words)
         columns += [*(count / n_characters for count in marks), obfuscations / n_words, n_words]

@@ -158,9 +158,10 @@ def _with_revisits(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     """Add `refers_to_record`. Only digests are grouped, so a much repeated payload never gathers in one task."""
     digests = pages.where(f"page_id is not null and length(payload) >= {revisit_from_bytes}")
     digests = written(digests.select("record_id", "page_id", "digest"), "digests")
-    responses = digests.groupBy("digest").agg(F.expr("min(struct(page_id, record_id)) as response"), F.count("*").alias("n"))
-    revisits = lookup(digests, written(responses.where("n > 1"), "responses"), "digest").where("page_id > response.page_id")
-    revisits = written(revisits.selectExpr("record_id", "response.record_id as refers_to_record").distinct(), "revisits")
+    least = F.expr("min(struct(page_id, record_id)) as response")
+    responses = digests.groupBy("digest").agg(least, F.expr("count(*) as pages")).where("pages > 1")
+    later = lookup(digests, written(responses, "responses"), "digest").where("page_id > response.page_id")
+    revisits = written(later.selectExpr("record_id", "response.record_id as refers_to_record").distinct(), "revisits")
     return lookup(pages, revisits, "record_id", "left", HotKeys(digests, "record_id"))
 
 
