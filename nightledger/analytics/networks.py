@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.documents import screened_links, successes
+from nightledger.fraud.documents import successes
 from nightledger.fraud.holders import Holders
 from nightledger.operators.distances import nearest_sources
 from nightledger.operators.graphs import components, shared_ties
@@ -55,9 +55,9 @@ def distances_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFram
 
 def _visits(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """The distinct pairs of a card and a terminal that served it; `suspect` is 1 for a blacklisted holder."""
-    suspects = screened_links(holders, blacklist).where("listed").selectExpr("card_num", "1 as suspect")
+    suspects = holders.cards_of(holders.screened(blacklist).clients.where("listed")).withColumn("suspect", F.lit(1))
     served = successes(transactions).where("terminal is not null").select("card_num", "terminal")
-    flagged = lookup(served, materialize(suspects.distinct(), "suspects"), "card_num", "left")
+    flagged = lookup(served, materialize(suspects, "suspects"), "card_num", "left")
     return materialize(flagged.fillna({"suspect": 0}).distinct(), "visits")
 
 

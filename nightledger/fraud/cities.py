@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.documents import successes
 from nightledger.operators.frames import first_per_key, greatest_per_key
 from nightledger.operators.sequences import Cuts, Sequences
-from nightledger.operators.skew import HotKeys, lookup
+from nightledger.operators.skew import HotKeys, Sample, lookup
 
 # Tests of a gap in seconds. The report looks only at its hour part, so that a day and a half hour is a hit too.
 HOUR_PART_IS_ZERO = "% 86400 < 3600"
@@ -23,15 +23,18 @@ def _operations(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return timed.selectExpr(*scope, "card_num", "trans_id", "trans_date", "terminal")
 
 
-def sightings(transactions: DataFrame, terminals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def sightings(
+    transactions: DataFrame, terminals: DataFrame, scope: Sequence[str] = (), sample: Sample | None = None
+) -> DataFrame:
     """Each success at a known terminal, once for every `city` that the terminal is listed in.
 
     Terminals that have `scope` columns count only within their own scope. Listing a terminal twice in one
-    city would only put equal rows next to each other, which changes no hit.
+    city would only put equal rows next to each other, which changes no hit. A `sample` of the transactions is
+    used in place of a new one.
     """
     shared = [name for name in scope if name in terminals.columns]
     cities = terminals.selectExpr(*shared, "terminal_id as terminal", "terminal_city as city").distinct()
-    hot_terminals = HotKeys(transactions, "terminal")
+    hot_terminals = HotKeys(sample or transactions, "terminal")
     return lookup(_operations(transactions, scope), cities, ["terminal", *shared], hot=hot_terminals).drop("terminal")
 
 

@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.fraud.holders import PERSON, Holders
+from nightledger.fraud.watchlist import PASSPORT_EXPIRY, Watchlist
 from nightledger.functions.aggregates import money_total
 from nightledger.functions.clock import day_of
 from nightledger.operators.frames import label_rows
 from nightledger.operators.skew import HotKeys, lookup
 from nightledger.storage.scratch import materialize
 
-# A passport without an expiry date is valid until this day.
-_PASSPORT_EXPIRY = "coalesce(passport_valid_to, date'2900-01-01')"
-
 
 def successes(transactions: DataFrame) -> DataFrame:
     """The operations that went through with a card."""
@@ -29,21 +27,17 @@ def successes(transactions: DataFrame) -> DataFrame:
 
 def rules_broken_at(time: str) -> dict[str, str]:
     """Rules 1 and 2 as SQL conditions on a success at `time` and a link of its card."""
-    return {"1": f"listed or {_PASSPORT_EXPIRY} < {time}", "2": f"valid_to < {time}"}
-
-
-def screened_links(holders: Holders, blacklist: DataFrame) -> DataFrame:
-    """The distinct links, each with `listed` and the listing's `entry_dt`."""
-    return holders.screened(blacklist).links()
+    return {"1": f"listed or {PASSPORT_EXPIRY} < {time}", "2": f"valid_to < {time}"}
 
 
 def client_terms(holders: Holders, blacklist: DataFrame) -> DataFrame:
     """One row per card and client, with the worst of the documents that link them."""
     return (
-        screened_links(holders, blacklist)
+        holders.screened(blacklist)
+        .links()
         .groupBy("card_num", "client_id")
         .agg(
-            F.expr(f"min({_PASSPORT_EXPIRY}) as passport_valid_to"),
+            F.expr(f"min({PASSPORT_EXPIRY}) as passport_valid_to"),
             F.expr("min(valid_to) as valid_to"),
             F.expr("bool_or(listed) as listed"),
         )
@@ -71,35 +65,35 @@ def merge_alerts(alerts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return per_person.agg(F.expr("min(first_ts) as first_ts"), F.expr("max(last_ts) as last_ts"))
 
 
-def document_alerts(linked_days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Rules 1 and 2 in one pass over `card_days` joined to `screened_links`.
+def document_alerts(client_days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Rules 1 and 2 in one pass over `Watchlist.client_days`.
 
     Returns `event_type`, the person, `first_ts` and `last_ts`.
     """
-    return merge_alerts(label_rows(linked_days, "event_type", rules_broken_at("first_ts")), scope)
+    return merge_alerts(label_rows(client_days, "event_type", rules_broken_at("first_ts")), scope)
 
 
 def invalid_passport_alerts(days: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """Rule 1 alone."""
-    return _single_rule_alerts("1", days, screened_links(holders, blacklist))
+    return _single_rule_alerts("1", days, Watchlist.of(holders, blacklist))
 
 
 def expired_account_alerts(days: DataFrame, holders: Holders) -> DataFrame:
     """Rule 2 alone, which needs no blacklist."""
-    return _single_rule_alerts("2", days, holders.distinct().links())
+    return _single_rule_alerts("2", days, Watchlist.of(holders, None))
 
 
-def _single_rule_alerts(event_type: str, days: DataFrame, links: DataFrame) -> DataFrame:
-    hits = days.join(links, "card_num").where(rules_broken_at("first_ts")[event_type])
+def _single_rule_alerts(event_type: str, days: DataFrame, watchlist: Watchlist) -> DataFrame:
+    hits = watchlist.client_days(days).where(rules_broken_at("first_ts")[event_type])
     return merge_alerts(hits.withColumn("event_type", F.lit(event_type)))
 
 
 def passport_alerts_since_listing(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """Rule 1 with a listing counted only from its entry date on, and with the two kinds of hit told apart."""
-    expired, listed = f"{_PASSPORT_EXPIRY} < first_ts", "entry_dt <= first_ts"
+    expired, listed = f"{PASSPORT_EXPIRY} < first_ts", "entry_dt <= first_ts"
     return (
-        card_days(transactions)
-        .join(screened_links(holders, blacklist), "card_num")
+        Watchlist.of(holders, blacklist)
+        .client_days(card_days(transactions))
         .where(f"{expired} or {listed}")
         .groupBy(*PERSON)
         .agg(
@@ -112,8 +106,8 @@ def passport_alerts_since_listing(transactions: DataFrame, holders: Holders, bla
 
 def recurring_cases(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
     """One case per rule and person, with the delivery days on which a nightly run would have named them."""
-    linked = card_days(transactions, ["file_date"]).join(screened_links(holders, blacklist), "card_num")
-    nightly = document_alerts(linked, ["file_date"])
+    days = Watchlist.of(holders, blacklist).client_days(card_days(transactions, ["file_date"]), ["file_date"])
+    nightly = document_alerts(days, ["file_date"])
     case = ("event_type", *PERSON)
     # A case has one row a night. Within a streak, the date and the row number rise together.
     nights_so_far = F.row_number().over(Window.partitionBy(*case).orderBy("file_date"))
@@ -156,7 +150,8 @@ def operations_before_listing(
     transactions: DataFrame, holders: Holders, blacklist: DataFrame, days: int = 30
 ) -> DataFrame:
     """The distinct successes of blacklisted clients on the `days` days before their passport's entry date."""
-    listed = screened_links(holders, blacklist).where("entry_dt is not null")
+    screened = holders.screened(blacklist)
+    listed = screened.links_of(screened.clients.where("entry_dt is not null"))
     cards = materialize(listed.select("card_num", "passport", "client_id", "entry_dt").distinct(), "listed-cards")
     operations = successes(transactions).select("card_num", "trans_id", "trans_date", "amt")
     return (

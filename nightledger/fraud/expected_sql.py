@@ -239,10 +239,15 @@ customers as (
         count(distinct card_num) filter (trans_date < probed_at) as probed_cards
     from ({_SERVED}) left join (select card_num, min(first_ts) as probed_at from probes group by all) using (card_num)
     group by terminal
+),
+compared as (select *, cards * (sum(probed_cards) over () / sum(cards) over ()) as expected_cards from customers),
+bounded as (
+    select *, exp(probed_cards - expected_cards) * pow(expected_cards / probed_cards, probed_cards) as p_value
+    from compared where probed_cards > expected_cards
 )
-select *, cards * (sum(probed_cards) over () / sum(cards) over ()) as expected_cards,
-    (probed_cards - expected_cards) / sqrt(expected_cards) as excess
-from customers qualify probed_cards > 0"""
+select *, p_value * (select count(*) from customers) <= 0.05 as flagged,
+    row_number() over (order by p_value, terminal) as terminal_rank
+from bounded where p_value <= 0.05"""
 
 REFUNDS_WITHOUT_PURCHASE = f"""
 with customers as (

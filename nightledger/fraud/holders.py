@@ -1,13 +1,16 @@
 """From a card to the people who hold it: card, account, client."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import full_name
 from nightledger.operators.skew import HotKeys, lookup
+from nightledger.session import side_by_side
 from nightledger.sources.tables import Tables
+from nightledger.storage.scratch import materialize
 
 # The report knows a person by these columns, not by client id.
 PERSON = ("passport", "fio", "phone")
@@ -27,6 +30,7 @@ class Holders:
     cards: DataFrame
     accounts: DataFrame
     clients: DataFrame
+    _distinct: "Holders | None" = None
 
     @classmethod
     def of(cls, tables: Tables) -> "Holders":
@@ -39,7 +43,13 @@ class Holders:
 
     def distinct(self) -> "Holders":
         """Without repeated rows, for questions in which a link counts once however often it is stored."""
-        return Holders(self.cards.distinct(), self.accounts.distinct(), self.clients.distinct())
+        return self._distinct or Holders(self.cards.distinct(), self.accounts.distinct(), self.clients.distinct())
+
+    def prepared(self) -> "Holders":
+        """The same holders, with `distinct` written down once for the many runs or batches that will ask for it."""
+        dimensions = (self.cards, self.accounts, self.clients)
+        writes = (partial(materialize, rows.distinct(), "holders") for rows in dimensions)
+        return replace(self, _distinct=Holders(*side_by_side(self.cards.sparkSession, *writes)))
 
     def screened(self, blacklist: DataFrame) -> "Holders":
         """`distinct`, with two more client columns: `listed`, and the listing's `entry_dt`."""
@@ -47,10 +57,20 @@ class Holders:
         clients = lookup(distinct.clients, listed, "passport", "left", HotKeys(self.clients, "passport"))
         return replace(distinct, clients=clients.fillna({"listed": False}))
 
+    def cards_of(self, clients: DataFrame) -> DataFrame:
+        """The distinct `card_num` of the cards that lead to some of the clients. No link is formed."""
+        accounts = lookup(self.accounts, clients.select("client_id").distinct(), "client_id", "left_semi")
+        cards = lookup(self.cards, accounts.select("account_num").distinct(), "account_num", "left_semi")
+        return cards.select("card_num").distinct()
+
     def links(self) -> DataFrame:
         """One row per link. Cards without an account or client drop out, and repeated keys multiply."""
         return self._follow(self.cards)
 
+    def links_of(self, clients: DataFrame) -> DataFrame:
+        """The links of some of the clients. Those of the others are never formed."""
+        return clients.join(self.accounts, "client_id").join(self.cards, "account_num")
+
     def attach(self, hits: DataFrame) -> DataFrame:
         """One row per hit and link of its `card_num`. Only the links of those cards are ever formed."""
         return self._follow(hits.join(self.cards, "card_num"))

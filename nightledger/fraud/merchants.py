@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 from nightledger.fraud.documents import successes
 from nightledger.fraud.probing import probing_matches
 from nightledger.functions.aggregates import money_total
+from nightledger.operators.ranking import number_rows
 from nightledger.operators.skew import HotKeys, lookup
 from nightledger.storage.scratch import materialize
 
+SIGNIFICANCE = 0.05
+
 
 def _served(transactions: DataFrame) -> DataFrame:
     return successes(transactions).where("terminal is not null")
 
 
-def common_points_of_use(transactions: DataFrame) -> DataFrame:
-    """The terminals that served cards before these were first probed: where their numbers may have been stolen.
+def common_points_of_use(transactions: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
+    """The terminals that unusually many cards used before they were first probed: where numbers may have been stolen.
 
-    `expected_cards` is how many such cards a terminal with as many customers has on average, and `excess` is by
-    how many standard deviations it has more.
+    `expected_cards` is how many such cards a terminal with as many customers has on average. `p_value` is Chernoff's
+    bound on the chance of having `probed_cards` or more by accident, which also holds for small counts. Terminals
+    within `significance` are returned, by `terminal_rank`. Among many terminals some always are, so only those
+    are `flagged` that stay within it when the chance is multiplied by the number of terminals.
     """
     matches = probing_matches(transactions)
     probed = materialize(matches.groupBy("card_num").agg(F.expr("min(first_ts) as probed_at")), "probed-cards")
@@ -31,12 +36,17 @@ def common_points_of_use(transactions: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) as cards"), F.expr("count_if(probed_later) as probed_cards"))
     )
     terminals = materialize(terminals, "terminals")
-    usual_share = terminals.selectExpr("sum(probed_cards) / sum(cards)").scalar()
-    return (
-        terminals.where("probed_cards > 0")
-        .withColumn("expected_cards", F.col("cards") * usual_share)
-        .withColumn("excess", F.expr("(probed_cards - expected_cards) / sqrt(expected_cards)"))
+    tested, usual_share = terminals.selectExpr("count(*)", "coalesce(sum(probed_cards) / sum(cards), 0d)").first()
+    suspects = (
+        terminals.withColumn("expected_cards", F.col("cards") * usual_share)
+        .where("probed_cards > expected_cards")
+        .withColumn("log_p", F.expr("probed_cards * (1 + ln(expected_cards / probed_cards)) - expected_cards"))
+        .withColumn("p_value", F.exp("log_p"))
+        .where(F.col("p_value") <= significance)
+        .withColumn("flagged", F.col("p_value") * tested <= significance)
     )
+    ranked = number_rows(suspects, "terminal_rank", "log_p", "terminal")
+    return ranked.withColumn("terminal_rank", F.col("terminal_rank") + 1).drop("log_p")
 
 
 def uncovered_refunds(transactions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.clock import seconds_between
 from nightledger.operators.ranking import rank_by_counts
 from nightledger.operators.sequences import Cuts, Sequences
+from nightledger.operators.skew import Sample, fits_broadcast, stored_bytes
 from nightledger.storage.scratch import materialize
 
 OPERATION_ORDER = ("trans_date", "trans_id", "amt", "oper_result")
@@ -19,15 +20,23 @@ REJECTS_THEN_SUCCESS = ("REJECT", "REJECT", "REJECT", "SUCCESS")
 
 # Timeless rows sort last, so they neither are part of a match nor stand in the way of one.
 _TIMED = "trans_date is not null"
+# On the high side for Parquet. It spares counting the fact before it is sampled.
+_STORED_BYTES_PER_OPERATION = 40
 
 
 def _back(column: str, steps: int) -> str:
     return f"{column}_{steps}" if steps else column
 
 
-def busy_cards(transactions: DataFrame) -> Cuts:
-    """One sample for rules 3 and 4 over these transactions: the hot cards, and where in time to cut them."""
-    return Cuts(transactions, "card_num", along=["trans_date"], among=_TIMED)
+def busy_cards(transactions: DataFrame, terminals: DataFrame | None = None) -> Cuts:
+    """One sample for rules 3 and 4 over these transactions: the hot cards, and where in time to cut them.
+
+    If the `terminals` are too many to broadcast, the same sample will also show the hot ones among them.
+    """
+    shared = terminals is not None and not fits_broadcast(terminals)
+    sampled = transactions.select("card_num", "trans_date", "terminal") if shared else transactions
+    sample = Sample(sampled, stored_bytes(transactions) // _STORED_BYTES_PER_OPERATION, shared)
+    return Cuts(sample, "card_num", along=["trans_date"], among=_TIMED)
 
 
 def card_sequences(transactions: DataFrame) -> Sequences:
@@ -54,13 +63,13 @@ def probing_matches(
     depth = len(pattern) - 1
     results = (f"{_back('oper_result', depth - place)} = '{result}'" for place, result in enumerate(pattern))
     falling = (f"{_back('amt', steps)} < {_back('amt', steps + 1)}" for steps in range(depth))
+    in_time = f"cast(trans_date - {_back('trans_date', depth)} as bigint) <= {seconds}"
     lagged = ("trans_date", "amt", "oper_result")
     return (
-        sequences.with_previous(depth, *lagged, where=" and ".join([*results, *falling]))
+        sequences.with_previous(depth, *lagged, where=" and ".join([*results, *falling, in_time]))
         .withColumnsRenamed({_back("trans_date", depth): "first_ts", _back("amt", depth): "first_amt"})
         .drop(*(_back(column, steps + 1) for column in lagged for steps in range(depth)))
         .withColumn("span_seconds", seconds_between("first_ts", "trans_date"))
-        .where(f"span_seconds <= {seconds}")
     )
 
 

@@ -28,8 +28,9 @@ def _document_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Hol
 
 
 def _sightings(tables: ParquetTables) -> tuple[DataFrame, Cuts]:
-    transactions = tables.read("fact_transactions")
-    return cities.sightings(transactions, tables.read("dim_terminals")), probing.busy_cards(transactions)
+    transactions, terminals = tables.read("fact_transactions"), tables.read("dim_terminals")
+    hot_cards = probing.busy_cards(transactions, terminals)
+    return cities.sightings(transactions, terminals, sample=hot_cards.sample), hot_cards
 
 
 def _publish_rule(alerts: DataFrame, event_type: str, warehouse_dir: str | None, run_time: datetime) -> DataFrame:
@@ -60,8 +61,8 @@ def fraud_two_cities(
 ) -> DataFrame:
     """Report the holders of cards that were used in two cities within an hour (rule 3)."""
     tables = ParquetTables(spark, data_dir)
-    transactions = tables.read("fact_transactions")
-    hits = report.jump_hits(transactions, tables.read("dim_terminals"), probing.busy_cards(transactions))
+    transactions, terminals = tables.read("fact_transactions"), tables.read("dim_terminals")
+    hits = report.jump_hits(transactions, terminals, probing.busy_cards(transactions, terminals))
     alerts = report.card_alerts(report.first_hit_per_card(hits), Holders.of(tables))
     return _publish_rule(alerts, "3", warehouse_dir, run_time)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud import cities, documents, probing
 from nightledger.fraud.holders import PERSON, Holders
+from nightledger.fraud.watchlist import Watchlist
 from nightledger.functions.clock import day_of
 from nightledger.operators.sequences import Cuts
 from nightledger.operators.skew import lookup
@@ -27,7 +28,7 @@ _NIGHTLY = ("file_date",)
 
 def jump_hits(transactions: DataFrame, terminals: DataFrame, hot_cards: Cuts, scope: Sequence[str] = ()) -> DataFrame:
     """Every operation that breaks rule 3. Each value of the `scope` columns is judged on its own."""
-    jumps = cities.jumps(cities.sightings(transactions, terminals, scope), scope, hot_cards)
+    jumps = cities.jumps(cities.sightings(transactions, terminals, scope, hot_cards.sample), scope, hot_cards)
     return jumps.withColumn("event_type", F.lit("3")).selectExpr(*scope, *HIT_COLUMNS)
 
 
@@ -77,7 +78,7 @@ class Screening:
 
     @cached_property
     def hot_cards(self) -> Cuts:
-        return probing.busy_cards(self.transactions)
+        return probing.busy_cards(self.transactions, self.terminals)
 
     def report(self, report_date: date) -> DataFrame:
         """The findings over all transactions together."""
@@ -90,13 +91,13 @@ class Screening:
     def reports_on_snapshots(self) -> DataFrame:
         """`nightly_reports` where each listing and terminal counts only for the delivery of its `file_date`."""
         listed = self.blacklist.selectExpr("file_date", "passport_num as passport", "true as listed").distinct()
-        linked = documents.card_days(self.transactions, _NIGHTLY).join(self.holders.distinct().links(), "card_num")
-        screened = lookup(materialize(linked, "card-days"), listed, ["passport", "file_date"], "left")
+        ever_listed = self._screened_days(_NIGHTLY).drop("listed")
+        screened = lookup(materialize(ever_listed, "client-days"), listed, ["passport", "file_date"], "left")
         return self._findings(screened, F.date_add("file_date", 1), _NIGHTLY)
 
     def _screened_days(self, scope: Sequence[str]) -> DataFrame:
-        links = documents.screened_links(self.holders, self.blacklist)
-        return documents.card_days(self.transactions, scope).join(links, "card_num")
+        watchlist = Watchlist.of(self.holders, self.blacklist)
+        return watchlist.client_days(documents.card_days(self.transactions, scope), scope)
 
     def _findings(self, screened_days: DataFrame, report_date: date | Column, scope: Sequence[str]) -> DataFrame:
         on_documents = documents.document_alerts(screened_days, scope)

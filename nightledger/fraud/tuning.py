@@ -28,8 +28,9 @@ def backtest_limits(
     transactions: DataFrame, terminals: DataFrame, limits: Sequence[int] = LIMITS_IN_MINUTES
 ) -> DataFrame:
     """The hits and cards of rules 3 and 4 at each time limit. All limits share one pass per rule."""
-    hot_cards = probing.busy_cards(transactions)
-    changes = cities.jumps(cities.sightings(transactions, terminals), hot_cards=hot_cards, gap=f"< {max(limits) * 60}")
+    hot_cards = probing.busy_cards(transactions, terminals)
+    seen = cities.sightings(transactions, terminals, sample=hot_cards.sample)
+    changes = cities.jumps(seen, hot_cards=hot_cards, gap=f"< {max(limits) * 60}")
     matches = probing.probing_matches(transactions, seconds=max(limits) * 60, hot_cards=hot_cards)
     return _alerts_per_limit(changes, "3", "gap_seconds <", limits).unionByName(
         _alerts_per_limit(matches, "4", "span_seconds <=", limits)
@@ -38,7 +39,7 @@ def backtest_limits(
 
 def nightly_blind_spots(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Hits that night-by-night runs have `missed`, and `spurious` ones that the whole history disproves."""
-    hot_cards = probing.busy_cards(transactions)
+    hot_cards = probing.busy_cards(transactions, terminals)
     overall = sequence_hits(transactions, terminals, hot_cards)
     nightly = sequence_hits(transactions, terminals, hot_cards, ["file_date"])
     return (

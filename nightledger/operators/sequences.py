@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import nulls_last
-from nightledger.operators.skew import HotKeys
+from nightledger.operators.skew import HotKeys, Sample
 from nightledger.storage.scratch import materialize
 
 
@@ -22,14 +22,15 @@ class Cuts(HotKeys):
     Only the sampled rows `among` which a SQL condition holds are looked at.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, along: Sequence[str], among: str = "true"):
+    def __init__(self, rows: DataFrame | Sample, *keys: str, along: Sequence[str], among: str = "true"):
         self._point, self._among = nulls_last(along), among
-        super().__init__(rows.withColumn("_point", F.expr(self._point)), *keys)
+        super().__init__(rows, *keys)
 
     def _summarize(self, sample: DataFrame, rows_per_slice: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_point"))
         return (
             sample.where(self._among)
+            .withColumn("_point", F.expr(self._point))
             .withColumn("_place", place)
             .where(f"_place % {rows_per_slice} = 0")
             .groupBy(*self.keys)

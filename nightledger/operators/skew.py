@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.frames import small_table
 from nightledger.session import task_count
+from nightledger.storage.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.nightledger.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -27,6 +28,34 @@ def _slice_rows(spark: SparkSession, total_rows: int) -> int:
     return max(smallest, total_rows // min(task_count(spark) * SLICES_PER_PARTITION, MAX_SLICES), 1)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files and tables that `rows` are read from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+
+
+class Sample:
+    """A fixed number of rows for each slice of a table. It is taken on first use.
+
+    With an `estimate` of their number, the rows aren't counted first; too low a one only makes slices smaller.
+    A `shared` sample is written down, so that one scan serves several keys.
+    """
+
+    def __init__(self, rows: DataFrame, estimate: int | None = None, shared: bool = False):
+        self._rows, self._estimate, self._shared = rows, estimate, shared
+
+    @cached_property
+    def taken(self) -> tuple[DataFrame, int] | None:
+        """The sampled rows and how many of them stand for a slice; None if no key could fill two slices."""
+        total_rows = self._rows.count() if self._estimate is None else self._estimate
+        slice_rows = _slice_rows(self._rows.sparkSession, total_rows)
+        if total_rows < 2 * slice_rows:
+            return None
+        sampled_per_slice = min(slice_rows, SAMPLED_ROWS_PER_SLICE)
+        sample = self._rows.sample(sampled_per_slice / slice_rows, seed=0)
+        return materialize(sample, "sample") if self._shared else sample, sampled_per_slice
+
+
 class HotKeys:
     """The hot values of some key columns; true if there are any.
 
@@ -34,19 +63,13 @@ class HotKeys:
     same table. Null counts as a value.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame | Sample, *keys: str):
         self.keys = keys
-        self._rows = rows
+        self.sample = rows if isinstance(rows, Sample) else Sample(rows)
 
     @cached_property
     def _summary(self) -> DataFrame | None:
-        total_rows = self._rows.count()
-        slice_rows = _slice_rows(self._rows.sparkSession, total_rows)
-        if total_rows < 2 * slice_rows:
-            return None
-        sampled_per_slice = min(slice_rows, SAMPLED_ROWS_PER_SLICE)
-        sample = self._rows.sample(sampled_per_slice / slice_rows, seed=0)
-        return self._summarize(sample, sampled_per_slice).where("_slices >= 2")
+        return self._summarize(*self.sample.taken).where("_slices >= 2") if self.sample.taken else None
 
     @cached_property
     def _found(self) -> list[Row]:
