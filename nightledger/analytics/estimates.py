@@ -12,6 +12,9 @@ QUANTILE_SKETCH_SIZE = 32_768
 
 NOTABLE_SHARE = 0.001
 
+# Sketches are merged in two levels, so that no task reads more than a thousand of them for a million splits.
+_SPLITS_MERGED_FIRST = "spark_partition_id() div 1000 as splits"
+
 
 def daily_card_sketches(transactions: DataFrame) -> DataFrame:
     """Per delivery and terminal, the number of operations and a sketch of their cards.
@@ -59,13 +62,21 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     )
     return (
         transactions.where("amt is not null")
-        .groupBy("oper_type", "oper_result")
+        .selectExpr("oper_type", "oper_result", "amt", _SPLITS_MERGED_FIRST)
+        .groupBy("oper_type", "oper_result", "splits")
         .agg(
             F.expr("count(*) as transactions"),
             F.expr("min(amt) as min_amt"),
             F.expr("max(amt) as max_amt"),
             F.expr(f"kll_sketch_agg_bigint(bigint(amt * 100), {QUANTILE_SKETCH_SIZE}) as cents"),
         )
+        .groupBy("oper_type", "oper_result")
+        .agg(
+            F.expr("sum(transactions) as transactions"),
+            F.expr("min(min_amt) as min_amt"),
+            F.expr("max(max_amt) as max_amt"),
+            F.expr(f"kll_merge_agg_bigint(cents, {QUANTILE_SKETCH_SIZE}) as cents"),
+        )
         .selectExpr("oper_type", "oper_result", "transactions", "min_amt", *estimates, "max_amt")
     )
 
@@ -76,16 +87,17 @@ def frequent_rejects(transactions: DataFrame, share: float = NOTABLE_SHARE) -> D
     A sketch that tracks m values miscounts by at most 3.5 / m of the total. That is kept below a quarter of
     `share` here, and the line is drawn at three quarters.
     """
-    sketched = (
-        f"""struct('{key_type}' as key_type, count({column}) as total_rejects,
-            approx_top_k({column}, {round(2 / share)}, {round(16 / share)})
-                filter (where {column} is not null) as top)"""
-        for key_type, column in {"card": "card_num", "terminal": "terminal"}.items()
-    )
+    tracked = round(16 / share)
+    top = f"inline(approx_top_k_estimate(sketch, {round(2 / share)})) as (key_value, approx_rejects)"
     return (
         transactions.where("oper_result = 'REJECT'")
-        .agg(F.expr(f"array({', '.join(sketched)}) as sketches"))
-        .selectExpr("inline(sketches)")
-        .selectExpr("key_type", "inline(top) as (key_value, approx_rejects)", "total_rejects")
+        .selectExpr("stack(2, 'card', card_num, 'terminal', terminal) as (key_type, value)")
+        .where("value is not null")
+        .selectExpr("*", _SPLITS_MERGED_FIRST)
+        .groupBy("key_type", "splits")
+        .agg(F.expr("count(*) as rejects"), F.expr(f"approx_top_k_accumulate(value, {tracked}) as sketch"))
+        .groupBy("key_type")
+        .agg(F.expr("sum(rejects) as total_rejects"), F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"))
+        .selectExpr("key_type", top, "total_rejects")
         .where(f"approx_rejects >= {0.75 * share}d * total_rejects")
     )

@@ -1,12 +1,12 @@
 """Which cards will be probed in the coming week.
 
-The model learns from each of the last weeks of the past in turn: which cards rule 4 caught in that week, given
+The model learns from every week of the past in turn: which cards rule 4 caught in that week, given
 what the rest of the past says about them. It is then asked the same about the week ahead.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud.probing import probing_matches
@@ -15,7 +15,6 @@ from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release, Snapshot
 
 WEIGHTS_TABLE = "probing_model"
-TRAINING_WEEKS = 3
 
 _COUNTS = ("operations", "rejects", "matches")
 _FEATURES = {
@@ -31,18 +30,20 @@ def _with_features(history: DataFrame) -> DataFrame:
 
 
 def card_histories(past: DataFrame, today: date) -> DataFrame:
-    """Per card, its operations, rejects and matches of rule 4: in all, and in each of the last `weeks`."""
+    """Per card, its operations, rejects and matches of rule 4: in all, and in each of the past's `weeks`."""
     matches = probing_matches(past, keep=["file_date"])
     operations = past.selectExpr("card_num", "file_date", "true as operations", "oper_result = 'REJECT' as rejects")
     matches = matches.selectExpr("card_num", "file_date", "true as matches")
     events = operations.unionByName(matches, allowMissingColumns=True).where("card_num is not null")
-    weeks_ago = F.expr(f"datediff(date'{today}' - 1, file_date) div 7")
-
-    def counts(when: Column) -> list[Column]:
-        return [F.count_if(when & F.col(name)).alias(name) for name in _COUNTS]
-
-    weeks = F.array(*(F.struct(*counts(weeks_ago == week)) for week in range(TRAINING_WEEKS)))
-    return materialize(events.groupBy("card_num").agg(*counts(F.lit(True)), weeks.alias("weeks")), "card-histories")
+    weeks_ago = F.expr(f"datediff(date'{today}' - 1, file_date) div 7 as weeks_ago")
+    weekly = events.groupBy("card_num", weeks_ago).agg(*(F.count_if(name).alias(name) for name in _COUNTS))
+    weekly = materialize(weekly, "card-weeks")
+    # The weeks in which a card was idle are examples too. The calendar bounds the list.
+    idle_week = F.struct(*(F.expr(f"0L as {name}") for name in _COUNTS))
+    idle_weeks = F.array_repeat(idle_week, (weekly.select("weeks_ago").distinct().count() - F.count("*")).cast("int"))
+    weeks = F.concat(F.collect_list(F.struct(*_COUNTS)), idle_weeks).alias("weeks")
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
+    return materialize(weekly.groupBy("card_num").agg(*totals, weeks), "card-histories")
 
 
 def train(release: Release, histories: DataFrame) -> None:

@@ -18,8 +18,6 @@ WEIGHTS_TABLE = "reject_model"
 # A track record is pulled towards the average as if it had this many average operations more.
 PRIOR_OPERATIONS = 20
 NIGHT_ENDS_AT_HOUR = 6
-# Beyond this, a larger amount makes a reject no more likely.
-LARGE_AMOUNT = 100_000
 
 _RECORD_KEYS = ("card_num", "terminal", "oper_type")
 _FEATURES = ("size", "size_for_card", "at_night", *(f"{key}_odds" for key in _RECORD_KEYS))
@@ -33,7 +31,7 @@ def decided(transactions: DataFrame) -> DataFrame:
 
 def _size() -> Column:
     """The amount on a log scale; null if there is none."""
-    return in_steps(F.expr(f"ln(1 + if(abs(amt) > {LARGE_AMOUNT}, {LARGE_AMOUNT}, abs(double(amt))))"))
+    return in_steps(F.expr("ln(1 + abs(double(amt)))"))
 
 
 def _contribution() -> dict[str, Column]:

@@ -19,7 +19,7 @@ SEGMENTS = 4
 SEEDS = (1, 2, 3)
 
 _MODEL = "feature string, mean double, factor double, centres array<double>"
-_CARDS_PER_TASK = 500_000
+_FEWEST_TASKS, _CARDS_PER_FURTHER_TASK = 8, 100_000
 # Sums differ in their last digits from run to run; the stored model doesn't.
 _DIGITS = 6
 
@@ -50,7 +50,8 @@ def train(release: Release, cards: DataFrame) -> None:
     centres = [[0.0] * len(FEATURES)]
     if count:
         # The starts are drawn by position, so positions must not depend on how the rows happen to be stored.
-        in_order = cards.repartition(1 + count // _CARDS_PER_TASK, "card_num").sortWithinPartitions("card_num")
+        tasks = _FEWEST_TASKS + count // _CARDS_PER_FURTHER_TASK
+        in_order = cards.repartition(tasks, "card_num").sortWithinPartitions("card_num")
         point = F.array(*(F.expr(_scaled(*feature)) for feature in scaling))
         points = in_order.select(array_to_vector(point).alias("features"))
         # The block solver fails when there are fewer different cards than segments.

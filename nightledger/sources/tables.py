@@ -1,12 +1,13 @@
 """Named tables with declared schemas, in Parquet files or in a database."""
 
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from nightledger.schemas import SCHEMAS
@@ -34,7 +35,7 @@ class ParquetTables:
 
 @dataclass(frozen=True)
 class JdbcTables:
-    """The source system's database, read by many tasks at once, each taking a range of `create_dt`.
+    """The source system's database, read by many tasks at once, each taking an equally full range of `create_dt`.
 
     `names` maps `source_clients`, `source_accounts` and `source_cards` to the database's names for them.
     `options` are Spark's JDBC options, such as `url`, `user` and `password`.
@@ -47,14 +48,23 @@ class JdbcTables:
 
     def read(self, table: str) -> DataFrame:
         name = self.names[table]
-        span = f"select min(create_dt) as oldest, max(create_dt) as newest from {name}"
-        oldest, newest = self._reader().option("query", span).load().first()
-        ranges = self._ranges(oldest, newest) if oldest != newest and self.connections > 1 else None
+        times = "min(create_dt) as oldest, max(create_dt) as newest, count(*) as created"
+        per_day = f"select {times} from {name} where create_dt is not null group by cast(create_dt as date)"
+        days = sorted(self._reader().option("query", per_day).load().collect())
+        ranges = self._ranges(days) if days and self.connections > 1 else None
         return self._reader().jdbc(self.options["url"], name, predicates=ranges).to(StructType.fromDDL(SCHEMAS[table]))
 
-    def _ranges(self, oldest: datetime, newest: datetime) -> list[str]:
+    def _quantiles(self, days: list[Row]) -> Iterator[datetime]:
+        """The times that divide the rows evenly among the connections, if each day's are evenly spread."""
+        before = [0, *accumulate(int(created) for _, _, created in days)]
+        for rank in (before[-1] * n / self.connections for n in range(1, self.connections)):
+            day = bisect_right(before, rank) - 1
+            oldest, newest, created = days[day]
+            yield oldest + (newest - oldest) * ((rank - before[day]) / int(created))
+
+    def _ranges(self, days: list[Row]) -> list[str]:
         """Conditions of which every row meets exactly one. Spark's `partitionColumn` can't be a wall-clock time."""
-        cuts = [f"{{ts '{oldest + (newest - oldest) * n / self.connections}'}}" for n in range(1, self.connections)]
+        cuts = [f"{{ts '{time}'}}" for time in self._quantiles(days)]
         between = [f"create_dt >= {start} and create_dt < {end}" for start, end in pairwise(cuts)]
         return [f"create_dt is null or create_dt < {cuts[0]}", *between, f"create_dt >= {cuts[-1]}"]
 

@@ -7,11 +7,11 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from nightledger.models import queries
+from nightledger.models import probing_risk, queries
 from nightledger.models.queries import DEFAULT_CUTOFF
 from nightledger.session import side_by_side
 from tests.files import line
-from tests.support import numbered_lines, operation, run_sql, texts, write_tables
+from tests.support import frame, numbered_lines, operation, run_sql, texts, write_tables
 
 
 def area_under_roc(labels, scores):
@@ -59,6 +59,16 @@ def test_the_future_changes_no_probing_score(spark, sample_dir, other_future_dir
     assert texts(one) == texts(other)
 
 
+def test_every_week_of_the_past_is_an_example(spark):
+    probe = [operation("ann", f"2024-02-01 10:0{n}", "REJECT" if n else "SUCCESS", 90 - n) for n in range(4)]
+    weekly = [operation("bob", f"2024-03-{day:02d} 10:00") for day in (1, 8, 15)]
+    histories = probing_risk.card_histories(frame(spark, "fact_transactions", probe + weekly), DEFAULT_CUTOFF)
+    assert {card.card_num: sorted(card.weeks) for card in histories.collect()} == {
+        "ann": [(0, 0, 0)] * 3 + [(4, 3, 1)],
+        "bob": [(0, 0, 0)] + [(1, 0, 0)] * 3,
+    }
+
+
 def test_only_future_rows_make_a_card_probed(spark, tmp_path):
     def probe(card, first_delivery):
         first = operation(card, "2024-03-20 23:50", file_date=first_delivery)

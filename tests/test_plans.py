@@ -5,16 +5,19 @@ import re
 import pytest
 
 from nightledger.analytics.activity import velocity
+from nightledger.analytics.estimates import amount_quantiles, frequent_rejects
 from nightledger.fraud import documents, probing
+from nightledger.fraud.holders import Holders
 from nightledger.fraud.report import Screening
 from nightledger.operators.merge import with_unknown_keys
 from nightledger.operators.sequences import Cuts
+from nightledger.operators.skew import Sample
 from nightledger.plans.marks import changed_since
 from nightledger.plans.opening import DEFAULT_RUN_TIME
 from nightledger.schemas import CLIENTS
 from nightledger.session import session_settings
 from nightledger.sources.tables import ParquetTables
-from tests.support import plan_of
+from tests.support import frame, plan_of
 
 
 @pytest.fixture
@@ -59,3 +62,33 @@ def test_the_report_broadcasts_nothing_beyond_the_limit_and_never_leaves_the_jvm
 def test_slicing_hot_cards_takes_no_shuffle(spark, lopsided_dir, as_if_large):
     transactions = ParquetTables(spark, lopsided_dir).read("fact_transactions")
     assert "Exchange" not in steps(Cuts(transactions, "card_num", along=["trans_date"]).slice(transactions))
+
+
+@pytest.mark.parametrize("estimate", [amount_quantiles, frequent_rejects])
+def test_sketches_are_merged_by_groups_of_splits_first(tables, estimate):
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(estimate(tables.read("fact_transactions"))))
+    assert ["splits" in keys for keys in shuffles] == [True, False]
+
+
+def test_the_report_samples_the_fact_once_for_cards_and_terminals(tables, as_if_large, monkeypatch):
+    sampled, start = [], Sample.__init__
+    monkeypatch.setattr(Sample, "__init__", lambda self, rows, *more: sampled.append(rows) or start(self, rows, *more))
+    Screening.of(tables, "blacklist_rows").report(DEFAULT_RUN_TIME.date())
+    assert sum("terminal" in rows.columns for rows in sampled) == 1
+
+
+def test_the_cards_and_the_clients_of_one_account_are_never_paired(spark):
+    many, expired = spark.range(50_000).selectExpr("string(id) as id", "'shared' as account_num"), "date'2020-01-01'"
+    person = ("id as client_id", "id as passport", f"if(id = '7', {expired}, null) as passport_valid_to")
+    holders = Holders(
+        many.selectExpr("id as card_num", "account_num"),
+        many.selectExpr("account_num", f"{expired} as valid_to", "id as client_id"),
+        many.selectExpr(*person, "id as fio", "id as phone"),
+    )
+    paid = ("id as card_num", "'SUCCESS' as oper_result", "timestamp_ntz'2024-03-01 10:00' as trans_date", "1 as amt")
+    days = documents.card_days(many.selectExpr(*paid))
+    blacklist = frame(spark, "blacklist_rows", [{"passport_num": "8"}])
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, plain):
+        assert documents.expired_account_alerts(days, holders).count() == 50_000
+        assert documents.invalid_passport_alerts(days, holders, blacklist).count() == 2

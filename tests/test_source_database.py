@@ -1,8 +1,10 @@
 """Extracting over JDBC, from the in-process database library that ships with Spark."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightledger.plans.marks import changed_since
 from nightledger.schemas import CARDS
@@ -29,6 +31,14 @@ def test_several_tasks_together_read_every_row_once(database):
     assert texts(cards, "card_num", "create_dt") == [*expected, ("undated", None)]
 
 
+def test_a_back_dated_row_does_not_unbalance_the_connections(spark, database):
+    cards = frame(spark, "source_cards", [*CARD_ROWS, {"card_num": "old ", "create_dt": "1970-01-01"}])
+    cards.toDF(*map(str.upper, cards.columns)).write.jdbc(URL, "back_dated")
+    extracted = replace(database, names={"source_cards": "back_dated"}).read("source_cards")
+    sizes = [rows for _, rows in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [5, 5, 5, 6]
+
+
 def test_the_database_itself_filters_by_the_mark(database):
     changed = changed_since(extract(database, CARDS), datetime(2024, 1, 28, 10))
     assert "GreaterThan(CREATE_DT" in plan_of(changed)
