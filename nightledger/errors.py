@@ -1,11 +1,11 @@
 """Failures that an operator of the jobs is expected to act on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 
 class DeliveryError(Exception):
-    """A delivery can't be loaded. Nothing was published, and its files are still in the drop folder."""
+    """Files can't be loaded. Nothing of them was published, and they are still in the drop folder."""
 
 
 class MissingInputError(DeliveryError):
@@ -26,10 +26,33 @@ class MalformedLinesError(DeliveryError):
 
 
 class UnreadableWorkbookError(DeliveryError):
-    """A workbook that is part of a full snapshot can't be read, so the snapshot would be incomplete."""
+    """Workbooks that are part of a full snapshot can't be loaded, so the snapshot would be incomplete."""
 
-    def __init__(self, file_name: str, problem: str):
-        super().__init__(f"workbook {file_name} can't be loaded: {problem}")
+    def __init__(self, problems: Mapping[str, str]):
+        named = ", ".join(f"{file_name} ({problem})" for file_name, problem in sorted(problems.items()))
+        super().__init__(f"these workbooks can't be loaded: {named}")
+
+
+class SkippedFileError(DeliveryError):
+    """Files that aren't empty gave no line. Spark skips a name that marks an unfinished upload, for example."""
+
+    def __init__(self, file_names: Iterable[str]):
+        super().__init__(f"no line could be read from {', '.join(sorted(file_names))}")
+
+
+class ChangedFileError(DeliveryError):
+    """Files were sent again with other content than was loaded under their name for their day."""
+
+    def __init__(self, file_names: Iterable[str]):
+        named = ", ".join(sorted(file_names))
+        super().__init__(f"{named} changed since being loaded; send what is new under another name")
+
+
+class OverlongValueError(DeliveryError):
+    """A strict load met text that doesn't fit its column in the warehouse."""
+
+    def __init__(self, table: str, column: str):
+        super().__init__(f"{table} has a value that is too long for {column}")
 
 
 class ConcurrentPublishError(Exception):

@@ -1,5 +1,7 @@
 """Text conventions of the bank's systems."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,13 @@ def digits_of(text: str) -> Column:
 def stored_length(text: Column) -> Column:
     """The length that counts against a column's width: trailing blanks are cut without an error."""
     return F.length(F.rtrim(text))
+
+
+def overlong_column(widths: Mapping[str, int]) -> Column:
+    """The name of the first column whose text doesn't fit its width, or null."""
+    return F.coalesce(*(F.when(stored_length(F.col(name)) > width, name) for name, width in widths.items()))
+
+
+def cut_to_widths(widths: Mapping[str, int]) -> dict[str, Column]:
+    """The columns of rows that have no `overlong_column`, without the blanks beyond their widths."""
+    return {name: F.substring(name, 1, width) for name, width in widths.items()}

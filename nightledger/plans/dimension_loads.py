@@ -1,5 +1,6 @@
 """Loading the dimensions through their staging tables."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from threading import Lock
@@ -7,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.fraud.holders import Holders
 from nightledger.functions.clock import wall_clock
 from nightledger.operators.frames import small_table
 from nightledger.operators.merge import as_inserted, keys_of, mark_missing, with_unknown_keys
@@ -15,7 +17,7 @@ from nightledger.schemas import AUDIT_COLUMNS, CARDS, SCHEMAS, SOURCE_DIMENSIONS
 from nightledger.session import side_by_side
 from nightledger.sources.source_system import extract
 from nightledger.sources.tables import Tables
-from nightledger.storage.warehouse import Release
+from nightledger.storage.warehouse import Release, Warehouse
 
 
 def stage_source(release: Release, source: Tables, dimension: Dimension) -> DataFrame:
@@ -28,8 +30,8 @@ def without_audit_times(terminal_rows: DataFrame) -> DataFrame:
     return terminal_rows.withColumns({name: wall_clock(None) for name in AUDIT_COLUMNS})
 
 
-def _entering(staged: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    # Only a card must have a creation time.
+def entering(staged: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
+    """Staged rows as they enter their dimension. Only a card must have a creation time."""
     return as_inserted(staged, run_time if dimension == CARDS else None)
 
 
@@ -37,29 +39,39 @@ def reload_source_dimensions(release: Release, source: Tables, run_time: datetim
     """Replace the client, account and card dimensions with what the source has now."""
 
     def reload(dimension: Dimension) -> None:
-        release.replace(dimension.table, _entering(stage_source(release, source, dimension), dimension, run_time))
+        release.replace(dimension.table, entering(stage_source(release, source, dimension), dimension, run_time))
 
     side_by_side(release.spark, *(partial(reload, dimension) for dimension in SOURCE_DIMENSIONS))
 
 
 class SharedExtract:
-    """`reload_source_dimensions` for runs that catch up together. Only the first of them burdens the source."""
+    """`reload_source_dimensions` for runs that catch up together. Only the first of them burdens the source.
 
-    def __init__(self, source: Tables):
+    They share its tables and its holders. Only the cards that take a run's time as their own are written for each.
+    """
+
+    def __init__(self, source: Tables, warehouse: Warehouse):
         self._source = source
-        self._first: Release | None = None
+        self._shared = warehouse.draft()
+        self._holders: Holders | None = None
         self._turn = Lock()
 
-    def reload(self, release: Release, run_time: datetime) -> None:
+    def _extract(self, dimension: Dimension) -> None:
+        staged = stage_source(self._shared, self._source, dimension)
+        dated = staged.where("create_dt is not null") if dimension == CARDS else staged
+        self._shared.replace(dimension.table, as_inserted(dated))
+
+    def reload(self, release: Release, run_time: datetime) -> Holders:
         with self._turn:
-            if self._first is None:
-                reload_source_dimensions(release, self._source, run_time)
-                self._first = release
-                return
+            if not self._holders:
+                side_by_side(release.spark, *(partial(self._extract, dimension) for dimension in SOURCE_DIMENSIONS))
+                cards = self._shared.read(CARDS.staging).select(CARDS.key, *CARDS.attributes)
+                self._holders = replace(Holders.of(self._shared), cards=cards).prepared()
         for dimension in SOURCE_DIMENSIONS:
-            release.share(dimension.staging, self._first)
-            release.share(dimension.table, self._first)
-        release.replace(CARDS.table, _entering(release.read(CARDS.staging), CARDS, run_time))
+            release.share(dimension.staging, self._shared)
+            release.share(dimension.table, self._shared)
+        release.append(CARDS.table, as_inserted(release.read(CARDS.staging).where("create_dt is null"), run_time))
+        return self._holders
 
 
 def _stored(release: Release, dimension: Dimension) -> DataFrame:
@@ -71,7 +83,7 @@ def add_new_keys(release: Release, source: Tables, dimension: Dimension, run_tim
     """Append the source rows with unknown keys. Returns the whole dimension, with `is_new`."""
     stored = _stored(release, dimension)
     unknown = with_unknown_keys(stage_source(release, source, dimension), stored, dimension)
-    added = release.append(dimension.table, _entering(unknown, dimension, run_time))
+    added = release.append(dimension.table, entering(unknown, dimension, run_time))
     return stored.selectExpr("*", "false as is_new").unionByName(added.selectExpr("*", "true as is_new"))
 
 

@@ -1,7 +1,7 @@
 """DuckDB SQL that states what each load returns on a fresh warehouse. Tests compare the two."""
 
 from nightledger.fraud.expected_sql import LINKS, RULES
-from nightledger.schemas import CLIENTS, SOURCE_DIMENSIONS, Dimension
+from nightledger.schemas import CLIENTS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.sources.expected_sql import EXTRACTS, PARSED_LINES
 
 _RUN_TIME = "timestamp '2024-04-04 00:00:00'"
@@ -185,3 +185,28 @@ select passport_num, min(entry_dt) as entry_dt, min(file_date) as first_file_dat
     count(distinct file_date) as days_listed,
     max(file_date) = (select max(file_date) from blacklist_rows) as still_listed
 from blacklist_rows where passport_num is not null group by passport_num"""
+
+
+def _refreshed(d: Dimension, staged: str, time: str) -> str:
+    overlong = " or ".join(f"length(rtrim({name}, ' ')) > {width}" for name, width in d.widths.items())
+    return f"""(
+    with checked as (select {d.key} as key_value, ({overlong}) is true as refused, {time} as created from {staged} s),
+    counted as (
+        select key_value, count(*) filter (refused) as refused_rows, count(*) filter (not refused) as fitting,
+            count(*) filter (refused is null) as stored
+        from (select key_value, refused from checked union all select {d.key}, null from {d.table}) group by all
+    )
+    select '{d.table}' as dimension, key_value, refused_rows,
+        if(key_value is null or stored = 0, fitting, 0) as added_rows,
+        if(key_value is not null and refused_rows + fitting = 0 and exists (from checked), stored, 0) as deleted_rows,
+        stored + added_rows - deleted_rows as final_rows,
+        (select coalesce(max(created), '1900-01-01') from checked where not refused) as max_update_dt
+    from counted)"""
+
+
+_LATEST_TERMINALS = "(from terminal_rows where file_date = (select max(file_date) from terminal_rows))"
+
+NIGHTLY_DIMENSION_REFRESH = (
+    _each_source_dimension(lambda d: _refreshed(d, f"extracted_{d.subject}", _CREATED))
+    + f" union all {_refreshed(TERMINALS, _LATEST_TERMINALS, 'file_date::timestamp')}"
+)

@@ -1,7 +1,6 @@
 """Adding deliveries to a transaction fact that keeps its past.
 
-Every load publishes its rows, its quarantined lines and the names of its files together. That ledger of names
-is what keeps any later run from loading a file again.
+Every load publishes its rows, its quarantined lines and its entries in the ledger of files together.
 """
 
 from datetime import date
@@ -13,15 +12,17 @@ from nightledger.functions.aggregates import money_total
 from nightledger.functions.clock import day_of
 from nightledger.operators.frames import greatest_per_key
 from nightledger.operators.skew import lookup
+from nightledger.plans import ledger
 from nightledger.schemas import TRANSACTION_COLUMNS
 from nightledger.session import side_by_side
-from nightledger.sources.transaction_text import data_lines, malformed, well_formed
+from nightledger.sources.file_names import TRANSACTIONS
+from nightledger.sources.transaction_text import IS_STAGED_DATA_LINE, malformed, parse_for_staging, well_formed
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Release, Snapshot, Warehouse
+from nightledger.storage.warehouse import Release, Warehouse
 
 FACT_TABLE = "fact_transactions"
 QUARANTINE_TABLE = "quarantined_lines"
-LEDGER_TABLE = "loaded_files"
+STAGING_TABLE = "stg_transactions"
 
 
 def with_business_date(transactions: DataFrame) -> DataFrame:
@@ -29,35 +30,35 @@ def with_business_date(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("business_date", day_of("trans_date"))
 
 
-def not_yet_loaded(warehouse: Snapshot, rows: DataFrame) -> DataFrame:
-    """The rows whose `file_name` the ledger doesn't have for their `file_date`."""
-    if LEDGER_TABLE not in warehouse:
-        return rows
-    return lookup(rows, warehouse.read(LEDGER_TABLE), ["file_name", "file_date"], "left_anti")
-
-
-def _files_of(lines: DataFrame) -> DataFrame:
-    return lines.where("startswith(file_name, 'transactions')").select("file_name", "file_date").distinct()
+def _stage_new_files(release: Release, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the new transaction files of a table of lines into staging. Returns their data lines, and the files."""
+    new_lines = ledger.unloaded_lines(release, lines.where(f"startswith(file_name, '{TRANSACTIONS}')"))
+    staged = release.replace(STAGING_TABLE, parse_for_staging(new_lines.selectExpr("*", ledger.LINE_HASH)))
+    return staged.where(IS_STAGED_DATA_LINE), ledger.files_of_lines(staged)
 
 
 def append_parsed(release: Release, parsed: DataFrame, files: DataFrame, layout: str = "business_date") -> None:
-    """Append the parsed data lines of `files` to the fact and the quarantine, and enter the files."""
+    """Append the parsed data lines of `files` to the fact and the quarantine, and enter the files in the ledger.
+
+    A fact that doesn't exist yet gets this `layout`.
+    """
+    partition_by = None if FACT_TABLE in release else layout
     side_by_side(
         release.spark,
-        lambda: release.append(FACT_TABLE, with_business_date(well_formed(parsed)), layout),
+        lambda: release.append(FACT_TABLE, with_business_date(well_formed(parsed)), partition_by),
         lambda: release.append(QUARANTINE_TABLE, malformed(parsed), "file_date"),
-        lambda: release.append(LEDGER_TABLE, files),
+        lambda: ledger.enter(release, files),
     )
 
 
 def append_new_files(release: Release, lines: DataFrame) -> None:
     """Append those files of a table of numbered lines that are new. No stored file is rewritten."""
-    new_lines = not_yet_loaded(release, lines)
-    append_parsed(release, data_lines(new_lines), _files_of(new_lines))
+    append_parsed(release, *_stage_new_files(release, lines))
 
 
 def store_by_business_date(warehouse: Warehouse, history: DataFrame) -> None:
-    """Start the fact from earlier transactions, unless it exists. Their rows have no `file_name`."""
+    """Start the fact from earlier transactions, whose rows have no `file_name`, unless it exists in this layout."""
+    warehouse.snapshot().require_layout(FACT_TABLE, "business_date")
     if FACT_TABLE not in warehouse.snapshot():
         rows = with_business_date(history.selectExpr("string(null) as file_name", "*"))
         with warehouse.release() as release:
@@ -107,11 +108,10 @@ def merge_new_files(release: Release, lines: DataFrame) -> None:
     The first merge rewrites the whole fact, to fold the repeats that it already has. Later ones read its ids and
     rewrite only the delivery days that gain or lose a row.
     """
-    new_lines = not_yet_loaded(release, lines)
-    parsed = data_lines(new_lines)
+    parsed, files = _stage_new_files(release, lines)
     side_by_side(
         release.spark,
         lambda: _merge_by_id(release, with_business_date(well_formed(parsed))),
         lambda: release.append(QUARANTINE_TABLE, malformed(parsed), "file_date"),
-        lambda: release.append(LEDGER_TABLE, _files_of(new_lines)),
+        lambda: ledger.enter(release, files),
     )

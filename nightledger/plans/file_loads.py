@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from nightledger.errors import MalformedLinesError, UnreadableWorkbookError
 from nightledger.fraud.report import BLACKLIST_TABLE
 from nightledger.plans.dimension_loads import without_audit_times
-from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, QUARANTINE_TABLE, append_parsed, with_business_date
+from nightledger.plans.fact_loads import FACT_TABLE, QUARANTINE_TABLE, STAGING_TABLE, append_parsed, with_business_date
+from nightledger.plans.ledger import archive_loaded, unloaded_files
 from nightledger.schemas import TERMINALS
 from nightledger.session import side_by_side
 from nightledger.sources.delivery import Delivery
@@ -24,7 +25,7 @@ from nightledger.sources.workbooks import (
     sheet_problems,
     sheet_rows,
 )
-from nightledger.storage.warehouse import Release, Snapshot, Warehouse
+from nightledger.storage.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,8 @@ def log_progress(day: date | None, stage: str) -> None:
 def stage_delivered_text(release: Release, delivery: Delivery) -> DataFrame:
     """Replace the transaction staging table with a delivery's text files. Returns their parsed data lines."""
     delivery.require([TRANSACTIONS])
-    staged = release.replace("stg_transactions", parse_scan(delivery.transaction_text()))
-    return staged_data_lines(staged, delivery)
+    files = delivery.of_kind(TRANSACTIONS).scannable()
+    return staged_data_lines(release.replace(STAGING_TABLE, parse_scan(files.transaction_text())), files)
 
 
 def find_malformed(lines: DataFrame) -> MalformedLinesError | None:
@@ -63,7 +64,7 @@ def replace_transactions(release: Release, delivery: Delivery, strict: bool = Fa
     fact, _ = side_by_side(
         release.spark,
         lambda: replace_fact(release, lines),
-        lambda: release.append(QUARANTINE_TABLE, malformed(lines), "file_date", instead_of=filter(None, days)),
+        lambda: release.append(QUARANTINE_TABLE, malformed(lines), "file_date", instead_of=days),
     )
     return fact
 
@@ -76,47 +77,49 @@ def stage_sheets(
     Workbooks that can't be read are listed in `unread_<sheet>_workbooks`, or refused if `strict`.
     """
     staged = release.replace(f"stg_{sheet.name}", read_sheets(workbooks, sheet, keep_blanks))
-    if strict and (problem := sheet_problems(staged).orderBy("file_name").first()):
-        raise UnreadableWorkbookError(*problem)
-    release.replace(f"unread_{sheet.name}_workbooks", sheet_problems(staged))
+    if not strict:
+        release.replace(f"unread_{sheet.name}_workbooks", sheet_problems(staged))
+    elif problems := dict(sheet_problems(staged).collect()):
+        raise UnreadableWorkbookError(problems)
     return sheet_rows(staged)
 
 
+def store_blacklist(release: Release, rows: DataFrame) -> DataFrame:
+    """Make staged sheet rows the whole blacklist fact."""
+    return release.replace(BLACKLIST_TABLE, rows.select("file_name", "row_no", "passport_num", "entry_dt"))
+
+
+def store_terminals(release: Release, rows: DataFrame) -> DataFrame:
+    """Make staged sheet rows the whole terminal dimension."""
+    return release.replace(TERMINALS.table, without_audit_times(rows).selectExpr(*TERMINALS.columns))
+
+
 def replace_blacklist(release: Release, workbooks: DataFrame, **reading: bool) -> DataFrame:
     """Make the blacklist workbooks the whole blacklist fact. See `stage_sheets` for the options."""
-    rows = stage_sheets(release, workbooks, BLACKLIST_SHEET, **reading)
-    return release.replace(BLACKLIST_TABLE, rows.select("file_name", "row_no", "passport_num", "entry_dt"))
+    return store_blacklist(release, stage_sheets(release, workbooks, BLACKLIST_SHEET, **reading))
 
 
 def replace_terminals(release: Release, workbooks: DataFrame, **reading: bool) -> DataFrame:
     """Make the terminal workbooks the whole terminal dimension. Returns the rows with their place of origin."""
     rows = stage_sheets(release, workbooks, TERMINALS_SHEET, **reading)
-    release.replace(TERMINALS.table, without_audit_times(rows).selectExpr(*TERMINALS.columns))
+    store_terminals(release, rows)
     return rows.drop("file_date")
 
 
-def unloaded_files(warehouse: Snapshot, delivery: Delivery) -> Delivery:
-    """The files of a delivery that the ledger doesn't have for their day, each once."""
-    files = {(file.name, file.day): file for file in delivery}
-    if LEDGER_TABLE in warehouse:
-        for entry in warehouse.read(LEDGER_TABLE).join(delivery.listing(), "file_name", "left_semi").collect():
-            files.pop((entry.file_name, entry.file_date), None)
-    return Delivery(delivery.spark, tuple(files.values()))
-
-
 def load_waiting_days(drop: DropFolder, warehouse: Warehouse, progress: Progress = log_progress) -> None:
     """Append the waiting transaction files to the fact, one day after another, and archive them.
 
     The job may stop anywhere and be started again. A day that wasn't published is loaded anew; the files of
-    one that was are in the ledger, and only remain to be archived.
+    one that was are in the ledger, and only remain to be archived. If any of those has changed since, it stays,
+    and the job ends in a `ChangedFileError` once all else is done.
     """
     waiting = drop.waiting().of_kind(TRANSACTIONS)
-    unloaded = unloaded_files(warehouse.snapshot(), waiting).by_day()
-    for day, delivery in waiting.by_day().items():
-        if new_files := unloaded.get(day):
-            with warehouse.release() as release:
-                append_parsed(release, stage_delivered_text(release, new_files), new_files.listing())
-                progress(day, "written")
-            progress(day, "published")
+    unloaded = unloaded_files(warehouse.snapshot(), waiting)
+    for day, delivery in unloaded.by_day().items():
+        with warehouse.release() as release:
+            append_parsed(release, stage_delivered_text(release, delivery), delivery.digests())
+            progress(day, "written")
+        progress(day, "published")
         drop.archive(delivery)
         progress(day, "archived")
+    archive_loaded(drop, warehouse.snapshot(), waiting.without(unloaded))

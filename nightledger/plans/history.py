@@ -1,7 +1,8 @@
 """The job on a warehouse that keeps its past, where sequences are found across midnights and deliveries.
 
 New transaction files are appended, every blacklist delivery is kept, and each dimension gains its unknown keys;
-terminals come from the latest snapshot. The report then covers all history. Everything is published together.
+terminals come from the latest snapshot. The report then covers all history. Everything is published together
+with the moved marks.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,9 @@ from nightledger.fraud.report import BLACKLIST_TABLE, Screening, write_report
 from nightledger.operators.frames import latest_delivery
 from nightledger.plans.dimension_loads import add_new_keys, add_new_terminals
 from nightledger.plans.fact_loads import append_new_files, append_parsed
-from nightledger.plans.file_loads import stage_delivered_text, stage_sheets, unloaded_files
+from nightledger.plans.file_loads import stage_delivered_text, stage_sheets
+from nightledger.plans.ledger import archive_loaded, unloaded_files
+from nightledger.plans.marks import advance_load_marks
 from nightledger.schemas import SOURCE_DIMENSIONS
 from nightledger.session import side_by_side
 from nightledger.sources.delivery import Delivery
@@ -28,7 +31,12 @@ from nightledger.storage.warehouse import Release, Warehouse
 def _extend_and_report(release: Release, source: Tables, run_time: datetime, *file_loads: Callable) -> DataFrame:
     new_keys = (partial(add_new_keys, release, source, dimension, run_time) for dimension in SOURCE_DIMENSIONS)
     side_by_side(release.spark, *file_loads, *new_keys)
-    return write_report(release, Screening.of(release).report(run_time.date()), [run_time.date()])
+    findings, _ = side_by_side(
+        release.spark,
+        lambda: write_report(release, Screening.of(release).report(run_time.date()), [run_time.date()]),
+        lambda: advance_load_marks(release),
+    )
+    return findings
 
 
 def run_on_tables(warehouse: Warehouse, deliveries: Tables, source: Tables, run_time: datetime) -> DataFrame:
@@ -46,7 +54,7 @@ def run_on_tables(warehouse: Warehouse, deliveries: Tables, source: Tables, run_
 
 def _run_on_delivery(release: Release, delivery: Delivery, source: Tables, run_time: datetime) -> None:
     def rows_of(files: Delivery, sheet: Sheet) -> DataFrame:
-        return stage_sheets(release, files.workbooks(sheet.kind), sheet)
+        return stage_sheets(release, files.workbooks(sheet.kind), sheet, strict=True)
 
     delivery.require(KINDS)
     *_, latest_terminals = delivery.of_kind(TERMINALS_SHEET.kind).by_day().values()
@@ -54,7 +62,7 @@ def _run_on_delivery(release: Release, delivery: Delivery, source: Tables, run_t
         release,
         source,
         run_time,
-        lambda: append_parsed(release, stage_delivered_text(release, delivery), delivery.listing()),
+        lambda: append_parsed(release, stage_delivered_text(release, delivery), delivery.digests()),
         lambda: release.append(BLACKLIST_TABLE, rows_of(delivery, BLACKLIST_SHEET), "file_date"),
         lambda: add_new_terminals(release, rows_of(latest_terminals, TERMINALS_SHEET)),
     )
@@ -63,10 +71,12 @@ def _run_on_delivery(release: Release, delivery: Delivery, source: Tables, run_t
 def run_on_files(drop: DropFolder, warehouse: Warehouse, source: Tables, run_time: datetime) -> None:
     """Run on all waiting files, among which there must be one of each kind, and archive them.
 
-    After a stop between publishing and archiving, the next start only archives.
+    An unreadable workbook refuses the whole run. After a stop between publishing and archiving, the next start only
+    archives. A file that has changed since it was loaded stays, and is a `ChangedFileError` once all else is done.
     """
     waiting = drop.waiting()
     if delivery := unloaded_files(warehouse.snapshot(), waiting):
         with warehouse.release() as release:
             _run_on_delivery(release, delivery, source, run_time)
-    drop.archive(waiting)
+        drop.archive(delivery)
+    archive_loaded(drop, warehouse.snapshot(), waiting.without(delivery))

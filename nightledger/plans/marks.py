@@ -1,7 +1,9 @@
 """High-water marks: how far each dimension has been loaded, and extracts that start from there."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,24 +28,23 @@ def stage_all_dimensions(release: Release, source: Tables, terminal_rows: DataFr
     side_by_side(release.spark, *from_source, lambda: release.replace(TERMINALS.staging, terminal_rows))
 
 
-def _load_marks(warehouse: Snapshot) -> DataFrame:
-    """The stored control rows, and a new one for each dimension that has none."""
-    schema = "table_name string, max_update_dt timestamp_ntz"
-    stored = warehouse.read_as(LOAD_MARKS_TABLE, schema)
-    first_marks = small_table(warehouse.spark, [(dimension.table, FIRST_MARK) for dimension in DIMENSIONS], schema)
-    return stored.unionByName(first_marks.join(stored, "table_name", "left_anti"))
-
+def advance_load_marks(release: Release, loaded: Mapping[Dimension, DataFrame] | None = None) -> DataFrame:
+    """Move each dimension's mark to the latest time among its `loaded` rows, by default all that are staged.
 
-def advance_load_marks(release: Release) -> DataFrame:
-    """Move each dimension's mark to the latest time in its staging table, if that has any."""
+    A dimension without such a time keeps its mark, and one without a control row gets one.
+    """
 
-    def staged(dimension: Dimension) -> DataFrame:
+    def times(dimension: Dimension, rows: DataFrame) -> DataFrame:
         time = F.expr("cast(file_date as timestamp_ntz)") if dimension == TERMINALS else nearest_second("create_dt")
-        totals = release.read(dimension.staging).agg(F.max(time).alias("latest"), F.expr("count(*) as staged_rows"))
-        return totals.withColumn("table_name", F.lit(dimension.table))
+        return rows.select(F.lit(dimension.table).alias("table_name"), time.alias("latest"), F.expr("1 as staged"))
 
-    marks = _load_marks(release).join(union_all(map(staged, DIMENSIONS)), "table_name")
-    advanced = marks.selectExpr("table_name", "coalesce(latest, max_update_dt) as max_update_dt", "staged_rows")
+    loaded = loaded or {dimension: release.read(dimension.staging) for dimension in DIMENSIONS}
+    schema = "table_name string, max_update_dt timestamp_ntz"
+    new_marks = small_table(release.spark, [(dimension.table, None) for dimension in DIMENSIONS], schema)
+    marks = release.read_as(LOAD_MARKS_TABLE, schema).unionByName(new_marks)
+    rows = marks.unionByName(union_all(starmap(times, loaded.items())), allowMissingColumns=True)
+    mark = F.coalesce(F.max("latest"), F.max("max_update_dt"), wall_clock(FIRST_MARK)).alias("max_update_dt")
+    advanced = rows.groupBy("table_name").agg(mark, F.expr("count(staged) as staged_rows"))
     return release.replace(LOAD_MARKS_TABLE, advanced)
 
 

@@ -1,8 +1,8 @@
 """The nightly job, from delivered files and the source system to the fraud report."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 from functools import partial
 from itertools import batched
@@ -10,17 +10,21 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.errors import DeliveryError, MissingInputError
+from nightledger.errors import DeliveryError, MissingInputError, OverlongValueError
 from nightledger.fraud.report import BLACKLIST_TABLE, REPORT_TABLE, Screening, write_report
+from nightledger.functions.text import overlong_column
 from nightledger.operators.frames import small_table, union_all
 from nightledger.plans import file_loads
 from nightledger.plans.dimension_loads import SharedExtract
 from nightledger.plans.fact_loads import FACT_TABLE
+from nightledger.plans.marks import advance_load_marks
+from nightledger.schemas import DIMENSIONS
 from nightledger.session import side_by_side
 from nightledger.sources.delivery import Delivery
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_names import BLACKLIST, KINDS, TERMINALS, TRANSACTIONS
 from nightledger.sources.tables import Tables
+from nightledger.sources.workbooks import BLACKLIST_SHEET
 from nightledger.storage.warehouse import Release, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +33,7 @@ log = logging.getLogger(__name__)
 BUSINESS_DATE_NOTE = "business_date"
 DAYS_AT_ONCE = 7
 
-_SIZE_COLUMNS = {FACT_TABLE: "transactions", BLACKLIST_TABLE: "blacklist_entries", "dim_terminals": "terminals"}
+SNAPSHOT_SIZES = {BLACKLIST_TABLE: "blacklist_entries", "dim_terminals": "terminals"}
 
 
 def run_time_of(business_date: date) -> datetime:
@@ -57,10 +61,14 @@ class Outcome:
         return date.fromisoformat(noted) if noted else None
 
 
-def _publish_in_date_order(
-    drop: DropFolder, warehouse: Warehouse, days: Iterable[date] | None, load: Callable[[Release, Delivery, date], None]
+def publish_in_date_order(
+    drop: DropFolder,
+    warehouse: Warehouse,
+    days: Iterable[date] | None,
+    load: Callable[[Release, Delivery, date], None],
+    kinds: Collection[str] = KINDS,
 ) -> list[Outcome]:
-    """Load each day into a release of its own, then publish it and archive its files.
+    """Load each day's files of some kinds into a release of its own, then publish it and archive them.
 
     A day's load reads nothing of the days before, so several are written at once. Only publishing takes turns.
     """
@@ -75,8 +83,8 @@ def _publish_in_date_order(
         return release
 
     outcomes = []
-    deliveries = drop.deliveries_of(filter(None, drop.waiting().by_day()) if days is None else days)
-    for group in batched(deliveries.items(), DAYS_AT_ONCE):
+    deliveries = drop.deliveries_of(filter(None, drop.waiting().of_kind(*kinds).by_day()) if days is None else days)
+    for group in batched(((day, files.of_kind(*kinds)) for day, files in deliveries.items()), DAYS_AT_ONCE):
         results = side_by_side(warehouse.spark, *(partial(attempt, *entry) for entry in group))
         for (day, delivery), result in zip(group, results, strict=True):
             if isinstance(result, DeliveryError):
@@ -90,13 +98,25 @@ def _publish_in_date_order(
     return outcomes
 
 
-def _sheet_loads(release: Release, delivery: Delivery, **reading: bool) -> list[Callable[[], DataFrame]]:
+def _sheet_loads(release: Release, delivery: Delivery, keep_blanks: bool) -> list[Callable[[], DataFrame]]:
+    """A snapshot that lacks a workbook would silently hide findings, so an unreadable one always refuses its day."""
+    reading = {"strict": True, "keep_blanks": keep_blanks}
     return [
         lambda: file_loads.replace_blacklist(release, delivery.workbooks(BLACKLIST), **reading),
         lambda: file_loads.replace_terminals(release, delivery.workbooks(TERMINALS), **reading),
     ]
 
 
+def _refuse_overlong(release: Release) -> None:
+    widths = {dimension.table: dimension.widths for dimension in DIMENSIONS} | {BLACKLIST_TABLE: BLACKLIST_SHEET.widths}
+    checked = (
+        release.read(table).select(F.lit(table).alias("table"), overlong_column(limits).alias("column"))
+        for table, limits in widths.items()
+    )
+    if overlong := union_all(checked).dropna().orderBy("table", "column").first():
+        raise OverlongValueError(*overlong)
+
+
 def run_nights(
     drop: DropFolder,
     warehouse: Warehouse,
@@ -108,23 +128,31 @@ def run_nights(
     """For each day, by default each that has waiting files: reload the warehouse, report fraud, and archive.
 
     Every table is replaced, except that the report and the quarantine keep their other days; all are published
-    together. A day with a `DeliveryError` changes nothing and doesn't stop the others. `strict` refuses bad
-    lines and workbooks instead of setting them aside, and `keep_blanks` loads blank sheet rows too.
+    together with the moved marks. A day with a `DeliveryError`, such as a missing input or an unreadable workbook,
+    changes nothing and doesn't stop the others. `strict` also refuses bad lines instead of setting them aside, and
+    values that are too long for their column. `keep_blanks` loads blank sheet rows too.
     """
-    extract = SharedExtract(source)
+    extract = SharedExtract(source, warehouse)
 
     def load(release: Release, delivery: Delivery, day: date) -> None:
         delivery.require(KINDS, day)
         report_date = run_time_of(day).date()
-        side_by_side(
+        holders, *_ = side_by_side(
             release.spark,
-            lambda: file_loads.replace_transactions(release, delivery, strict),
             lambda: extract.reload(release, run_time_of(day)),
-            *_sheet_loads(release, delivery, strict=strict, keep_blanks=keep_blanks),
+            lambda: file_loads.replace_transactions(release, delivery, strict),
+            *_sheet_loads(release, delivery, keep_blanks),
+        )
+        if strict:
+            _refuse_overlong(release)
+        screening = replace(Screening.of(release), holders=holders)
+        side_by_side(
+            release.spark,
+            lambda: write_report(release, screening.report(report_date), [report_date]),
+            lambda: advance_load_marks(release),
         )
-        write_report(release, Screening.of(release).report(report_date), [report_date])
 
-    return _publish_in_date_order(drop, warehouse, days, load)
+    return publish_in_date_order(drop, warehouse, days, load)
 
 
 def run_night(
@@ -137,21 +165,26 @@ def run_night(
     return outcome.visible.read(REPORT_TABLE, [run_time_of(business_date).date()])
 
 
+def with_visible_sizes(days: DataFrame, outcomes: list[Outcome], columns: Mapping[str, str]) -> DataFrame:
+    """Add the rows that each table had as of `visible_date`, under the name that `columns` gives it."""
+    snapshots = {outcome.visible_date: outcome.visible for outcome in outcomes if outcome.visible_date}
+    rows = [small_table(days.sparkSession, [], "visible_date date, counted_as string")] + [
+        snapshot.read(table).select(F.lit(day).alias("visible_date"), F.lit(name).alias("counted_as"))
+        for day, snapshot in snapshots.items()
+        for table, name in columns.items()
+    ]
+    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in columns.values())
+    sized = days.join(union_all(rows).groupBy("visible_date").agg(*counts), "visible_date", "left")
+    return sized.select(*days.columns, *columns.values()).fillna(0)
+
+
 def _load_log(spark: SparkSession, outcomes: list[Outcome], malformed_lines: Mapping[date, int]) -> DataFrame:
     days = small_table(
         spark,
         [(o.day, o.status, malformed_lines.get(o.day, 0), o.visible_date) for o in outcomes],
         "file_date date, status string, malformed_lines bigint, visible_date date",
     )
-    snapshots = {outcome.visible_date: outcome.visible for outcome in outcomes if outcome.visible_date}
-    rows = [small_table(spark, [], "visible_date date, counted_as string")] + [
-        snapshot.read(table).select(F.lit(day).alias("visible_date"), F.lit(name).alias("counted_as"))
-        for day, snapshot in snapshots.items()
-        for table, name in _SIZE_COLUMNS.items()
-    ]
-    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in _SIZE_COLUMNS.values())
-    sized = days.join(union_all(rows).groupBy("visible_date").agg(*counts), "visible_date", "left")
-    return sized.select(*days.columns, *_SIZE_COLUMNS.values()).fillna(0)
+    return with_visible_sizes(days, outcomes, {FACT_TABLE: "transactions"} | SNAPSHOT_SIZES)
 
 
 def load_whole_days(
@@ -174,7 +207,7 @@ def load_whole_days(
         delivery.require(KINDS, day)
         if flaw:
             raise flaw
-        sheets = _sheet_loads(release, delivery, strict=True, keep_blanks=keep_blanks)
+        sheets = _sheet_loads(release, delivery, keep_blanks)
         side_by_side(release.spark, lambda: file_loads.replace_fact(release, lines), *sheets)
 
-    return _load_log(warehouse.spark, _publish_in_date_order(drop, warehouse, days, load), malformed_lines)
+    return _load_log(warehouse.spark, publish_in_date_order(drop, warehouse, days, load), malformed_lines)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.holders import LINK_COLUMNS, Holders
 from nightledger.operators import merge
 from nightledger.operators.frames import latest_delivery, union_all
-from nightledger.plans import dimension_loads, fact_loads, file_loads, history, marks, snapshots
+from nightledger.plans import dimension_loads, fact_loads, file_loads, history, marks, refresh, snapshots
 from nightledger.plans.opening import DEFAULT_RUN_TIME, open_warehouse
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, SOURCE_DIMENSIONS, TERMINALS, Dimension
 from nightledger.session import side_by_side
@@ -139,6 +139,14 @@ def delete_missing_source_keys(spark: SparkSession, data_dir: str, warehouse_dir
         return union_all(side_by_side(spark, *(partial(delete, dimension) for dimension in SOURCE_DIMENSIONS)))
 
 
+def nightly_dimension_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Add new keys to all four dimensions, delete vanished ones and move the marks, refusing rows that don't fit."""
+    tables, warehouse = open_warehouse(spark, data_dir, warehouse_dir, *(dimension.table for dimension in DIMENSIONS))
+    return refresh.refresh_dimensions(warehouse, tables, latest_delivery(tables.read("terminal_rows")), run_time)
+
+
 def upsert_clients(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

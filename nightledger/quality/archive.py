@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.aggregates import money_total
 from nightledger.operators.frames import small_table
-from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, QUARANTINE_TABLE
+from nightledger.plans.fact_loads import FACT_TABLE, QUARANTINE_TABLE
+from nightledger.plans.ledger import LEDGER_TABLE
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_moves import add_digests, list_folder
 from nightledger.sources.file_names import ARCHIVE_SUFFIX, TRANSACTIONS, folder_date

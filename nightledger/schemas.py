@@ -77,6 +77,12 @@ class Dimension:
     def columns(self) -> tuple[str, ...]:
         return (self.key, *self.attributes, *AUDIT_COLUMNS)
 
+    @property
+    def widths(self) -> dict[str, int]:
+        """The `TEXT_LIMITS` of its input, under the dimension's own column names."""
+        limits = TEXT_LIMITS.get(self.source, TEXT_LIMITS["terminal_rows"])
+        return {"account_num" if name == "account" else name: width for name, width in limits.items()}
+
 
 CLIENTS = Dimension(
     "clients",

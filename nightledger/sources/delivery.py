@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from nightledger.errors import MissingInputError
 from nightledger.operators.frames import small_table
+from nightledger.sources.file_moves import add_digests, copy_files
 from nightledger.sources.file_names import TRANSACTIONS, folder_date, kind_of, named_date
 from nightledger.storage.folders import escape_glob
+from nightledger.storage.scratch import scratch_path
+
+# Hadoop gives a file this suffix while it is being uploaded, and Spark's scans pass over such a file.
+_UNFINISHED_SUFFIX = "._COPYING_"
 
 
 def encoded_place() -> Column:
@@ -20,6 +25,11 @@ def encoded_place() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2).alias("encoded_place")
 
 
+def decoded(place: Column | str) -> Column:
+    """An `encoded_place` as it is written. In a path, a plus sign stands for itself."""
+    return F.url_decode(F.replace(place, F.lit("+"), F.lit("%2B")))
+
+
 def text_lines(scan: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text scan, with the file and the split that each came from."""
     return scan.select(encoded_place(), F.expr("_metadata.file_block_start as split_start"), F.expr("value as line"))
@@ -29,7 +39,7 @@ def text_lines(scan: DataFrame) -> DataFrame:
 class DeliveredFile:
     """An input file: the `path` within the drop folder under which it came, and the `uri` where it lies now.
 
-    Two files with the same `name` and `day` are one file that was sent twice.
+    Two files with the same `name` and `day` are one file that was sent twice, with or without changes.
     """
 
     path: str
@@ -71,8 +81,11 @@ class Delivery:
     def where(self, wanted: Callable[[DeliveredFile], bool]) -> "Delivery":
         return Delivery(self.spark, tuple(filter(wanted, self)))
 
-    def of_kind(self, kind: str) -> "Delivery":
-        return self.where(lambda file: file.kind == kind)
+    def without(self, others: Iterable[DeliveredFile]) -> "Delivery":
+        return Delivery(self.spark, tuple(sorted(set(self).difference(others))))
+
+    def of_kind(self, *kinds: str) -> "Delivery":
+        return self.where(lambda file: file.kind in kinds)
 
     def by_day(self) -> dict[date | None, "Delivery"]:
         """The files of each day in date order, then those that belong to none."""
@@ -89,22 +102,39 @@ class Delivery:
 
     def listing(self) -> DataFrame:
         """One row per file: `file_name` and `file_date`."""
-        return self._places().drop("place")
+        return self.places().drop("place")
+
+    def digests(self) -> DataFrame:
+        """One row per file: `file_name`, `file_date`, `path`, and as `digest` its size and SHA-256."""
+        columns = "file_name string, file_date date, path string, size bigint"
+        rows = ((file.name, file.day, file.path, file.size, file.uri) for file in self)
+        files = small_table(self.spark, rows, f"{columns}, uri string")
+        digested = files.mapInArrow(add_digests, f"{columns}, sha256 string")
+        return digested.selectExpr("file_name", "file_date", "path", "size || ' bytes, sha256 ' || sha256 as digest")
+
+    def scannable(self) -> "Delivery":
+        """The same files. Hadoop can't open a name with a colon, so such a file is read from a copy in scratch."""
+        unsafe = (file for file in self if ":" in file.place)
+        copies = {file.uri: f"{scratch_path(self.spark, 'copy')}/{file.name.replace(':', '_')}" for file in unsafe}
+        if copies:
+            pairs = small_table(self.spark, copies.items(), "source string, target string")
+            pairs.mapInArrow(copy_files, pairs.schema).write.format("noop").mode("append").save()
+        return Delivery(self.spark, tuple(replace(file, uri=copies.get(file.uri, file.uri)) for file in self))
 
     def transaction_text(self) -> DataFrame:
         """A parallel scan of the transaction files; see `text_lines`."""
         return text_lines(self.of_kind(TRANSACTIONS)._scan("text"))
 
     def workbooks(self, kind: str) -> DataFrame:
-        """`file_name`, `file_date` and `content` of the workbooks of one kind, with the empty ones that scans skip."""
-        books = self.of_kind(kind)
-        # In a path, a plus sign stands for itself.
-        place = F.url_decode(F.replace(encoded_place(), F.lit("+"), F.lit("%2B"))).alias("place")
-        contents = books._scan("binaryFile").select(place, "content").join(books._places(), "place", "left")
-        empty = books.where(lambda file: file.size == 0).listing().selectExpr("*", "x'' as content")
-        return empty.unionByName(contents.drop("place"))
-
-    def _places(self) -> DataFrame:
+        """`file_name`, `file_date` and `content` of the workbooks of one kind, empty for those that scans skip."""
+        books = self.of_kind(kind).scannable()
+        place = decoded(encoded_place()).alias("place")
+        contents = books._scan("binaryFile").select(place, "content").join(books.places(), "place", "left")
+        skipped = books.where(lambda file: file.size == 0 or file.uri.endswith(_UNFINISHED_SUFFIX))
+        return skipped.listing().selectExpr("*", "x'' as content").unionByName(contents.drop("place"))
+
+    def places(self) -> DataFrame:
+        """The `listing`, with each file's `place`."""
         rows = ((file.place, file.name, file.day) for file in self)
         return small_table(self.spark, rows, "place string, file_name string, file_date date")
 

@@ -68,15 +68,19 @@ class DropFolder:
         reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         return reader.load(f"{escape_glob(self.uri)}/{{{patterns}}}", file_format, schema)
 
-    def landed(self, batch: DataFrame, kinds: Collection[str]) -> Delivery:
-        """The waiting files whose `encoded_place` is in a batch of `watch`, and the empty ones that it skips."""
-        read = {unquote(place) for (place,) in batch.select("encoded_place").distinct().collect()}
+    def landed(self, batch: DataFrame, kinds: Collection[str], earlier: Iterable[str] = ()) -> Delivery:
+        """The waiting files that are in a batch of `watch` or at `earlier` places, and the empty ones that it skips."""
+        read = {unquote(place) for (place,) in batch.select("encoded_place").distinct().collect()}.union(earlier)
         return self.waiting().where(lambda file: file.kind in kinds and (file.place in read or file.size == 0))
 
     def archive(self, delivery: Delivery) -> None:
-        """Move files into the archive, in parallel tasks. Safe to repeat after a stop at any point."""
-        moves = [(f.uri, f"{self.archive_uri}/{f.path}{ARCHIVE_SUFFIX}") for f in delivery if not f.archived]
+        """Move files into the archive, in parallel tasks. Safe to repeat after a stop at any point.
+
+        Each day has its own subfolder there, so that a rerun lists only the days that it needs.
+        """
+        paths = {f.uri: f"{f.day}/{f.name}" if f.day else f.name for f in delivery if not f.archived}
+        moves = [(uri, f"{self.archive_uri}/{path}{ARCHIVE_SUFFIX}") for uri, path in paths.items()]
         if moves:
             files = small_table(self.spark, moves, "source string, target string")
-            tasks = files.coalesce(1 + len(moves) // FILES_PER_ARCHIVE_TASK)
+            tasks = files.repartition(1 + len(moves) // FILES_PER_ARCHIVE_TASK, "target")
             tasks.mapInArrow(move_files, files.schema).write.format("noop").mode("append").save()

@@ -1,10 +1,11 @@
-"""Listing, digesting and moving files through Arrow, which unlike Hadoop's API is available inside Python tasks."""
+"""Listing, digesting, copying and moving files through Arrow, which unlike Hadoop's API works in Python tasks."""
 
 import hashlib
 import itertools
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -49,6 +50,18 @@ def add_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("uri").append_column("sha256", pa.array(digests))
 
 
+def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each row's `source` to its `target`, which appears only when it is whole."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            (origin, [source]), (system, [target]) = locate([row["source"]]), locate([row["target"]])
+            draft = f"{target}.{uuid4().hex}"
+            system.create_dir(target.rpartition("/")[0])
+            fs.copy_files(source, draft, source_filesystem=origin, destination_filesystem=system)
+            system.move(draft, target)
+        yield batch
+
+
 def _move_once(system: fs.FileSystem, source: str, target: str) -> None:
     """Move a file unless an earlier attempt has. An older file at `target` is kept as `target.1`, `.2`, ..."""
     arrived, waiting = (entry.is_file for entry in system.get_file_info([target, source]))

@@ -4,18 +4,15 @@ They are scanned as text and split in Spark rather than by the CSV reader, which
 accepts loosely written times and can't tell the number of the line that it rejects.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.frames import small_table
+from nightledger.errors import SkippedFileError
 from nightledger.operators.skew import lookup
 from nightledger.schemas import TRANSACTION_COLUMNS
-from nightledger.sources.delivery import Delivery
+from nightledger.sources.delivery import Delivery, decoded
 from nightledger.sources.file_names import TRANSACTIONS
+from nightledger.storage.scratch import materialize
 
 # The fields in file order; the header's own names are ignored.
 FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
@@ -24,8 +21,7 @@ FIELD_LIMITS = {"trans_id": 200, "card_num": 20, "oper_type": 200, "oper_result"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 AMOUNT_PATTERN = r"\A-?[0-9]{1,15}([,.][0-9]+)?\z"
 IS_DATA_LINE = f"line_no > 1 and line != '' and startswith(file_name, '{TRANSACTIONS}')"
-
-_SPLIT = "encoded_place string, split_start bigint, file_name string, file_date date, line_offset bigint"
+IS_STAGED_DATA_LINE = "line_no > 1 and line is distinct from ''"
 
 _TYPED_FIELDS = {
     "trans_date": f"if(trans_date rlike r'{TIME_PATTERN}', try_cast(trans_date as timestamp_ntz), null)",
@@ -65,36 +61,42 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason is not null").select("file_name", "line_no", "reason", "line", "file_date")
 
 
+def parse_for_staging(lines: DataFrame) -> DataFrame:
+    """`parse_lines`, keeping the text only of those lines that fail."""
+    return parse_lines(lines).withColumn("line", F.expr("if(reason is null, null, line)"))
+
+
 def parse_scan(scan: DataFrame) -> DataFrame:
     """Parse a scan of text files (`encoded_place`, `split_start`, `line`) into staging rows.
 
     `position` rises by one per line within a split. It is only stable once these rows have been written,
     so write them before passing them to `staged_data_lines`.
     """
-    parsed = parse_lines(scan.withColumn("position", F.monotonically_increasing_id()))
-    return parsed.withColumn("line", F.expr("if(reason is null, null, line)"))
+    return parse_for_staging(scan.withColumn("position", F.monotonically_increasing_id()))
 
 
-def _splits(staged: DataFrame, delivery: Delivery) -> Iterator[tuple]:
-    """Per split, what turns its positions into line numbers. This is no more than Spark's own list of splits."""
-    sizes = staged.groupBy("encoded_place", "split_start").agg(F.count("*"), F.min("position"))
-    files, lines_before = {file.place: file for file in delivery}, Counter()
-    for encoded_place, split_start, lines, first_position in sorted(sizes.collect()):
-        if file := files.get(unquote(encoded_place)):
-            yield encoded_place, split_start, file.name, file.day, lines_before[file] + 1 - first_position
-            lines_before[file] += lines
+def _splits(staged: DataFrame, delivery: Delivery) -> DataFrame:
+    """Per split of a delivery's files, the `line_offset` that turns its positions into line numbers."""
+    lines_before = "sum(count(*)) over (partition by encoded_place order by split_start) - count(*)"
+    offset = F.expr(f"{lines_before} + 1 - min(position) as line_offset")
+    splits = staged.groupBy("encoded_place", "split_start").agg(offset).withColumn("place", decoded("encoded_place"))
+    files = delivery.of_kind(TRANSACTIONS).where(lambda file: file.size > 0).places()
+    splits = materialize(files.join(splits, "place", "left").drop("place"), "splits")
+    if skipped := splits.where("split_start is null").select("file_name").collect():
+        raise SkippedFileError(name for (name,) in skipped)
+    return splits
 
 
 def staged_data_lines(staged: DataFrame, delivery: Delivery) -> DataFrame:
     """The data lines of a delivery's files among written staging rows, with `file_name`, `file_date`, `line_no`.
 
     A large file is scanned in many splits at once. A line's number is its place in its split plus the sizes
-    of the splits before it, so no line is ever sorted or shuffled for it.
+    of the splits before it, so no line is ever sorted or shuffled for it. A file that isn't empty and yet gave
+    no split is a `SkippedFileError`.
     """
-    splits = small_table(staged.sparkSession, _splits(staged, delivery), _SPLIT)
     return (
-        lookup(staged, splits, ["encoded_place", "split_start"])
+        lookup(staged, _splits(staged, delivery), ["encoded_place", "split_start"])
         .withColumn("line_no", F.expr("position + line_offset"))
-        .where("line_no > 1 and line is distinct from ''")
+        .where(IS_STAGED_DATA_LINE)
         .drop("encoded_place", "split_start", "position", "line_offset")
     )

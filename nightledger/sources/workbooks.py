@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from nightledger.schemas import TEXT_LIMITS
 from nightledger.session import task_count
 from nightledger.sources import file_names
 from nightledger.sources.xlsx import UNPACKED, unpack_sheets
@@ -13,18 +14,22 @@ from nightledger.sources.xlsx import UNPACKED, unpack_sheets
 
 @dataclass(frozen=True)
 class Sheet:
-    """A kind of workbook: its file prefix, its sheet's exact name, and the name and type of each column."""
+    """A kind of workbook: its file prefix, its sheet's exact name, each column's type, and each text's width."""
 
     kind: str
     name: str
     columns: dict[str, str]
+    widths: dict[str, int]
 
 
-BLACKLIST_SHEET = Sheet(file_names.BLACKLIST, "blacklist", {"entry_dt": "date", "passport_num": "string"})
+BLACKLIST_SHEET = Sheet(
+    file_names.BLACKLIST, "blacklist", {"entry_dt": "date", "passport_num": "string"}, TEXT_LIMITS["blacklist_rows"]
+)
 TERMINALS_SHEET = Sheet(
     file_names.TERMINALS,
     "terminals",
     {"terminal_id": "string", "terminal_type": "string", "terminal_city": "string", "terminal_address": "string"},
+    TEXT_LIMITS["terminal_rows"],
 )
 
 

@@ -10,7 +10,7 @@ reader keeps the version it started with.
 
 import json
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Iterator, MutableMapping
+from collections.abc import Callable, Iterable, Iterator, MutableMapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -150,16 +150,22 @@ class Release(Snapshot):
         return self._apply_and_read(_Change(table, self._write(table, rows, partition_by)))
 
     def append(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, instead_of: Iterable = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        instead_of: Iterable = (),
+        sorted_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add rows without touching stored files, and take the partitions `instead_of` out of the table.
 
-        An existing table keeps its columns and layout.
+        An existing table keeps its columns and layout. Rows that lack one of them, or another layout, are an error.
         """
         dropped = _partition_names(instead_of)
         if dropped:
             self.require_layout(table, partition_by)
-        return self._apply_and_read(_Change(table, self._write_like_stored(table, rows, partition_by), dropped))
+        written = self._write_like_stored(table, rows, partition_by, sorted_by)
+        return self._apply_and_read(_Change(table, written, dropped))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, even_if_empty: Iterable = ()
@@ -202,19 +208,27 @@ class Release(Snapshot):
         notes = {**latest.notes, **self._own_notes}
         return json.dumps({"tables": {name: asdict(entry) for name, entry in tables.items()}, "notes": notes})
 
-    def _write_like_stored(self, table: str, rows: DataFrame, partition_by: str | None) -> Layout:
+    def _write_like_stored(
+        self, table: str, rows: DataFrame, partition_by: str | None, sorted_by: Sequence[str] = ()
+    ) -> Layout:
         if stored := self._tables.get(table):
-            rows, partition_by = rows.to(StructType.fromJson(stored.schema).toNullable()), stored.partition_by
-        return self._write(table, rows, partition_by)
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> Layout:
+            schema = StructType.fromJson(stored.schema)
+            if partition_by not in (None, stored.partition_by):
+                raise ValueError(f"{table} is not laid out by {partition_by}")
+            if lacking := set(schema.names).difference(rows.columns):
+                raise ValueError(f"the rows for {table} lack {', '.join(sorted(lacking))}")
+            rows, partition_by = rows.to(schema.toNullable()), stored.partition_by
+        return self._write(table, rows, partition_by, sorted_by)
+
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None, sorted_by: Sequence[str] = ()) -> Layout:
         folder = f"write=w{uuid4().hex}"
         target = f"{self._root.uri}/{table}/{folder}"
         if partition_by is None:
             parquet_writer(rows).save(target)
             return Layout(rows.schema.jsonValue(), None, [folder])
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        parquet_writer(rows.hint("rebalance", partition_by)).partitionBy(partition_by).save(target)
+        balanced = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sorted_by)
+        parquet_writer(balanced).partitionBy(partition_by).save(target)
         names = sorted(name for name in self._root.names(f"{table}/{folder}") if name.startswith(f"{partition_by}="))
         return Layout(rows.schema.jsonValue(), partition_by, [f"{folder}/{name}" for name in names])
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.fraud.documents import card_days, document_alerts, merge_alerts, screened_links, successes
+from nightledger.fraud.documents import card_days, document_alerts, merge_alerts, successes
 from nightledger.fraud.holders import Holders
+from nightledger.fraud.watchlist import Watchlist
 from nightledger.operators.skew import lookup
 from nightledger.session import side_by_side
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Release, Warehouse
+from nightledger.storage.warehouse import Release, Snapshot, Warehouse
 from nightledger.streaming.job import StreamJob
 
 DOCUMENT_ALERTS_TABLE = "document_alerts"
@@ -20,59 +21,73 @@ MATCHES_SCHEMA = (
     "passport string, client_id string, card_num string, trans_id string, trans_date timestamp_ntz, detected_on date"
 )
 _LISTED_CARDS_TABLE = "blacklist_matches_cards"
-_SUCCESSES_TABLE = "blacklist_matches_successes"
+_LINK = ("passport", "client_id", "card_num")
+SUCCESSES_TABLE = "blacklist_matches_successes"
+_CARD_BUCKET = "pmod(hash(card_num), 32) as bucket"
+# Up to this many cards are named in the filter of a scan.
+_MOST_NAMED_CARDS = 1000
 
 
 def person_alerts(transactions: DataFrame, holders: Holders, blacklist: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep one alert per person and rule, from their first hit to their last. The links are formed only once."""
-    links = materialize(screened_links(holders, blacklist), "links")
+    """Keep one alert per person and rule, from their first hit to their last. The holders are read only once."""
+    watchlist = Watchlist.of(holders, blacklist).written()
 
     def apply(release: Release, batch: DataFrame) -> None:
-        alerts = document_alerts(batch.join(links, "card_num"))
+        alerts = document_alerts(watchlist.client_days(batch))
         release.replace(DOCUMENT_ALERTS_TABLE, merge_alerts(release.read_with(DOCUMENT_ALERTS_TABLE, alerts)))
 
     return StreamJob(DOCUMENT_ALERTS_TABLE, transactions, warehouse, apply, prepare=card_days)
 
 
-def _update_listed_cards(release: Release, listings: DataFrame, links: DataFrame) -> DataFrame:
+def _update_listed_cards(release: Release, listings: DataFrame, holders: Holders) -> DataFrame:
     """The links of all listed passports with the day they were `listed_on`, and whether that has just `moved`."""
     first_listed = listings.groupBy("passport").agg(F.expr("min(file_date) as listed_on"))
-    cards = lookup(links, first_listed, "passport").withColumn("moved", F.lit(True))
+    links = holders.links_of(lookup(holders.clients, first_listed, "passport"))
+    cards = links.selectExpr(*_LINK, "listed_on", "true as moved")
     if _LISTED_CARDS_TABLE in release:
         cards = cards.unionByName(release.read(_LISTED_CARDS_TABLE).withColumn("moved", F.lit(False)))
-    earliest = cards.groupBy(*links.columns).agg(F.expr("min(struct(listed_on, moved)) as earliest"))
-    return release.replace(_LISTED_CARDS_TABLE, earliest.select(*links.columns, "earliest.*"))
+    earliest = cards.groupBy(*_LINK).agg(F.expr("min(struct(listed_on, moved)) as earliest"))
+    return release.replace(_LISTED_CARDS_TABLE, earliest.select(*_LINK, "earliest.*"))
 
 
 def _earliest_detections(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*matches.drop("detected_on").columns).agg(F.expr("min(detected_on) as detected_on"))
 
 
+def stored_successes(warehouse: Snapshot, cards: DataFrame) -> DataFrame:
+    """At least the stored successes of these cards. Only their buckets are read, in which rows are sorted by card."""
+    buckets = [bucket for (bucket,) in cards.selectExpr(_CARD_BUCKET).distinct().collect()]
+    named = [card for (card,) in cards.select("card_num").distinct().take(_MOST_NAMED_CARDS + 1)]
+    stored = warehouse.read(SUCCESSES_TABLE, buckets).drop("bucket")
+    return stored.where(F.col("card_num").isin(named)) if len(named) <= _MOST_NAMED_CARDS else stored
+
+
 def blacklist_matches(
     transactions: DataFrame, blacklist_rows: DataFrame, holders: Holders, warehouse: Warehouse
 ) -> StreamJob:
     """Alert on every success of a client whose passport is listed, whichever of the two streams brings it first.
 
     A listing may follow an operation by any time, so a stream-to-stream join could never let go of a row, and it
-    would keep each passport's in one task. The successes go to a table instead, which is read again only when a
-    client is newly listed.
+    would keep each passport's in one task. The successes go to a table instead, in which those of newly listed
+    clients are looked up.
     """
-    links = materialize(holders.distinct().links().select("passport", "client_id", "card_num").distinct(), "links")
+    holders = holders.prepared().distinct()
     operations = successes(transactions).select("card_num", "trans_id", "trans_date", "file_date")
     listings = blacklist_rows.selectExpr("passport_num as passport", "file_date").where("passport is not null")
 
     def apply(release: Release, batch: DataFrame) -> None:
         new_operations = batch.where("passport is null").drop("passport")
-        listed_cards = _update_listed_cards(release, batch.where("passport is not null"), links)
+        listed_cards = _update_listed_cards(release, batch.where("passport is not null"), holders)
         matches, newly_listed = lookup(new_operations, listed_cards, "card_num"), listed_cards.where("moved")
-        if _SUCCESSES_TABLE in release and not newly_listed.isEmpty():
-            matches = matches.unionByName(lookup(release.read(_SUCCESSES_TABLE), newly_listed, "card_num"))
+        if SUCCESSES_TABLE in release and not newly_listed.isEmpty():
+            matches = matches.unionByName(lookup(stored_successes(release, newly_listed), newly_listed, "card_num"))
         detected = ("greatest(file_date, listed_on) as detected_on", "cast(trans_date as date) as business_date")
-        matches = materialize(matches.selectExpr(*links.columns, "trans_id", "trans_date", *detected), "matches")
+        matches = materialize(matches.selectExpr(*_LINK, "trans_id", "trans_date", *detected), "matches")
+        bucketed = new_operations.selectExpr("*", _CARD_BUCKET)
         side_by_side(
             release.spark,
             lambda: release.upsert(MATCHES_TABLE, matches, "business_date", _earliest_detections),
-            lambda: release.append(_SUCCESSES_TABLE, new_operations),
+            lambda: release.append(SUCCESSES_TABLE, bucketed, "bucket", sorted_by=["card_num"]),
         )
 
     return StreamJob(MATCHES_TABLE, operations.unionByName(listings, allowMissingColumns=True), warehouse, apply)

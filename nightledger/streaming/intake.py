@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.frames import nulls_last
 from nightledger.plans.fact_loads import append_parsed
-from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
+from nightledger.plans.file_loads import stage_delivered_text
+from nightledger.plans.ledger import archive_loaded_or_log, unloaded_files
 from nightledger.schemas import TRANSACTION_COLUMNS
 from nightledger.sources.delivery import text_lines
 from nightledger.sources.drop_folder import DropFolder
@@ -21,7 +22,8 @@ UNIQUE_TRANSACTIONS_TABLE = "unique_transactions"
 def transaction_intake(drop: DropFolder, warehouse: Warehouse) -> StreamJob:
     """Append each transaction file that lands to the fact and the quarantine, and then archive it.
 
-    It shares the ledger of loaded files with the batch load, so either can take over from the other.
+    It shares the ledger of loaded files with the batch load, so either can take over from the other. A file that is
+    sent again with other content stays in the drop folder, and is logged as an error.
     """
 
     def apply(release: Release, staged: DataFrame) -> None:
@@ -33,10 +35,10 @@ def transaction_intake(drop: DropFolder, warehouse: Warehouse) -> StreamJob:
             lines = stage_delivered_text(release, files)
         else:
             lines = staged_data_lines(staged, files)
-        append_parsed(release, lines, files.listing())
+        append_parsed(release, lines, files.digests())
 
     def archive(staged: DataFrame) -> None:
-        drop.archive(drop.landed(staged, [TRANSACTIONS]))
+        archive_loaded_or_log(drop, warehouse.snapshot(), drop.waiting().of_kind(TRANSACTIONS))
 
     text = text_lines(drop.watch("text", "value string", [TRANSACTIONS]))
     return StreamJob("intake", text, warehouse, apply, prepare=parse_scan, afterwards=archive)

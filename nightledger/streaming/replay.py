@@ -5,7 +5,8 @@ from itertools import batched
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from nightledger.session import side_by_side
 from nightledger.storage.folders import Folder
@@ -16,9 +17,9 @@ DEFAULT_WAVES = 3
 
 
 class Replay:
-    """A table with a `file_date`, as a file `stream` at which whole days arrive when `replay` lets them.
+    """A table with a `file_date`, as a file `stream` at which its rows arrive, day by day, when `replay` lets them.
 
-    `folder` remembers which days have arrived, so a later replay of a longer table adds only the new ones.
+    `folder` keeps the rows that have arrived. A later replay adds exactly the others, also those of earlier days.
     """
 
     def __init__(self, rows: DataFrame, folder: str):
@@ -26,28 +27,33 @@ class Replay:
         self._folder = Folder(rows.sparkSession, folder)
         self._held = f"held-{uuid4().hex}"
         self._folder.make("arrived")
-        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        self.stream = reader.parquet(f"{self._folder.uri}/arrived")
+        self.stream = self._arrived(rows.sparkSession.readStream)
 
-    def hold_new_days(self) -> set[str]:
-        """Lay out the days that haven't arrived yet, out of the stream's sight, and return them."""
-        dated = self._rows.selectExpr("*", "string(file_date) as day")
-        new = dated.where(~dated.day.isin(self._days_in("arrived")))
-        parquet_writer(new).partitionBy("day").save(f"{self._folder.uri}/{self._held}")
-        return self._days_in(self._held)
+    def hold_new_rows(self) -> set[str]:
+        """Lay out the rows that haven't arrived yet, out of the stream's sight, and return their days."""
+        new = self._rows
+        if self._folder.names("arrived"):
+            new = new.exceptAll(self._arrived(new.sparkSession.read))
+        dated = new.selectExpr("*", "string(file_date) as day")
+        parquet_writer(dated).partitionBy("day").save(f"{self._folder.uri}/{self._held}")
+        return self._held_days()
 
     def let_arrive(self, days: Iterable[str]) -> None:
-        for day in sorted(self._days_in(self._held).intersection(days)):
-            self._folder.move(f"{self._held}/day={day}", f"arrived/day={day}")
+        for day in sorted(self._held_days().intersection(days)):
+            self._folder.move(f"{self._held}/day={day}", f"arrived/{day}-{uuid4().hex}")
 
-    def _days_in(self, subfolder: str) -> set[str]:
-        return {name.removeprefix("day=") for name in self._folder.names(subfolder) if name.startswith("day=")}
+    def _arrived(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader = reader.schema(self._rows.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self._folder.uri}/arrived")
+
+    def _held_days(self) -> set[str]:
+        return {name.removeprefix("day=") for name in self._folder.names(self._held) if name.startswith("day=")}
 
 
 def replay(job: StreamJob, *sources: Replay, waves: int = DEFAULT_WAVES) -> None:
     """Let the days arrive in date order, in at most `waves` groups. The job is started anew for each group."""
-    days = sorted(set().union(*side_by_side(job.warehouse.spark, *(source.hold_new_days for source in sources))))
-    # Without new days the job still runs once, in case an earlier replay stopped before it had caught up.
+    days = sorted(set().union(*side_by_side(job.warehouse.spark, *(source.hold_new_rows for source in sources))))
+    # Without new rows the job still runs once, in case an earlier replay stopped before it had caught up.
     for wave in batched(days, ceil(len(days) / waves)) if days else [()]:
         for source in sources:
             source.let_arrive(wave)

@@ -3,35 +3,34 @@
 A day is reported as soon as it has transactions, by the latest blacklist and terminal snapshots up to that day,
 and reported anew whenever a file changes any of the three. Once all its files are in, in whatever order, its report
 is the one that the nightly job gives. Other days' transactions are never read.
+
+A workbook that can't be read is held in the drop folder. Until it is replaced or removed, the snapshot that it is
+part of doesn't count, and the one before stays in force. The source is extracted once for each new business day.
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.errors import UnreadableWorkbookError
 from nightledger.fraud.holders import Holders
 from nightledger.fraud.report import BLACKLIST_TABLE, Screening, write_report
 from nightledger.operators.frames import small_table
 from nightledger.plans.dimension_loads import reload_source_dimensions, without_audit_times
-from nightledger.plans.fact_loads import FACT_TABLE, LEDGER_TABLE, append_parsed
-from nightledger.plans.file_loads import stage_delivered_text, unloaded_files
+from nightledger.plans.fact_loads import FACT_TABLE, append_parsed
+from nightledger.plans.file_loads import stage_delivered_text
+from nightledger.plans.ledger import LEDGER_TABLE, archive_loaded_or_log, enter, unloaded_files
 from nightledger.plans.nightly import run_time_of
 from nightledger.schemas import SCHEMAS, TERMINALS
 from nightledger.session import side_by_side
-from nightledger.sources.delivery import Delivery, encoded_place
+from nightledger.sources.delivery import DeliveredFile, Delivery, encoded_place
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.file_names import KINDS, TRANSACTIONS
 from nightledger.sources.tables import Tables
-from nightledger.sources.workbooks import (
-    BLACKLIST_SHEET,
-    TERMINALS_SHEET,
-    Sheet,
-    read_sheets,
-    sheet_problems,
-    sheet_rows,
-)
+from nightledger.sources.workbooks import BLACKLIST_SHEET, TERMINALS_SHEET, Sheet, read_sheets, sheet_rows
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release, Snapshot, Warehouse
 from nightledger.streaming.job import StreamJob
@@ -40,21 +39,29 @@ log = logging.getLogger(__name__)
 
 # Every snapshot of these kinds is kept, by the day it was delivered for.
 _SNAPSHOT_TABLES = {BLACKLIST_SHEET.kind: "blacklist_rows", TERMINALS_SHEET.kind: "terminal_rows"}
+HELD_TABLE = "held_workbooks"
+_HELD_SCHEMA = "place string, kind string, file_date date, problem string"
+_EXTRACT_NOTE = "report.extracted_for"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class _Calendar:
     """Which kinds of files the ledger has for which days, and so which snapshots are in force on each."""
 
-    def __init__(self, warehouse: Snapshot):
+    def __init__(self, warehouse: Snapshot, held: Iterable[DeliveredFile]):
         self._warehouse = warehouse
         kind = F.regexp_extract("file_name", f"^({'|'.join(KINDS)})", 1)
-        self._loaded = warehouse.read(LEDGER_TABLE).select(kind, "file_date").dropna().distinct().collect()
+        entered = warehouse.read(LEDGER_TABLE).select(kind, "file_date").dropna().distinct().collect()
+        self._loaded = set(map(tuple, entered)) - {(file.kind, file.day) for file in held}
+
+    def days_affected_by(self, changed: set[tuple[str, date]]) -> list[date]:
+        """The days on which a delivery of a `changed` kind and day counts, or would if it weren't held."""
+
+        def counts(kind: str, delivered: date, day: date) -> bool:
+            return (self._latest(kind, day) or date.min) <= delivered <= day
 
-    def days_affected_by(self, delivery: Delivery) -> list[date]:
-        changed = {(file.kind, file.day) for file in delivery}
         days = sorted(day for kind, day in self._loaded if kind == TRANSACTIONS)
-        return [day for day in days if any((kind, self._latest(kind, day)) in changed for kind in KINDS)]
+        return [day for day in days if any(counts(*change, day) for change in changed)]
 
     def in_force(self, kind: str, days: list[date]) -> DataFrame:
         """The snapshot rows that hold on each of the days, with that day as their `file_date`."""
@@ -71,18 +78,41 @@ class _Calendar:
         return max((day for kind, day in self._loaded if kind == wanted and day <= until), default=None)
 
 
-def _store_sheets(release: Release, delivery: Delivery, sheet: Sheet, keep_blanks: bool) -> None:
-    if books := delivery.of_kind(sheet.kind):
-        sheets = materialize(read_sheets(books.workbooks(sheet.kind), sheet, keep_blanks), "sheets")
-        release.append(_SNAPSHOT_TABLES[sheet.kind], sheet_rows(sheets), "file_date")
-        release.append(f"unread_{sheet.name}_workbooks", sheet_problems(sheets))
+def _store_sheets(release: Release, delivery: Delivery, sheet: Sheet, keep_blanks: bool) -> dict[DeliveredFile, str]:
+    """Returns the problem of each workbook that can't be read."""
+    if not (books := delivery.of_kind(sheet.kind)):
+        return {}
+    sheets = materialize(read_sheets(books.workbooks(sheet.kind), sheet, keep_blanks), "sheets")
+    release.append(_SNAPSHOT_TABLES[sheet.kind], sheet_rows(sheets), "file_date")
+    files = {(file.name, file.day): file for file in books}
+    problems = sheets.where("problem is not null").select("file_name", "file_date", "problem").collect()
+    return {files[name, day]: problem for name, day, problem in problems}
+
+
+def _store_workbooks(release: Release, delivery: Delivery, keep_blanks: bool) -> dict[DeliveredFile, str]:
+    """Returns those that are held."""
+    blacklists, terminals = side_by_side(
+        release.spark,
+        lambda: _store_sheets(release, delivery, BLACKLIST_SHEET, keep_blanks),
+        lambda: _store_sheets(release, delivery, TERMINALS_SHEET, keep_blanks),
+    )
+    if held := blacklists | terminals:
+        log.error("%s", UnreadableWorkbookError({file.path: problem for file, problem in held.items()}))
+    if held or HELD_TABLE in release:
+        rows = [(file.place, file.kind, file.day, problem) for file, problem in held.items()]
+        release.replace(HELD_TABLE, small_table(release.spark, rows, _HELD_SCHEMA))
+    return held
+
+
+def _store_transactions(release: Release, delivery: Delivery) -> None:
+    if files := delivery.of_kind(TRANSACTIONS):
+        append_parsed(release, stage_delivered_text(release, files), files.digests(), layout="file_date")
 
 
-def _store_transactions_and_ledger(release: Release, delivery: Delivery) -> None:
-    if delivery.of_kind(TRANSACTIONS):
-        append_parsed(release, stage_delivered_text(release, delivery), delivery.listing(), layout="file_date")
-    else:
-        release.append(LEDGER_TABLE, delivery.listing())
+def _extract_once_a_day(release: Release, source: Tables, day: date) -> None:
+    if release.notes.get(_EXTRACT_NOTE, "") < day.isoformat():
+        reload_source_dimensions(release, source, run_time_of(day))
+        release.notes[_EXTRACT_NOTE] = day.isoformat()
 
 
 def _report_anew(release: Release, calendar: _Calendar, days: list[date]) -> None:
@@ -92,20 +122,22 @@ def _report_anew(release: Release, calendar: _Calendar, days: list[date]) -> Non
         write_report(release, screening.reports_on_snapshots(), [run_time_of(day).date() for day in days])
 
 
-def _take_in(release: Release, delivery: Delivery, source: Tables, keep_blanks: bool) -> None:
+def _take_in(
+    release: Release, delivery: Delivery, changed: set[tuple[str, date]], source: Tables, keep_blanks: bool
+) -> None:
     release.require_layout(FACT_TABLE, "file_date")
-    side_by_side(
+    held, *_ = side_by_side(
         release.spark,
-        lambda: _store_transactions_and_ledger(release, delivery),
-        lambda: _store_sheets(release, delivery, BLACKLIST_SHEET, keep_blanks),
-        lambda: _store_sheets(release, delivery, TERMINALS_SHEET, keep_blanks),
-        lambda: reload_source_dimensions(release, source, run_time_of(max(delivery.by_day()))),
+        lambda: _store_workbooks(release, delivery, keep_blanks),
+        lambda: _store_transactions(release, delivery),
+        lambda: _extract_once_a_day(release, source, max(day for _, day in changed)),
     )
-    calendar = _Calendar(release)
+    enter(release, delivery.of_kind(*_SNAPSHOT_TABLES).without(held).digests())
+    calendar = _Calendar(release, held)
     blacklist, terminals = (calendar.in_force(kind, [date.max]) for kind in _SNAPSHOT_TABLES)
     side_by_side(
         release.spark,
-        lambda: _report_anew(release, calendar, calendar.days_affected_by(delivery)),
+        lambda: _report_anew(release, calendar, calendar.days_affected_by(changed)),
         lambda: release.replace(BLACKLIST_TABLE, blacklist.select("passport_num", "entry_dt")),
         lambda: release.replace(TERMINALS.table, without_audit_times(terminals).select(*TERMINALS.columns)),
     )
@@ -118,14 +150,16 @@ def continuous_report(drop: DropFolder, source: Tables, warehouse: Warehouse, ke
     """
 
     def apply(release: Release, batch: DataFrame) -> None:
-        new_files = unloaded_files(release, drop.landed(batch, KINDS))
+        held = release.read_as(HELD_TABLE, _HELD_SCHEMA).collect()
+        new_files = unloaded_files(release, drop.landed(batch, KINDS, (book.place for book in held)))
         for file in new_files.where(lambda file: file.day is None):
             log.warning("%s belongs to no business day and stays in the drop folder", file.path)
-        if delivery := new_files.where(lambda file: file.day is not None):
-            _take_in(release, delivery, source, keep_blanks)
+        delivery = new_files.where(lambda file: file.day is not None)
+        if changed := {(file.kind, file.day) for file in delivery} | {(book.kind, book.file_date) for book in held}:
+            _take_in(release, delivery, changed, source, keep_blanks)
 
     def archive(batch: DataFrame) -> None:
-        drop.archive(drop.landed(batch, KINDS).where(lambda file: file.day is not None))
+        archive_loaded_or_log(drop, warehouse.snapshot(), drop.waiting())
 
     # Only the names are streamed. The loaders then read each kind in its own way, large text files in splits.
     files = drop.watch("binaryFile", _FILE_SCHEMA, KINDS).select(encoded_place())

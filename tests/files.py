@@ -63,5 +63,10 @@ def deliver(folder, day, lines=None, passports=None, cities=None, office=1):
         (folder / f"terminals_{stamp}.xlsx").write_bytes(workbook({"terminals": rows}))
 
 
+def cut_off(path):
+    """Leave only the first half of a file, as a broken transfer would."""
+    path.write_bytes(path.read_bytes()[: path.stat().st_size // 2])
+
+
 def names_in(folder):
     return sorted(path.name for path in folder.glob("*") if path.is_file())

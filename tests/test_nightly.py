@@ -4,11 +4,21 @@ from datetime import date
 
 import pytest
 
-from nightledger.errors import MalformedLinesError, MissingInputError, UnreadableWorkbookError
-from nightledger.plans.file_loads import load_waiting_days
-from nightledger.plans.nightly import load_whole_days, run_night, run_nights
+from nightledger.errors import (
+    ChangedFileError,
+    MalformedLinesError,
+    MissingInputError,
+    OverlongValueError,
+    SkippedFileError,
+    UnreadableWorkbookError,
+)
+from nightledger.plans.file_loads import load_waiting_days, replace_transactions
+from nightledger.plans.history import run_on_files
+from nightledger.plans.nightly import load_whole_days, run_night, run_nights, run_time_of
+from nightledger.plans.workbook_snapshots import publish_snapshots
 from nightledger.quality.archive import fingerprints, reconcile_files
-from tests.files import deliver, line, names_in
+from nightledger.sources import drop_folder
+from tests.files import cut_off, deliver, line, names_in, sheet_xml, workbook
 from tests.support import texts
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -35,7 +45,8 @@ def test_a_night_reloads_reports_and_archives(drop, drop_dir, warehouse, source)
     assert texts(warehouse.read("dim_cards").where("card_num = 'ann'"), "create_dt") == [("2024-03-02 00:00:00",)]
     assert warehouse.snapshot().number == 1
     assert names_in(drop_dir) == ["notes.txt", "transactions_02032024_1.txt"]
-    assert [name.rpartition(".")[2] for name in names_in(drop_dir / "archive")] == ["backup"] * 4
+    assert [name.rpartition(".")[2] for name in names_in(drop_dir / "archive/2024-03-01")] == ["backup"] * 4
+    assert ("dim_terminals", f"{FIRST} 00:00:00") in texts(warehouse.read("load_marks"), "table_name", "max_update_dt")
 
 
 def test_a_rerun_replaces_only_its_own_day(drop, drop_dir, warehouse, source):
@@ -50,7 +61,7 @@ def test_a_rerun_replaces_only_its_own_day(drop, drop_dir, warehouse, source):
     assert findings(warehouse) == [("2024-03-03", "1", "bob")]
     assert texts(warehouse.read("quarantined_lines"), "line") == [("bad",), ("worse",)]
     assert texts(warehouse.read("fact_transactions"), "file_name") == [("transactions_01032024_1.txt",)]
-    assert "passport_blacklist_01032024_1.xlsx.backup.1" in names_in(drop_dir / "archive")
+    assert "passport_blacklist_01032024_1.xlsx.backup.1" in names_in(drop_dir / "archive/2024-03-01")
 
 
 def test_a_file_without_a_day_stays_with_the_night_that_took_it(drop, drop_dir):
@@ -78,6 +89,7 @@ def test_a_refused_night_names_its_flaw_and_changes_nothing(drop, drop_dir, ware
 
 def test_readers_see_the_last_flawless_day(drop, drop_dir, warehouse):
     deliver(drop_dir, 1, None, ["ann"], CITIES)
+    (drop_dir / "Transactions_01032024.txt").write_text(f"a stray file\n{line()}")
     deliver(drop_dir, 2, [line()] * 3, ["ann"], CITIES)
     deliver(drop_dir, 3, [line(), "bad"], ["ann", "bob"], CITIES)
     deliver(drop_dir, 4, ["bad", "worse"], ["ann"])
@@ -87,7 +99,7 @@ def test_readers_see_the_last_flawless_day(drop, drop_dir, warehouse):
         ("2024-03-03", "refused", "1", "2024-03-02", "3", "1", "2"),
         ("2024-03-04", "missing_input", "2", "2024-03-02", "3", "1", "2"),
     ]
-    assert ["02032024" in name for name in names_in(drop_dir / "archive")] == [True] * 3
+    assert ["02032024" in name for name in map(str, (drop_dir / "archive").rglob("*.backup"))] == [True] * 3
 
 
 @pytest.mark.parametrize(("fatal_stage", "rows_visible"), [("written", 2), ("published", 3)])
@@ -117,9 +129,100 @@ def test_archiving_finishes_a_half_done_move_and_keeps_every_byte(drop, drop_dir
     (drop_dir / "terminals_empty.xlsx").touch()
     (drop_dir / "~$terminals.xlsx").write_bytes(b"lock")
     before, delivery = texts(fingerprints(drop), "file_name", "size_bytes", "sha256"), drop.waiting()
-    (drop_dir / "archive").mkdir()
-    (drop_dir / delivery.files[0].name).rename(drop_dir / f"archive/{delivery.files[0].name}.backup")
+    (drop_dir / f"archive/{FIRST}").mkdir(parents=True)
+    (drop_dir / delivery.files[0].name).rename(drop_dir / f"archive/{FIRST}/{delivery.files[0].name}.backup")
     for _ in range(2):
         drop.archive(delivery)
     assert texts(fingerprints(drop), "file_name", "size_bytes", "sha256") == before
     assert names_in(drop_dir) == ["~$terminals.xlsx"]
+
+
+@pytest.mark.parametrize("kind", ["passport_blacklist", "terminals"])
+def test_a_cut_off_workbook_publishes_and_archives_nothing(drop, drop_dir, warehouse, source, kind):
+    deliver(drop_dir, 1, [line()], ["ann"], CITIES)
+    cut_off(drop_dir / f"{kind}_01032024_1.xlsx")
+    with pytest.raises(UnreadableWorkbookError, match=f"{kind}_01032024_1.xlsx"):
+        run_night(drop, warehouse, FIRST, source)
+    with pytest.raises(UnreadableWorkbookError, match=f"{kind}_01032024_1.xlsx"):
+        run_on_files(drop, warehouse, source, run_time_of(FIRST))
+    assert warehouse.snapshot().tables() == [] and len(names_in(drop_dir)) == 3
+
+
+def test_a_strict_night_refuses_a_value_that_is_too_long(drop, drop_dir, warehouse, source):
+    deliver(drop_dir, 1, [line()], ["ann" + " " * 300], {"A": "x" * 201})
+    with pytest.raises(OverlongValueError, match="dim_terminals.*terminal_city"):
+        run_night(drop, warehouse, FIRST, source, strict=True)
+    assert warehouse.snapshot().tables() == []
+
+
+def test_a_file_sent_again_is_archived_only_if_it_is_unchanged(drop, drop_dir, warehouse):
+    for office in (1, 2):
+        deliver(drop_dir, 1, [line(f"a{office}")], office=office)
+    load_waiting_days(drop, warehouse)
+    for office, trans_id in {1: "a1", 2: "b2", 3: "a3"}.items():
+        deliver(drop_dir, 1, [line(trans_id)], office=office)
+    with pytest.raises(ChangedFileError, match="^transactions_01032024_2.txt changed"):
+        load_waiting_days(drop, warehouse)
+    assert names_in(drop_dir) == ["transactions_01032024_2.txt"]
+    assert texts(warehouse.read("fact_transactions"), "trans_id") == [("a1",), ("a2",), ("a3",)]
+
+
+def test_the_job_with_history_moves_the_marks_and_keeps_a_changed_workbook(drop, drop_dir, warehouse, source):
+    deliver(drop_dir, 1, [line()], ["ann"], CITIES)
+    run_on_files(drop, warehouse, source, run_time_of(FIRST))
+    assert findings(warehouse) == [("2024-03-02", "1", "ann")] and warehouse.read("load_marks").count() == 4
+    deliver(drop_dir, 1, passports=["ann", "bob"])
+    with pytest.raises(ChangedFileError, match="passport_blacklist_01032024_1.xlsx"):
+        run_on_files(drop, warehouse, source, run_time_of(FIRST))
+    assert names_in(drop_dir) == ["passport_blacklist_01032024_1.xlsx"]
+
+
+def test_a_name_with_a_colon_loads_and_an_unfinished_upload_holds_its_day_back(drop, drop_dir, warehouse):
+    deliver(drop_dir, 1, [line()], office="12:30")
+    deliver(drop_dir, 2, [line()])
+    (drop_dir / "transactions_02032024.txt._COPYING_").write_text(f"header\n{line()}")
+    with pytest.raises(SkippedFileError, match="transactions_02032024.txt._COPYING_$"):
+        load_waiting_days(drop, warehouse)
+    assert texts(warehouse.read("fact_transactions"), "file_name") == [("transactions_01032024_12:30.txt",)]
+    assert names_in(drop_dir) == ["transactions_02032024.txt._COPYING_", "transactions_02032024_1.txt"]
+
+
+def test_a_rerun_quarantines_the_lines_of_an_undated_file_once(drop, drop_dir, warehouse):
+    drop_dir.mkdir()
+    (drop_dir / "transactions.txt").write_text("header\nbad")
+    for _ in range(2):
+        with warehouse.release() as release:
+            replace_transactions(release, drop.waiting())
+    assert texts(warehouse.read("quarantined_lines"), "line") == [("bad",)]
+
+
+def test_a_night_lists_only_its_own_day_of_the_archive(drop, drop_dir, monkeypatch):
+    for day in (1, 2):
+        deliver(drop_dir, day, [line()])
+    drop.archive(drop.waiting())
+    listed, list_folder = [], drop_folder.list_folder
+    monkeypatch.setattr(drop_folder, "list_folder", lambda uri: listed.extend(list_folder(uri)[0]) or list_folder(uri))
+    assert len(drop.deliveries_of([SECOND])[SECOND]) == 1 and listed == ["transactions_02032024_1.txt.backup"]
+
+
+def test_snapshots_are_published_only_from_sound_workbooks(drop, drop_dir, warehouse, caplog):
+    deliver(drop_dir, 1, [line()], passports=["ann"])
+    deliver(drop_dir, 2, [line()], ["ann", "ann", "bob" + " " * 300], CITIES)
+    deliver(drop_dir, 2, passports=[], office=2)
+    deliver(drop_dir, 3, passports=["ann"], cities={"A": "x" * 201, "B": "Bexley"})
+    cut_off(drop_dir / "passport_blacklist_03032024_1.xlsx")
+    (drop_dir / "terminals_03032024_2.xlsx").write_bytes(workbook({"Terminals": sheet_xml()}))
+    visible = ("2024-03-02", "3", "2")
+    assert texts(publish_snapshots(drop, warehouse).drop("file_date")) == [
+        ("passport_blacklist_01032024_1.xlsx", "ok", "1", "missing_input", None, "0", "0"),
+        ("passport_blacklist_02032024_1.xlsx", "ok", "3", "published", *visible),
+        ("passport_blacklist_02032024_2.xlsx", "ok", "0", "published", *visible),
+        ("passport_blacklist_03032024_1.xlsx", "unreadable", "0", "refused", *visible),
+        ("terminals_02032024_1.xlsx", "ok", "2", "published", *visible),
+        ("terminals_03032024_1.xlsx", "overlong", "2", "refused", *visible),
+        ("terminals_03032024_2.xlsx", "no_sheet", "0", "refused", *visible),
+    ]
+    assert all(f"({verdict})" in caplog.text for verdict in ("unreadable", "overlong", "no_sheet"))
+    assert [name for name in names_in(drop_dir) if "02032024" in name] == ["transactions_02032024_1.txt"]
+    assert len(names_in(drop_dir)) == 6
+    assert ("dim_terminals", f"{SECOND} 00:00:00") in texts(warehouse.read("load_marks"), "table_name", "max_update_dt")

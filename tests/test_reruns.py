@@ -3,6 +3,7 @@
 import pytest
 
 from nightledger.analytics.queries import approx_active_cards
+from nightledger.errors import ChangedFileError
 from nightledger.fraud import queries as fraud
 from nightledger.plans import queries
 from nightledger.plans.opening import DEFAULT_RUN_TIME
@@ -119,3 +120,17 @@ def test_a_day_joins_the_card_sketches_without_the_earlier_transactions(run):
     second_day = [operation(card, "2024-03-02 10:00:00") for card in ("bob", "")]
     overall = run(approx_active_cards, {"fact_transactions": second_day}).where("level = 'all'")
     assert texts(overall, "transactions", "approx_cards") == [("4", "3")]
+
+
+@pytest.mark.parametrize("append", [queries.append_transactions_by_day, queries.daily_run_with_history])
+def test_a_merged_fact_refuses_appends_before_anything_of_them_is_published(run, warehouse, append):
+    run(queries.merge_transactions, numbered_lines(1, line("a")))
+    with pytest.raises(ValueError, match="fact_transactions"):
+        run(append, numbered_lines(2, line("b")))
+    assert texts(warehouse.read("fact_transactions"), "trans_id", "copies") == [("a", "1")]
+
+
+def test_a_loaded_file_that_has_gained_lines_is_not_passed_over(run):
+    run(queries.append_transactions_by_day, numbered_lines(1, line("a")))
+    with pytest.raises(ChangedFileError, match="transactions_01032024.txt"):
+        run(queries.append_transactions_by_day, numbered_lines(1, line("a"), line("b")))

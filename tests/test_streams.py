@@ -12,10 +12,10 @@ from nightledger.plans.file_loads import load_waiting_days
 from nightledger.schemas import SCHEMAS
 from nightledger.sources.tables import ParquetTables
 from nightledger.streaming import cards, documents, intake, terminals
-from nightledger.streaming.queries import stream_deduplicate_transactions
+from nightledger.streaming.queries import stream_deduplicate_transactions, stream_terminal_upsert
 from nightledger.streaming.report import continuous_report
-from tests.files import deliver, line, names_in
-from tests.support import arrow_table, combined, frame, holder, operation, texts, write_tables
+from tests.files import cut_off, deliver, line, names_in
+from tests.support import arrow_table, combined, frame, holder, operation, plan_of, texts, write_tables
 
 
 class Feed:
@@ -151,15 +151,31 @@ def test_a_later_replay_adds_only_the_new_days(spark, tmp_path, warehouse):
         assert stream_deduplicate_transactions(spark, data_dir, warehouse.uri).count() == days
 
 
-def test_intake_archives_only_what_is_stored_and_survives_a_stop_after_that(drop, drop_dir, warehouse):
+def test_a_resumed_replay_with_a_late_file_for_an_old_day_equals_a_fresh_one(spark, tmp_path, warehouse):
+    rows = [{"terminal_id": id, "file_name": f"terminals {id}", "file_date": "2024-03-01"} for id in ("T1", "T2")]
+    stream_terminal_upsert(spark, write_tables(tmp_path / "early", terminal_rows=rows[:1]), warehouse.uri)
+    complete = write_tables(tmp_path / "late", terminal_rows=rows)
+    resumed = texts(stream_terminal_upsert(spark, complete, warehouse.uri))
+    assert len(resumed) == 2 and resumed == texts(stream_terminal_upsert(spark, complete))
+
+
+def test_a_new_listing_reads_only_its_own_bucket_of_the_successes(spark, tmp_path, feed, warehouse, holders):
+    job = documents.blacklist_matches(feed.stream, Feed(spark, tmp_path, "blacklist_rows").stream, holders, warehouse)
+    feed.send(job, *(on(1, "10:00", card=card) for card in ("ann", *"abcdefgh")))
+    found = documents.stored_successes(warehouse.snapshot(), frame(spark, "dim_cards", [{"card_num": "ann"}]))
+    assert len(found.inputFiles()) == 1 < len(warehouse.read(documents.SUCCESSES_TABLE).inputFiles())
+    assert "EqualTo(card_num,ann)" in plan_of(found) and texts(found, "card_num") == [("ann",)]
+
+
+def test_intake_archives_only_what_is_stored_and_survives_a_stop_after_that(drop, drop_dir, warehouse, caplog):
     job = intake.transaction_intake(drop, warehouse)
     deliver(drop_dir, 1, [line("a"), "bad"], ["ann"])
     with pytest.raises(StreamingQueryException):
         replace(job, apply=crash).catch_up()
-    assert names_in(drop_dir / "archive") == []
+    assert not (drop_dir / "archive").exists()
     with pytest.raises(StreamingQueryException):
         replace(job, afterwards=lambda batch: crash(job.afterwards(batch))).catch_up()
-    assert names_in(drop_dir / "archive") == ["transactions_01032024_1.txt.backup"]
+    assert names_in(drop_dir / "archive/2024-03-01") == ["transactions_01032024_1.txt.backup"]
 
     deliver(drop_dir, 1, [line("sent again")])
     deliver(drop_dir / "2024-03-02", 2, [line("b")])
@@ -168,7 +184,8 @@ def test_intake_archives_only_what_is_stored_and_survives_a_stop_after_that(drop
     fact = texts(warehouse.read("fact_transactions"), "trans_id", "file_date")
     assert fact == [("a", "2024-03-01"), ("b", "2024-03-02")]
     assert texts(warehouse.read("quarantined_lines"), "line_no") == [("3",)]
-    assert names_in(drop_dir) == ["passport_blacklist_01032024_1.xlsx"]
+    assert names_in(drop_dir) == ["passport_blacklist_01032024_1.xlsx", "transactions_01032024_1.txt"]
+    assert "transactions_01032024_1.txt changed" in caplog.text
 
 
 @pytest.mark.parametrize("load", [load_waiting_days, lambda *job: intake.transaction_intake(*job).catch_up()])
@@ -203,3 +220,27 @@ def test_the_report_follows_files_in_whatever_order_they_land(drop, drop_dir, wa
     assert findings() == [("2024-03-03", "3", "bob")]
     assert texts(warehouse.read("dim_terminals"), "terminal_id") == [("A",)]
     assert names_in(drop_dir) == ["transactions_undated.txt"]
+
+
+def test_the_report_keeps_its_findings_while_workbooks_are_unreadable(drop, drop_dir, warehouse, source):
+    def findings():
+        continuous_report(drop, source, warehouse).catch_up()
+        return texts(warehouse.read("rep_fraud"), "event_type", "passport")
+
+    deliver(drop_dir, 1, passports=["ann"], cities={"A": "Alton", "B": "Bexley"})
+    deliver(drop_dir, 2, [line(card="ann"), line(card="bob"), line(card="bob", terminal="B")])
+    assert findings() == [("1", "ann"), ("3", "bob")]
+    extract = warehouse.snapshot().layout("stg_clients")
+
+    deliver(drop_dir, 2, passports=["ann"], cities={"B": "Bexley"})
+    broken = names_in(drop_dir)
+    for name in broken:
+        cut_off(drop_dir / name)
+    deliver(drop_dir, 2, cities={"A": "Alton"}, office=2)
+    assert findings() == [("1", "ann"), ("3", "bob")]
+    assert names_in(drop_dir) == broken and warehouse.read("dim_terminals").count() == 2
+
+    deliver(drop_dir, 2, passports=["bob"], cities={"B": "Bexley"})
+    deliver(drop_dir, 2, [], office=2)
+    assert findings() == [("1", "bob"), ("3", "bob")]
+    assert names_in(drop_dir) == [] and warehouse.snapshot().layout("stg_clients") == extract
