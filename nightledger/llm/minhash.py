@@ -4,12 +4,14 @@ An odd sketch (Mitzenmacher, Pagh and Pham, 2014) folds a document's MinHash sam
 samples cancel in the XOR of two sketches, so its population count measures how many differ, and does so most
 precisely where the documents are most alike.
 
-No bucket is capped and none is expanded into all its pairs. Documents with equal sets become one. Each bucket's members
-are first tried against its most central one, which unites nearly all copies. Then whatever pairs of a bucket are
-still in different components have their sketches compared in tiles.
+No bucket is capped and none is expanded into its pairs. Documents with equal sets become one. Each bucket's members
+are first tried against its most central one, which unites most copies. Links between the resulting components are
+then sought in tiles, of which only a spanning forest ever leaves a task: sketches gather the components of a bucket
+that may be linked into clusters, and full sets decide within each cluster.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.tables import without_documents, written
-from nightledger.llm.tiles import BLOCK_ROWS, compare_in_tiles, matrix
-from nightledger.llm.words import ALL_BUT_BLANKS, Words, as_lists, distinct_in_groups, per_text, scramble
+from nightledger.llm.tiles import BLOCK_ROWS, Comparison, compare_in_tiles, matrix
+from nightledger.llm.words import (
+    ALL_BUT_BLANKS,
+    Words,
+    as_lists,
+    bounds_of,
+    distinct_in_groups,
+    per_text,
+    scramble,
+    slices,
+)
+from nightledger.operators.graph_pieces import least_connected
 from nightledger.operators.graphs import connected_components
 from nightledger.operators.skew import HotKeys, lookup
 
 _SIGNATURE = "struct<n_shingles bigint, fingerprint array<bigint>, buckets array<bigint>, sketch array<bigint>>"
+# In a block of texts, a document takes the room of one more for each time that it has this many bytes.
+_BYTES_PER_ROW = 8192
+
+
+def _forest(left: pa.RecordBatch, right: pa.RecordBatch, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of components, as few as connect the same ones as the `linked` pairs of two blocks do."""
+    names, numbers = np.unique(np.concatenate([left["component"], right["component"]]), return_inverse=True)
+    rows, columns = np.nonzero(linked)
+    leaders = names[least_connected(numbers[rows], numbers[len(left) + columns], len(names))]
+    return names[names != leaders], leaders[names != leaders]
 
 
 @dataclass(frozen=True)
@@ -53,11 +75,22 @@ class MinHash:
         spread = math.sqrt(sampling_variance + folding_variance)
         return math.ceil(bits / 2 * (1 - uncancelled) + self.sketch_margin * spread)
 
-    def signatures(self, texts: list[str]) -> pa.StructArray:
-        """Per text: the size and a 128-bit fingerprint of its set, its bucket in each band, and its odd sketch."""
+    def _shingles(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, ALL_BUT_BLANKS)
         shingles, firsts = words.shingles(self.shingle_words, whole_if_short=True)
-        shingles, bounds = distinct_in_groups(shingles, np.searchsorted(firsts, words.bounds))
+        return distinct_in_groups(shingles, np.searchsorted(firsts, words.bounds))
+
+    def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's full set, as the sorted 64-bit hashes of its shingles."""
+        for shingles, bounds in map(self._shingles, slices(texts)):
+            yield from np.split(shingles, bounds[1:])[:-1]
+
+    def _reaches_threshold(self, shared, first_size, second_size):
+        return 100 * shared >= self.similarity_percent * (first_size + second_size - shared)
+
+    def signatures(self, texts: list[str]) -> pa.StructArray:
+        """Per text: the size and a 128-bit fingerprint of its set, its bucket in each band, and its odd sketch."""
+        shingles, bounds = self._shingles(texts)
         sizes = np.diff(bounds)
         fingerprints = np.zeros((len(texts), 2), np.uint64)
         samples = np.zeros((len(texts), self.bands * self.band_rows), np.uint64)
@@ -81,29 +114,41 @@ class MinHash:
         parities = np.bincount(flipped.ravel(), minlength=bits * len(samples)) & 1
         return np.packbits(parities.astype(bool)).view(np.uint64).reshape(len(samples), self.sketch_words)
 
-    def screen(self, left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of two blocks that are in different components, but close enough in sketch and in size."""
+    def _may_be_linked(self, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+        """Which pairs of two blocks are in different components, but close enough in sketch and in size."""
         differing = np.zeros((len(left), len(right)), np.uint16)
         for ours, theirs in zip(*(matrix(side["sketch"]).view(np.uint64).T for side in (left, right)), strict=True):
             differing += np.bitwise_count(ours[:, None] ^ theirs)
+        ours, theirs = left["n_shingles"].to_numpy()[:, None], right["n_shingles"].to_numpy()
         close = differing <= self.most_differing_bits
-        rows, columns = np.nonzero(np.triu(close, 1) if left is right else close)
-        ids, components, sizes = (
-            np.sort([left[name].to_numpy()[rows], right[name].to_numpy()[columns]], axis=0)
-            for name in ("id", "component", "n_shingles")
-        )
-        return tuple(ids[:, (components[0] != components[1]) & (100 * sizes[0] >= self.similarity_percent * sizes[1])])
-
-    def _shingle_set(self, text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = (text.as_py() or b"").lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))), strict=False))
-
-    def confirm(self, first_texts: pa.Array, second_texts: pa.Array) -> pa.Array:
-        """Whether each pair reaches the threshold, going by the words themselves rather than their hashes."""
-        sets = (map(self._shingle_set, texts.cast(pa.large_binary())) for texts in (first_texts, second_texts))
-        counts = ((len(first & second), len(first) + len(second)) for first, second in zip(*sets, strict=True))
-        alike = [0 < 100 * shared >= self.similarity_percent * (both - shared) for shared, both in counts]
-        return pa.array(alike, pa.bool_())
+        close &= self._reaches_threshold(np.minimum(ours, theirs), ours, theirs)
+        close &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()
+        return np.triu(close, 1) if left is right else close
+
+    def screen_tile(self, left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Connect the components that the sketches of two blocks may link."""
+        return _forest(left, right, self._may_be_linked(left, right))
+
+    def confirm_tile(self, left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Connect the components that the full sets of two blocks do link."""
+        linked = self._may_be_linked(left, right)
+        if linked.any():
+            rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            sets = list(self._sets(right["text"].take(columns)))
+            sizes = np.array([len(theirs) for theirs in sets])
+            known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+            for row, ours in zip(rows, self._sets(left["text"].take(rows)), strict=True):
+                places, is_ours = np.searchsorted(known, ours) % len(known), np.zeros(len(known), np.int8)
+                is_ours[places[known[places] == ours]] = 1
+                shared = np.add.reduceat(is_ours[numbers], bounds_of(sizes)[:-1], dtype=np.int64)
+                linked[row, columns] &= self._reaches_threshold(shared, len(ours), sizes)
+        return _forest(left, right, linked)
+
+    def confirm_pairs(self, first_texts: pa.Array, second_texts: pa.Array) -> pa.Array:
+        """Whether the full sets of each pair are linked."""
+        pairs = zip(self._sets(first_texts), self._sets(second_texts), strict=True)
+        sizes = ((len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in pairs)
+        return pa.array([self._reaches_threshold(*of_pair) for of_pair in sizes], pa.bool_())
 
 
 def _suspects(originals: DataFrame, docs: DataFrame) -> DataFrame:
@@ -114,7 +159,7 @@ def _suspects(originals: DataFrame, docs: DataFrame) -> DataFrame:
         F.expr("collect_set(bucket) as buckets"), F.expr("sum(count) as centrality")
     )
     shared = written(shared.join(originals.select("id", "n_shingles", "sketch"), "id"), "shared-buckets")
-    with_texts = shared.join(docs.selectExpr("bigint(doc_id) as id", "text"), "id")
+    with_texts = shared.join(docs.selectExpr("bigint(doc_id) as id", "text").where(F.col("text").rlike(r"\S")), "id")
     return written(with_texts.dropDuplicates(["id", "sketch", "text"]), "suspects")
 
 
@@ -129,29 +174,41 @@ def _pairs_with_centres(suspects: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _pairs_across_components(suspects: DataFrame, components: DataFrame, method: MinHash) -> DataFrame:
-    members = suspects.join(components.withColumnRenamed("vertex", "id"), "id", "left").selectExpr(
-        "id", "coalesce(component, id) as component", "n_shingles", "sketch", "explode(buckets) as group"
-    )
-    divided = members.groupBy("group", "component").count().groupBy("group").agg(
-        F.expr("max_by(component, count) as largest"),
-        F.expr("max(count) as settled_rows"),
-        F.expr("sum(count) - max(count) as unsettled_rows"),
-    )
-    members = lookup(members, written(divided.where("unsettled_rows > 0"), "divided-buckets"), "group")
-    members = members.withColumn("settled", F.expr("component = largest")).drop("largest")
-    return compare_in_tiles(members, method.screen, ("a", "b"), method.block_rows)
-
-
 def _confirmed(candidates: DataFrame, suspects: DataFrame, method: MinHash) -> DataFrame:
     pairs = candidates = written(candidates.distinct(), "candidates")
     for end in "ab":
         texts = suspects.selectExpr(f"id as {end}", f"text as {end}_text")
         pairs = lookup(pairs, texts, end, hot=HotKeys(candidates, end))
-    alike = F.arrow_udf(method.confirm, "boolean")("a_text", "b_text")
+    alike = F.arrow_udf(method.confirm_pairs, "boolean")("a_text", "b_text")
     return written(pairs.select("a", "b", alike.alias("alike")), "links").where("alike").drop("alike")
 
 
+def _across_components(members: DataFrame, compare: Comparison, block_rows: int) -> DataFrame:
+    """Compare the members of each `group` that has several components. Each member takes the room of some `rows`."""
+    sizes = members.groupBy("group", "component").agg(F.expr("sum(rows) as rows"))
+    divided = sizes.groupBy("group").agg(
+        F.expr("max_by(component, rows) as largest"),
+        F.expr("max(rows) as settled_rows"),
+        F.expr("sum(rows) - max(rows) as unsettled_rows"),
+    )
+    members = lookup(members, written(divided.where("unsettled_rows > 0"), "divided-groups"), "group")
+    members = members.withColumn("settled", F.expr("component = largest")).drop("largest", "rows")
+    return compare_in_tiles(members, compare, ("a", "b"), block_rows).distinct()
+
+
+def _links_between(components: DataFrame, suspects: DataFrame, method: MinHash) -> DataFrame:
+    members = suspects.join(components.withColumnRenamed("vertex", "id"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    screened = ("id", "component", "n_shingles", "sketch")
+    in_buckets = members.selectExpr(*screened, "1 as rows", "explode(buckets) as group")
+    clusters = connected_components(_across_components(in_buckets, method.screen_tile, method.block_rows))
+
+    rows = f"least(1 + octet_length(text) div {_BYTES_PER_ROW}, {method.block_rows}) as rows"
+    clusters, hot = clusters.toDF("component", "group"), HotKeys(components, "component")
+    in_clusters = lookup(members.selectExpr(*screened, rows, "text"), clusters, "component", hot=hot)
+    return _across_components(written(in_clusters, "clustered"), method.confirm_tile, method.block_rows)
+
+
 def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """For each row of `docs` (integer `doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `kept`.
 
@@ -173,7 +230,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     suspects = _suspects(originals, docs)
 
     components = connected_components(_confirmed(_pairs_with_centres(suspects, method), suspects, method))
-    further = _confirmed(_pairs_across_components(suspects, components, method), suspects, method)
+    further = _links_between(components, suspects, method)
     components = connected_components(components.toDF("a", "b").unionByName(further))
 
     classes = originals.join(components.withColumnRenamed("vertex", "id"), "id", "left")

@@ -113,7 +113,8 @@ class Words:
         return RollingHash(self.hashes).of(firsts, np.repeat(widths, runs)), firsts
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
+def slices(texts: pa.Array) -> Iterator[list[str]]:
+    """Whole texts, about `SLICE_BYTES` of them at a time. Null is the empty text."""
     waiting, size = [], 0
     for stored in texts.cast(pa.large_binary()):
         if size >= SLICE_BYTES:
@@ -125,10 +126,10 @@ def _slices(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def per_text(compute: Callable[[list[str]], pa.Array], result_type: str, column: str = "text") -> Column:
-    """A column computed from slices of whole texts, in which null is the empty text."""
+    """A column computed from the `slices` of a text column."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(some) for some in _slices(texts)])
+        return pa.concat_arrays([compute(some) for some in slices(texts)])
 
     # The result is deterministic. Saying otherwise keeps a filter on it from computing it a second time.
     return F.arrow_udf(on_batch, result_type).asNondeterministic()(column)

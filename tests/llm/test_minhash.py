@@ -56,15 +56,15 @@ def test_small_tiles_and_the_paths_for_large_data_change_nothing(spark, as_if_la
     assert_same_rows(found.collect(), all_pairs_groups(texts))
 
 
-def test_a_large_group_is_confirmed_in_a_linear_number_of_pairs(spark, monkeypatch):
-    confirmed, confirm = [], minhash._confirmed
-    monkeypatch.setattr(minhash, "_confirmed", lambda pairs, *rest: confirmed.append(pairs) or confirm(pairs, *rest))
-    # Each near copy is linked with the original, but hardly any two with each other.
+def test_a_large_group_gives_a_linear_number_of_pairs(spark, monkeypatch):
+    pairs, confirm, compare = [], minhash._confirmed, minhash.compare_in_tiles
+    monkeypatch.setattr(minhash, "_confirmed", lambda *given: pairs.append(given[0].distinct()) or confirm(*given))
+    monkeypatch.setattr(minhash, "compare_in_tiles", lambda *given: pairs.append(compare(*given)) or pairs[-1])
+    # Copies with two edits are linked with the original. Those with four are near all others, but linked with few.
     original = prose(8, 100)
-    texts = [edited(original, seed, 2) for seed in range(1000)] + [original] * 1000
-    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
-    assert groups.groupBy("component_id").count().collect() == [(0, 2000)]
-    assert sum(pairs.distinct().count() for pairs in confirmed) < 3000
+    texts = dict(enumerate([edited(original, seed, 2 + 2 * (seed % 2)) for seed in range(600)] + [original] * 200))
+    assert_same_rows(near_duplicate_groups(documents(spark, texts)).collect(), all_pairs_groups(texts))
+    assert sum(found.count() for found in pairs) < MinHash.bands * len(set(texts.values()))
 
 
 def test_sketches_estimate_high_similarities_and_pass_pairs_at_the_threshold():
