@@ -198,10 +198,10 @@ def _refreshed(d: Dimension, staged: str, time: str) -> str:
     )
     select '{d.table}' as dimension, key_value, refused_rows,
         if(key_value is null or stored = 0, fitting, 0) as added_rows,
-        if(key_value is not null and refused_rows + fitting = 0 and exists (from checked), stored, 0) as deleted_rows,
+        if(key_value is not null and refused_rows + fitting = 0 and all_staged > 0, stored, 0) as deleted_rows,
         stored + added_rows - deleted_rows as final_rows,
         (select coalesce(max(created), '1900-01-01') from checked where not refused) as max_update_dt
-    from counted)"""
+    from counted, (select count(*) as all_staged from checked))"""
 
 
 _LATEST_TERMINALS = "(from terminal_rows where file_date = (select max(file_date) from terminal_rows))"
