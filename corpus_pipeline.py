@@ -2,45 +2,66 @@
 
 Every stage takes the documents that the one before it kept. Each result is written to the shared folder and read
 again, so a lost executor costs only tasks of the stage at hand.
+
+In every stage, texts of any length are taken whole, further columns pass through whatever their names, and no rows
+give no rows. What becomes of nulls and of repeated rows is told with each stage.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.llm.decontamination import decontaminate
 from nightledger.llm.minhash import drop_near_duplicates
 from nightledger.llm.mixing import mix_to_targets
 from nightledger.llm.queries import MIX_KEEP_SHARE, MIX_TARGETS, toxicity_model
-from nightledger.llm.sharding import write_shards
-from nightledger.llm.tables import packed, read_table, unpacked, written
+from nightledger.llm.sharding import gather_shards
+from nightledger.llm.tables import packed, read_table, unpacked, written_step
 from nightledger.llm.topics import with_topic
 from nightledger.llm.toxicity import drop_toxic
-from nightledger.storage.scratch import scratch_path
+from nightledger.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, learned from the labelled documents of `sf_dir`, doesn't reject."""
+    """The documents that a classifier, learned from the labelled documents of `sf_dir`, doesn't reject.
+
+    A null text is judged as the empty one, and repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies."""
+    """The document with the least id of each group of near copies.
+
+    Null and blank texts and rows without an id all stay. Rows that repeat an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no item of the benchmark in `sf_dir`."""
+    """The documents that hold no item of the benchmark in `sf_dir`.
+
+    Null and empty texts and rows without an id all stay. Rows that repeat an id stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample of the documents whose tokens meet the targets for source, language and topic."""
+    """A sample of the documents whose tokens meet the targets for source, language and topic.
+
+    A null source or language is a value of its own, a null text has no tokens, and repeated rows share their fate.
+    """
     rows = packed(docs, **{name: docs[name] for name in ("doc_id", "text", "source", "lang")})
     return unpacked(mix_to_targets(with_topic(rows), MIX_TARGETS, MIX_KEEP_SHARE).where("sampled"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as read from their shards, with the shards' columns."""
-    return write_shards(docs, scratch_path(spark, "shards"))
+    """All documents, gathered by `shard`, which like `shard_depth` and `shard_bytes` replaces a column of its name.
+
+    A null text has no bytes, a text over the limit is a shard of its own, and repeated rows share a shard.
+    """
+    return gather_shards(docs)
 
 
 STAGES = [
@@ -56,5 +77,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a folder of tables. The result lasts until the application ends."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+        docs = written_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.partitionBy("shard").parquet(options.output)

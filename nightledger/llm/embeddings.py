@@ -7,15 +7,18 @@ linked with each other by the triangle inequality, and only the others are compa
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.tables import written
-from nightledger.llm.tiles import BLOCK_ROWS, compare_in_tiles, matrix
+from nightledger.llm.tables import written, written_step
+from nightledger.llm.tiles import BLOCK_ROWS, block_size, compare_in_tiles, matrix
 from nightledger.llm.words import as_lists
 from nightledger.operators.frames import union_all
 from nightledger.operators.graph_pieces import least_connected
@@ -56,15 +59,15 @@ class SortedProjections:
         found_in_one = (1 - math.acos(self.threshold) / math.pi) ** bits_to_share
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found_in_one)) if found_in_one < 1 else 1
 
-    def sort_keys(self, vectors: pa.Array, passes: int) -> pa.Array:
+    def sort_keys(self, vectors: pa.Array, passes: Sequence[int]) -> pa.Array:
         """Each vector's concatenated sign bits for each pass."""
-        keys = np.zeros((len(vectors), passes), np.uint64)
+        keys = np.zeros((len(vectors), len(passes)), np.uint64)
         lengths = vectors.value_lengths().to_numpy()
         for length in np.unique(lengths):
             units = _unit_rows(vectors.filter(lengths == length))
-            for number in range(passes):
+            for column, number in enumerate(passes):
                 planes = np.random.default_rng([self.seed, number]).standard_normal((length, _KEY_BITS))
-                keys[lengths == length, number] = np.packbits(units @ planes > 0, axis=1).view(">u8")[:, 0]
+                keys[lengths == length, column] = np.packbits(units @ planes > 0, axis=1).view(">u8")[:, 0]
         return as_lists(keys)
 
     def link_neighbours(self, stretch: pa.Table) -> pa.Table:
@@ -86,8 +89,8 @@ class SortedProjections:
         return np.concatenate([left["id"].to_numpy(), right["id"].to_numpy()]), np.concatenate(counts)
 
 
-def _verified_pairs(distinct: DataFrame, method: SortedProjections) -> DataFrame:
-    passes = method.passes(distinct.count())
+def _linked_in_passes(distinct: DataFrame, passes: Sequence[int], method: SortedProjections) -> DataFrame:
+    """Only the keys are sorted. The vectors are then sent to the stretches of their places."""
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(vectors: pa.Array) -> pa.Array:
@@ -95,21 +98,21 @@ def _verified_pairs(distinct: DataFrame, method: SortedProjections) -> DataFrame
 
     keyed = distinct.select("id", F.size("embedding").alias("length"), sort_keys("embedding").alias("keys"))
     keyed = written(keyed, "keys").selectExpr("id", "length", "posexplode(keys) as (pass, key)")
-    places = number_rows(keyed, "place", "pass", "length", "key", "id").groupBy("id")
-    placed = distinct.join(places.agg(F.expr("sort_array(collect_list(place)) as places")), "id")
-    placed = written(placed.select("id", "embedding", "places"), "placed")
-
+    places = number_rows(keyed, "place", "pass", "length", "key", "id").select("id", "length", "place")
     # The last window of a stretch is repeated in the next, so the result doesn't depend on where stretches end.
     rows = _WINDOWS_PER_STRETCH * method.window
-    stretches = f"explode(sequence(place div {rows}, (place + {method.window}) div {rows})) as stretch"
-    forests = (
-        placed.selectExpr("id", "embedding", f"explode(slice(places, {first}, {method.passes_at_once})) as place")
-        .selectExpr("*", "size(embedding) as length", stretches)
+    return (
+        places.join(distinct.select("id", "embedding"), "id")
+        .selectExpr("*", f"explode(sequence(place div {rows}, (place + {method.window}) div {rows})) as stretch")
         .groupBy("stretch", "length")
         .applyInArrow(lambda stretch: method.link_neighbours(stretch), "a bigint, b bigint")
-        for first in range(1, passes + 1, method.passes_at_once)
     )
-    return union_all(written(forest, "neighbours") for forest in forests).distinct()
+
+
+def _verified_pairs(distinct: DataFrame, method: SortedProjections) -> DataFrame:
+    waves = batched(range(method.passes(distinct.count())), method.passes_at_once)
+    steps = (partial(_linked_in_passes, distinct, passes, method) for passes in waves)
+    return union_all(written_step(distinct.sparkSession, step, "neighbours") for step in steps).distinct()
 
 
 def _dot(first: str, second: str) -> str:
@@ -144,9 +147,10 @@ def _links_within(members: DataFrame, method: SortedProjections) -> DataFrame:
         F.expr("count_if(not settled) as unsettled_rows"),
         F.expr("sum(if(settled, copies, 0)) as settled_copies"),
     )
+    block_rows = block_size(members, method.block_rows)
     members = lookup(members, written(sizes, "group-sizes"), "group")
     certain = members.selectExpr("id", "group", "if(settled, settled_copies - copies, 0) as links")
-    compared = compare_in_tiles(members.drop("settled_copies"), method.count_links, ("id", "links"), method.block_rows)
+    compared = compare_in_tiles(members.drop("settled_copies"), method.count_links, ("id", "links"), block_rows)
     both = certain.unionByName(compared, allowMissingColumns=True)
     return both.groupBy("id").agg(F.expr("max(group) as group"), F.expr("sum(links) as links"))
 

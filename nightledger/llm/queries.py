@@ -122,3 +122,17 @@ def document_shards(spark: SparkSession, data_dir: str, shard_dir: str | None =
     """Write all documents as shards, and tell in which one each is found."""
     shards = write_shards(read_table(spark, data_dir, "documents"), shard_dir or scratch_path(spark, "shards"))
     return shards.select("doc_id", F.expr("bigint(coalesce(octet_length(text), 0)) as n_bytes"), *SHARD_COLUMNS)
+
+
+QUERIES = (
+    secret_spans,
+    near_duplicate_documents,
+    formatted_chats,
+    archived_pages,
+    mixed_documents,
+    toxicity_scores,
+    near_duplicate_embeddings,
+    benchmark_contamination,
+    quality_scores,
+    document_shards,
+)

@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 
 import ahocorasick
 import pyarrow as pa
@@ -74,6 +75,10 @@ class Rule:
     checksum: Callable[[str], bool] | None = None
     view: bytes = LOWER_CASE
 
+    def __post_init__(self):
+        if any(inner in outer for inner, outer in permutations(self.keywords, 2)):
+            raise ValueError(f"a keyword of {self.kind} contains another")
+
 
 GENERIC_RULES = (
     Rule(
@@ -117,23 +122,25 @@ class _Scanner:
             automaton.make_automaton()
 
     def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where a keyword starts, and its rule's number. Those of one rule come from left to right."""
         # One byte for each code point, so that positions hold for the text itself.
         narrow = text.encode("ascii", "replace")
         for view, automaton in self._automata.items():
             for last, keywords in automaton.iter(narrow.translate(view).decode("ascii")):
                 yield from ((last + 1 - length, number) for number, length in keywords)
 
-    def _spans(self, text: str) -> Iterator[tuple[str, int, int, bool]]:
-        resume_at = [0] * len(self._rules)
-        for start, number in sorted(self._hits(text)):
+    def _spans(self, text: str) -> list[tuple[str, int, int, bool]]:
+        spans, resume_at = {}, [0] * len(self._rules)
+        for start, number in self._hits(text):
             if start >= resume_at[number] and (match := self._patterns[number].match(text, start)):
                 resume_at[number] = match.end()
                 rule, secret = self._rules[number], match.groupdict().get("secret", match[0])
                 if len(secret) >= rule.min_length and (rule.checksum is None or rule.checksum(secret)):
-                    yield rule.kind, start, match.end(), rule.checksum is not None
+                    spans[start, number] = (rule.kind, start, match.end(), rule.checksum is not None)
+        return [spans[place] for place in sorted(spans)]
 
     def scan(self, texts: list[str]) -> pa.Array:
-        return pa.array([list(self._spans(text)) for text in texts], pa.list_(_ARROW_SPAN))
+        return pa.array([self._spans(text) for text in texts], pa.list_(_ARROW_SPAN))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

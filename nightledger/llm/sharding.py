@@ -79,11 +79,13 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return unpacked(rows, *SHARD_COLUMNS)
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write each shard of `assign_shards` as one Parquet file in `path/shard=N`, in order of `doc_id`.
+def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """`assign_shards`, with the rows of each shard together in one partition, in order of `doc_id`."""
+    return assign_shards(docs, max_bytes).repartition("shard").sortWithinPartitions("shard", "doc_id")
 
-    The folder must not exist yet. Returns the rows as they are read back.
-    """
-    rows = assign_shards(docs, max_bytes)
-    rows.repartition("shard").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write each shard as one Parquet file in `path/shard=N`, a folder that is new, and read the rows back."""
+    rows = gather_shards(docs, max_bytes)
+    rows.write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

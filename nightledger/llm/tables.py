@@ -1,11 +1,14 @@
 """The tables of a corpus, and the intermediate tables that its jobs write."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from contextvars import copy_context
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.skew import HotKeys, lookup
 from nightledger.session import session_settings
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import materialize, short_lived_scratch
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -32,7 +35,14 @@ def written(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def packed(rows: DataFrame, **keys) -> DataFrame:
+def written_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The `written` result of a step. The intermediate tables that the step wrote are then removed."""
+    outside = copy_context()
+    with short_lived_scratch(spark):
+        return outside.run(written, step(), label)
+
+
+def packed(rows: DataFrame, **keys: Column) -> DataFrame:
     """All columns as one struct `row`, beside some computed ones, so that no name of the input can clash."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in keys.items()))
 

@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.session import task_count
+
 BLOCK_ROWS = 1024
+_FEWEST_BLOCK_ROWS = 64
 _TILE = ("group", "first_block", "second_block")
 
 # Takes two blocks of one group, or the very same block twice, and returns two equally long arrays of integers.
@@ -25,6 +28,11 @@ def matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def block_size(members: DataFrame, most_rows: int) -> int:
+    """`most_rows`, or fewer if blocks of that size would leave most tasks without work."""
+    return min(most_rows, max(members.count() // task_count(members.sparkSession), _FEWEST_BLOCK_ROWS))
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.tables import written
+
 # A fifth of the documents is never learned from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -21,6 +23,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     usable = labels.selectExpr("doc_id", "int(label) as label").where("label in (0, 1)")
     agreed = usable.groupBy("doc_id").agg(F.expr("min(label) as label"), F.expr("max(label) as greatest"))
     known = agreed.where("label = greatest").join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.selectExpr("doc_id", "label", "xxhash64(doc_id) as draw").orderBy("draw", "doc_id").limit(max_rows)
+    known = written(known.selectExpr("doc_id", "label", "shiftrightunsigned(xxhash64(doc_id), 1) as draw"), "labels")
+    # Every task would send its own lowest draws to one. Those beyond twice the share that is needed have no chance.
+    likely = known.where(F.col("draw") <= 2.0**63 * (2 * max_rows + 100) / max(known.count(), 1))
+    chosen = likely.orderBy("draw", "doc_id").limit(max_rows)
     texts = docs.selectExpr("doc_id", "coalesce(text, '') as text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label", "draw").agg(F.expr("max(text) as text"))

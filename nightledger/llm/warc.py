@@ -122,7 +122,7 @@ def _write_bundles(
     frames = _frames(_rows(batches), captured, bundling.frame_bytes)
     for first in frames:
         name, size = f"{uuid4().hex}.warc.zst", 0
-        with system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+        with system.open_output_stream(f"{folder}/{name}.open", compression=None) as stream:
             bundle = SeekableWriter(stream, bundling.level)
             for content, entries in chain([first], frames):
                 place = {"bundle": name, "frame": bundle.add_frame(content)}
@@ -131,6 +131,7 @@ def _write_bundles(
                 if size >= bundling.bundle_bytes:
                     break
             bundle.finish()
+        system.move(f"{folder}/{name}.open", f"{folder}/{name}")
 
 
 def _read_bundles(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:

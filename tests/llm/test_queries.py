@@ -1,5 +1,6 @@
 """The queries on the sample tables: against their SQL, and as stages of the pipeline."""
 
+from functools import cache
 from itertools import pairwise
 
 import duckdb
@@ -10,6 +11,8 @@ import corpus_pipeline
 from nightledger.llm import expected_sql, queries
 from nightledger.llm.sharding import SHARD_COLUMNS
 from nightledger.llm.tables import SCHEMAS
+from nightledger.operators.frames import small_table
+from tests.llm.support import assert_clashing_columns_kept, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -43,8 +46,8 @@ def test_every_quotation_of_the_benchmark_is_flagged(spark, sample_dir):
 
 
 def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark, sample_dir, monkeypatch):
-    results, write = [], corpus_pipeline.written
-    monkeypatch.setattr(corpus_pipeline, "written", lambda *stage: results.append(write(*stage)) or results[-1])
+    results, write = [], corpus_pipeline.written_step
+    monkeypatch.setattr(corpus_pipeline, "written_step", lambda *stage: results.append(write(*stage)) or results[-1])
     assert corpus_pipeline.run(spark, sample_dir) is results[-1]
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     polite, distinct, clean, mixed, sharded = (rows.toArrow().to_pandas() for rows in results)
@@ -59,3 +62,18 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
     assert not quoting_the_benchmark(clean, sample_dir) and len(clean) > 0.95 * len(distinct)
     assert mixed.n_chars.sum() / clean.n_chars.sum() == pytest.approx(queries.MIX_KEEP_SHARE, abs=0.08)
     assert list(sharded.columns) == [*docs.columns, *SHARD_COLUMNS] and len(sharded.merge(mixed)) == len(mixed)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_a_stage_copes_with_odd_rows_and_with_none(spark, data_root, monkeypatch, name, stage):
+    monkeypatch.setattr(corpus_pipeline, "toxicity_model", cache(corpus_pipeline.toxicity_model))
+    rows = [(1, None, None, None, None), (2, "", "en", None, 0), *[(3, "twice", None, "a", 5)] * 2]
+    rows += [(4, prose(4, 100_000), "en", "a", None), (None, "no id", "en", "a", 5)]
+    docs = with_clashing_columns(small_table(spark, rows, SCHEMAS["documents"]), "score", "kept", "topic", "sampled")
+    kept, none = (stage(spark, given, str(data_root / "sf0.001")) for given in (docs, docs.limit(0)))
+    assert kept.columns == none.columns == docs.columns + list(SHARD_COLUMNS) * (name == "sharding") and none.isEmpty()
+
+    found = kept.collect()
+    assert_clashing_columns_kept(found)
+    sampled = {row.doc_id for row in found}
+    assert_same_rows([row[:5] for row in found], [row for row in rows if name != "mixing" or row[0] in sampled])
