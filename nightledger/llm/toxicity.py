@@ -28,6 +28,8 @@ _FOLDS = 5
 # A term enters the lexicon if this many toxic documents have it, and their share is nearer to 1 than to the base rate.
 _LEAST_TOXIC_DOCUMENTS = 3
 _SHINGLE_WORDS = 5
+# With few labels, smaller leaves would learn accidents, such as that short texts are toxic.
+_LEAST_LEAF_ROWS = 12
 # The calibration is a staircase. This trace of the trees' own vote keeps the texts on one step in order.
 _TIE_BREAK = 0.001
 
@@ -115,8 +117,8 @@ def train_toxicity(
     # At most `max_rows` short rows. In one partition and order, they give the same model on every cluster.
     rows = written(union_all(folds).drop("text"), "features").coalesce(1).sortWithinPartitions("draw", "doc_id")
 
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, featureSubsetStrategy="0.5")
-    fitted = boosting.setMinInstancesPerNode(3).setCheckpointInterval(-1).setSeed(0).fit(rows.where("fold > 0"))
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.5", seed=0)
+    fitted = boosting.setMinInstancesPerNode(_LEAST_LEAF_ROWS).setCheckpointInterval(-1).fit(rows.where("fold > 0"))
     # Where the calibrating fold has few examples, these points make it trust the trees.
     prior = small_table(docs.sparkSession, [(n / 10, n / 10) for n in range(11)], "vote double, label double")
     votes = _with_votes(rows.where("fold = 0"), fitted).select("vote", "label").unionByName(prior).coalesce(1)
