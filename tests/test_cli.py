@@ -38,7 +38,7 @@ def test_append_and_upkeep(drop_dir, tmp_path, warehouse, capsys):
     main(["compact", "fact_transactions", "--warehouse", warehouse.uri])
     main(["superseded", "--keep", "1", "--warehouse", warehouse.uri])
     assert capsys.readouterr().out.count("/fact_transactions/") == 2
-    assert warehouse.read("fact_transactions").count() == len(names_in(tmp_path / "done")) == 2
+    assert warehouse.read("fact_transactions").count() == len(list(tmp_path.glob("done/*/*.backup"))) == 2
 
 
 def test_a_query_takes_the_options_that_it_knows(spark, sample_dir, tmp_path):
