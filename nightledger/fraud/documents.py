@@ -34,6 +34,7 @@ def client_terms(holders: Holders, blacklist: DataFrame) -> DataFrame:
     """One row per card and client, with the worst of the documents that link them."""
     return (
         holders.screened(blacklist)
+        .distinct()
         .links()
         .groupBy("card_num", "client_id")
         .agg(
@@ -150,7 +151,7 @@ def operations_before_listing(
     transactions: DataFrame, holders: Holders, blacklist: DataFrame, days: int = 30
 ) -> DataFrame:
     """The distinct successes of blacklisted clients on the `days` days before their passport's entry date."""
-    screened = holders.screened(blacklist)
+    screened = holders.screened(blacklist).distinct()
     listed = screened.links_of(screened.clients.where("entry_dt is not null"))
     cards = materialize(listed.select("card_num", "passport", "client_id", "entry_dt").distinct(), "listed-cards")
     operations = successes(transactions).select("card_num", "trans_id", "trans_date", "amt")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import full_name
-from nightledger.operators.skew import HotKeys, lookup
+from nightledger.operators.skew import lookup
 from nightledger.session import side_by_side
 from nightledger.sources.tables import Tables
 from nightledger.storage.scratch import materialize
@@ -30,7 +30,6 @@ class Holders:
     cards: DataFrame
     accounts: DataFrame
     clients: DataFrame
-    _distinct: "Holders | None" = None
 
     @classmethod
     def of(cls, tables: Tables) -> "Holders":
@@ -43,19 +42,17 @@ class Holders:
 
     def distinct(self) -> "Holders":
         """Without repeated rows, for questions in which a link counts once however often it is stored."""
-        return self._distinct or Holders(self.cards.distinct(), self.accounts.distinct(), self.clients.distinct())
+        return Holders(self.cards.distinct(), self.accounts.distinct(), self.clients.distinct())
 
-    def prepared(self) -> "Holders":
-        """The same holders, with `distinct` written down once for the many runs or batches that will ask for it."""
-        dimensions = (self.cards, self.accounts, self.clients)
-        writes = (partial(materialize, rows.distinct(), "holders") for rows in dimensions)
-        return replace(self, _distinct=Holders(*side_by_side(self.cards.sparkSession, *writes)))
+    def written(self) -> "Holders":
+        """The same holders, written down once for the many runs or batches that will read them."""
+        writes = (partial(materialize, rows, "holders") for rows in (self.cards, self.accounts, self.clients))
+        return Holders(*side_by_side(self.cards.sparkSession, *writes))
 
     def screened(self, blacklist: DataFrame) -> "Holders":
-        """`distinct`, with two more client columns: `listed`, and the listing's `entry_dt`."""
-        distinct, listed = self.distinct(), listings(blacklist).withColumn("listed", F.lit(True))
-        clients = lookup(distinct.clients, listed, "passport", "left", HotKeys(self.clients, "passport"))
-        return replace(distinct, clients=clients.fillna({"listed": False}))
+        """With two more client columns: `listed`, and the listing's `entry_dt`."""
+        listed = listings(blacklist).withColumn("listed", F.lit(True))
+        return replace(self, clients=lookup(self.clients, listed, "passport", "left").fillna({"listed": False}))
 
     def cards_of(self, clients: DataFrame) -> DataFrame:
         """The distinct `card_num` of the cards that lead to some of the clients. No link is formed."""

@@ -84,6 +84,11 @@ class Screening:
         """The findings over all transactions together."""
         return self._findings(self._screened_days(()), report_date, ())
 
+    def report_of_one_night(self, report_date: date) -> DataFrame:
+        """The same findings as `report`, found in a way that suits transactions of about one day."""
+        watchlist = Watchlist.of_everyone(self.holders, self.blacklist)
+        return self._findings(watchlist.client_days(documents.card_days(self.transactions)), report_date, ())
+
     def nightly_reports(self) -> DataFrame:
         """The findings of every delivery day on its own, each reported on the day after, in one pass."""
         return self._findings(self._screened_days(_NIGHTLY), F.date_add("file_date", 1), _NIGHTLY)

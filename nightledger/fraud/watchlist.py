@@ -7,15 +7,12 @@ travel the other way and are summed up anew at each step.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud.holders import Holders
 from nightledger.operators.skew import HotKeys, fits_broadcast, lookup
-from nightledger.session import side_by_side
-from nightledger.storage.scratch import materialize
 
 # A passport without an expiry date is valid until this day.
 PASSPORT_EXPIRY = "coalesce(passport_valid_to, date'2900-01-01')"
@@ -32,46 +29,46 @@ def _pass_on(summaries: DataFrame, rows: DataFrame, stored: DataFrame, key: str)
 
 @dataclass(frozen=True)
 class Watchlist:
-    """Distinct holders, whose cards and accounts have the first day `since` which a success on them can be a hit."""
+    """The `watched` holders: cards and accounts have the first day `since` which a success on them can be a hit."""
 
     stored: Holders
-    cards: DataFrame
-    accounts: DataFrame
-    clients: DataFrame
+    watched: Holders
 
     @classmethod
     def of(cls, holders: Holders, blacklist: DataFrame | None) -> "Watchlist":
         """Without a blacklist, only the accounts' expiry is watched."""
-        distinct = holders.distinct() if blacklist is None else holders.screened(blacklist)
-        accounts = distinct.accounts.withColumn("since", F.unix_date("valid_to"))
+        accounts, clients = holders.accounts.withColumn("since", F.unix_date("valid_to")), holders.clients
         if blacklist is not None:
+            clients = holders.screened(blacklist).clients
             invalid = F.expr(f"min(if(listed, {_EVER}, unix_date({PASSPORT_EXPIRY}))) as invalid")
-            passports = distinct.clients.groupBy("client_id").agg(invalid)
-            hot_clients = HotKeys(holders.accounts, "client_id")
-            accounts = lookup(accounts, passports, "client_id", hot=hot_clients, at_most=holders.clients)
+            passports, hot = clients.groupBy("client_id").agg(invalid), HotKeys(holders.accounts, "client_id")
+            accounts = lookup(accounts, passports, "client_id", hot=hot, at_most=holders.clients)
             accounts = accounts.withColumn("since", F.least("since", "invalid")).drop("invalid")
         accounts = accounts.where("since is not null")
         earliest = accounts.groupBy("account_num").agg(F.expr("min(since) as since"))
-        hot_accounts = HotKeys(holders.cards, "account_num")
-        cards = lookup(distinct.cards, earliest, "account_num", hot=hot_accounts, at_most=holders.accounts)
-        return cls(holders, cards, accounts, distinct.clients)
+        cards = lookup(holders.cards, earliest, "account_num", at_most=holders.accounts)
+        return cls(holders, Holders(cards, accounts, clients))
+
+    @classmethod
+    def of_everyone(cls, holders: Holders, blacklist: DataFrame) -> "Watchlist":
+        """Gives the same hits. For a single night, carrying all successes costs less than finding whom to watch."""
+        cards, accounts = (rows.withColumn("since", F.lit(_EVER)) for rows in (holders.cards, holders.accounts))
+        return cls(holders, Holders(cards, accounts, holders.screened(blacklist).clients))
 
     def written(self) -> "Watchlist":
         """Worked out once, for a stream whose every batch needs it."""
-        writes = (partial(materialize, rows, "watchlist") for rows in (self.cards, self.accounts, self.clients))
-        cards, accounts, clients = side_by_side(self.cards.sparkSession, *writes)
-        return replace(self, cards=cards, accounts=accounts, clients=clients)
+        return replace(self, watched=self.watched.written())
 
     def client_days(self, card_days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """Each client's row with `first_ts` and `last_ts` of its watched successes on each `day`.
 
         Successes on an expired account have a row of their own, whose `valid_to` lies before them.
         """
-        moment, watched = (*scope, "day", "at_midnight"), "day is null or unix_date(day) >= since"
+        moment, due = (*scope, "day", "at_midnight"), "day is null or unix_date(day) >= since"
         span = (F.expr("min(first_ts) as first_ts"), F.expr("max(last_ts) as last_ts"))
-        on_cards = _pass_on(card_days, self.cards, self.stored.cards, "card_num").where(watched)
+        on_cards = _pass_on(card_days, self.watched.cards, self.stored.cards, "card_num").where(due)
         account_days = on_cards.groupBy("account_num", *moment).agg(*span)
-        on_accounts = _pass_on(account_days, self.accounts, self.stored.accounts, "account_num").where(watched)
+        on_accounts = _pass_on(account_days, self.watched.accounts, self.stored.accounts, "account_num").where(due)
         per_client = on_accounts.groupBy("client_id", *moment, F.expr("valid_to < first_ts as account_expired"))
         days = per_client.agg(*span, F.expr("min(valid_to) as valid_to"))
-        return _pass_on(days, self.clients, self.stored.clients, "client_id")
+        return _pass_on(days, self.watched.clients, self.stored.clients, "client_id")

@@ -66,7 +66,7 @@ class SharedExtract:
             if not self._holders:
                 side_by_side(release.spark, *(partial(self._extract, dimension) for dimension in SOURCE_DIMENSIONS))
                 cards = self._shared.read(CARDS.staging).select(CARDS.key, *CARDS.attributes)
-                self._holders = replace(Holders.of(self._shared), cards=cards).prepared()
+                self._holders = replace(Holders.of(self._shared), cards=cards).written()
         for dimension in SOURCE_DIMENSIONS:
             release.share(dimension.staging, self._shared)
             release.share(dimension.table, self._shared)

@@ -148,7 +148,7 @@ def run_nights(
         screening = replace(Screening.of(release), holders=holders)
         side_by_side(
             release.spark,
-            lambda: write_report(release, screening.report(report_date), [report_date]),
+            lambda: write_report(release, screening.report_of_one_night(report_date), [report_date]),
             lambda: advance_load_marks(release),
         )
 

@@ -71,7 +71,7 @@ def blacklist_matches(
     would keep each passport's in one task. The successes go to a table instead, in which those of newly listed
     clients are looked up.
     """
-    holders = holders.prepared().distinct()
+    holders = holders.distinct().written()
     operations = successes(transactions).select("card_num", "trans_id", "trans_date", "file_date")
     listings = blacklist_rows.selectExpr("passport_num as passport", "file_date").where("passport is not null")
 

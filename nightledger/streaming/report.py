@@ -41,7 +41,6 @@ log = logging.getLogger(__name__)
 _SNAPSHOT_TABLES = {BLACKLIST_SHEET.kind: "blacklist_rows", TERMINALS_SHEET.kind: "terminal_rows"}
 HELD_TABLE = "held_workbooks"
 _HELD_SCHEMA = "place string, kind string, file_date date, problem string"
-_EXTRACT_NOTE = "report.extracted_for"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -109,10 +108,9 @@ def _store_transactions(release: Release, delivery: Delivery) -> None:
         append_parsed(release, stage_delivered_text(release, files), files.digests(), layout="file_date")
 
 
-def _extract_once_a_day(release: Release, source: Tables, day: date) -> None:
-    if release.notes.get(_EXTRACT_NOTE, "") < day.isoformat():
-        reload_source_dimensions(release, source, run_time_of(day))
-        release.notes[_EXTRACT_NOTE] = day.isoformat()
+def _days_without_files(warehouse: Snapshot, days: set[date]) -> set[date]:
+    entered = warehouse.read_as(LEDGER_TABLE, "file_date date").where(F.col("file_date").isin(days))
+    return days.difference(day for (day,) in entered.distinct().collect())
 
 
 def _report_anew(release: Release, calendar: _Calendar, days: list[date]) -> None:
@@ -126,11 +124,12 @@ def _take_in(
     release: Release, delivery: Delivery, changed: set[tuple[str, date]], source: Tables, keep_blanks: bool
 ) -> None:
     release.require_layout(FACT_TABLE, "file_date")
+    new_days = _days_without_files(release, {day for _, day in changed})
     held, *_ = side_by_side(
         release.spark,
         lambda: _store_workbooks(release, delivery, keep_blanks),
         lambda: _store_transactions(release, delivery),
-        lambda: _extract_once_a_day(release, source, max(day for _, day in changed)),
+        lambda: new_days and reload_source_dimensions(release, source, run_time_of(max(new_days))),
     )
     enter(release, delivery.of_kind(*_SNAPSHOT_TABLES).without(held).digests())
     calendar = _Calendar(release, held)
