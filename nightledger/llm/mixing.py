@@ -47,17 +47,29 @@ class Shares:
 class Tempered:
     """Targets in proportion to each value's tokens to the power `exponent`: 1 keeps the shares, 0 makes them equal.
 
-    The `most_values` largest values get targets of their own, and all smaller ones count as one more value.
+    The `most_values` largest values get targets of their own, and all smaller ones count as one more value. No value
+    is asked for more tokens than it has; the others make up for what it lacks.
     """
 
     exponent: float
     most_values: int = 99
 
-    def shares(self, tokens: DataFrame) -> Shares:
+    def shares(self, tokens: DataFrame, keep_share: float) -> Shares:
         totals = tokens.groupBy("value").agg(F.expr("sum(tokens) as tokens")).where("tokens > 0")
         largest = dict(totals.orderBy(F.desc("tokens"), "value").limit(self.most_values).collect())
         rest = (tokens.agg(F.sum("tokens")).first()[0] or 0) - sum(largest.values())
-        return Shares({value: count**self.exponent for value, count in largest.items()}, rest and rest**self.exponent)
+        rest_goal, *goals = self._goals([rest, *largest.values()], keep_share)
+        return Shares(dict(zip(largest, goals, strict=True)), rest_goal)
+
+    def _goals(self, counts: list[int], keep_share: float) -> list[float]:
+        """Share out the tokens to keep, beginning with the values that run out first."""
+        goals, budget = [0.0] * len(counts), keep_share * sum(counts)
+        weights = {place: count**self.exponent for place, count in enumerate(counts) if count}
+        for place in sorted(weights, key=lambda place: counts[place] / weights[place]):
+            goals[place] = min(counts[place], budget * weights[place] / sum(weights.values()))
+            budget -= goals[place]
+            del weights[place]
+        return goals
 
 
 def word_count(text: str = "text") -> Column:
@@ -127,10 +139,10 @@ def mix_to_targets(
     values = [F.col("values")[axis] for axis in range(len(targets))]
     counted = docs.groupBy(F.array(*(docs[name].cast("string") for name in targets)).alias("values"))
     counted = written(counted.agg(F.sum(tokens).alias("tokens")), "token-counts")
-    shares = {
-        name: target if isinstance(target, Shares) else target.shares(counted.select(value.alias("value"), "tokens"))
-        for (name, target), value in zip(targets.items(), values, strict=True)
-    }
+    shares = dict(targets)
+    for (name, target), value in zip(targets.items(), values, strict=True):
+        if isinstance(target, Tempered):
+            shares[name] = target.shares(counted.select(value.alias("value"), "tokens"), keep_share)
     if math.prod(len(target.weights) + 1 for target in shares.values()) > MAX_CELLS:
         raise ValueError(f"the targets name more than {MAX_CELLS} combinations of values")
 

@@ -62,6 +62,13 @@ def test_tempering_pools_the_smallest_values(corpus):
     assert list(expected / expected.sum()) == pytest.approx(list(roots / roots.sum()))
 
 
+def test_tempering_asks_no_value_for_more_than_it_has(corpus):
+    docs = mixed(corpus, {"source": Tempered(0)}, 0.45)
+    first, second, smallest = (docs.n_tokens * docs.probability).groupby(docs.source).sum()
+    assert smallest == pytest.approx(docs.n_tokens[docs.source == 2].sum()) and first == pytest.approx(second)
+    assert first + second + smallest == pytest.approx(0.45 * docs.n_tokens.sum())
+
+
 def test_a_target_beyond_the_corpus_takes_all_there_is_and_warns(corpus):
     with pytest.warns(UserWarning, match="can't meet"):
         docs = mixed(corpus, {"source": Shares({"2": 1, "absent": 5})}, 0.5)
