@@ -115,3 +115,21 @@ def test_suspicion_flows_through_a_shared_terminal_and_no_further(run):
         ann, bob, shared = 0.15 + 0.85 * shared / 2, 0.85 * shared / 2, 0.85 * (ann + bob)
     scores = dict(run(analytics.terminal_risk_propagation, **tables).select("node_id", "score").collect())
     assert scores == pytest.approx({"ann": ann, "bob": bob, "A": shared, "cy": 0, "B": 0})
+
+
+def test_a_refresh_refuses_adds_deletes_and_moves_the_marks(spark, tmp_path, warehouse):
+    staged = [
+        {"client_id": "kept", "last_name": "x" * 21, "create_dt": "2024-03-09 00:00:00"},
+        *[{"client_id": "new", "last_name": "N" + " " * 30, "create_dt": "2024-03-01 10:00:00.5"}] * 2,
+    ]
+    stored = [{"client_id": id} for id in ("kept", "gone", None)]
+    folder = write_tables(tmp_path, source_clients=staged, dim_clients=stored, dim_cards=[{"card_num": "unstaged"}])
+    assert texts(plans.nightly_dimension_refresh(spark, folder, warehouse.uri)) == [
+        ("dim_cards", "unstaged", "0", "0", "0", "1", "1900-01-01 00:00:00"),
+        ("dim_clients", "gone", "0", "0", "1", "0", "2024-03-01 10:00:01"),
+        ("dim_clients", "kept", "1", "0", "0", "1", "2024-03-01 10:00:01"),
+        ("dim_clients", "new", "0", "2", "0", "2", "2024-03-01 10:00:01"),
+        ("dim_clients", None, "0", "0", "0", "1", "2024-03-01 10:00:01"),
+    ]
+    assert texts(warehouse.read("refused_clients"), "client_id", "overlong_column") == [("kept", "last_name")]
+    assert warehouse.read("dim_clients").where("client_id = 'new'").first().last_name == "N".ljust(20)
