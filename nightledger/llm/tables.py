@@ -18,7 +18,12 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Shuffled texts are as large as the corpus, and Spark would otherwise keep them until it next collects garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,11 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def written(rows: DataFrame, label: str) -> DataFrame:
-    """Continue from a table in the shared folder, and free the shuffle files that led to it.
-
-    Shuffled texts are as large as the corpus, and Spark would otherwise keep them until it next collects garbage.
-    """
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Continue from a table in the shared folder, and free the shuffle files that led to it."""
+    with session_settings(rows.sparkSession, _WHILE_WRITING):
         return materialize(rows, label)
 
 
