@@ -96,9 +96,9 @@ def _linked_in_passes(distinct: DataFrame, passes: Sequence[int], method: Sorted
     def sort_keys(vectors: pa.Array) -> pa.Array:
         return method.sort_keys(vectors, passes)
 
-    keyed = distinct.select("id", F.size("embedding").alias("length"), sort_keys("embedding").alias("keys"))
-    keyed = written(keyed, "keys").selectExpr("id", "length", "posexplode(keys) as (pass, key)")
-    places = number_rows(keyed, "place", "pass", "length", "key", "id").select("id", "length", "place")
+    keyed = distinct.select("id", "name", F.size("embedding").alias("length"), sort_keys("embedding").alias("keys"))
+    keyed = written(keyed, "keys").selectExpr("id", "name", "length", "posexplode(keys) as (pass, key)")
+    places = number_rows(keyed, "place", "pass", "length", "key", "name", "id").select("id", "length", "place")
     # The last window of a stretch is repeated in the next, so the result doesn't depend on where stretches end.
     rows = _WINDOWS_PER_STRETCH * method.window
     return (
@@ -136,23 +136,25 @@ def _near_centres(members: DataFrame, threshold: float) -> DataFrame:
     lengths = f"sqrt({_dot('scaled', 'scaled')} * {_dot('centre', 'centre')})"
     settled = f"{_dot('scaled', 'centre')} > {least_cosine}d * {lengths} as settled"
     centred = lookup(members, written(centres, "centres"), "group")
-    return centred.selectExpr("group", "id", "copies", "embedding", settled)
+    return centred.selectExpr("group", "id", "name", "copies", "embedding", settled)
 
 
 def _links_within(members: DataFrame, method: SortedProjections) -> DataFrame:
-    """For each `id` of a `group`, the `links` to vectors other than its own copies."""
+    """For each `id` of a `group`, the `links` to vectors other than its own copies, and the `group_name`."""
     members = written(_near_centres(written(members, "members"), method.threshold), "members")
     sizes = members.groupBy("group").agg(
         F.expr("count_if(settled) as settled_rows"),
         F.expr("count_if(not settled) as unsettled_rows"),
         F.expr("sum(if(settled, copies, 0)) as settled_copies"),
+        F.expr("min(name) as group_name"),
     )
     block_rows = block_size(members, method.block_rows)
     members = lookup(members, written(sizes, "group-sizes"), "group")
-    certain = members.selectExpr("id", "group", "if(settled, settled_copies - copies, 0) as links")
-    compared = compare_in_tiles(members.drop("settled_copies"), method.count_links, ("id", "links"), block_rows)
+    certain = members.selectExpr("id", "group_name", "if(settled, settled_copies - copies, 0) as links")
+    members = members.drop("settled_copies", "name", "group_name")
+    compared = compare_in_tiles(members, method.count_links, ("id", "links"), block_rows)
     both = certain.unionByName(compared, allowMissingColumns=True)
-    return both.groupBy("id").agg(F.expr("max(group) as group"), F.expr("sum(links) as links"))
+    return both.groupBy("id").agg(F.expr("max(group_name) as group_name"), F.expr("sum(links) as links"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, method: SortedProjections = SortedProjections()) -> DataFrame:
@@ -163,14 +165,13 @@ def near_duplicate_vectors(vectors: DataFrame, method: SortedProjections = Sorte
     `component_id` is the least `vec_id` that links lead to, and that vector is `kept`.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no `vec_id` is linked with nothing;
-    nor are vectors of different lengths. Repeated rows count as copies, but a `vec_id` that names several different
-    vectors is a `ValueError`. Other columns are ignored, and no rows give no rows.
+    nor are vectors of different lengths. Repeated rows count as copies. Different vectors that share a `vec_id` each
+    have their own links and component. Other columns are ignored, and no rows give no rows.
     """
     vectors = vectors.selectExpr("vec_id", f"if({_USABLE}, embedding, null) as embedding")
     equal = vectors.dropna().groupBy("embedding")
-    distinct = written(equal.agg(F.expr("bigint(min(vec_id)) as id"), F.expr("count(*) as copies")), "distinct-vectors")
-    if ambiguous := distinct.groupBy("id").count().where("count > 1").first():
-        raise ValueError(f"vec_id {ambiguous.id} names several different vectors")
+    distinct = equal.agg(F.expr("bigint(min(vec_id)) as name"), F.expr("count(*) as copies"))
+    distinct = written(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
 
     components = connected_components(_verified_pairs(distinct, method)).toDF("id", "group")
     classes = distinct.join(_links_within(distinct.join(components, "id"), method), "id", "left")
@@ -179,7 +180,7 @@ def near_duplicate_vectors(vectors: DataFrame, method: SortedProjections = Sorte
         .selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) as n_links",
-            "coalesce(group, id, vec_id) as component_id",
+            "coalesce(group_name, name, vec_id) as component_id",
         )
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )

@@ -1,7 +1,6 @@
 """Near-duplicate vectors against the cosines of all pairs."""
 
 import numpy as np
-import pytest
 
 from nightledger.llm.embeddings import SortedProjections, near_duplicate_vectors
 from nightledger.operators.frames import small_table
@@ -50,9 +49,11 @@ def test_odd_vectors_repeated_rows_and_other_columns(spark, as_if_large):
     assert_same_rows(near_duplicate_vectors(with_clashing_columns(table(spark, rows), "kept")).collect(), expected)
 
 
-def test_an_id_must_name_one_vector(spark):
-    with pytest.raises(ValueError, match="vec_id 1 "):
-        near_duplicate_vectors(table(spark, [(1, [1.0]), (1, [2.0])]))
+def test_vectors_that_share_an_id_are_compared_each_on_its_own(spark):
+    east, north, west = [(1, [9.0, 1.0]), (5, [9.0, 0.0])], [(5, [0.0, 1.0]), (5, [0.0, 2.0])], [(5, [-1.0, 0.0])]
+    found = near_duplicate_vectors(table(spark, [*east, *north, *west, (7, [1.0, 9.0])]))
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 2, 5, True), (5, 2, 5, True), (5, 0, 5, True), (7, 2, 5, False)]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_more_vectors_get_more_passes():
