@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.tables import packed, unpacked, written
-from nightledger.llm.toxicity_features import Lexicon, distinct_terms
+from nightledger.llm.toxicity_features import Lexicon, counted_terms
 from nightledger.llm.training import labelled_sample
 from nightledger.llm.words import LETTERS_AND_DIGITS, Words, per_text
 from nightledger.operators.frames import small_table, union_all
@@ -25,8 +25,8 @@ REJECTED_FROM = 0.5
 MAX_TRAINING_ROWS = 30_000
 MAX_LEXICON_TERMS = 50_000
 _FOLDS = 5
-# A term enters the lexicon if this many toxic documents have it, and their share is nearer to 1 than to the base rate.
-_LEAST_TOXIC_DOCUMENTS = 3
+# A document's uses of a term count up to this many, and a term needs more, so no single document can get it listed.
+_MOST_USES = 8
 _SHINGLE_WORDS = 5
 # With few labels, smaller leaves would learn accidents, such as that short texts are toxic.
 _LEAST_LEAF_ROWS = 12
@@ -61,18 +61,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each `term` that could enter a lexicon, the documents that have it: `toxic_0`, `all_0`, ... by fold."""
-    terms = examples.select("label", "fold", per_text(distinct_terms, "array<bigint>").alias("terms"))
-    counts = terms.selectExpr("label", "fold", "explode(terms) as term").groupBy("term").agg(
-        F.expr("sum(label) as toxic"),
-        *(F.expr(f"count_if(fold = {fold} and label = 1) as toxic_{fold}") for fold in range(_FOLDS)),
-        *(F.expr(f"count_if(fold = {fold}) as all_{fold}") for fold in range(_FOLDS)),
+    """For each `term` that could enter a lexicon, its uses by fold, in toxic documents and in all: `toxic_0`, ..."""
+    counted = per_text(counted_terms, "struct<term array<bigint>, uses array<bigint>>")
+    terms = examples.select("label", "fold", counted.alias("counted")).select("label", "fold", "counted.*")
+    uses = f"least(uses, {_MOST_USES})"
+    counts = terms.selectExpr("label", "fold", "inline(arrays_zip(term, uses))").groupBy("term").agg(
+        F.expr(f"sum(label * {uses}) as toxic"),
+        *(F.expr(f"sum(if(fold = {fold}, label * {uses}, 0)) as toxic_{fold}") for fold in range(_FOLDS)),
+        *(F.expr(f"sum(if(fold = {fold}, {uses}, 0)) as all_{fold}") for fold in range(_FOLDS)),
     )
-    return written(counts.where(f"toxic >= {_LEAST_TOXIC_DOCUMENTS}").drop("toxic"), "term-counts")
+    return written(counts.where(f"toxic > {_MOST_USES}").drop("toxic"), "term-counts")
 
 
 def _lexicon(counts: DataFrame, base_rate: float, without_fold: int | None = None) -> Lexicon:
-    """A term's evidence is the log-likelihood ratio of its own toxic share against the base rate."""
+    """The terms whose share of toxic uses is nearer to 1 than to the base rate.
+
+    A term's evidence is the log-likelihood ratio of its own share against the base rate.
+    """
     folds = [fold for fold in range(_FOLDS) if fold != without_fold]
     toxic, seen = (" + ".join(f"{name}_{fold}" for fold in folds) for name in ("toxic", "all"))
     evidence = f"""
@@ -81,7 +86,7 @@ def _lexicon(counts: DataFrame, base_rate: float, without_fold: int | None = Non
     """
     listed = (
         counts.selectExpr("term", f"{toxic} as toxic", f"{seen} as seen")
-        .where(f"toxic >= {_LEAST_TOXIC_DOCUMENTS} and toxic > {(base_rate + 1) / 2}d * seen")
+        .where(f"toxic > {_MOST_USES} and toxic > {(base_rate + 1) / 2}d * seen")
         .selectExpr("term", f"{evidence} as evidence")
         .orderBy(F.desc("evidence"), "term")
         .limit(MAX_LEXICON_TERMS)

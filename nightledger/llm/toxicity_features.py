@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from nightledger.llm.words import LETTERS_AND_DIGITS, Words, as_lists, bounds_of, distinct_in_groups
+from nightledger.llm.words import LETTERS_AND_DIGITS, Words, as_lists, bounds_of
 
 FEATURES = (
     *(f"{kind}_{measure}" for kind in ("word", "stem") for measure in ("hits", "density", "evidence", "peak")),
@@ -19,7 +20,7 @@ FEATURES = (
     "words",
 )
 # A lexicon holds whole words, and beginnings of these lengths, which also catch inflections and compounds.
-STEM_LENGTHS = (3, 5, 7)
+STEM_LENGTHS = range(3, 8)
 NEAR_WORDS = 5
 # Second-person pronouns in English, French, German and Spanish.
 SECOND_PERSON = """
@@ -51,12 +52,14 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield long_enough, words.characters.of(words.starts[long_enough], length)
 
 
-def distinct_terms(texts: list[str]) -> pa.ListArray:
-    """The hashes of each text's distinct words and stems."""
+def counted_terms(texts: list[str]) -> pa.StructArray:
+    """The hashes of each text's distinct words and stems as `term`, and how many `uses` it makes of each."""
     words = Words(texts, LETTERS_AND_DIGITS)
     numbers, terms = map(np.concatenate, zip(*_terms(words), strict=True))
     order = np.argsort(numbers, kind="stable")
-    return as_lists(*distinct_in_groups(terms[order], np.searchsorted(numbers[order], words.bounds)))
+    terms, bounds = terms[order].view(np.int64), np.searchsorted(numbers[order], words.bounds)
+    counted = [np.unique(terms[start:end], return_counts=True) for start, end in pairwise(bounds)]
+    return pa.array(counted, pa.struct(dict.fromkeys(("term", "uses"), pa.list_(pa.int64()))))
 
 
 def _character_counts(words: Words) -> list[np.ndarray]:

@@ -70,6 +70,14 @@ def test_toxicity_features_of_a_known_text():
     assert before["second_person_density"] == 1 and sum(empty.values()) == 1
 
 
+def test_two_documents_can_get_a_stem_listed_but_one_alone_cannot(spark):
+    ends = {0: " zorkhead zorkface zorknose" * 2, 4: " zorkling zorkwit zorkbag" * 2, 8: " wugwit" * 1000}
+    docs = documents(spark, {id: prose(id, 40) + ends.get(id, "") for id in range(40)})
+    model = train_toxicity(docs, labels(spark, [(id, int(id % 4 == 0)) for id in range(40)]), trees=1)
+    rows = model.lexicon.features(["zorkish", "wugwit"]).to_pylist()
+    assert [row[FEATURES.index("word_hits")] + row[FEATURES.index("stem_hits")] for row in rows] == [1, 0]
+
+
 def test_toxicity_of_odd_rows(spark):
     chance = random.Random(1)
     toxic = {id: int(id % 4 == 0) for id in range(400)}
