@@ -16,7 +16,7 @@ from nightledger.fraud.watchlist import PASSPORT_EXPIRY, Watchlist
 from nightledger.functions.aggregates import money_total
 from nightledger.functions.clock import day_of
 from nightledger.operators.frames import label_rows
-from nightledger.operators.skew import HotKeys, lookup
+from nightledger.operators.skew import lookup
 from nightledger.storage.scratch import materialize
 
 
@@ -30,13 +30,13 @@ def rules_broken_at(time: str) -> dict[str, str]:
     return {"1": f"listed or {PASSPORT_EXPIRY} < {time}", "2": f"valid_to < {time}"}
 
 
-def client_terms(holders: Holders, blacklist: DataFrame) -> DataFrame:
-    """One row per card and client, with the worst of the documents that link them."""
+def client_terms(holders: Holders, blacklist: DataFrame, card: str = "card_num") -> DataFrame:
+    """One row per `card` and client, with the worst of the documents that link them."""
     return (
         holders.screened(blacklist)
         .distinct()
         .links()
-        .groupBy("card_num", "client_id")
+        .groupBy(card, "client_id")
         .agg(
             F.expr(f"min({PASSPORT_EXPIRY}) as passport_valid_to"),
             F.expr("min(valid_to) as valid_to"),
@@ -133,18 +133,20 @@ def exposure(transactions: DataFrame, holders: Holders, blacklist: DataFrame) ->
         "blacklisted": "listed",
         "account_expired": "valid_to < first_ts",
     }
-    linked = card_days(transactions).join(client_terms(holders, blacklist), "card_num")
-    return (
-        label_rows(linked, "reason", reasons)
-        .groupBy("client_id", "reason")
-        .agg(
-            F.expr("sum(transactions) as transactions"),
-            F.expr("count(distinct card_num) as cards"),
-            money_total("amt_sum").alias("amt_sum"),
-            F.expr("min(first_ts) as first_ts"),
-            F.expr("max(last_ts) as last_ts"),
-        )
+    totals = (
+        F.expr("sum(transactions) as transactions"),
+        F.expr("sum(cards) as cards"),
+        money_total("amt_sum").alias("amt_sum"),
+        F.expr("min(first_ts) as first_ts"),
+        F.expr("max(last_ts) as last_ts"),
     )
+    bundles, bundled = holders.bundled()
+    # A document never becomes valid again. So a card that offends at all does so on its last day, and counts there.
+    is_last = F.row_number().over(Window.partitionBy("card_num").orderBy(F.desc_nulls_last("first_ts"))) == 1
+    days = card_days(transactions).withColumn("cards", is_last.cast("int")).join(bundles, "card_num")
+    days = days.groupBy("bundle", "day", "at_midnight").agg(*totals)
+    terms = materialize(client_terms(bundled, blacklist, "bundle"), "client-terms")
+    return label_rows(lookup(terms, days, "bundle"), "reason", reasons).groupBy("client_id", "reason").agg(*totals)
 
 
 def operations_before_listing(
@@ -168,19 +170,22 @@ def expiring_documents(transactions: DataFrame, holders: Holders, run_date: date
     """The passports and accounts that expire within `days` of the run date and have cards in use."""
     today = f"date'{run_date}'"
     last_use = F.expr(f"max(trans_date) filter (where trans_date < {today}) as last_success_ts")
-    cards_in_use = successes(transactions).groupBy("card_num").agg(last_use)
+    totals = (F.expr("sum(active_cards) as active_cards"), F.expr("max(last_success_ts) as last_success_ts"))
+    bundles, bundled = holders.bundled()
+    cards_in_use = successes(transactions).groupBy("card_num").agg(F.expr("1 as active_cards"), last_use)
+    bundles_in_use = cards_in_use.join(bundles, "card_num").groupBy("bundle").agg(*totals)
     documents = """
         stack(2, 'passport', passport, passport_valid_to, 'account', account_num, valid_to)
         as (document_type, document_num, expires_on)"""
     due = (
-        holders.distinct()
+        bundled.distinct()
         .links()
-        .selectExpr("card_num", "client_id", documents)
+        .selectExpr("bundle", "client_id", documents)
         .withColumn("days_left", F.expr(f"datediff(expires_on, {today})"))
         .where(f"days_left between 0 and {days}")
     )
     return (
-        lookup(due, cards_in_use, "card_num", hot=HotKeys(holders.cards, "card_num"))
+        lookup(materialize(due.distinct(), "due"), bundles_in_use, "bundle")
         .groupBy("client_id", "document_type", "document_num", "expires_on", "days_left")
-        .agg(F.expr("count(distinct card_num) as active_cards"), F.expr("max(last_success_ts) as last_success_ts"))
+        .agg(*totals)
     )

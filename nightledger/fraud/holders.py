@@ -60,6 +60,18 @@ class Holders:
         cards = lookup(self.cards, accounts.select("account_num").distinct(), "account_num", "left_semi")
         return cards.select("card_num").distinct()
 
+    def bundled(self) -> tuple[DataFrame, "Holders"]:
+        """Each `card_num` with its `bundle`, and the holders with bundles in the place of cards.
+
+        A bundle is all cards that are on exactly the same accounts, named by a 128-bit hash of those. Its cards lead
+        to the same clients, so their totals can be added up first, and no card is counted twice for a client.
+        """
+        cards = materialize(self.cards.dropna().distinct(), "cards")
+        name = F.array(*(F.expr(f"bit_xor(xxhash64({half}, account_num))") for half in range(2)))
+        bundles = materialize(cards.groupBy("card_num").agg(name.alias("bundle")), "bundles")
+        on_accounts = lookup(cards, bundles, "card_num").select("bundle", "account_num").distinct()
+        return bundles, replace(self, cards=on_accounts)
+
     def links(self) -> DataFrame:
         """One row per link. Cards without an account or client drop out, and repeated keys multiply."""
         return self._follow(self.cards)

@@ -1,6 +1,7 @@
 """The physical plans are those that the jobs need at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -92,3 +93,7 @@ def test_the_cards_and_the_clients_of_one_account_are_never_paired(spark):
     with session_settings(spark, plain):
         assert documents.expired_account_alerts(days, holders).count() == 50_000
         assert documents.invalid_passport_alerts(days, holders, blacklist).count() == 2
+        exposed = documents.exposure(many.selectExpr(*paid), holders, blacklist)
+        assert exposed.groupBy("cards", "amt_sum").count().collect() == [(50_000, 50_000, 50_002)]
+        expiring = documents.expiring_documents(many.selectExpr(*paid), holders, date(2019, 12, 24))
+        assert expiring.groupBy("active_cards").count().collect() == [(50_000, 50_001)]
