@@ -40,6 +40,14 @@ class SkippedFileError(DeliveryError):
         super().__init__(f"no line could be read from {', '.join(sorted(file_names))}")
 
 
+class UnwatchableNameError(DeliveryError):
+    """A stream finds its files by a pattern, which Hadoop can't match in a folder where any name has a colon."""
+
+    def __init__(self, paths: Iterable[str]):
+        named = ", ".join(sorted(paths))
+        super().__init__(f"a stream can't watch names with a colon; rename {named}, or run a batch load first")
+
+
 class ChangedFileError(DeliveryError):
     """Files were sent again with other content than was loaded under their name for their day."""
 

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.errors import UnwatchableNameError
 from nightledger.operators.frames import small_table
 from nightledger.sources.delivery import DeliveredFile, Delivery
 from nightledger.sources.file_moves import list_folder, move_files
@@ -17,14 +18,18 @@ FILES_PER_ARCHIVE_TASK = 200
 MAX_FILES_PER_BATCH = 10_000
 
 
-def _input_files(root: str, days: Collection[date] | None = None, archived: bool = False) -> Iterator[DeliveredFile]:
-    """The input files at the top of a folder and in its subfolders for all or some days."""
-    suffix = ARCHIVE_SUFFIX if archived else ""
+def _file_sizes(root: str, days: Collection[date] | None = None) -> dict[str, int]:
+    """By their paths, the files at the top of a folder and in its subfolders for all or some days."""
     sizes, subfolders = list_folder(root)
     for subfolder in subfolders:
         if (day := folder_date(subfolder)) and (days is None or day in days):
             sizes |= {f"{subfolder}/{name}": size for name, size in list_folder(f"{root}/{subfolder}")[0].items()}
-    for path, size in sizes.items():
+    return sizes
+
+
+def _input_files(root: str, days: Collection[date] | None = None, archived: bool = False) -> Iterator[DeliveredFile]:
+    suffix = ARCHIVE_SUFFIX if archived else ""
+    for path, size in _file_sizes(root, days).items():
         file = DeliveredFile(path.removesuffix(suffix), size, f"{root}/{path}", archived)
         if file.kind and path.endswith(suffix):
             yield file
@@ -62,7 +67,12 @@ class DropFolder:
         return {day: Delivery(self.spark, tuple(sorted(named.values()))) for day, named in files.items()}
 
     def watch(self, file_format: str, schema: str, kinds: Iterable[str]) -> DataFrame:
-        """A stream of the input files of some kinds, each read once, when it appears."""
+        """A stream of the input files of some kinds, each read once, when it appears.
+
+        A file with a colon in its name stops a running stream, and is named in an `UnwatchableNameError` at the start.
+        """
+        if unwatchable := [path for path in _file_sizes(self.uri) if ":" in path]:
+            raise UnwatchableNameError(unwatchable)
         patterns = ",".join(f"{subfolder}{kind}*" for kind in kinds for subfolder in ("", f"{DAY_FOLDER_GLOB}/"))
         # By default a stream would skip files that are a week older than the newest it has seen.
         reader = self.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)

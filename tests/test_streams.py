@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nightledger.errors import UnwatchableNameError
 from nightledger.fraud.holders import Holders
 from nightledger.plans.file_loads import load_waiting_days
 from nightledger.schemas import SCHEMAS
@@ -188,6 +189,17 @@ def test_intake_archives_only_what_is_stored_and_survives_a_stop_after_that(drop
     assert "transactions_01032024_1.txt changed" in caplog.text
 
 
+def test_intake_names_a_file_with_a_colon_and_goes_on_after_a_batch_load(drop, drop_dir, warehouse):
+    deliver(drop_dir, 1, [line("a")])
+    (drop_dir / "transactions_01032024_1.txt").rename(drop_dir / "transactions_01032024_12:30.txt")
+    with pytest.raises(UnwatchableNameError, match="transactions_01032024_12:30.txt"):
+        intake.transaction_intake(drop, warehouse)
+    load_waiting_days(drop, warehouse)
+    deliver(drop_dir, 2, [line("b")])
+    intake.transaction_intake(drop, warehouse).catch_up()
+    assert texts(warehouse.read("fact_transactions"), "trans_id") == [("a",), ("b",)]
+
+
 @pytest.mark.parametrize("load", [load_waiting_days, lambda *job: intake.transaction_intake(*job).catch_up()])
 def test_files_of_different_days_may_share_a_name(drop, drop_dir, warehouse, load):
     for days in ("12", "3"):
