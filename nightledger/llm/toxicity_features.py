@@ -10,7 +10,8 @@ import pyarrow as pa
 from nightledger.llm.words import LETTERS_AND_DIGITS, Words, as_lists, bounds_of
 
 FEATURES = (
-    *(f"{kind}_{measure}" for kind in ("word", "stem") for measure in ("hits", "density", "evidence", "peak")),
+    *(f"{kind}_{measure}" for kind in ("word", "stem") for measure in ("hits", "share", "density", "evidence", "peak")),
+    "listed_share",
     "second_person_density",
     "hits_near_second_person",
     "capitals_rate",
@@ -102,15 +103,17 @@ class Lexicon:
         for of_kind in evidence:
             hits, peaks = np.flatnonzero(of_kind), np.zeros(len(texts))
             np.maximum.at(peaks, words.owners[hits], of_kind[hits])
+            # The plain share means the same in every language; evidence is greater in those with more labels.
+            columns += [totals(hits), totals(hits) / n_words]
             # Squares let a few telling terms outweigh the many weak ones that any long text has.
-            columns += [totals(hits), totals(hits, of_kind[hits]) / n_words, totals(hits, of_kind[hits] ** 2), peaks]
+            columns += [totals(hits, of_kind[hits]) / n_words, totals(hits, of_kind[hits] ** 2), peaks]
 
         is_pronoun = np.isin(words.hashes, Words([SECOND_PERSON], LETTERS_AND_DIGITS).hashes)
         pronouns_before, hits = bounds_of(is_pronoun), np.flatnonzero(evidence.any(axis=0))
         first = np.maximum(hits - NEAR_WORDS, words.bounds[words.owners[hits]])
         last = np.minimum(hits + NEAR_WORDS + 1, words.bounds[words.owners[hits] + 1])
         addressed = hits[pronouns_before[last] > pronouns_before[first]]
-        columns += [totals(np.flatnonzero(is_pronoun)) / n_words, totals(addressed)]
+        columns += [totals(hits) / n_words, totals(np.flatnonzero(is_pronoun)) / n_words, totals(addressed)]
 
         *marks, obfuscations = _character_counts(words)
         columns += [*(count / n_characters for count in marks), obfuscations / n_words, n_words]

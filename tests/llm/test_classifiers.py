@@ -56,9 +56,11 @@ def test_toxicity_features_of_a_known_text():
     before, known, empty = (dict(zip(FEATURES, row, strict=True)) for row in lexicon.features(texts).to_pylist())
     assert {name: value for name, value in known.items() if value} == {
         "word_hits": 2,
+        "word_share": 2 / 11,
         "word_density": 6 / 11,
         "word_evidence": 18,
         "word_peak": 3,
+        "listed_share": 2 / 11,
         "second_person_density": 1 / 11,
         "hits_near_second_person": 1,
         "capitals_rate": 7 / 45,
