@@ -1,13 +1,15 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002; Ravichandran, Pantel and Hovy, 2005).
 
 A pass orders all vectors by the signs of 64 random projections and compares each with the next `window` ones. The pairs
-that any pass verifies are united into components. A window can't hold all partners of a vector in a large group, so
-the links within each component are then counted exactly: vectors within half the threshold's angle of its centre are
+that any pass verifies are united into components. Where more vectors share their leading signs than a window spans,
+that crowd is then compared in tiles, so the chance to find a pair doesn't depend on how densely the others lie.
+
+The links within each component are counted exactly: vectors within half the threshold's angle of its centre are
 linked with each other by the triangle inequality, and only the others are compared, in tiles.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -53,10 +55,13 @@ class SortedProjections:
     block_rows: int = BLOCK_ROWS
     seed: int = 0
 
+    def prefix_bits(self, vectors: int) -> int:
+        """A pass misses no pair that shares so many leading signs. Evenly spread, those that do would fit a window."""
+        return math.ceil(math.log2(max(vectors / self.window, 2)))
+
     def passes(self, vectors: int) -> int:
-        """Enough to find a lone pair at the threshold with probability `recall` among evenly spread vectors."""
-        bits_to_share = math.log2(max(vectors / self.window, 2))
-        found_in_one = (1 - math.acos(self.threshold) / math.pi) ** bits_to_share
+        """Enough for a pair at the threshold to share its prefix in one of them with probability `recall`."""
+        found_in_one = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found_in_one)) if found_in_one < 1 else 1
 
     def sort_keys(self, vectors: pa.Array, passes: Sequence[int]) -> pa.Array:
@@ -80,6 +85,14 @@ class SortedProjections:
         leaders = ids[least_connected(*np.concatenate(pairs).T, len(ids))]
         return pa.table({"a": ids[ids != leaders], "b": leaders[ids != leaders]})
 
+    def link_components(self, left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """A spanning forest of the components that the verified pairs between two blocks connect."""
+        a, b = np.nonzero(_unit_rows(left["embedding"]) @ _unit_rows(right["embedding"]).T >= self.threshold)
+        components = np.concatenate([left["component"].to_numpy(), right["component"].to_numpy()])
+        ids, places = np.unique(components, return_inverse=True)
+        leaders = ids[least_connected(places[a], places[len(left) + b], len(ids))]
+        return ids[ids != leaders], leaders[ids != leaders]
+
     def count_links(self, left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """For each vector of either block, the number of vectors in the other that it is linked with."""
         linked = _unit_rows(left["embedding"]) @ _unit_rows(right["embedding"]).T >= self.threshold
@@ -89,14 +102,17 @@ class SortedProjections:
         return np.concatenate([left["id"].to_numpy(), right["id"].to_numpy()]), np.concatenate(counts)
 
 
-def _linked_in_passes(distinct: DataFrame, passes: Sequence[int], method: SortedProjections) -> DataFrame:
-    """Only the keys are sorted. The vectors are then sent to the stretches of their places."""
-
+def _with_keys(vectors: DataFrame, passes: Sequence[int], method: SortedProjections) -> DataFrame:
     @F.arrow_udf("array<bigint>")
-    def sort_keys(vectors: pa.Array) -> pa.Array:
-        return method.sort_keys(vectors, passes)
+    def sort_keys(embeddings: pa.Array) -> pa.Array:
+        return method.sort_keys(embeddings, passes)
+
+    return vectors.withColumns({"length": F.size("embedding"), "keys": sort_keys("embedding")})
+
 
-    keyed = distinct.select("id", "name", F.size("embedding").alias("length"), sort_keys("embedding").alias("keys"))
+def _linked_in_passes(distinct: DataFrame, passes: Sequence[int], method: SortedProjections) -> DataFrame:
+    """Only the keys are sorted. The vectors are then sent to the stretches of their places."""
+    keyed = _with_keys(distinct, passes, method).select("id", "name", "length", "keys")
     keyed = written(keyed, "keys").selectExpr("id", "name", "length", "posexplode(keys) as (pass, key)")
     places = number_rows(keyed, "place", "pass", "length", "key", "name", "id").select("id", "length", "place")
     # The last window of a stretch is repeated in the next, so the result doesn't depend on where stretches end.
@@ -109,12 +125,62 @@ def _linked_in_passes(distinct: DataFrame, passes: Sequence[int], method: Sorted
     )
 
 
-def _verified_pairs(distinct: DataFrame, method: SortedProjections) -> DataFrame:
-    waves = batched(range(method.passes(distinct.count())), method.passes_at_once)
-    steps = (partial(_linked_in_passes, distinct, passes, method) for passes in waves)
+def _crowds(labelled: DataFrame, vectors: int, method: SortedProjections) -> DataFrame:
+    """The members of each `group` of vectors that share their prefix in a `pass` and are more than a window spans.
+
+    Those of a group's largest `component` are `settled`: they are connected already. A group of no others is left out.
+    """
+    keyed = _with_keys(labelled, range(method.passes(vectors)), method).select("id", "component", "length", "keys")
+    prefixes = f"transform(keys, key -> shiftrightunsigned(key, {_KEY_BITS - method.prefix_bits(vectors)}))"
+    keyed = written(keyed, "keys").selectExpr("id", "component", "length", f"posexplode({prefixes}) as (pass, prefix)")
+    crowd = ("pass", "length", "prefix")
+    sizes = (
+        keyed.groupBy(*crowd, "component")
+        .agg(F.expr("count(*) as size"))
+        .groupBy(*crowd)
+        .agg(F.expr("sum(size) as size"), F.expr("max(struct(size, component)) as largest"))
+        .where(f"size > {method.window + 1} and size > largest.size")
+        .withColumn("group", F.monotonically_increasing_id())
+    )
+    return lookup(keyed, written(sizes, "crowd-sizes"), crowd).selectExpr(
+        "id",
+        "component",
+        "pass",
+        "group",
+        "component = largest.component as settled",
+        "largest.size as settled_rows",
+        "size - largest.size as unsettled_rows",
+    )
+
+
+def _linked_in_crowds(
+    crowds: DataFrame, distinct: DataFrame, passes: Sequence[int], method: SortedProjections
+) -> DataFrame:
+    members = crowds.where(F.col("pass").isin(*passes)).drop("pass").join(distinct.select("id", "embedding"), "id")
+    return compare_in_tiles(members, method.link_components, ("a", "b"), method.block_rows)
+
+
+def _verified_pairs(
+    link: Callable[..., DataFrame], distinct: DataFrame, passes: Sequence[int], method: SortedProjections
+) -> DataFrame:
+    steps = (partial(link, distinct, wave, method) for wave in batched(passes, method.passes_at_once))
     return union_all(written_step(distinct.sparkSession, step, "neighbours") for step in steps).distinct()
 
 
+def _components(distinct: DataFrame, method: SortedProjections) -> DataFrame:
+    """Each linked vector with its component: what the windows connect, and then what the crowds add to that."""
+    vectors = distinct.count()
+    pairs = _verified_pairs(_linked_in_passes, distinct, range(method.passes(vectors)), method)
+    components = connected_components(pairs).toDF("id", "component")
+    labelled = distinct.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    crowds = written_step(distinct.sparkSession, partial(_crowds, labelled, vectors, method), "crowds")
+    crowded_passes = sorted(number for (number,) in crowds.select("pass").distinct().collect())
+    if not crowded_passes:
+        return components
+    pairs = _verified_pairs(partial(_linked_in_crowds, crowds), distinct, crowded_passes, method)
+    return connected_components(pairs.unionByName(components.toDF("a", "b")))
+
+
 def _dot(first: str, second: str) -> str:
     return f"aggregate(zip_with({first}, {second}, (x, y) -> x * y), 0d, (total, x) -> total + x)"
 
@@ -161,8 +227,8 @@ def near_duplicate_vectors(vectors: DataFrame, method: SortedProjections = Sorte
     """For each row of `vectors` (integer `vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
 
     Vectors are linked if their cosine, in double precision, reaches the threshold. No pair below it is linked, and a
-    pair above it is missed only if no pass connects the two. `n_links` counts the other rows linked directly,
-    `component_id` is the least `vec_id` that links lead to, and that vector is `kept`.
+    pair above it is found with at least the method's `recall`, however crowded its direction. `n_links` counts the
+    other rows linked directly, `component_id` is the least `vec_id` that links lead to, and that vector is `kept`.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no `vec_id` is linked with nothing;
     nor are vectors of different lengths. Repeated rows count as copies. Different vectors that share a `vec_id` each
@@ -173,7 +239,7 @@ def near_duplicate_vectors(vectors: DataFrame, method: SortedProjections = Sorte
     distinct = equal.agg(F.expr("bigint(min(vec_id)) as name"), F.expr("count(*) as copies"))
     distinct = written(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
 
-    components = connected_components(_verified_pairs(distinct, method)).toDF("id", "group")
+    components = _components(distinct, method).toDF("id", "group")
     classes = distinct.join(_links_within(distinct.join(components, "id"), method), "id", "left")
     return (
         lookup(vectors, classes, "embedding", "left")

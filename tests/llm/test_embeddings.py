@@ -40,6 +40,20 @@ def test_links_reach_the_recall_and_none_lies_below_the_threshold(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_partners_are_found_in_a_crowd_many_windows_long(spark):
+    random = np.random.default_rng(2)
+    vectors = [at_cosine(random, np.eye(128)[0], 0.9**0.5) for _ in range(3000)]
+    vectors += [at_cosine(random, vector, 0.951) for vector in vectors[:200]]
+    linked = np.array(vectors) @ np.array(vectors).T >= 0.95
+    least = least_reachable(range(len(vectors)), np.argwhere(np.triu(linked, 1)).tolist())
+
+    rows = [(id, vector.tolist()) for id, vector in enumerate(vectors)]
+    method = SortedProjections(window=8, passes_at_once=8)
+    found = near_duplicate_vectors(table(spark, rows), method).orderBy("vec_id").toArrow().to_pandas()
+    assert (found.n_links == linked.sum(axis=1) - 1).all()
+    assert (found.component_id == list(least.values())).all()
+
+
 def test_odd_vectors_repeated_rows_and_other_columns(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300]), (23, [-1.0, -2.0])]
