@@ -7,20 +7,23 @@ A cell's weight, capped at 1, is the probability with which its documents are sa
 
 import math
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.tables import packed, unpacked, written
+from nightledger.llm.tables import packed, unpacked, written, written_step
+from nightledger.operators.frames import union_all
+from nightledger.operators.skew import HotKeys, Sample, lookup
 
-MAX_CELLS = 1_000_000
-_SWEEPS_PER_JOB = 5
-# If a job changes the worst miss by less than this share, the targets contradict each other or the corpus.
+_SWEEPS_PER_STEP = 5
+# If a step changes the worst miss by less than this share, the targets contradict each other or the corpus.
 _STALLED = 0.01
 # Keeps the weight of a cell finite while it is asked for more than it has.
 _GREATEST_WEIGHT = 1e12
+_EXPECTED = "sum(tokens * least(weight, 1d))"
 
 
 @dataclass(frozen=True)
@@ -34,42 +37,42 @@ class Shares:
         if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.rest)):
             raise ValueError("target weights must be finite and not negative")
 
-    def number_of(self, value: Column) -> Column:
+    def key_of(self, value: Column) -> Column:
         """The value's place among the named ones, from 1, or 0 for the rest."""
         named = F.array(*(F.array(F.lit(name).cast("string")) for name in self.weights)).cast("array<array<string>>")
         return F.array_position(named, F.array(value.cast("string")))
 
-    def weight_of(self, number: Column) -> Column:
-        return F.get(F.array(*(F.lit(float(weight)) for weight in (self.rest, *self.weights.values()))), number)
+    def weigh(self, totals: DataFrame, keep_share: float) -> DataFrame:
+        """Add the target `weight` to the `tokens` of each `key`."""
+        weights = F.array(*(F.lit(float(weight)) for weight in (self.rest, *self.weights.values())))
+        return totals.withColumn("weight", F.get(weights, F.col("key").cast("int")))
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Targets in proportion to each value's tokens to the power `exponent`: 1 keeps the shares, 0 makes them equal.
 
-    The `most_values` largest values get targets of their own, and all smaller ones count as one more value. No value
-    is asked for more tokens than it has; the others make up for what it lacks.
+    Every value has its own target. None is asked for more tokens than it has; the others make up for what it lacks.
     """
 
     exponent: float
-    most_values: int = 99
-
-    def shares(self, tokens: DataFrame, keep_share: float) -> Shares:
-        totals = tokens.groupBy("value").agg(F.expr("sum(tokens) as tokens")).where("tokens > 0")
-        largest = dict(totals.orderBy(F.desc("tokens"), "value").limit(self.most_values).collect())
-        rest = (tokens.agg(F.sum("tokens")).first()[0] or 0) - sum(largest.values())
-        rest_goal, *goals = self._goals([rest, *largest.values()], keep_share)
-        return Shares(dict(zip(largest, goals, strict=True)), rest_goal)
-
-    def _goals(self, counts: list[int], keep_share: float) -> list[float]:
-        """Share out the tokens to keep, beginning with the values that run out first."""
-        goals, budget = [0.0] * len(counts), keep_share * sum(counts)
-        weights = {place: count**self.exponent for place, count in enumerate(counts) if count}
-        for place in sorted(weights, key=lambda place: counts[place] / weights[place]):
-            goals[place] = min(counts[place], budget * weights[place] / sum(weights.values()))
-            budget -= goals[place]
-            del weights[place]
-        return goals
+
+    def key_of(self, value: Column) -> Column:
+        return value.cast("string")
+
+    def weigh(self, totals: DataFrame, keep_share: float) -> DataFrame:
+        """Add the target `weight` to the `tokens` of each `key`: a common multiple of their power, or all of them.
+
+        Supposing that the wrong number of values run out gives too low a multiple, so the greatest is the true one.
+        Only distinct counts are sorted, and those that add up to N number at most the square root of 2N.
+        """
+        tokens, power = F.col("tokens"), F.pow("tokens", float(self.exponent))
+        lasting = Window.orderBy(power / tokens, tokens).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        held = F.sum(tokens * F.col("count"))
+        total = held.over(Window.partitionBy())
+        multiple = (keep_share * total - (total - held.over(lasting))) / F.sum(power * F.col("count")).over(lasting)
+        multiples = totals.groupBy("tokens").count().select(multiple.alias("multiple"))
+        return totals.withColumn("weight", F.least(tokens, power * multiples.agg(F.max("multiple")).scalar()))
 
 
 def word_count(text: str = "text") -> Column:
@@ -77,37 +80,47 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
-def _cell(shares: Mapping[str, Shares], values: list[Column]) -> Column:
-    return F.array(*(target.number_of(value) for target, value in zip(shares.values(), values, strict=True)))
+def _keys(docs: DataFrame, targets: Mapping[str, Shares | Tempered]) -> dict[str, Column]:
+    """`key_0`, ...: a document's cell. Each is an array of one element, so that null joins like any other value."""
+    return {f"key_{axis}": F.array(target.key_of(docs[name])) for axis, (name, target) in enumerate(targets.items())}
 
 
-def _with_goals(cells: DataFrame, shares: Mapping[str, Shares], keep_share: float) -> DataFrame:
-    """Add `goal_0`, ...: the tokens wanted of the cell's value in each column. Absent values get no share."""
-    everything = Window.partitionBy(F.size("cell"))
-    for axis, target in enumerate(shares.values()):
-        number = F.col("cell")[axis]
-        weight = target.weight_of(number.cast("int"))
-        cells = cells.withColumn("portion", weight / F.count("*").over(Window.partitionBy(number)))
-        share = F.coalesce(F.try_divide(weight, F.sum("portion").over(everything)), F.lit(0.0))
-        cells = cells.withColumn(f"goal_{axis}", share * keep_share * F.sum("tokens").over(everything))
-    return cells.drop("portion")
+def _goals(cells: DataFrame, axis: int, target: Shares | Tempered, keep_share: float) -> DataFrame:
+    """The tokens wanted of each value of a column, such as `goal_0` for `key_0`. Absent values get no share."""
+    totals = cells.groupBy(F.col(f"key_{axis}")[0].alias("key")).agg(F.expr("sum(tokens) as tokens"))
+    totals = written(target.weigh(totals, keep_share), "targets")
+    tokens, weight = totals.agg(F.sum("tokens"), F.sum("weight")).first()
+    goal = F.col("weight") / weight * keep_share * tokens if weight else F.lit(0.0)
+    return totals.select(F.array("key").alias(f"key_{axis}"), goal.alias(f"goal_{axis}"))
 
 
-def _expected(axis: int) -> Column:
-    return F.expr(f"sum(tokens * least(weight, 1d)) over (partition by cell[{axis}])")
+def _ratios(cells: DataFrame, axis: int, ratio: str) -> DataFrame:
+    """For each value of a column, a SQL `ratio` of its `goal` and the tokens that are `expected` of it."""
+    margins = cells.groupBy(f"key_{axis}").agg(F.expr(f"max(goal_{axis}) as goal"), F.expr(f"{_EXPECTED} as expected"))
+    return margins.selectExpr(f"key_{axis}", f"coalesce({ratio}, 0d) as ratio")
+
+
+def _sweep(cells: DataFrame, goals: Sequence[DataFrame], hot: Sequence[HotKeys]) -> DataFrame:
+    """Each rescaling reads the cells twice, so they are written between two of them, or the plan would double."""
+    for turn, axis in enumerate([*range(len(goals))] * _SWEEPS_PER_STEP):
+        cells = written(cells, "cells") if turn else cells
+        factors = _ratios(cells, axis, "try_divide(goal, expected)")
+        cells = lookup(cells, factors, f"key_{axis}", hot=hot[axis], at_most=goals[axis])
+        cells = cells.withColumn("weight", F.least(F.expr("weight * ratio"), F.lit(_GREATEST_WEIGHT))).drop("ratio")
+    return cells
 
 
-def _rake(cells: DataFrame, axes: int, tolerance: float, max_sweeps: int) -> DataFrame:
-    """Add the fitted `weight`. The table has at most `MAX_CELLS` rows, so one task sweeps it without any shuffle."""
+def _rake(cells: DataFrame, goals: Sequence[DataFrame], tolerance: float, max_sweeps: int) -> DataFrame:
+    """Add the fitted `weight`. No task has to hold all cells, nor all those of one value."""
+    axes, sample = range(len(goals)), Sample(cells)
+    hot = [HotKeys(sample, f"key_{axis}") for axis in axes]
+    for axis in axes:
+        cells = lookup(cells, goals[axis], f"key_{axis}", hot=hot[axis])
     cells, miss = cells.withColumn("weight", F.lit(1.0)), math.inf
-    for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        cells, earlier_miss = cells.coalesce(1), miss
-        for axis in [*range(axes)] * _SWEEPS_PER_JOB:
-            factor = F.coalesce(F.try_divide(f"goal_{axis}", _expected(axis)), F.lit(0.0))
-            cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_GREATEST_WEIGHT)))
-        misses = (F.abs(F.try_divide(_expected(axis), f"goal_{axis}") - 1) for axis in range(axes))
-        cells = written(cells.withColumn("miss", F.greatest(F.lit(0.0), *misses)), "cells")
-        miss = cells.agg(F.max("miss")).first()[0] or 0
+    for _ in range(0, max_sweeps, _SWEEPS_PER_STEP):
+        cells, earlier_miss = written_step(cells.sparkSession, partial(_sweep, cells, goals, hot), "cells"), miss
+        misses = union_all(_ratios(cells, axis, "abs(try_divide(expected, goal) - 1)").select("ratio") for axis in axes)
+        miss = misses.agg(F.max("ratio")).first()[0] or 0
         if miss <= tolerance:
             return cells
         if math.isclose(miss, earlier_miss, rel_tol=_STALLED):
@@ -129,28 +142,22 @@ def mix_to_targets(
 
     The sample is expected to hold `keep_share` of all `tokens`, divided among the values of each column in `targets` as
     that says, within the relative `tolerance`. If the corpus can't give that, the last sweep stands, in which later
-    columns prevail, and a warning tells the worst miss. The corpus is scanned twice and never shuffled whole.
+    columns prevail, and a warning tells the worst miss. The corpus is scanned twice, and is shuffled only if the table
+    of cells is too large to broadcast.
 
     Null is a value like any other, a null or empty text has no tokens, and a combination of values without any tokens
     isn't sampled. Repeated rows each count, and those that share a `doc_id`, or have none, share one draw. Columns with
     the three added names are replaced, all others pass through, and no rows give no rows.
     """
     tokens = F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))
-    values = [F.col("values")[axis] for axis in range(len(targets))]
-    counted = docs.groupBy(F.array(*(docs[name].cast("string") for name in targets)).alias("values"))
-    counted = written(counted.agg(F.sum(tokens).alias("tokens")), "token-counts")
-    shares = dict(targets)
-    for (name, target), value in zip(targets.items(), values, strict=True):
-        if isinstance(target, Tempered):
-            shares[name] = target.shares(counted.select(value.alias("value"), "tokens"), keep_share)
-    if math.prod(len(target.weights) + 1 for target in shares.values()) > MAX_CELLS:
-        raise ValueError(f"the targets name more than {MAX_CELLS} combinations of values")
-
-    cells = counted.groupBy(_cell(shares, values).alias("cell")).agg(F.expr("sum(tokens) as tokens"))
-    cells = _with_goals(cells.where("tokens > 0").coalesce(1), shares, keep_share)
-    cells = _rake(cells, len(shares), tolerance, max_sweeps).selectExpr("cell", "least(weight, 1d) as probability")
+    keys = _keys(docs, targets)
+    cells = docs.groupBy(*(key.alias(name) for name, key in keys.items())).agg(F.sum(tokens).alias("tokens"))
+    cells = written(cells, "token-counts").where("tokens > 0")
+    goals = [_goals(cells, axis, target, keep_share) for axis, target in enumerate(targets.values())]
+    cells = _rake(cells, goals, tolerance, max_sweeps).selectExpr(*keys, "least(weight, 1d) as probability")
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), docs["doc_id"]), 11) / float(1 << 53)
-    rows = packed(docs, cell=_cell(shares, [docs[name] for name in shares]), n_tokens=tokens, draw=draw)
-    rows = rows.join(F.broadcast(cells), "cell", "left").fillna({"probability": 0.0})
+    rows = packed(docs, **keys, n_tokens=tokens, draw=draw)
+    # The cells are a stored table, so Spark broadcasts them if they fit and can split a hot cell's rows if they don't.
+    rows = rows.join(cells, list(keys), "left").fillna({"probability": 0.0})
     return unpacked(rows.withColumn("sampled", F.expr("draw < probability")), "n_tokens", "probability", "sampled")

@@ -55,11 +55,13 @@ def test_the_sample_meets_all_targets_even_where_cells_are_used_up(corpus):
     assert set(again.doc_id[again.sampled]) == set(docs.doc_id[docs.sampled])
 
 
-def test_tempering_pools_the_smallest_values(corpus):
-    docs = mixed(corpus, {"source": Tempered(0.5, most_values=1)}, 0.3)
-    roots = docs.n_tokens.groupby(docs.source > 0).sum() ** 0.5
-    expected = (docs.n_tokens * docs.probability).groupby(docs.source > 0).sum()
-    assert list(expected / expected.sum()) == pytest.approx(list(roots / roots.sum()))
+def test_tempering_gives_each_of_many_values_its_own_target(spark, as_if_large):
+    lengths = np.array([75_000, *(100 + number % 100 for number in range(999))])
+    rows = [(id, id or None, length) for id, length in enumerate(lengths.tolist())]
+    corpus = small_table(spark, rows, "doc_id bigint, source int, length int")
+    docs = mixed(corpus, {"source": Tempered(0.5)}, 0.5).sort_values("doc_id")
+    wanted = lengths**0.5 / (lengths**0.5).sum() * 0.5 * lengths.sum()
+    assert docs.probability.to_numpy() == pytest.approx(wanted / lengths)
 
 
 def test_tempering_asks_no_value_for_more_than_it_has(corpus):
